@@ -12,6 +12,7 @@ from sitemart.functions.numbers import total
 from sitemart.model.spec import ORDER, Source
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.changelog import SIGN, find_changes, rows_in_effect, signed_rows
+from sitemart.operators.dedup import last_per_key
 from sitemart.operators.joins import join_on
 from sitemart.plans.cleaning import REJECT_REASON, REJECTED, quarantined_rows
 from sitemart.storage.snapshots import Draft, Snapshot
@@ -37,10 +38,28 @@ class PlainTable:
     name: str
     schema: str
 
-    def append(self, draft: Draft, rows: DataFrame) -> None:
+    def rows(self, snapshot: Snapshot) -> DataFrame:
+        return snapshot.read(self.name)
+
+    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and return them as stored."""
         if len(draft.paths(self.name)) >= MAX_FOLDERS:
-            draft.replace(self.name, draft.read(self.name))
-        draft.append(self.name, rows)
+            draft.replace(self.name, self.rows(draft))
+        return draft.append(self.name, rows)
+
+
+@dataclass(frozen=True)
+class LatestTable(PlainTable):
+    """The row with the greatest ``order`` for each key, for writers that need no earlier row.
+
+    An append reads nothing that is stored; older rows are left out when the table is read.
+    """
+
+    key: tuple[str, ...]
+    order: str
+
+    def rows(self, snapshot: Snapshot) -> DataFrame:
+        return last_per_key(snapshot.read(self.name), self.key, self.order)
 
 
 @dataclass(frozen=True)

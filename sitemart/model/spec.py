@@ -184,3 +184,8 @@ class Fact(Table):
     source: Source
     dimensions: tuple[Dimension, ...]
     optional: tuple[Dimension, ...] = ()
+
+    @property
+    def rejects_name(self) -> str:
+        """The name under which the fact's quarantined rows are exported."""
+        return f"{self.name}_rejects"

@@ -1,12 +1,50 @@
-"""Grouped aggregation over named SQL measures."""
+"""Grouped measures, and counts and comparisons over several frames at once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemart.frames import literal_frame
+from sitemart.functions.text import literal
+from sitemart.operators.joins import union_all
+
 
 def summarize(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
     """Group by columns or aliased SQL expressions, and compute each measure under its name."""
     named = (F.expr(f"{sql} AS {name}") for name, sql in measures.items())
     return rows.groupBy(*map(F.expr, by)).agg(*named)
+
+
+def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each named frame, from one Spark action."""
+    tagged = union_all(rows.selectExpr(f"{literal(name)} AS name") for name, rows in frames.items())
+    return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
+
+
+def compare_versions(
+    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], label: str
+) -> DataFrame:
+    """For each name, in the column ``label``: ``rows_before``, ``rows_after`` and ``rows_new``.
+
+    A row is new if it equals no earlier row in all columns, nulls being equal. Rows are compared
+    as JSON, so that frames with different columns can share one shuffle.
+    """
+    rows = union_all(
+        frame.selectExpr(f"{literal(name)} AS {label}", "to_json(struct(*)) AS row", f"true AS {side}")
+        for side, frames in (("before", before), ("after", after))
+        for name, frame in frames.items()
+    )
+    distinct_rows = summarize(rows, [label, "row"], before="count(before)", after="count(after)")
+    names = literal_frame(
+        rows.sparkSession,
+        [(name, 0, 0) for name in {*before, *after}],
+        f"{label} string, before bigint, after bigint",
+    )
+    return summarize(
+        union_all([distinct_rows, names]),
+        [label],
+        rows_before="sum(before)",
+        rows_after="sum(after)",
+        rows_new="sum(after) FILTER (WHERE before = 0)",
+    )

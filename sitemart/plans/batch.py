@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sitemart.model.spec import ORDER, Source
+from sitemart.model.spec import ORDER, RECEIVED_AT, Source
 from sitemart.operators.dedup import last_per_key
 from sitemart.plans.cleaning import as_loaded, clean, quarantined_rows, valid_rows
 from sitemart.sources.csv_files import read_csv_sources
@@ -39,6 +41,10 @@ class Batch:
         locations = locate_sources(spark, folder, "csv")
         return cls.from_frames(spark, read_csv_sources(spark, locations, multiline=multiline))
 
+    def landed_before(self, cutoff: datetime) -> Batch:
+        """The batch as it stood at an earlier time, with last rows and keys of its own."""
+        return Batch(self.spark, lambda source: self.raw(source).where(F.col(RECEIVED_AT) < cutoff))
+
     def raw(self, source: Source) -> DataFrame:
         """Every row as delivered."""
         return self._raw(source)

@@ -1,12 +1,23 @@
-"""Entry points that build one table of the star from the Parquet sources in ``source_dir``."""
+"""Entry points that build parts of the star from the Parquet sources in ``source_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitemart.concurrency import for_each
+from sitemart.functions.text import format_identifier
 from sitemart.model import star
-from sitemart.model.sources import TRANSACTIONS
-from sitemart.model.spec import Fact
+from sitemart.model.sources import COSTS, INCIDENTS, TRANSACTIONS
+from sitemart.model.spec import ORDER, Fact
+from sitemart.operators.joins import union_all
+from sitemart.operators.numbering import number_rows
 from sitemart.plans.batch import Batch
-from sitemart.plans.star import build_calendar, build_dimension, build_facts, take_census
+from sitemart.plans.star import (
+    build_calendar,
+    build_dimension,
+    build_facts,
+    key_maps,
+    link,
+    take_census,
+)
 
 
 def dim_project(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,5 +75,54 @@ def fact_safety_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     return _fact(spark, source_dir, star.FACT_INCIDENTS)
 
 
+def member_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The surrogate key of every id of the six masters, for systems that only know the ids."""
+    keys = key_maps(Batch.from_parquet(spark, source_dir), star.MASTER_DIMENSIONS)
+    return union_all(
+        keyed.selectExpr(
+            f"'{dimension.name}' AS table_name",
+            f"{dimension.natural_key} AS natural_id",
+            f"{dimension.key} AS surrogate_key",
+        )
+        for dimension, keyed in keys.items()
+    )
+
+
+def record_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The source position behind every fact row's key, to trace a figure back to its delivery."""
+    batch = Batch.from_parquet(spark, source_dir)
+
+    def numbered(fact: Fact) -> DataFrame:
+        positions = batch.kept(fact.source).selectExpr(f"'{fact.name}' AS table_name", ORDER)
+        return number_rows(positions, [ORDER], "surrogate_key")
+
+    return union_all(for_each(spark, star.FACTS, numbered).values())
+
+
+def incident_key_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four ids of each kept incident beside their keys, which are null for unknown ids."""
+    batch, dimensions = Batch.from_parquet(spark, source_dir), star.FACT_INCIDENTS.dimensions
+    pairs = (column for d in dimensions for column in (d.natural_key, d.key))
+    return link(batch.kept(INCIDENTS), key_maps(batch, dimensions)).select("incident_id", *pairs)
+
+
+def last_cost_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last delivered version of every cost entry, unrounded, and whether it is rejected."""
+    return Batch.from_parquet(spark, source_dir).last_rows(COSTS)
+
+
+def worker_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The worker dimension in the order of its ids, as it is exported."""
+    return dim_worker(spark, source_dir).orderBy(star.DIM_WORKER.key)
+
+
+def coded_workforce(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Workers under running codes such as ``WRK0007``, for sharing without names or ids."""
+    code = format_identifier("WRK", star.DIM_WORKER.key)
+    return dim_worker(spark, source_dir).selectExpr(
+        f"{code} AS worker_code", "contractor_id", "trade", "skill_level", "employment_type"
+    )
+
+
 def _fact(spark: SparkSession, source_dir: str, fact: Fact) -> DataFrame:
     return build_facts(Batch.from_parquet(spark, source_dir), [fact])[fact]

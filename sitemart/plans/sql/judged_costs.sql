@@ -1,9 +1,9 @@
 -- Every cost row, cleaned, and whether it is last, valid and so kept.
 SELECT r.* REPLACE (
          parsed AS cost_date,
-         nullif(planned_cost_myr, 'NaN') AS planned_cost_myr,
-         nullif(actual_cost_myr, 'NaN') AS actual_cost_myr,
-         nullif(quantity, 'NaN') AS quantity),
+         if(isnan(planned_cost_myr), NULL, planned_cost_myr) AS planned_cost_myr,
+         if(isnan(actual_cost_myr), NULL, actual_cost_myr) AS actual_cost_myr,
+         if(isnan(quantity), NULL, quantity) AS quantity),
        src_order = max(src_order) OVER (PARTITION BY cost_id) AS is_last,
        parsed IS NOT NULL
          AND NOT coalesce(r.planned_cost_myr < 0, false)

@@ -1,11 +1,11 @@
 -- Every progress row, cleaned, and whether it is last, valid and so kept.
 SELECT r.* REPLACE (
          parsed AS report_date,
-         nullif(planned_progress_pct, 'NaN') AS planned_progress_pct,
-         nullif(actual_progress_pct, 'NaN') AS actual_progress_pct,
-         nullif(work_completed_qty, 'NaN') AS work_completed_qty,
+         if(isnan(planned_progress_pct), NULL, planned_progress_pct) AS planned_progress_pct,
+         if(isnan(actual_progress_pct), NULL, actual_progress_pct) AS actual_progress_pct,
+         if(isnan(work_completed_qty), NULL, work_completed_qty) AS work_completed_qty,
          coalesce(weather, 'Unknown') AS weather,
-         nullif(delay_hours, 'NaN') AS delay_hours),
+         if(isnan(delay_hours), NULL, delay_hours) AS delay_hours),
        src_order = max(src_order) OVER (PARTITION BY project_id, parsed) AS is_last,
        parsed IS NOT NULL
          AND coalesce(r.planned_progress_pct BETWEEN 0 AND 100, false)

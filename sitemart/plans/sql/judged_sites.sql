@@ -1,7 +1,7 @@
 -- Every site row, cleaned, and whether it is kept.
 SELECT * REPLACE (
-         nullif(latitude, 'NaN') AS latitude,
-         nullif(longitude, 'NaN') AS longitude,
-         nullif(site_area_hectares, 'NaN') AS site_area_hectares),
+         if(isnan(latitude), NULL, latitude) AS latitude,
+         if(isnan(longitude), NULL, longitude) AS longitude,
+         if(isnan(site_area_hectares), NULL, site_area_hectares) AS site_area_hectares),
        src_order = max(src_order) OVER (PARTITION BY site_id) AS kept
 FROM sites

@@ -52,7 +52,7 @@ class Star:
     def rejects(self) -> dict[str, DataFrame]:
         """Each fact's quarantined rows, by the name ``<fact>_rejects``."""
         return {
-            f"{fact.name}_rejects": quarantined_rows(self.staged[fact.source], fact.source).drop(ORDER)
+            fact.rejects_name: quarantined_rows(self.staged[fact.source], fact.source).drop(ORDER)
             for fact in FACTS
         }
 
@@ -73,8 +73,7 @@ def build_dimension(batch: Batch, dimension: Dimension) -> DataFrame:
 def build_facts(batch: Batch, facts: Iterable[Fact]) -> dict[Fact, DataFrame]:
     """Facts on their own. Of the masters only the ids are read."""
     facts = list(facts)
-    dimensions = {dimension for fact in facts for dimension in fact.dimensions}
-    keys = for_each(batch.spark, dimensions, lambda d: number_members(batch.ids(d.source), d))
+    keys = key_maps(batch, {dimension for fact in facts for dimension in fact.dimensions})
 
     def build(fact: Fact) -> DataFrame:
         linked = link(batch.kept(fact.source), {d: keys[d] for d in fact.dimensions})
@@ -105,9 +104,9 @@ def build_calendar(census: DataFrame) -> DataFrame:
     return conform(described, DIM_DATE.fields)
 
 
-def number_members(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add the surrogate key: 1..N by natural id in code-point order, a null id last."""
-    return number_rows(members, [F.asc_nulls_last(dimension.natural_key)], dimension.key)
+def key_maps(batch: Batch, dimensions: Iterable[Dimension]) -> dict[Dimension, DataFrame]:
+    """Each dimension's ids with their keys, which depend on nothing but the set of ids."""
+    return for_each(batch.spark, dimensions, lambda d: _number_members(batch.ids(d.source), d))
 
 
 def link(rows: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -117,9 +116,15 @@ def link(rows: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     return rows
 
 
+def _number_members(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add the surrogate key: 1..N by natural id in code-point order, a null id last."""
+    numbered = number_rows(members, [F.asc_nulls_last(dimension.natural_key)], dimension.key)
+    return numbered.withColumn(dimension.key, F.expr(f"CAST({dimension.key} AS int)"))
+
+
 def _stage_master(batch: Batch, dimension: Dimension) -> DataFrame:
     source = dimension.source
-    return number_members(batch.last_rows(source).selectExpr(*source.columns, REJECTED), dimension)
+    return _number_members(batch.last_rows(source).selectExpr(*source.columns, REJECTED), dimension)
 
 
 def _stage_transactions(

@@ -1,7 +1,5 @@
 """Account for every delivered row as replaced, rejected or kept."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,9 +66,3 @@ def account_rows(batch: Batch) -> DataFrame:
             f"{reject_ratio('rejected_rows', 'input_rows')} AS reject_ratio",
         )
     )
-
-
-def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows of each named frame, from one Spark action."""
-    tagged = union_all(rows.selectExpr(f"{literal(name)} AS name") for name, rows in frames.items())
-    return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from fractions import Fraction
@@ -99,22 +99,10 @@ def judge_star(star: Star, settings: QualitySettings) -> Verdict:
 
 
 def judge_batch(batch: Batch, settings: QualitySettings) -> Verdict:
-    """Judge a batch without building its star.
-
-    The rules only ask whether keys are null or equal, so a known id stands in for its key and
-    nothing has to be numbered or stored.
-    """
-
-    def linked(fact: Fact) -> DataFrame:
-        stand_ins = {
-            d: batch.ids(d.source).selectExpr("*", f"array({d.natural_key}) AS {d.key}")
-            for d in fact.dimensions
-            if d not in _NULLABLE_DIMENSIONS
-        }
-        return link(batch.last_rows(fact.source), stand_ins)
-
+    """Judge a batch without building its star."""
+    last_rows = {f: with_stand_in_keys(batch, f, batch.last_rows(f.source)) for f in FACTS}
     delivered = union_all(batch.raw(source).selectExpr("1L AS input_rows") for source in SOURCES)
-    return judge({fact: linked(fact) for fact in FACTS}, delivered, settings)
+    return judge(last_rows, delivered, settings)
 
 
 def judge(
@@ -126,7 +114,7 @@ def judge(
         last_rows: Each fact's last rows, unrounded, with dimension keys and the rejected flag.
         delivered: Rows whose ``input_rows`` add up to the size of the batch.
     """
-    tallies = [_tally(fact, rows, settings) for fact, rows in last_rows.items()]
+    tallies = [tally(fact, rows, settings) for fact, rows in last_rows.items()]
     counters = ["input_rows", "rejected_rows", *_COUNTING_RULES]
     found = (
         union_all([*tallies, delivered.select("input_rows")])
@@ -161,7 +149,38 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).json(path, multiLine=True)
 
 
-def offence_tests(fact: Fact, settings: QualitySettings) -> dict[str, list[str]]:
+def with_stand_in_keys(batch: Batch, fact: Fact, rows: DataFrame) -> DataFrame:
+    """Add the keys that the gate looks at, without numbering or storing any dimension.
+
+    The rules only ask whether keys are null or equal, so a known id can stand in for its key.
+    """
+    stand_ins = {
+        d: batch.ids(d.source).selectExpr("*", f"array({d.natural_key}) AS {d.key}")
+        for d in fact.dimensions
+        if d not in _NULLABLE_DIMENSIONS
+    }
+    return link(rows, stand_ins)
+
+
+def tally(
+    fact: Fact,
+    rows: DataFrame,
+    settings: QualitySettings,
+    judged: str = f"NOT {REJECTED}",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Counters that add up to a fact's rejects and to its offences among the ``judged`` rows."""
+    counters = {
+        rule: " + ".join(f"count_if({judged} AND {test})" for test in tests)
+        for rule, tests in _offence_tests(fact, settings).items()
+    }
+    if fact is FACT_PROGRESS:
+        by = [*by, "project_key", fact.source.date_column]
+        counters["unique_project_date"] = f"greatest(count_if({judged}) - 1, 0)"
+    return summarize(rows, by, rejected_rows=f"count_if({REJECTED})", **counters)
+
+
+def _offence_tests(fact: Fact, settings: QualitySettings) -> dict[str, list[str]]:
     """For each row-level rule that applies to a fact, SQL tests that each count one offence."""
     progress = Bounds(settings.progress_min, settings.progress_max)
     hours = Bounds(settings.equipment_hours_min, settings.equipment_hours_max)
@@ -182,19 +201,6 @@ def offence_tests(fact: Fact, settings: QualitySettings) -> dict[str, list[str]]
     return {**own_rules.get(fact, {}), "required_foreign_keys_present": missing_keys}
 
 
-def _tally(fact: Fact, last_rows: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Rows of counters that add up to one fact's rejects and offences."""
-    counters = {
-        rule: " + ".join(f"count_if(NOT {REJECTED} AND {test})" for test in tests)
-        for rule, tests in offence_tests(fact, settings).items()
-    }
-    grain = []
-    if fact is FACT_PROGRESS:
-        grain = ["project_key", fact.source.date_column]
-        counters["unique_project_date"] = f"greatest(count_if(NOT {REJECTED}) - 1, 0)"
-    return summarize(last_rows, grain, rejected_rows=f"count_if({REJECTED})", **counters)
-
-
 def _reject_check(rejected_rows: int, input_rows: int, threshold: float) -> Check:
     """The comparison is strict and unrounded: a batch exactly at the threshold fails."""
     passed = rejected_rows / (input_rows or 1) < threshold

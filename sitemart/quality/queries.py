@@ -4,19 +4,25 @@ import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitemart.errors import QualityGateError
+from sitemart.frames import literal_frame
 from sitemart.model.sources import COSTS, INCIDENTS, PROGRESS, USAGE
 from sitemart.model.spec import Source
+from sitemart.operators.aggregate import count_rows
 from sitemart.operators.joins import union_all
 from sitemart.plans.batch import Batch
-from sitemart.quality import accounting, audits, constraints, gate, references
+from sitemart.plans.queries import dim_date
+from sitemart.plans.star import build_star
+from sitemart.quality import accounting, audits, constraints, gate, profiles, references
 from sitemart.sinks.csv_files import read_csv, write_csv
 from sitemart.storage.scratch import scratch_dir
 
 logger = logging.getLogger(__name__)
 
-TIGHT_BOUNDS = gate.QualitySettings(
+DEFAULT_LIMITS = gate.QualitySettings()
+TIGHT_LIMITS = gate.QualitySettings(
     reject_threshold=0.01,
     progress_min=5,
     progress_max=95,
@@ -50,25 +56,24 @@ def batch_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounting.account_rows(Batch.from_parquet(spark, source_dir))
 
 
-def quality_report_json(
-    spark: SparkSession, source_dir: str, settings: gate.QualitySettings | None = None
-) -> DataFrame:
-    """Run the gate, save its JSON report whether it passed or not, and return the saved report."""
-    verdict = gate.judge_batch(Batch.from_parquet(spark, source_dir), settings or gate.QualitySettings())
-    path = f"{scratch_dir(spark, 'quality')}/report.json"
-    gate.write_report(spark, verdict, path, run_id=str(uuid4()))
-    try:
-        verdict.enforce()
-    except QualityGateError as error:
-        logger.warning("%s would not be published. %s", source_dir, error)
-    return gate.read_reports(spark, path)
+def star_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the whole star and size its eleven tables and four quarantines, publishing nothing."""
+    star = build_star(Batch.from_parquet(spark, source_dir))
+    counts = count_rows(star.tables | star.rejects)
+    return literal_frame(spark, counts.items(), "table_name string, row_count bigint")
+
+
+def quality_report_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gate's saved report as one row, without the run id and time that differ every run."""
+    report = _saved_report(spark, source_dir, DEFAULT_LIMITS).drop("run_id", "generated_at")
+    return report.withColumn("checks", F.to_json("checks"))
 
 
 def quality_report(
-    spark: SparkSession, source_dir: str, settings: gate.QualitySettings | None = None
+    spark: SparkSession, source_dir: str, settings: gate.QualitySettings = DEFAULT_LIMITS
 ) -> DataFrame:
     """The gate's saved report with one row per rule, each repeating the batch's figures."""
-    report = quality_report_json(spark, source_dir, settings)
+    report = _saved_report(spark, source_dir, settings)
     return report.selectExpr("*", "explode(checks) AS rule").selectExpr(
         "rule.name AS rule_name",
         "rule.passed",
@@ -83,7 +88,51 @@ def quality_report(
 
 def quality_report_tight_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same report under stricter limits, which leave the quarantine as it is."""
-    return quality_report(spark, source_dir, TIGHT_BOUNDS)
+    return quality_report(spark, source_dir, TIGHT_LIMITS)
+
+
+def gate_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the gate would let the batch through under each set of limits, and if not, why."""
+    batch = Batch.from_parquet(spark, source_dir)
+    verdicts = {
+        "default": gate.judge_batch(batch, DEFAULT_LIMITS),
+        "tight": gate.judge_batch(batch, TIGHT_LIMITS),
+    }
+    return literal_frame(
+        spark,
+        [(limits, v.passed, ", ".join(v.failed_rules) or None) for limits, v in verdicts.items()],
+        "limits string, passed boolean, failed_rules string",
+    )
+
+
+def repeated_reports_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many surplus progress reports for a day each project delivered."""
+    return _offences(spark, source_dir, "unique_project_date")
+
+
+def bad_percentages_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many missing or impossible progress percentages each project delivered."""
+    return _offences(spark, source_dir, "progress_in_range")
+
+
+def negative_costs_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many cost entries with a negative amount each project delivered."""
+    return _offences(spark, source_dir, "costs_non_negative")
+
+
+def bad_hours_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many missing or impossible operating hours each project delivered."""
+    return _offences(spark, source_dir, "equipment_hours_in_range")
+
+
+def missing_keys_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many ids and dates that give no required key each project delivered."""
+    return _offences(spark, source_dir, "required_foreign_keys_present")
+
+
+def reject_ratio_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each project's reject ratio, and whether it would pass the gate on its own."""
+    return profiles.rejects_by_project(Batch.from_parquet(spark, source_dir), DEFAULT_LIMITS)
 
 
 def foreign_key_guard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,6 +156,21 @@ def audit_value_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(audits.values_out_of_range(batch, name) for name in audits.RANGE_AUDITS)
 
 
+def audit_progress_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The planners' part of the range audit, reading only progress."""
+    return audits.values_out_of_range(Batch.from_parquet(spark, source_dir), "progress_range")
+
+
+def audit_negative_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The accountants' part of the range audit, reading only costs."""
+    return audits.values_out_of_range(Batch.from_parquet(spark, source_dir), "negative_costs")
+
+
+def audit_equipment_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The plant office's part of the range audit, reading only usage."""
+    return audits.values_out_of_range(Batch.from_parquet(spark, source_dir), "equipment_hours")
+
+
 def audit_orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Progress rows with an unknown project or an unreadable date."""
     return audits.orphan_progress(Batch.from_parquet(spark, source_dir))
@@ -139,6 +203,54 @@ def constraint_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.audit_unique_keys(Batch.from_parquet(spark, source_dir))
 
 
+def date_parsing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Absent and unreadable values and the range of days in each of the six date columns."""
+    return profiles.date_parsing(Batch.from_parquet(spark, source_dir))
+
+
+def default_filling_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows rely on each of the four defaults."""
+    return profiles.default_filling(Batch.from_parquet(spark, source_dir))
+
+
+def number_loading_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many kept numbers their warehouse types would round or lose."""
+    return profiles.number_loading(Batch.from_parquet(spark, source_dir))
+
+
+def reject_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns get rows quarantined, and how often."""
+    return profiles.reject_causes(Batch.from_parquet(spark, source_dir))
+
+
+def daily_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivered rows of the four transaction sources for each date."""
+    return profiles.daily_volumes(Batch.from_parquet(spark, source_dir))
+
+
+def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days of each month the calendar has and lacks; mistyped years stand out."""
+    return profiles.calendar_coverage(dim_date(spark, source_dir))
+
+
+def _offences(spark: SparkSession, source_dir: str, rule: str) -> DataFrame:
+    return profiles.offences_by_project(Batch.from_parquet(spark, source_dir), rule, DEFAULT_LIMITS)
+
+
+def _saved_report(
+    spark: SparkSession, source_dir: str, settings: gate.QualitySettings
+) -> DataFrame:
+    """Run the gate, save its JSON report whether it passed or not, and read that back."""
+    verdict = gate.judge_batch(Batch.from_parquet(spark, source_dir), settings)
+    path = f"{scratch_dir(spark, 'quality')}/report.json"
+    gate.write_report(spark, verdict, path, run_id=str(uuid4()))
+    try:
+        verdict.enforce()
+    except QualityGateError as error:
+        logger.warning("%s would not be published. %s", source_dir, error)
+    return gate.read_reports(spark, path)
+
+
 def _quarantine(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
     """Write a source's rejects as CSV and return what the files hold."""
     rejects = Batch.from_parquet(spark, source_dir).rejects(source)

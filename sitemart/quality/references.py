@@ -9,11 +9,10 @@ from sitemart.errors import ForeignKeyError
 from sitemart.frames import literal_frame
 from sitemart.model.spec import Fact
 from sitemart.model.star import DIM_DATE, DIMENSIONS, FACTS, MASTER_DIMENSIONS
-from sitemart.operators.aggregate import summarize
+from sitemart.operators.aggregate import count_rows, summarize
 from sitemart.operators.joins import join_on, union_all
 from sitemart.plans.batch import Batch
 from sitemart.plans.star import Star
-from sitemart.quality.accounting import count_rows
 
 
 def require_resolved_keys(star: Star) -> None:

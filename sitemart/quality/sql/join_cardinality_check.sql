@@ -3,7 +3,7 @@ SELECT source_name, natural_id,
        count(DISTINCT (texts, numbers)) AS version_count,
        max(src_order) AS last_src_order
 FROM (
-  SELECT * REPLACE (list_transform(numbers, lambda n: nullif(n, 'NaN')) AS numbers)
+  SELECT * REPLACE (list_transform(numbers, lambda n: if(isnan(n), NULL, n)) AS numbers)
   FROM (
     SELECT 'projects' AS source_name, project_id AS natural_id, src_order,
            [project_name, project_type, status, start_date, planned_end_date, client_name] AS texts,

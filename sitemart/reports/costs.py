@@ -28,6 +28,11 @@ def monthly_cost(costs: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
+def daily_spend(costs: DataFrame) -> DataFrame:
+    """The whole portfolio's planned and actual cost for each ``date_key``, for cash planning."""
+    return summarize(costs, ["date_key"], cost_rows="count(*)", **_COST_TOTALS)
+
+
 def variance_by_type_and_category(costs: DataFrame, projects: DataFrame) -> DataFrame:
     """Cost totals and variance by project type and cost category, with all subtotals."""
     per_project = summarize(costs, ["project_id", "cost_category"], **_COST_TOTALS)
@@ -138,6 +143,39 @@ def cost_quantiles(costs: DataFrame) -> DataFrame:
     )
 
 
+def overruns_and_savings(costs: DataFrame) -> DataFrame:
+    """Each category's overruns and savings apart, which a net variance would hide."""
+    return summarize(
+        costs,
+        ["cost_category"],
+        overrun_rows="count_if(budget_variance_myr < 0)",
+        overrun_myr=total("if(budget_variance_myr < 0, -budget_variance_myr, 0)"),
+        saving_rows="count_if(budget_variance_myr > 0)",
+        saving_myr=total("if(budget_variance_myr > 0, budget_variance_myr, 0)"),
+    )
+
+
+def material_ledger(costs: DataFrame) -> DataFrame:
+    """The entries that buy material, also those whose material is unknown."""
+    return costs.where(IS_MATERIAL_COST).select(
+        "cost_id", "cost_date", "project_id", "material_id", "quantity", "actual_cost_myr"
+    )
+
+
+def named_cost_entries(costs: DataFrame, projects: DataFrame, contractors: DataFrame) -> DataFrame:
+    """A flat extract of the entries of known projects and firms, with names in place of ids."""
+    named = star_join(costs, projects, "project_id", "project_name", "client_name")
+    return star_join(named, contractors, "contractor_id", "contractor_name").select(
+        "cost_id",
+        "cost_date",
+        "client_name",
+        "project_name",
+        "contractor_name",
+        "cost_category",
+        *_COST_TOTALS,
+    )
+
+
 def _variances() -> list[str]:
     variance = cost_variance("planned_cost_myr", "actual_cost_myr")
     return [

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitemart.functions.dates import calendar_attributes, month_start
 from sitemart.functions.numbers import ratio, rounded_ratio, total
-from sitemart.model.spec import HOURS_IN_DAY
+from sitemart.model.spec import HOURS_IN_DAY, ORDER
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import star_join
 from sitemart.operators.temporal import label_runs
@@ -112,5 +112,33 @@ def active_fleet(usage: DataFrame) -> DataFrame:
     )
 
 
+def fleet_register(usage: DataFrame) -> DataFrame:
+    """Where and when each machine last worked, beside its hours and maintenance of all time."""
+    return summarize(
+        usage,
+        ["equipment_id"],
+        last_used_on="max(usage_date)",
+        last_project_id=f"max_by(project_id, struct(usage_date, {ORDER}))",
+        **_totals("operating_hours", "maintenance_cost_myr"),
+    )
+
+
+def running_rates(usage: DataFrame) -> DataFrame:
+    """Each machine's fuel and maintenance per operating hour; null if it never ran."""
+    hours = total("operating_hours")
+    return summarize(
+        usage,
+        ["equipment_id"],
+        litres_per_hour=rounded_ratio(total("fuel_consumed_litres"), hours),
+        maintenance_myr_per_hour=rounded_ratio(total("maintenance_cost_myr"), hours),
+    )
+
+
+def utilization_bands(usage: DataFrame, band_pct: int = 10) -> DataFrame:
+    """How many machine days fall into each band of utilisation, and their idle hours."""
+    band = f"CAST(utilization_pct div {band_pct} * {band_pct} AS int) AS from_pct"
+    return summarize(usage, [band], usage_rows="count(*)", **_totals("idle_hours"))
+
+
 def _totals(*columns: str) -> dict[str, str]:
     return {column: total(column) for column in columns}

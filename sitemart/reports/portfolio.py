@@ -23,6 +23,7 @@ from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import join_on, star_join, union_all
 from sitemart.operators.numbering import rank_descending
 from sitemart.plans.batch import Batch
+from sitemart.reports.views import DELAY_RISK
 
 
 def executive_overview(batch: Batch) -> DataFrame:
@@ -157,3 +158,13 @@ def contractor_scorecard(batch: Batch) -> DataFrame:
         "reportable_incidents",
         "lost_time_days",
     )
+
+
+def delay_risk_matrix(batch: Batch) -> DataFrame:
+    """How many projects, and how much budget, each project type has in each delay-risk tier."""
+    rated = star_join(
+        DELAY_RISK.over_batch(batch), batch.loaded(PROJECTS), "project_id", "project_type", "budget_myr"
+    )
+    return summarize(
+        rated, ["project_type", "delay_risk"], project_count="count(*)", budget_myr=total("budget_myr")
+    )

@@ -3,13 +3,17 @@
 Kept progress has one row per project and day, so the calendar bounds every window per project.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitemart.functions.dates import month_start
 from sitemart.functions.metrics import risk_tier
 from sitemart.functions.numbers import total
+from sitemart.model.sources import PROGRESS
 from sitemart.operators.aggregate import summarize
+from sitemart.operators.dedup import last_per_key
 from sitemart.operators.joins import star_join
 
 FLAT_TREND_PCT_PER_DAY = 1e-6
@@ -113,6 +117,58 @@ def completion_forecast(progress: DataFrame) -> DataFrame:
     )
 
 
+def latest_reports(progress: DataFrame) -> DataFrame:
+    """Each project's most recent report, whole."""
+    return last_per_key(progress, ["project_id"], "report_date").select(*PROGRESS.columns)
+
+
+def schedule_slippage(progress: DataFrame) -> DataFrame:
+    """On how many reported days each project was behind plan, since when, and how far at worst."""
+    return summarize(
+        progress,
+        ["project_id"],
+        report_days="count(*)",
+        days_behind="count_if(schedule_variance_pct < 0)",
+        first_day_behind="min(report_date) FILTER (WHERE schedule_variance_pct < 0)",
+        worst_variance_pct="min(schedule_variance_pct)",
+    )
+
+
+def milestone_dates(progress: DataFrame, percentages: Sequence[int] = (25, 50, 75, 100)) -> DataFrame:
+    """The first day on which each project reported each degree of completion."""
+    first_days = {
+        f"reached_{pct}_on": f"min(report_date) FILTER (WHERE completion_ratio * 100 >= {pct})"
+        for pct in percentages
+    }
+    return summarize(progress, ["project_id"], completion_ratio="max(completion_ratio)", **first_days)
+
+
+def delay_by_weather(progress: DataFrame) -> DataFrame:
+    """How many hours are lost, and how many people are on site, in each kind of weather."""
+    return summarize(
+        progress,
+        ["weather"],
+        report_days="count(*)",
+        total_delay_hours=total("delay_hours"),
+        worst_delay_hours="max(delay_hours)",
+        avg_workers_on_site="avg(workers_on_site)",
+        last_reported_on="max(report_date)",
+    )
+
+
+def rounding_differences(progress: DataFrame) -> DataFrame:
+    """Reports whose stored variance is not the difference of their stored percentages.
+
+    The variance is rounded to even from the delivered values, while each percentage is rounded
+    away from zero on its own. This lists the hundredths that a reader could not reproduce.
+    """
+    return progress.selectExpr(
+        *PROGRESS.record_key,
+        "schedule_variance_pct",
+        "actual_progress_pct - planned_progress_pct AS recomputed_variance_pct",
+    ).where("schedule_variance_pct <> recomputed_variance_pct")
+
+
 def _with_delay_to_date(monthly: DataFrame, name: str) -> DataFrame:
     to_date = Window.partitionBy("project_id").orderBy("month_start")
     return monthly.withColumn(name, F.sum("delay_hours").over(to_date).cast("decimal(28,2)"))

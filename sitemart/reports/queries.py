@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitemart.model.sources import (
+    CONTRACTORS,
     COSTS,
     EQUIPMENT,
     INCIDENTS,
@@ -77,11 +78,41 @@ def completion_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return progress.completion_forecast(*read_loaded(spark, source_dir, PROGRESS))
 
 
+def latest_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each project's most recent progress report."""
+    return progress.latest_reports(*read_loaded(spark, source_dir, PROGRESS))
+
+
+def schedule_slippage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often, since when and how far each project was behind plan."""
+    return progress.schedule_slippage(*read_loaded(spark, source_dir, PROGRESS))
+
+
+def milestone_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each project first reported each quarter of its work as done."""
+    return progress.milestone_dates(*read_loaded(spark, source_dir, PROGRESS))
+
+
+def delay_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delay hours and workforce in each kind of weather."""
+    return progress.delay_by_weather(*read_loaded(spark, source_dir, PROGRESS))
+
+
+def rounding_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports whose variance differs by rounding from that of their stored percentages."""
+    return progress.rounding_differences(*read_loaded(spark, source_dir, PROGRESS))
+
+
 def monthly_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planned and actual cost and their variance per project and month."""
     return costs.monthly_cost(*read_loaded(spark, source_dir, COSTS, PROJECTS))
 
 
+def daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned and actual cost of all projects for each calendar key."""
+    return costs.daily_spend(*read_loaded(spark, source_dir, COSTS))
+
+
 def measure_cost_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost variance by project type and cost category, with subtotals."""
     return costs.variance_by_type_and_category(*read_loaded(spark, source_dir, COSTS, PROJECTS))
@@ -108,6 +139,21 @@ def approx_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return costs.cost_quantiles(*read_loaded(spark, source_dir, COSTS))
 
 
+def overruns_and_savings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cost category's overruns and savings, kept apart."""
+    return costs.overruns_and_savings(*read_loaded(spark, source_dir, COSTS))
+
+
+def material_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every kept entry that buys material."""
+    return costs.material_ledger(*read_loaded(spark, source_dir, COSTS))
+
+
+def named_cost_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost entries with client, project and contractor names, as one flat extract."""
+    return costs.named_cost_entries(*read_loaded(spark, source_dir, COSTS, PROJECTS, CONTRACTORS))
+
+
 def measure_avg_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean utilisation by ownership type and month, for weekdays and weekends."""
     return equipment.utilization_by_ownership(*read_loaded(spark, source_dir, USAGE, EQUIPMENT))
@@ -133,6 +179,21 @@ def approx_active_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
     return equipment.active_fleet(*read_loaded(spark, source_dir, USAGE))
 
 
+def fleet_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each machine's last assignment and its totals of all time."""
+    return equipment.fleet_register(*read_loaded(spark, source_dir, USAGE))
+
+
+def running_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each machine's fuel and maintenance per operating hour."""
+    return equipment.running_rates(*read_loaded(spark, source_dir, USAGE))
+
+
+def utilization_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distribution of machine days over bands of utilisation."""
+    return equipment.utilization_bands(*read_loaded(spark, source_dir, USAGE))
+
+
 def shared_equipment_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of projects whose fleets have to be planned together."""
     return fleet_network.shared_equipment_groups(*read_loaded(spark, source_dir, USAGE))
@@ -160,6 +221,21 @@ def incident_site_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     return safety.site_conditions(*read_loaded(spark, source_dir, INCIDENTS, PROGRESS))
 
 
+def incidents_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All, reportable and lost-time incidents of each kind."""
+    return safety.incidents_by_type(*read_loaded(spark, source_dir, INCIDENTS))
+
+
+def incidents_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents by quarter and day of the week."""
+    return safety.incidents_by_weekday(*read_loaded(spark, source_dir, INCIDENTS))
+
+
+def delay_risk_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projects and budget by project type and delay-risk tier."""
+    return portfolio.delay_risk_matrix(Batch.from_parquet(spark, source_dir))
+
+
 def executive_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """One card per project with progress, cost, delay risk, utilisation and safety."""
     return portfolio.executive_overview(Batch.from_parquet(spark, source_dir))

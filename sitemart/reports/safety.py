@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from sitemart.functions.dates import month_start
+from sitemart.functions.dates import calendar_attributes, month_start
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import join_on, star_join
 from sitemart.operators.temporal import as_of
@@ -46,3 +46,23 @@ def site_conditions(incidents: DataFrame, progress: DataFrame, max_age_days: int
     return join_on(incidents, recent, project_day, "left").selectExpr(
         "incident_id", *project_day, "severity", *(f"report.{name}" for name in conditions)
     )
+
+
+def incidents_by_type(incidents: DataFrame) -> DataFrame:
+    """How often each kind of incident happens, is reportable and costs working time."""
+    return summarize(
+        incidents,
+        ["incident_type"],
+        incident_count="count(*)",
+        reportable_incidents="count_if(reportable)",
+        lost_time_incidents="count_if(lost_time_days > 0)",
+    )
+
+
+def incidents_by_weekday(incidents: DataFrame) -> DataFrame:
+    """Incidents by day of the week in each quarter."""
+    calendar = calendar_attributes("incident_date")
+    period = [f"{calendar[name]} AS {name}" for name in ("year", "quarter", "day_of_week", "is_weekend")]
+    return summarize(
+        incidents, period, incident_count="count(*)", reportable_incidents="count_if(reportable)"
+    )

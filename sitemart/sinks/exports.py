@@ -11,7 +11,7 @@ from sitemart.storage.snapshots import SnapshotStore
 
 EXPORT_SCHEMAS = {
     **{table.name: table.schema for table in TABLES},
-    **{f"{fact.name}_rejects": f"{fact.source.cleaned_schema}, reject_reason string" for fact in FACTS},
+    **{fact.rejects_name: f"{fact.source.cleaned_schema}, reject_reason string" for fact in FACTS},
 }
 
 _REPORT = "quality_report"

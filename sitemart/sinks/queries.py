@@ -1,13 +1,18 @@
 """Entry points that store tables built from the Parquet sources in ``source_dir``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sitemart.concurrency import for_each
+from sitemart.model.spec import ORDER
 from sitemart.model.star import FACTS
-from sitemart.operators.aggregate import summarize
+from sitemart.operators.aggregate import compare_versions, summarize
 from sitemart.operators.joins import union_all
 from sitemart.plans.batch import Batch
-from sitemart.plans.star import build_facts
+from sitemart.plans.star import build_facts, build_star
 from sitemart.sinks.clustered import ClusteredFacts
+from sitemart.sinks.csv_files import read_csv, write_csv
 from sitemart.storage.scratch import scratch_dir
 
 
@@ -32,3 +37,26 @@ def clustered_fact_write(
         max_date_key="max(date_key)",
         own_key_sum="sum(CAST(key AS decimal(28,0)))",
     )
+
+
+def csv_table_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the eleven tables as CSV, and count the rows that do not read back unchanged."""
+    return _export_and_verify(spark, build_star(Batch.from_parquet(spark, source_dir)).tables)
+
+
+def reject_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export only the four quarantines as CSV, and verify them in the same way."""
+    batch = Batch.from_parquet(spark, source_dir)
+    rejects = {fact.rejects_name: batch.rejects(fact.source).drop(ORDER) for fact in FACTS}
+    return _export_and_verify(spark, rejects)
+
+
+def _export_and_verify(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
+    folder = scratch_dir(spark, "exports")
+
+    def export(name: str) -> DataFrame:
+        write_csv(frames[name], f"{folder}/{name}")
+        return read_csv(spark, f"{folder}/{name}", frames[name].schema)
+
+    compared = compare_versions(frames, for_each(spark, frames, export), "export_name")
+    return compared.toDF("export_name", "built_rows", "exported_rows", "altered_rows")

@@ -10,6 +10,7 @@ from sitemart.functions.numbers import ratio, total
 from sitemart.incremental.tables import (
     GroupSummary,
     KeyedTable,
+    LatestTable,
     PlainTable,
     QuarantineTable,
     RunningTotals,
@@ -17,7 +18,6 @@ from sitemart.incremental.tables import (
 from sitemart.model.sources import COSTS, INCIDENTS, PROGRESS, PROJECTS, TRANSACTIONS, USAGE
 from sitemart.model.spec import ORDER, RECEIVED_AT, Source
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.changelog import SIGN
 from sitemart.operators.joins import join_on, lookup, union_all
 from sitemart.plans.cleaning import REJECTED, as_loaded, valid_rows
 from sitemart.reports.views import BUDGET_VS_ACTUAL, DELAY_RISK
@@ -203,7 +203,7 @@ class IncidentAlerts(FeedJob):
         "incident_id string, project_id string, site_id string, city string, severity string, "
         "incident_date date, first_flagged_at timestamp",
     )
-    states = KeyedTable(
+    states = LatestTable(
         "alert_states",
         f"{log.schema}, withdrawn boolean, rows_seen bigint",
         key=("incident_id",),
@@ -229,15 +229,10 @@ class IncidentAlerts(FeedJob):
         ).dropna(subset="first_flagged_at")
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
-        # The upsert reads its input twice, and the stateful step should run only once.
-        batch.persist()
-        try:
-            alerts = lookup(batch.select("*", "flagged.*"), self._sites, "site_id", "city")
-            changes = self.states.upsert(draft, alerts)
-        finally:
-            batch.unpersist()
-        known = changes.where(f"{SIGN} = -1").select("incident_id")
-        self.log.append(draft, join_on(changes, known, ["incident_id"], "left_anti"))
+        alerts = lookup(batch.select("*", "flagged.*"), self._sites, "site_id", "city")
+        updated = self.states.append(draft, alerts)
+        raised = self.log.rows(draft).select("incident_id")
+        self.log.append(draft, join_on(updated, raised, ["incident_id"], "left_anti"))
 
     def result(self) -> DataFrame:
         return self.states.rows(self.store.latest()).drop("rows_seen")

@@ -1,0 +1 @@
+"""Made-up site records of any size, for demos, load tests and fault drills."""

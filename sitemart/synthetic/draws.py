@@ -1,0 +1,53 @@
+"""Random draws that depend only on a seed and the row they are for.
+
+``rand(seed)`` changes with the partitioning, and so with the cluster and with every retry of a
+stage. These draws hash the row's identity instead. Like the library's functions, they are SQL.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from sitemart.functions.text import literal
+
+
+@dataclass(frozen=True)
+class Draws:
+    """Draws for rows identified by the SQL ``identity``. Each ``purpose`` is an independent one."""
+
+    seed: int
+    identity: str
+
+    def uniform(self, purpose: str, low: float | str = 0, high: float | str = 1) -> str:
+        """A double from ``low`` up to but excluding ``high``."""
+        bits = f"shiftrightunsigned(xxhash64({self.seed}L, '{purpose}', {self.identity}), 11)"
+        return f"({low} + ({high} - {low}) * ({bits} / {2**53}D))"
+
+    def integer(self, purpose: str, low: int, high: int) -> str:
+        """A whole number from ``low`` to ``high``, both included."""
+        return f"floor({self.uniform(purpose, low, high + 1)})"
+
+    def normal(self, purpose: str, mean: float | str, deviation: float) -> str:
+        """A normally distributed double, by the Box-Muller transform."""
+        radius = f"sqrt(-2 * ln(1 - {self.uniform(f'{purpose} radius')}))"
+        angle = f"2 * pi() * {self.uniform(f'{purpose} angle')}"
+        return f"({mean} + {deviation} * {radius} * cos({angle}))"
+
+    def choice(self, purpose: str, options: Sequence[str]) -> str:
+        """One of the options, all equally likely."""
+        return rotation(options, self.integer(purpose, 0, len(options) - 1))
+
+    def weighted(self, purpose: str, shares: Mapping[str | int, float]) -> str:
+        """One of the keys, each with its share of the probability."""
+        *options, last = (literal(o) if isinstance(o, str) else o for o in shares)
+        limits = accumulate(shares.values())
+        branches = (
+            f"WHEN {self.uniform(purpose)} < {limit} THEN {option}"
+            for option, limit in zip(options, limits, strict=False)
+        )
+        return f"CASE {' '.join(branches)} ELSE {last} END"
+
+
+def rotation(options: Sequence[str], position: str) -> str:
+    """The options in turn, starting again after the last."""
+    return f"array({', '.join(map(literal, options))})[int(pmod({position}, {len(options)}))]"

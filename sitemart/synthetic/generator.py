@@ -1,0 +1,325 @@
+"""Generate the ten sources with Spark, at any size and without a join or a shuffle.
+
+Every table is a projection of ``spark.range``. A row that refers to a member draws that member's
+number, and can work out the member's attributes because they are functions of the number.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sitemart.functions.text import format_identifier, literal
+from sitemart.model import sources
+from sitemart.model.spec import ORDER, RECEIVED_AT, Source
+from sitemart.synthetic.draws import Draws, rotation
+
+# The prefix and the least number of digits of each kind of id.
+ID_FORMATS = {
+    "project_id": ("PRJ", 3),
+    "site_id": ("SITE", 3),
+    "contractor_id": ("CON", 3),
+    "worker_id": ("WRK", 4),
+    "equipment_id": ("EQP", 3),
+    "material_id": ("MAT", 3),
+    "report_id": ("DPR", 6),
+    "cost_id": ("CST", 6),
+    "usage_id": ("USE", 6),
+    "incident_id": ("INC", 5),
+}
+
+# Vocabularies that are used in rotation or picked from evenly.
+PROJECT_TYPES = ("Infrastructure", "Residential", "Commercial", "Industrial", "Healthcare")
+CLIENTS = ("Transit Authority", "Water Board", "Housing Trust", "Private Developer")
+STATES = ("North", "East", "South", "West", "Central")
+SPECIALIZATIONS = ("Foundations", "Structures", "Building Services", "Roads", "Fit-out")
+TRADES = ("Carpenter", "Steel Fixer", "Electrician", "Welder", "Plant Driver", "Scaffolder")
+EQUIPMENT_TYPES = ("Excavator", "Tower Crane", "Wheel Loader", "Concrete Pump", "Roller")
+MATERIAL_CATEGORIES = ("Concrete", "Steel", "Timber", "Masonry", "Wiring")
+MATERIAL_UNITS = ("m3", "tonne", "m3", "pallet", "m")
+
+# Values with their shares of the rows.
+GRADES = {"G5": 0.20, "G6": 0.25, "G7": 0.55}
+SKILL_LEVELS = {"Trainee": 0.10, "Qualified": 0.55, "Senior": 0.25, "Foreman": 0.10}
+EMPLOYMENT_TYPES = {"Staff": 0.25, "Fixed Term": 0.50, "Day Rate": 0.25}
+EQUIPMENT_STATUSES = {"Available": 0.20, "In Use": 0.72, "Maintenance": 0.08}
+WEATHER = {"Sunny": 0.45, "Overcast": 0.30, "Drizzle": 0.20, "Downpour": 0.05}
+COST_CATEGORIES = {
+    "Labour": 0.28,
+    "Material": 0.35,
+    "Equipment": 0.17,
+    "Subcontract": 0.12,
+    "Site Overhead": 0.08,
+}
+SHIFT_HOURS = {8: 0.20, 10: 0.35, 12: 0.25, 16: 0.15, 24: 0.05}
+
+# For each severity: its share, typical lost days and medical cost, and whether it is reportable.
+SEVERITIES = {
+    "Near Miss": (0.47, 0, 0, False),
+    "Minor": (0.35, 0, 350, False),
+    "Moderate": (0.15, 2, 2_800, True),
+    "Major": (0.03, 12, 18_000, True),
+}
+
+# Cells that are made invalid to exercise the quarantine: row position, column and value.
+DEFECTS = {
+    sources.PROGRESS: (17, "actual_progress_pct", 103.5),
+    sources.COSTS: (29, "actual_cost_myr", -250.0),
+    sources.USAGE: (41, "operating_hours", 25.0),
+}
+
+
+@dataclass(frozen=True)
+class Portfolio:
+    """How much to generate. Every project has one site, and a report and a cost on every day."""
+
+    projects: int = 12
+    contractors: int = 20
+    workers: int = 150
+    machines: int = 60
+    materials: int = 12
+    incidents: int = 180
+    first_day: date = date(2025, 1, 1)
+    days: int = 365
+    days_per_machine: int = 150
+
+    @classmethod
+    def at_scale(cls, scale: int) -> Portfolio:
+        """The default portfolio ``scale`` times over, with the same catalogue and calendar."""
+        growing = ("projects", "contractors", "workers", "machines", "incidents")
+        return cls(**{name: getattr(cls, name) * scale for name in growing})
+
+
+class Generator:
+    """The sources of one portfolio and seed. The same arguments always give the same rows."""
+
+    def __init__(self, spark: SparkSession, portfolio: Portfolio, seed: int = 42) -> None:
+        self._spark = spark
+        self._size = portfolio
+        self._seed = seed
+        self._draw = Draws(seed, "id")
+
+    def sources(self, with_defects: bool = True) -> dict[Source, DataFrame]:
+        """All ten sources, by default with the three planted ``DEFECTS``."""
+        tables = {source: self.source(source) for source in sources.SOURCES}
+        if with_defects:
+            tables |= {source: plant_defect(tables[source], *cell) for source, cell in DEFECTS.items()}
+        return tables
+
+    def source(self, source: Source) -> DataFrame:
+        """One sound source in the shape in which it would be delivered, positions counted from 0."""
+        rows = {
+            sources.PROJECTS: self._projects,
+            sources.SITES: self._sites,
+            sources.CONTRACTORS: self._contractors,
+            sources.WORKERS: self._workers,
+            sources.EQUIPMENT: self._equipment,
+            sources.MATERIALS: self._materials,
+            sources.PROGRESS: self._progress,
+            sources.COSTS: self._costs,
+            sources.USAGE: self._usage,
+            sources.INCIDENTS: self._incidents,
+        }[source]()
+        own_day = source.date_column or self._day("-1")
+        return rows.selectExpr(
+            f"id AS {ORDER}",
+            f"timestamp_seconds((unix_date({own_day}) + 1L) * 86400) AS {RECEIVED_AT}",
+            *(f"CAST({f.name} AS {f.raw_type.simpleString()}) AS {f.name}" for f in source.fields),
+        )
+
+    def _projects(self) -> DataFrame:
+        start = f"add_months({self._day('0')}, -6 - 3 * int(pmod(id, 4)))"
+        return self._spark.range(self._size.projects).selectExpr(
+            "id",
+            _id("project_id", "id"),
+            f"{rotation(PROJECT_TYPES, 'id')} || ' Scheme ' || (id + 1) AS project_name",
+            f"{rotation(PROJECT_TYPES, 'id')} AS project_type",
+            "if(pmod(id + 1, 12) = 0, 'At Risk', 'In Progress') AS status",
+            f"{start} AS start_date",
+            f"{start} + int({self._draw.integer('duration', 730, 1459)}) AS planned_end_date",
+            f"{self._budget('id')} AS budget_myr",
+            f"{self._draw.choice('client', CLIENTS)} AS client_name",
+        )
+
+    def _sites(self) -> DataFrame:
+        town = Draws(self._seed, "id div 2")
+        return self._spark.range(self._size.projects).selectExpr(
+            "id",
+            _id("site_id", "id"),
+            _id("project_id", "id"),
+            "'Compound ' || (id + 1) AS site_name",
+            "'Town ' || (id div 2 + 1) AS city",
+            f"{town.choice('state', STATES)} AS state",
+            f"{self._draw.normal('north', town.uniform('latitude', 1.4, 6.4), 0.005)} AS latitude",
+            f"{self._draw.normal('east', town.uniform('longitude', 100, 104), 0.005)} AS longitude",
+            f"round({self._draw.uniform('area', 4, 95)}, 2) AS site_area_hectares",
+        )
+
+    def _contractors(self) -> DataFrame:
+        return self._spark.range(self._size.contractors).selectExpr(
+            "id",
+            _id("contractor_id", "id"),
+            "'Builder ' || (id + 1) AS contractor_name",
+            f"{rotation(SPECIALIZATIONS, 'id')} AS specialization",
+            f"{self._draw.weighted('grade', GRADES)} AS cidb_grade",
+            f"round({self._draw.uniform('rating', 72, 99)}, 2) AS safety_rating",
+        )
+
+    def _workers(self) -> DataFrame:
+        return self._spark.range(self._size.workers).selectExpr(
+            "id",
+            _id("worker_id", "id"),
+            "'Worker ' || (id + 1) AS worker_name",
+            _id("contractor_id", self._employer("id")),
+            f"{self._draw.choice('trade', TRADES)} AS trade",
+            f"{self._draw.weighted('skill', SKILL_LEVELS)} AS skill_level",
+            f"{self._draw.weighted('employment', EMPLOYMENT_TYPES)} AS employment_type",
+        )
+
+    def _equipment(self) -> DataFrame:
+        return self._spark.range(self._size.machines).selectExpr(
+            "id",
+            _id("equipment_id", "id"),
+            f"{rotation(EQUIPMENT_TYPES, 'id')} || ' no. ' || (id + 1) AS equipment_name",
+            f"{rotation(EQUIPMENT_TYPES, 'id')} AS equipment_type",
+            f"'Maker ' || {self._draw.integer('maker', 1, 8)} AS manufacturer",
+            f"'M-' || {self._draw.integer('model', 100, 999)} AS model",
+            f"{self._draw.choice('ownership', ('Company', 'Hired'))} AS ownership_type",
+            f"{self._draw.weighted('status', EQUIPMENT_STATUSES)} AS status",
+            f"round({self._draw.uniform('rate', 90, 850)}, 2) AS hourly_rate_myr",
+        )
+
+    def _materials(self) -> DataFrame:
+        return self._spark.range(self._size.materials).selectExpr(
+            "id",
+            _id("material_id", "id"),
+            f"{rotation(MATERIAL_CATEGORIES, 'id')} || ' item ' || (id + 1) AS material_name",
+            f"{rotation(MATERIAL_CATEGORIES, 'id')} AS category",
+            f"{rotation(MATERIAL_UNITS, 'id')} AS unit",
+            f"round(exp({self._draw.uniform('price', 'ln(22.5)', 'ln(14500)')}), 2) AS unit_cost_myr",
+            f"'Supplier ' || {self._draw.integer('supplier', 1, 6)} AS supplier_name",
+        )
+
+    def _progress(self) -> DataFrame:
+        """A linear plan, and an actual with the project's own lag, noise and a wet-season dip."""
+        project, draw = Draws(self._seed, "project"), self._draw
+        opening, closing = project.uniform("opening", 4, 28), project.uniform("closing", 58, 96)
+        elapsed = f"day_no / {max(self._size.days - 1, 1)}"
+        planned = self._project_days("report_date").selectExpr(
+            "*",
+            f"{opening} + ({closing} - {opening}) * {elapsed} AS plan",
+            "quarter(report_date) = 4 AS wet_season",
+        )
+        expected = f"plan * {project.uniform('pace', 0.88, 1.02)} - if(wet_season, 2.8, 0)"
+        actual = draw.normal("actual", expected, 0.35)
+        delay = draw.normal("delay", "if(wet_season, 0.8, 0.25)", 0.8)
+        return planned.selectExpr(
+            "*",
+            _id("report_id", "id"),
+            "round(plan, 2) AS planned_progress_pct",
+            f"round(least(greatest({actual}, 0), 100), 2) AS actual_progress_pct",
+            f"round({draw.uniform('work', 35, 480)}, 2) AS work_completed_qty",
+            f"{draw.integer('workforce', 35, 219)} AS workers_on_site",
+            f"{draw.weighted('weather', WEATHER)} AS weather",
+            f"round(greatest({delay}, 0), 2) AS delay_hours",
+        )
+
+    def _costs(self) -> DataFrame:
+        draw = self._draw
+        planned = self._project_days("cost_date").selectExpr(
+            "*",
+            f"{draw.weighted('category', COST_CATEGORIES)} AS cost_category",
+            f"{self._budget('project')} / 1100 * {draw.uniform('plan', 0.65, 1.35)} AS plan",
+            _id("material_id", draw.integer("material", 0, self._size.materials - 1)),
+        )
+        is_material = sources.IS_MATERIAL_COST
+        return planned.selectExpr(
+            "* EXCEPT (material_id)",
+            _id("cost_id", "id"),
+            _id("contractor_id", draw.integer("biller", 0, self._size.contractors - 1)),
+            f"if({is_material}, material_id, NULL) AS material_id",
+            "round(plan, 2) AS planned_cost_myr",
+            f"round(plan * {draw.uniform('outturn', 0.86, 1.22)}, 2) AS actual_cost_myr",
+            f"if({is_material}, round({draw.uniform('quantity', 5, 160)}, 2), 0) AS quantity",
+        )
+
+    def _usage(self) -> DataFrame:
+        """The calendar is cut into equal spans, and a machine works on one random day of each."""
+        size, draw = self._size, self._draw
+        spans = min(size.days_per_machine, size.days)
+        span_start, span_end = (
+            f"((pmod(id, {spans}) + {step}) * {size.days} div {spans})" for step in (0, 1)
+        )
+        day_no = f"floor({draw.uniform('working day', span_start, span_end)})"
+        shifts = self._spark.range(size.machines * spans).selectExpr(
+            "id", f"id div {spans} AS machine", f"{draw.weighted('shift', SHIFT_HOURS)} AS available_hours"
+        )
+        hours = f"round({draw.uniform('hours', 1.5, 'available_hours')}, 2) AS operating_hours"
+        repair = f"round({draw.uniform('repair', 150, 3500)}, 2)"
+        return shifts.selectExpr("*", hours).selectExpr(
+            "*",
+            _id("usage_id", "id"),
+            _id("project_id", f"try_mod(machine, {size.projects})"),
+            _id("equipment_id", "machine"),
+            f"{self._day(day_no)} AS usage_date",
+            "round(available_hours - operating_hours, 2) AS idle_hours",
+            f"round(operating_hours * {draw.uniform('thirst', 5, 22)}, 2) AS fuel_consumed_litres",
+            f"if({draw.uniform('breakdown')} < 0.25, {repair}, 0) AS maintenance_cost_myr",
+        )
+
+    def _incidents(self) -> DataFrame:
+        size, draw = self._size, self._draw
+        shares = {severity: share for severity, (share, *_) in SEVERITIES.items()}
+        typical = ", ".join(
+            f"{literal(severity)}, struct({days} AS days, {cost} AS cost, {flag} AS reportable)"
+            for severity, (_, days, cost, flag) in SEVERITIES.items()
+        )
+        events = self._spark.range(size.incidents).selectExpr(
+            "id",
+            f"{draw.integer('place', 0, size.projects - 1)} AS project",
+            f"{draw.integer('person', 0, size.workers - 1)} AS worker",
+            f"{draw.weighted('severity', shares)} AS severity",
+        )
+        return events.selectExpr("*", f"map({typical})[severity] AS typical").selectExpr(
+            "*",
+            _id("incident_id", "id"),
+            _id("project_id", "project"),
+            _id("site_id", "project"),
+            _id("contractor_id", self._employer("worker")),
+            _id("worker_id", "worker"),
+            f"{self._day(draw.integer('incident day', 0, size.days - 1))} AS incident_date",
+            f"{draw.choice('kind', ('Cut', 'Strain', 'Fall', 'Burn', 'Impact'))} AS incident_type",
+            f"floor(typical.days * {draw.uniform('absence', 0.5, 1.5)}) AS lost_time_days",
+            f"round(typical.cost * {draw.uniform('treatment', 0.6, 1.6)}, 2) AS medical_cost_myr",
+            "typical.reportable",
+        )
+
+    def _project_days(self, date_column: str) -> DataFrame:
+        days = self._size.days
+        grid = self._spark.range(self._size.projects * days).selectExpr(
+            "id", f"id div {days} AS project", f"pmod(id, {days}) AS day_no"
+        )
+        return grid.selectExpr("*", _id("project_id", "project"), f"{self._day('day_no')} AS {date_column}")
+
+    def _day(self, day_no: str) -> str:
+        return f"date_add(DATE '{self._size.first_day}', int({day_no}))"
+
+    def _budget(self, project: str) -> str:
+        return f"round({Draws(self._seed, project).uniform('budget', 85e6, 1250e6)}, 2)"
+
+    def _employer(self, worker: str) -> str:
+        return Draws(self._seed, worker).integer("employer", 0, self._size.contractors - 1)
+
+
+def plant_defect(rows: DataFrame, position: int, column: str, value: object) -> DataFrame:
+    """Overwrite one cell: ``column`` in the row at ``position``."""
+    return rows.withColumn(column, F.when(F.col(ORDER) == position, value).otherwise(F.col(column)))
+
+
+def _id(column: str, index: str) -> str:
+    """The id column of the member with this zero-based index."""
+    prefix, width = ID_FORMATS[column]
+    return f"{format_identifier(prefix, f'{index} + 1', width)} AS {column}"

@@ -1,0 +1,65 @@
+"""Entry points that generate a stand-in for the Parquet sources in ``source_dir``.
+
+The stand-in has as many projects, firms, workers, machines, materials and incidents as the real
+batch keeps, and none of its content, so it can be handed out for load tests.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sitemart.model import sources
+from sitemart.operators.aggregate import count_rows
+from sitemart.operators.joins import union_all
+from sitemart.plans.batch import Batch
+from sitemart.quality.accounting import account_rows
+from sitemart.synthetic.generator import Generator, Portfolio
+
+
+def generate_masters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every made-up member of the six masters, with its attributes as JSON."""
+    generator = _generator_like(spark, source_dir)
+    return union_all(
+        generator.source(master).selectExpr(
+            f"'{master.name}' AS source_name",
+            f"{master.record_key[0]} AS natural_id",
+            f"to_json(struct({', '.join(master.columns[1:])})) AS attributes",
+        )
+        for master in sources.MASTERS
+    )
+
+
+def generate_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A made-up progress report for every project and day of a year."""
+    return _generator_like(spark, source_dir).source(sources.PROGRESS)
+
+
+def generate_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A made-up cost entry for every project and day of a year, scaled to its budget."""
+    return _generator_like(spark, source_dir).source(sources.COSTS)
+
+
+def generate_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Made-up working days for every machine, with hours, fuel and maintenance."""
+    return _generator_like(spark, source_dir).source(sources.USAGE)
+
+
+def generate_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Made-up incidents whose losses follow their severity and whose firm employs the worker."""
+    return _generator_like(spark, source_dir).source(sources.INCIDENTS)
+
+
+def inject_defects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account for the rows of the whole stand-in, of which only the planted ones are rejected."""
+    return account_rows(Batch.from_frames(spark, _generator_like(spark, source_dir).sources()))
+
+
+def _generator_like(spark: SparkSession, source_dir: str) -> Generator:
+    batch = Batch.from_parquet(spark, source_dir)
+    members = {
+        "projects": batch.ids(sources.PROJECTS),
+        "contractors": batch.ids(sources.CONTRACTORS),
+        "workers": batch.ids(sources.WORKERS),
+        "machines": batch.ids(sources.EQUIPMENT),
+        "materials": batch.ids(sources.MATERIALS),
+        "incidents": batch.kept(sources.INCIDENTS),
+    }
+    return Generator(spark, Portfolio(**count_rows(members)))

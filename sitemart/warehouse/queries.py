@@ -9,18 +9,15 @@ from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitemart.concurrency import for_each
 from sitemart.errors import ForeignKeyError, QualityGateError
 from sitemart.frames import literal_frame
-from sitemart.model.spec import RECEIVED_AT
 from sitemart.model.star import TABLES
-from sitemart.operators.aggregate import summarize
+from sitemart.operators.aggregate import compare_versions, count_rows, summarize
 from sitemart.operators.joins import union_all
 from sitemart.plans.batch import Batch
 from sitemart.plans.star import build_star
-from sitemart.quality.accounting import count_rows
 from sitemart.quality.gate import QualitySettings
 from sitemart.quality.references import audit_stored_keys
 from sitemart.reports.views import VIEWS
@@ -31,7 +28,7 @@ from sitemart.sources.queries import restored_deliveries
 from sitemart.warehouse import runs
 from sitemart.warehouse.load import LoadRun
 from sitemart.warehouse.rehearsal import Attempt, Rehearsal
-from sitemart.warehouse.targets import DEFAULT_CHUNK_ROWS, ChunkedWarehouse
+from sitemart.warehouse.targets import DEFAULT_CHUNK_ROWS, ChunkedWarehouse, SnapshotWarehouse
 
 MID_YEAR_CLOSE = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -157,39 +154,39 @@ def chunked_load_reconciliation(
     )
 
 
+def warehouse_reload(
+    spark: SparkSession, source_dir: str, cutoff: datetime = MID_YEAR_CLOSE
+) -> DataFrame:
+    """Publish what had landed before ``cutoff``, replace it with everything, and compare sizes."""
+    whole = Batch.from_parquet(spark, source_dir)
+    rehearsal = Rehearsal(spark)
+    before = count_rows(rehearsal.publish_unchecked(whole.landed_before(cutoff)).tables())
+    after = count_rows(rehearsal.publish_unchecked(whole).tables())
+    rows = [(table.name, before[table.name], after[table.name]) for table in TABLES]
+    return literal_frame(spark, rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def catalog_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set a new schema up over a published folder, and count what each table and view serves."""
+    lost = Rehearsal(spark).publish_unchecked(Batch.from_parquet(spark, source_dir))
+    recovered = SnapshotWarehouse(spark, lost.store.root, f"{lost.schema.name}_recovered")
+    recovered.create()
+    served = {relation.name: recovered.schema.read(relation.name) for relation in TABLES + VIEWS}
+    return literal_frame(spark, count_rows(served).items(), "relation_name string, row_count bigint")
+
+
 def view_refresh(
     spark: SparkSession, source_dir: str, cutoff: datetime = MID_YEAR_CLOSE
 ) -> DataFrame:
     """Publish what had landed before ``cutoff`` and then everything, and compare the SQL views."""
     whole = Batch.from_parquet(spark, source_dir)
-    early = Batch(spark, lambda source: whole.raw(source).where(F.col(RECEIVED_AT) < cutoff))
     rehearsal = Rehearsal(spark)
 
-    def served(batch: Batch, is_later: bool) -> DataFrame:
+    def served(batch: Batch) -> dict[str, DataFrame]:
         schema = rehearsal.publish_unchecked(batch).schema
-        return union_all(
-            schema.read(view.name).selectExpr(
-                f"'{view.name}' AS view_name", "to_json(struct(*)) AS row", f"{is_later} AS is_later"
-            )
-            for view in VIEWS
-        )
+        return for_each(spark, [view.name for view in VIEWS], schema.read)
 
-    distinct_rows = summarize(
-        union_all([served(early, False), served(whole, True)]),
-        ["view_name", "row"],
-        before="count_if(NOT is_later)",
-        after="count_if(is_later)",
-    )
-    names = literal_frame(
-        spark, [(view.name, 0, 0) for view in VIEWS], "view_name string, before bigint, after bigint"
-    )
-    return summarize(
-        union_all([distinct_rows, names]),
-        ["view_name"],
-        rows_before="sum(before)",
-        rows_after="sum(after)",
-        rows_new="sum(after) FILTER (WHERE before = 0)",
-    )
+    return compare_versions(served(whole.landed_before(cutoff)), served(whole), "view_name")
 
 
 def table_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,6 +220,21 @@ def run_health_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.monthly_health(runs.run_history(read_run_events(spark, source_dir)))
 
 
+def unfinished_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reported runs that were opened and never closed."""
+    return runs.unfinished_runs(runs.run_history(read_run_events(spark, source_dir)))
+
+
+def run_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The counts, duration and speed of each reported run that succeeded."""
+    return runs.run_throughput(runs.run_history(read_run_events(spark, source_dir)))
+
+
+def run_failure_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the reported runs failed with, and how often."""
+    return runs.failure_causes(runs.run_history(read_run_events(spark, source_dir)))
+
+
 def _ledger_of_opened_runs(events: DataFrame) -> runs.RunLedger:
     warehouse = Rehearsal(events.sparkSession).warehouse
     warehouse.create()

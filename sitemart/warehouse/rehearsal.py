@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sitemart.errors import LoadError
 from sitemart.model.spec import Table
 from sitemart.model.star import FACTS
+from sitemart.operators.aggregate import count_rows
 from sitemart.plans.batch import Batch
 from sitemart.plans.star import build_star
-from sitemart.quality.accounting import count_rows
 from sitemart.storage.scratch import scratch_dir
 from sitemart.storage.snapshots import Draft
 from sitemart.warehouse.load import LoadRun, LoadSettings

@@ -33,6 +33,8 @@ _HISTORY = "etl_run"
 
 _STORED_EVENT_SCHEMA = RUN_EVENT_SCHEMA.replace("settings_json", "config_snapshot")
 
+_DURATION = "(unix_micros(ended_at) - unix_micros(started_at)) / 1e6"
+
 # Structs compare field by field, so each minimum or maximum picks one whole event.
 _HISTORY_SQL = f"""
     WITH runs AS (
@@ -124,8 +126,7 @@ def run_history(events: DataFrame) -> DataFrame:
 
 def run_settings(history: DataFrame) -> DataFrame:
     """Each run's settings snapshot, as columns."""
-    parsed = history.selectExpr("run_id", f"from_json(config_snapshot, '{SNAPSHOT_SCHEMA}') AS config")
-    return parsed.select("run_id", "config.*")
+    return _with_config(history).select("run_id", "config.*")
 
 
 def monthly_health(history: DataFrame) -> DataFrame:
@@ -145,12 +146,48 @@ def monthly_health(history: DataFrame) -> DataFrame:
         reject_ratio=ratio(rejected_rows, source_rows),
     )
     durations = runs.where("status = 'SUCCESS'").selectExpr(
-        "month_start", "run_id", "(unix_micros(ended_at) - unix_micros(started_at)) / 1e6 AS seconds"
+        "month_start", "run_id", f"{_DURATION} AS seconds"
     )
     medians = median_per_key(durations, ["month_start"], "seconds", "run_id", "median_seconds")
     return months.join(medians, "month_start", "left")
 
 
+def unfinished_runs(history: DataFrame) -> DataFrame:
+    """Runs that were opened and never closed, with where they were loading from and to."""
+    open_runs = history.where("status = 'RUNNING'")
+    return _with_config(open_runs).select(
+        "run_id", "started_at", "config.raw_data_dir", "config.warehouse_schema"
+    )
+
+
+def run_throughput(history: DataFrame) -> DataFrame:
+    """Each successful run's counts, duration and rows per second."""
+    return history.where("status = 'SUCCESS'").selectExpr(
+        "run_id",
+        "ended_at",
+        "source_rows",
+        "accepted_rows",
+        "reject_ratio",
+        f"{_DURATION} AS seconds",
+        f"{ratio('source_rows', _DURATION)} AS rows_per_second",
+    )
+
+
+def failure_causes(history: DataFrame) -> DataFrame:
+    """Failed runs by the first line of their error, with numbers masked so that like ones meet."""
+    headline = r"regexp_replace(substring_index(error_message, '\n', 1), '[0-9]+', 'N')"
+    return summarize(
+        history.where("status = 'FAILED'"),
+        [f"{headline} AS cause"],
+        failed_runs="count(*)",
+        last_failed_at="max(ended_at)",
+    )
+
+
+def _with_config(history: DataFrame) -> DataFrame:
+    return history.selectExpr("*", f"from_json(config_snapshot, '{SNAPSHOT_SCHEMA}') AS config")
+
+
 def _snapshot(settings: str) -> str:
     """JSON with exactly the seven allow-listed settings, nulls included."""
 

@@ -2,10 +2,8 @@ WITH exports AS (
   SELECT table_name AS export_name, built_rows AS row_count,
          [9, 9, 6, 7, 9, 7, 10, 11, 10, 10, 11][load_position] AS column_count
   FROM star_sizes
-  UNION ALL SELECT 'fact_project_progress_rejects', count(*), 10 FROM reject_progress
-  UNION ALL SELECT 'fact_project_costs_rejects', count(*), 10 FROM reject_costs
-  UNION ALL SELECT 'fact_equipment_usage_rejects', count(*), 10 FROM reject_usage
-  UNION ALL SELECT 'fact_safety_incidents_rejects', count(*), 12 FROM reject_incidents
+  UNION ALL
+  SELECT table_name, row_count, if(table_name LIKE '%incidents%', 12, 10) FROM reject_sizes
 )
 SELECT export_name,
        if(aborted, NULL, row_count) AS row_count,

@@ -1,5 +1,6 @@
 SELECT table_name, built_rows,
        if(failed_at IS NULL, built_rows, 0) AS published_rows,
        if(failed_at IS NULL, max_key, NULL) AS max_key,
-       run_status, failed_at
-FROM (SELECT *, unnest((SELECT outcome FROM load_outcome outcome)) FROM star_sizes)
+       if(failed_at IS NULL, 'SUCCESS', 'FAILED') AS run_status,
+       failed_at
+FROM (SELECT *, (SELECT failed_at FROM load_outcome) AS failed_at FROM star_sizes)

@@ -10,7 +10,7 @@ from sitemart.concurrency import for_each
 from sitemart.errors import ReconciliationError
 from sitemart.model.spec import Table
 from sitemart.model.star import DIMENSIONS, FACTS, TABLES, require_all_tables
-from sitemart.quality.accounting import count_rows
+from sitemart.operators.aggregate import count_rows
 from sitemart.storage.snapshots import Draft, Snapshot, SnapshotStore
 from sitemart.warehouse.catalog import CatalogSchema
 from sitemart.warehouse.runs import RunLedger

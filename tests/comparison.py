@@ -17,7 +17,8 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for table in Path(folder).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+        scan = f"read_parquet('{files}', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM {scan}")
     return connection
 
 
