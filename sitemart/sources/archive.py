@@ -10,8 +10,9 @@ from sitemart.model.sources import SOURCES
 from sitemart.model.spec import ORDER, RECEIVED_AT, Source
 from sitemart.operators.joins import join_on
 from sitemart.sources.csv_files import FILE_PATH, read_csv_sources
+from sitemart.sources.parquet import read_line_archive
 from sitemart.storage.files import FileSystem
-from sitemart.storage.scratch import materialize
+from sitemart.storage.scratch import materialize, scratch_dir
 
 LINES_PER_PART = 250_000
 
@@ -55,6 +56,11 @@ class Deliveries:
         }
 
 
+def restore_archive(spark: SparkSession, folder: str) -> Deliveries:
+    """The deliveries that are archived in ``folder``, as CSV files in scratch space."""
+    return restore_deliveries(read_line_archive(spark, folder), scratch_dir(spark, "deliveries"))
+
+
 def restore_deliveries(
     lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART
 ) -> Deliveries:

@@ -11,22 +11,15 @@ from sitemart.model.spec import ORDER, Source
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import union_all
 from sitemart.plans.cleaning import REJECTED, clean
-from sitemart.sources.archive import Deliveries, restore_deliveries
+from sitemart.sources.archive import restore_archive
 from sitemart.sources.layout import locate_sources
-from sitemart.sources.parquet import read_line_archive
-from sitemart.storage.scratch import scratch_dir
 
 logger = logging.getLogger(__name__)
 
 
-def restored_deliveries(spark: SparkSession, source_dir: str) -> Deliveries:
-    """The archived deliveries as CSV files in scratch space."""
-    return restore_deliveries(read_line_archive(spark, source_dir), scratch_dir(spark, "deliveries"))
-
-
 def csv_source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every declared column of every delivered source: records, nulls, distinct values."""
-    deliveries = restored_deliveries(spark, source_dir)
+    deliveries = restore_archive(spark, source_dir)
     contents = deliveries.contents()
     for delivery_no in contents:
         try:
@@ -53,7 +46,7 @@ def csv_source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_cost_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last line of each cost in each delivery, typed, with how often the cost was sent."""
-    records = clean(restored_deliveries(spark, source_dir).records(COSTS)[COSTS], COSTS)
+    records = clean(restore_archive(spark, source_dir).records(COSTS)[COSTS], COSTS)
     attributes = [name for name in COSTS.columns if name not in COSTS.record_key]
     costs = summarize(
         records,

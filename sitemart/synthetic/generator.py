@@ -36,7 +36,7 @@ PROJECT_TYPES = ("Infrastructure", "Residential", "Commercial", "Industrial", "H
 CLIENTS = ("Transit Authority", "Water Board", "Housing Trust", "Private Developer")
 STATES = ("North", "East", "South", "West", "Central")
 SPECIALIZATIONS = ("Foundations", "Structures", "Building Services", "Roads", "Fit-out")
-TRADES = ("Carpenter", "Steel Fixer", "Electrician", "Welder", "Plant Driver", "Scaffolder")
+TRADES = ("Carpenter", "Steel Fixer", "Electrician", "Welder", "Crane Operator", "Scaffolder")
 EQUIPMENT_TYPES = ("Excavator", "Tower Crane", "Wheel Loader", "Concrete Pump", "Roller")
 MATERIAL_CATEGORIES = ("Concrete", "Steel", "Timber", "Masonry", "Wiring")
 MATERIAL_UNITS = ("m3", "tonne", "m3", "pallet", "m")

@@ -23,8 +23,8 @@ from sitemart.quality.references import audit_stored_keys
 from sitemart.reports.views import VIEWS
 from sitemart.sinks.csv_files import read_csv
 from sitemart.sinks.exports import EXPORT_SCHEMAS
+from sitemart.sources.archive import restore_archive
 from sitemart.sources.parquet import read_run_events
-from sitemart.sources.queries import restored_deliveries
 from sitemart.warehouse import runs
 from sitemart.warehouse.load import LoadRun
 from sitemart.warehouse.rehearsal import Attempt, Rehearsal
@@ -99,7 +99,7 @@ def warehouse_blocked_reload(
 
 def csv_delivery_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the archived CSV deliveries in turn: a bad one leaves the last good one live."""
-    deliveries = restored_deliveries(spark, source_dir)
+    deliveries = restore_archive(spark, source_dir)
     rehearsal = Rehearsal(spark)
     attempts = {
         delivery_no: rehearsal.load(deliveries.folder(delivery_no), source_format="csv")

@@ -25,7 +25,7 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
 def expected(folder: str | Path, name: str) -> pa.Table:
     """What the library's plain SQL statement of that name gives for the tables in ``folder``."""
     with connect(folder) as connection:
-        return connection.execute(statement(name)).to_arrow_table()
+        return connection.sql(statement(name)).to_arrow_table()
 
 
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:

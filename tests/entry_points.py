@@ -1,0 +1,31 @@
+"""Find the library's entry points: the functions of ``(spark, source_dir)`` in each package."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+import sitemart
+
+_LIBRARY = Path(sitemart.__file__).parent
+
+
+def entry_points(package: str = "*") -> dict[str, Callable[..., DataFrame]]:
+    modules = [
+        import_module(f"sitemart.{file.parent.name}.queries")
+        for file in sorted(_LIBRARY.glob(f"{package}/queries.py"))
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def stated_in_sql() -> list[str]:
+    """The entry points that have a plain SQL statement of the same name."""
+    statements = {file.stem for file in _LIBRARY.glob("*/sql/*.sql")}
+    return [name for name in entry_points() if name in statements]

@@ -1,0 +1,103 @@
+"""The generator, and the command line that takes its output to a warehouse."""
+
+import json
+import logging
+from decimal import Decimal
+
+import pytest
+
+from sitemart import cli
+from sitemart.model.sources import COSTS, INCIDENTS, PROGRESS, USAGE, WORKERS
+from sitemart.model.star import MASTER_DIMENSIONS
+from sitemart.operators.aggregate import count_rows
+from sitemart.synthetic import queries
+from sitemart.synthetic.draws import Draws
+from sitemart.synthetic.generator import Generator, Portfolio
+from sitemart.warehouse.targets import SnapshotWarehouse
+from tests.comparison import expected, tuples
+
+
+@pytest.fixture(scope="module")
+def generator(spark):
+    return Generator(spark, Portfolio())
+
+
+@pytest.fixture
+def run(spark, monkeypatch):
+    """Run the command line in the tests' session."""
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    return lambda *arguments: cli.main([str(argument) for argument in arguments])
+
+
+def test_a_generated_delivery_loads_with_only_its_planted_rejects(spark, run, tmp_path):
+    raw, options = tmp_path / "raw", tmp_path / "load.args"
+    options.write_text(f"--warehouse-dir={tmp_path / 'dw'}\n--warehouse-schema=generated_dw\n")
+    assert run("generate", raw) == 0
+    assert run("load", raw, tmp_path / "exports", f"@{options}", "--reject-threshold", 0.001) == 0
+
+    warehouse = SnapshotWarehouse(spark, str(tmp_path / "dw"), "generated_dw")
+    history = warehouse.runs.history().select("status", "source_rows", "rejected_rows", "reject_ratio")
+    assert tuples(history) == [("SUCCESS", 18_206, 3, Decimal("0.000165"))]
+    assert sum(count_rows(warehouse.tables()).values()) == 18_568
+
+
+def test_a_refused_delivery_sets_the_exit_status_and_logs_its_run(run, tmp_path, caplog):
+    options = "--warehouse-dir", tmp_path / "dw", "--warehouse-schema", "refusing_dw"
+    assert run("load", tmp_path / "nothing", tmp_path / "exports", *options) == 1
+    failure = next(record for record in caplog.records if record.levelno == logging.ERROR)
+    line = json.loads(cli.JsonLines().format(failure))
+    assert len(line["run_id"]) == 36 and "safety_incidents" in line["message"]
+
+
+def test_draws_follow_their_distributions_whatever_the_partitioning(spark):
+    draw = Draws(1, "id")
+
+    def moments(partitions):
+        values = spark.range(0, 40_000, 1, partitions).selectExpr(
+            f"{draw.uniform('u', 2, 6)} AS u",
+            f"{draw.normal('n', 10, 3)} AS n",
+            f"{draw.weighted('w', {0: 0.7, 1: 0.3})} AS w",
+            f"{draw.integer('i', 1, 6)} AS i",
+        )
+        measures = "avg(u)", "avg(n)", "stddev(n)", "avg(w)", "corr(u, n)", "min(i)", "max(i)"
+        return tuple(values.selectExpr(*measures).first())
+
+    assert moments(1) == pytest.approx((4, 10, 3, 0.3, 0, 1, 6), abs=0.04)
+    assert moments(7) == pytest.approx(moments(1), abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("source", "invariant"),
+    [
+        (PROGRESS, "actual_progress_pct BETWEEN 0 AND 100 AND workers_on_site BETWEEN 35 AND 219"),
+        (COSTS, "(cost_category = 'Material') = (material_id IS NOT NULL AND quantity >= 5)"),
+        (USAGE, "abs(operating_hours + idle_hours - available_hours) < 1e-9 AND usage_date LIKE '2025-%'"),
+        (INCIDENTS, "reportable = (severity IN ('Moderate', 'Major')) AND reportable = (lost_time_days > 0)"),
+    ],
+)
+def test_generated_rows_hang_together(generator, source, invariant):
+    assert generator.source(source).where(f"({invariant}) IS NOT TRUE").isEmpty()
+
+
+def test_an_incidents_contractor_employs_its_worker(generator):
+    employment = ["worker_id", "contractor_id"]
+    assert generator.source(INCIDENTS).join(generator.source(WORKERS), employment, "anti").isEmpty()
+
+
+def test_the_seed_and_the_scale_matter(spark, generator):
+    reseeded = Generator(spark, Portfolio(), seed=43)
+    assert tuples(reseeded.source(INCIDENTS)) != tuples(generator.source(INCIDENTS))
+    assert Generator(spark, Portfolio.at_scale(3)).source(USAGE).count() == 27_000
+
+
+def test_a_stand_in_is_sized_like_the_real_batch_with_one_site_per_project(spark, tiny_dir):
+    size = dict(tuples(expected(tiny_dir, "star_sizes").select(["table_name", "built_rows"])))
+    size["dim_site"] = size["dim_project"]
+    members = sum(size[dimension.name] for dimension in MASTER_DIMENSIONS)
+    assert queries.generate_masters(spark, tiny_dir).distinct().count() == members
+    assert queries.generate_progress(spark, tiny_dir).count() == size["dim_project"] * 365
+    assert queries.generate_costs(spark, tiny_dir).count() == size["dim_project"] * 365
+    assert queries.generate_usage(spark, tiny_dir).count() == size["dim_equipment"] * 150
+    assert queries.generate_incidents(spark, tiny_dir).count() == size["fact_safety_incidents"]
+    total = queries.inject_defects(spark, tiny_dir).where("source_name = 'total'").first()
+    assert (total.rejected_rows, total.replaced_rows) == (3, 0)
