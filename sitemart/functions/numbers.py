@@ -15,9 +15,21 @@ def round_half_even(value: str, places: int) -> str:
     return f"(rint(({value}) * 1e{places}) / 1e{places})"
 
 
+def to_decimal(value: str, precision: int, scale: int) -> str:
+    """A double's shortest spelling, rounded half away from zero; null if it does not fit.
+
+    That is what Spark's cast does, by printing and parsing every value. Away from a tie, scaling
+    to the nearest integer gives the same digits at half the cost, so only ties take the cast.
+    """
+    scaled, result = f"{value} * 1e{scale}", f"decimal({precision},{scale})"
+    is_clear = f"abs({scaled}) < 1e13 AND abs({scaled} - rint({scaled})) < 0.49D"
+    nearest = f"CAST(bigint(rint({scaled})) AS decimal(14,0)) * 1e-{scale}BD"
+    return f"if({is_clear}, try_cast({nearest} AS {result}), try_cast({value} AS {result}))"
+
+
 def total(amount: str) -> str:
     """The exact sum of two-place amounts as ``decimal(28,2)``; null without values."""
-    return f"CAST(sum(CAST({amount} AS decimal(28,2))) AS decimal(28,2))"
+    return f"CAST(sum({amount}) AS decimal(28,2))"
 
 
 def ratio(numerator: str, denominator: str) -> str:

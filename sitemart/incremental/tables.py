@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from sitemart.functions.numbers import total
 from sitemart.model.spec import ORDER, Source
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.changelog import SIGN, find_changes, rows_in_effect, signed_rows
+from sitemart.operators.changelog import SIGN, find_changes, narrow_to, rows_in_effect, signed_rows
 from sitemart.operators.dedup import last_per_key
 from sitemart.operators.joins import join_on
 from sitemart.plans.cleaning import REJECT_REASON, REJECTED, quarantined_rows
@@ -66,7 +66,7 @@ class LatestTable(PlainTable):
 class KeyedTable:
     """The row with the greatest ``order`` for each key, stored as a log of changes.
 
-    An upsert scans the log once but writes only the keys that change.
+    An upsert scans the log at most once and writes only the keys that change.
     """
 
     name: str
@@ -99,7 +99,10 @@ class KeyedTable:
 
     def changes(self, snapshot: Snapshot, arrivals: DataFrame) -> DataFrame:
         """What ``arrivals`` would change, as ``before`` and ``after`` structs."""
-        return find_changes(snapshot.read(self.name), arrivals, self.key, self.order)
+        log = snapshot.read(self.name)
+        if snapshot.paths(self.name):
+            log = narrow_to(log, arrivals, self.key)
+        return find_changes(log, arrivals, self.key, self.order)
 
     def apply(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Store ``changes`` and return them as signed rows."""

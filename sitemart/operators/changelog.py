@@ -13,16 +13,34 @@ from sitemart.operators.joins import join_on, union_all
 
 SIGN = "sign"
 
+MAX_BROADCAST_KEYS = 1_000_000
+"""Each key is broadcast as one 8-byte hash, so this bounds the broadcast whatever the keys are."""
+
+
+def narrow_to(log: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Leave out, without a shuffle, rows of the log that ``arrivals`` cannot affect.
+
+    The range of the arriving keys goes down to the scan, which skips most of the history where
+    ids or dates rise over time. If the arrivals are counted to be few, hashes of their keys are
+    broadcast as well, and hardly any other row is left. All rows of arriving keys always remain.
+    """
+    extremes = (F.expr(f"array(string(min({column})), string(max({column})))") for column in key)
+    size, *ranges = arrivals.agg(F.count("*"), *extremes).first()
+    for column, (lowest, highest) in zip(key, ranges, strict=True):
+        log = log.where(F.isnull(column) | F.col(column).between(lowest, highest))
+    if size > MAX_BROADCAST_KEYS:
+        return log
+    hashes = arrivals.select(F.xxhash64(*key).alias("_arriving"))
+    return log.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_arriving"), "left_semi")
+
 
 def find_changes(log: DataFrame, arrivals: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """One row per key that ``arrivals`` changes, with the structs ``before`` and ``after``.
 
     The row with the greatest ``order`` wins, whenever it arrives, so late rows and replays change
-    nothing. ``before`` is null for a new key. Only the log's rows for arriving keys are
-    aggregated, and while those keys are few enough to broadcast, no others are shuffled.
+    nothing. ``before`` is null for a new key.
     """
-    arriving_keys = arrivals.select(*key).distinct()
-    stored = join_on(_entered(log), arriving_keys, key, "left_semi")
+    stored = _entered(log)
     candidates = union_all(
         [stored.selectExpr("*", "true AS _stored"), arrivals.selectExpr("*", "false AS _stored")]
     )

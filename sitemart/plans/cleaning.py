@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from sitemart.functions.dates import date_key, parse_date
-from sitemart.functions.numbers import without_nan
+from sitemart.functions.numbers import to_decimal, without_nan
 from sitemart.functions.text import literal
 from sitemart.model.spec import ORDER, Field, Source
 
@@ -71,6 +71,6 @@ def _cleaned(field: Field) -> str:
 
 
 def _loaded(field: Field) -> str:
-    """Decimals round half away from zero and become null if they do not fit."""
-    cast = "try_cast" if field.is_decimal else "CAST"
-    return f"{cast}({field.name} AS {field.type.simpleString()}) AS {field.name}"
+    if field.is_decimal:
+        return f"{to_decimal(field.name, field.type.precision, field.type.scale)} AS {field.name}"
+    return f"CAST({field.name} AS {field.type.simpleString()}) AS {field.name}"

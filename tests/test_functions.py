@@ -2,7 +2,7 @@
 
 import math
 from datetime import UTC, date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -73,6 +73,25 @@ def test_row_metrics_round_like_numpy(spark):
     assert found == np.round(values, 2).tolist()
 
 
+@a_few_batches
+@given(
+    values=st.lists(
+        st.floats(-1e12, 1e12) | st.integers(-(10**11), 10**11).map(lambda n: n / 1000), min_size=200
+    )
+)
+@example(values=[1.005, 2.675, -0.005, -0.004, 999.995, 999.99499, 1e16, math.inf, math.nan])
+@pytest.mark.parametrize(("precision", "scale"), [(18, 2), (5, 2), (10, 7)])
+def test_a_loaded_value_rounds_the_shortest_spelling(spark, precision, scale, values):
+    def exact(value):
+        if not abs(value) < 1e16:
+            return None
+        rounded = Decimal(repr(value)).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP)
+        return rounded if abs(rounded) < 10 ** (precision - scale) else None
+
+    found = evaluate(spark, numbers.to_decimal("x", precision, scale), "x double", zip(values))
+    assert found == list(map(exact, values))
+
+
 @a_few_batches
 @given(pairs=st.lists(st.tuples(cents, cents), min_size=20))
 @example(pairs=[(1, 200), (-1, 200), (5 * 10**15 - 1, 10**18), (7, 0), (10**20, 1)])

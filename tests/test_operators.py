@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitemart.frames import empty_frame, literal_frame
+from sitemart.operators import changelog
 from sitemart.operators.aggregate import compare_versions
 from sitemart.operators.dedup import last_per_key
 from sitemart.operators.joins import lookup, star_join
 from sitemart.operators.numbering import median_per_key, number_rows, rank_descending
 from sitemart.operators.temporal import as_of, label_runs, version_periods
+from sitemart.storage.scratch import materialize
 from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -111,6 +113,21 @@ def test_versions_open_on_change_and_leave_no_gaps(table, rows):
     assert_same_rows(version_periods(table, "key", "position", ["value"]).collect(), wanted)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_a_change_log_ends_at_the_last_rows_and_its_signs_add_up(spark, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(changelog, "MAX_BROADCAST_KEYS", broadcast_limit)
+    log = empty_frame(spark, f"{SCHEMA}, sign int")
+    only_null_keys = [row for row in rows if row[0] is None]
+    for increment in (rows[:20], only_null_keys, [], rows[20:], rows[:20]):
+        arrivals = literal_frame(spark, increment, SCHEMA)
+        related = changelog.narrow_to(log, arrivals, ["key"])
+        changes = changelog.find_changes(related, arrivals, ["key"], "position")
+        log = materialize(log.unionByName(changelog.signed_rows(changes)))
+    last = {row[0]: row for row in sorted(rows, key=lambda row: row[1])}
+    assert_same_rows(changelog.rows_in_effect(log, ["key"], "position").collect(), last.values())
+    assert log.selectExpr("sum(sign * position)").first()[0] == sum(row[1] for row in last.values())
+
+
 def test_comparing_versions_tells_null_from_empty_text(spark):
     def names(*values):
         return literal_frame(spark, zip(values), "name string")
