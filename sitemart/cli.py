@@ -59,7 +59,9 @@ def load(spark: SparkSession, **options) -> None:
     run_load(spark, LoadSettings(**options, quality=QualitySettings(**limits)))
 
 
-def generate(spark: SparkSession, output_dir: str, scale: int, seed: int, source_format: str) -> None:
+def generate(
+    spark: SparkSession, output_dir: str, scale: int, seed: int, source_format: str
+) -> None:
     """Write a made-up delivery. Sources that are already in ``output_dir`` are not replaced."""
     tables = Generator(spark, Portfolio.at_scale(scale), seed).sources()
 
@@ -95,7 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     loader.add_argument("--batch-size", type=int, help="rows per chunk for the cloud target")
     gate = loader.add_argument_group("quality gate")
     for limit in fields(QualitySettings):
-        gate.add_argument(f"--{limit.name.replace('_', '-')}", type=float, help=f"default {limit.default}")
+        gate.add_argument(
+            f"--{limit.name.replace('_', '-')}", type=float, help=f"default {limit.default}"
+        )
 
     generator = commands.add_parser("generate", help="write a made-up delivery")
     generator.set_defaults(command=generate)

@@ -19,5 +19,7 @@ def project_history(cleaned_projects: DataFrame) -> DataFrame:
     rows that landed at the same instant only the last counts.
     """
     observed = last_per_key(cleaned_projects, ["project_id", RECEIVED_AT], ORDER)
-    versions = version_periods(as_loaded(observed, PROJECTS), "project_id", RECEIVED_AT, TRACKED_COLUMNS)
+    versions = version_periods(
+        as_loaded(observed, PROJECTS), "project_id", RECEIVED_AT, TRACKED_COLUMNS
+    )
     return versions.withColumn("is_current", F.isnull("valid_to"))

@@ -98,18 +98,19 @@ class WorkerDimension(IncrementalJob):
     """The worker dimension with stable keys: attributes are overwritten, a key never changes."""
 
     source = WORKERS
-    workers = KeyedTable.last_rows_of(WORKERS, "increment_no int", "worker_key int", "first_increment int")
+    workers = KeyedTable.last_rows_of(
+        WORKERS, "increment_no int", "worker_key int", "first_increment int"
+    )
     tables = (workers,)
 
     def merge(self, draft: Draft, arrivals: DataFrame) -> None:
-        (last_key,) = draft.read(self.workers.name).selectExpr("coalesce(max(worker_key), 0)").first()
+        stored = draft.read(self.workers.name)
+        (last_key,) = stored.selectExpr("coalesce(max(worker_key), 0)").first()
         newcomers_first = [F.isnotnull("before"), F.asc_nulls_last("after.worker_id")]
         changes = number_rows(self.workers.changes(draft, arrivals), newcomers_first, "position")
-        keyed = (
-            F.col("after")
-            .withField("worker_key", F.expr(f"coalesce(before.worker_key, int({last_key} + position))"))
-            .withField("first_increment", F.coalesce("before.first_increment", "after.increment_no"))
-        )
+        key = F.expr(f"coalesce(before.worker_key, int({last_key} + position))")
+        first = F.coalesce("before.first_increment", "after.increment_no")
+        keyed = F.col("after").withField("worker_key", key).withField("first_increment", first)
         self.workers.apply(draft, changes.select("before", keyed.alias("after")))
 
     def current_workers(self) -> DataFrame:
@@ -139,7 +140,9 @@ class MonthlyCostTotals(IncrementalJob):
         """The project months whose count or sum differs between two versions of the totals."""
         versions = union_all(
             snapshot.read(self.totals.name).selectExpr(
-                *self.totals.group, f"row_count AS rows_{side}", f"actual_cost_myr AS actual_{side}_myr"
+                *self.totals.group,
+                f"row_count AS rows_{side}",
+                f"actual_cost_myr AS actual_{side}_myr",
             )
             for side, snapshot in (("before", before), ("after", after))
         )

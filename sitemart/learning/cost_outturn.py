@@ -24,8 +24,11 @@ FACTORS = ("cost_category", "cidb_grade", "rating_band", "contractor_id")
 PRIOR_ENTRIES = 20
 """Each effect is shrunk towards 0 as if this many more entries had come in on plan."""
 
-MAX_LOG_RATIO = 0.4
-"""Entries further off plan count as this far, so that rare blow-outs do not drag the effects."""
+MAX_RATIO = 1.5
+"""Entries off plan by a greater factor count as this far off, so rare blow-outs do not dominate."""
+
+IS_PRICED = "planned_cost_myr > 0 AND actual_cost_myr IS NOT NULL"
+"""The entries that have an outturn to learn from or to be scored against."""
 
 
 @dataclass(frozen=True)
@@ -40,18 +43,20 @@ class OutturnModel:
 
         The costs are read once, into one cell per category and contractor.
         """
-        outturn = f"ln(greatest({ratio('actual_cost_myr', 'planned_cost_myr')}, exp(-{MAX_LOG_RATIO})))"
+        outturn = ratio("actual_cost_myr", "planned_cost_myr")
         cells = summarize(
-            costs,
+            costs.where(IS_PRICED),
             ["cost_category", "contractor_id"],
             entries="count(*)",
-            log_ratio=f"avg(least({outturn}, {MAX_LOG_RATIO}))",
+            log_ratio=f"avg(ln(least(greatest({outturn}, 1D / {MAX_RATIO}), {MAX_RATIO})))",
         )
         cells = materialize(_with_contractor(cells, contractors))
         effects: dict[str, DataFrame] = {}
         shrunk_mean = f"sum(entries * (log_ratio - explained)) / (sum(entries) + {PRIOR_ENTRIES})"
         for factor in FACTORS:
-            effects[factor] = materialize(summarize(_explain(cells, effects), [factor], effect=shrunk_mean))
+            effects[factor] = materialize(
+                summarize(_explain(cells, effects), [factor], effect=shrunk_mean)
+            )
         return cls(effects)
 
     def predict(self, costs: DataFrame, contractors: DataFrame) -> DataFrame:
@@ -62,13 +67,18 @@ class OutturnModel:
 
 
 def _with_contractor(rows: DataFrame, contractors: DataFrame) -> DataFrame:
-    return lookup(rows, contractors, "contractor_id", "cidb_grade", "safety_rating div 10 AS rating_band")
+    return lookup(
+        rows, contractors, "contractor_id", "cidb_grade", "safety_rating div 10 AS rating_band"
+    )
 
 
 def _explain(rows: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
     """Add ``explained``, the sum of the effects that apply to each row."""
     rows = rows.withColumn("explained", F.lit(0.0))
     for factor, table in effects.items():
-        rows = lookup(rows, table, factor, "effect")
-        rows = rows.withColumn("explained", F.expr("explained + coalesce(effect, 0)")).drop("effect")
+        rows = (
+            lookup(rows, table, factor, "effect")
+            .withColumn("explained", F.expr("explained + coalesce(effect, 0)"))
+            .drop("effect")
+        )
     return rows

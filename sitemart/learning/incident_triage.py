@@ -53,7 +53,9 @@ def score_incidents(history: DataFrame, incidents: DataFrame) -> DataFrame:
         base_rate = ((reportable or 0) + 1) / ((seen or 0) + 2)
         return incidents.withColumn("reportable_probability", F.lit(base_rate))
 
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     learner = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, tol=1e-4)
     scored = learner.fit(hasher.transform(cells)).transform(hasher.transform(incidents))
     probability = vector_to_array(F.col("probability"))[1]

@@ -1,6 +1,6 @@
 """Cluster machines by how they are used, to find the idle, hard-run and repair-prone ones."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +25,22 @@ def segment_machines(usage: DataFrame, segments: int = 4) -> DataFrame:
 
     Features are scaled to unit variance, and one that does not vary plays no part.
     """
-    machines = materialize(summarize(usage.dropna(subset="equipment_id"), ["equipment_id"], **FEATURES))
+    machines = materialize(
+        summarize(usage.dropna(subset="equipment_id"), ["equipment_id"], **FEATURES)
+    )
     spreads = machines.selectExpr(
         *(f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in FEATURES)
     ).first()
     if not any(spreads):
         return machines.withColumn("segment_no", F.lit(1))
 
-    scaled = [F.col(name) * (1 / spread if spread else 0.0) for name, spread in zip(FEATURES, spreads, strict=True)]
+    weights = (1 / spread if spread else 0.0 for spread in spreads)
+    scaled = (F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
     points = machines.withColumn("features", array_to_vector(F.array(*scaled)))
-    models = for_each(usage.sparkSession, SEEDS, lambda seed: KMeans(k=segments, seed=seed).fit(points))
-    best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    segment_no = F.lit(_numbers_by_utilization(best))[F.col("prediction")]
-    return best.transform(points).select(*machines.columns, segment_no.alias("segment_no"))
+    fits = for_each(usage.sparkSession, SEEDS, lambda s: KMeans(k=segments, seed=s).fit(points))
+    clustered = min(fits.values(), key=lambda model: model.summary.trainingCost).transform(points)
 
-
-def _numbers_by_utilization(model: KMeansModel) -> list[int]:
-    """Each cluster's number. Utilisation is a centre's first coordinate; empty clusters go last."""
-    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
-    ranked = sorted(range(len(centres)), key=lambda c: (sizes[c] == 0, *centres[c]))
-    return [ranked.index(cluster) + 1 for cluster in range(len(centres))]
+    means = clustered.groupBy("prediction").avg(*FEATURES).collect()
+    ranked = [cluster for cluster, *_ in sorted(means, key=lambda row: row[1:])]
+    segment_no = F.array_position(F.lit(ranked), F.col("prediction")).cast("int")
+    return clustered.select(*machines.columns, segment_no.alias("segment_no"))

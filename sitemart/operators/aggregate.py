@@ -31,7 +31,9 @@ def compare_versions(
     as JSON, so that frames with different columns can share one shuffle.
     """
     rows = union_all(
-        frame.selectExpr(f"{literal(name)} AS {label}", "to_json(struct(*)) AS row", f"true AS {side}")
+        frame.selectExpr(
+            f"{literal(name)} AS {label}", "to_json(struct(*)) AS row", f"true AS {side}"
+        )
         for side, frames in (("before", before), ("after", after))
         for name, frame in frames.items()
     )

@@ -8,6 +8,7 @@ input many times, so pass a stored table. Every iteration is stored too, which k
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import join_on, lookup, union_all
 from sitemart.storage.scratch import materialize
 
@@ -21,7 +22,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014). They shorten every chain by a constant factor, so a long
     chain costs logarithmically many iterations.
     """
-    hubs = memberships.groupBy("link").agg(F.min("node").alias("parent"))
+    hubs = summarize(memberships, ["link"], parent="min(node)")
     spokes = lookup(memberships, hubs, "link", "parent").where("node <> parent")
     edges = materialize(spokes.select("node", "parent").distinct())
     while not _are_stars(edges):
@@ -51,7 +52,7 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return summarize(edges, ["node"], least="min(parent)")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -71,21 +72,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    tangled = ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
+    nodes = summarize(ends, ["node"], tangled="any(has_parent) AND count(*) > 1")
+    return nodes.where("tangled").isEmpty()
 
 
 def _next_level(
     memberships: DataFrame, frontier: DataFrame, previous: DataFrame, hops: int
 ) -> DataFrame:
     """The frontier's new neighbours. The known ones all lie in the last two levels."""
-    links = (
-        join_on(memberships, frontier, ["node"]).groupBy("link").agg(F.min("origin").alias("origin"))
-    )
-    neighbours = join_on(memberships, links, ["link"]).selectExpr("node", f"{hops} AS hops", "origin")
-    return materialize(
-        union_all([neighbours, frontier, previous])
-        .groupBy("node")
-        .agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"))
-        .where(f"hops = {hops}")
-    )
+    links = summarize(join_on(memberships, frontier, ["node"]), ["link"], origin="min(origin)")
+    neighbours = join_on(memberships, links, ["link"]).withColumn("hops", F.lit(hops))
+    offers = union_all([neighbours, frontier, previous])
+    nearest = summarize(offers, ["node"], hops="min(hops)", origin="min(origin)")
+    return materialize(nearest.where(f"hops = {hops}"))

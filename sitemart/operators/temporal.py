@@ -67,5 +67,7 @@ def version_periods(rows: DataFrame, key: str, time: str, tracked: Sequence[str]
 
 
 def _with_neighbour(numbered: DataFrame, offset: int, content: str) -> DataFrame:
-    shifted = numbered.selectExpr(f"_position - ({offset}) AS _position", f"{content} AS _neighbour")
+    shifted = numbered.selectExpr(
+        f"_position - ({offset}) AS _position", f"{content} AS _neighbour"
+    )
     return numbered.join(shifted, "_position", "left")

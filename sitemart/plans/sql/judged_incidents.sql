@@ -1,5 +1,7 @@
 -- Every incident row, cleaned, and whether it is last, valid and so kept.
-SELECT r.* REPLACE (parsed AS incident_date, if(isnan(medical_cost_myr), NULL, medical_cost_myr) AS medical_cost_myr),
+SELECT r.* REPLACE (
+         parsed AS incident_date,
+         if(isnan(medical_cost_myr), NULL, medical_cost_myr) AS medical_cost_myr),
        src_order = max(src_order) OVER (PARTITION BY incident_id) AS is_last,
        parsed IS NOT NULL
          AND NOT coalesce(lost_time_days < 0, false)

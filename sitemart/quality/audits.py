@@ -70,7 +70,8 @@ def values_out_of_range(batch: Batch, audit_name: str) -> DataFrame:
         for field in source.pick(*columns)
     )
     rows, key = batch.cleaned(source), source.record_key
-    offenders = rows.selectExpr("*", f"CASE {first_offender} END AS bad_value").dropna(subset="bad_value")
+    flagged = rows.selectExpr("*", f"CASE {first_offender} END AS bad_value")
+    offenders = flagged.dropna(subset="bad_value")
     related = join_on(rows, offenders.select(*key).distinct(), key, "left_semi")
     last_orders = summarize(related, key, last_order=f"max({ORDER})")
     return join_on(offenders, last_orders, key).selectExpr(
@@ -114,17 +115,15 @@ def unchecked_links(batch: Batch) -> DataFrame:
             f"{owner.record_key[0]} AS stated_id",
         )
 
-    def mismatch(finding: str, stated_id: str, master_id: str) -> str:
-        found = f"CASE WHEN NOT {stated_id} <=> {master_id}.id AND {master_id} IS NOT NULL THEN '{finding}' END"
-        return f"{found}, incident_id, {stated_id}, {master_id}.id"
+    def mismatch(finding: str, stated_id: str, recorded: str) -> str:
+        differs = f"{recorded} IS NOT NULL AND NOT {stated_id} <=> {recorded}.id"
+        return f"if({differs}, '{finding}', NULL), incident_id, {stated_id}, {recorded}.id"
 
-    incidents = lookup(
-        batch.kept(INCIDENTS), batch.last_rows(SITES), "site_id", "struct(project_id AS id) AS owner"
-    )
-    incidents = lookup(
-        incidents, batch.last_rows(WORKERS), "worker_id", "struct(contractor_id AS id) AS employer"
-    )
-    mismatches = incidents.selectExpr(
+    # The structs tell a member whose owner is null from a member that does not exist.
+    sites, workers = batch.last_rows(SITES), batch.last_rows(WORKERS)
+    located = lookup(batch.kept(INCIDENTS), sites, "site_id", "struct(project_id AS id) AS owner")
+    staffed = lookup(located, workers, "worker_id", "struct(contractor_id AS id) AS employer")
+    mismatches = staffed.selectExpr(
         f"stack(2, {mismatch('incident_site_mismatch', 'project_id', 'owner')}, "
         f"{mismatch('incident_employer_mismatch', 'contractor_id', 'employer')}) "
         "AS (finding, record_id, stated_id, master_id)"

@@ -127,12 +127,12 @@ def audit_unique_keys(batch: Batch) -> DataFrame:
 
 def find_violations(star: Star) -> DataFrame:
     """One ``finding`` for each load rule that the star breaks, with the offending ``row_count``."""
-    unique_keys = {
-        f"{source.name} repeats ({', '.join(source.unique_key)})": (star.kept(source), source.unique_key)
-        for source in MASTERS + _CAN_REPEAT_WHEN_KEPT
-    }
-    unique_keys[f"{DIM_DATE.name} repeats (full_date)"] = (star.tables[DIM_DATE.name], ["full_date"])
-    findings = [_column_violations(star), _repeats(unique_keys), _key_violations(star.tables)]
+    unique = {s.name: (star.kept(s), s.unique_key) for s in MASTERS + _CAN_REPEAT_WHEN_KEPT}
+    unique[DIM_DATE.name] = (star.tables[DIM_DATE.name], ("full_date",))
+    repeats = _repeats(
+        {f"{name} repeats ({', '.join(key)})": (rows, key) for name, (rows, key) in unique.items()}
+    )
+    findings = [_column_violations(star), repeats, _key_violations(star.tables)]
     return union_all(findings).where("row_count > 0")
 
 
@@ -175,7 +175,9 @@ def _repeats(keys: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
         )
         for label, (rows, key) in keys.items()
     )
-    return summarize(values.groupBy("finding", "key").count(), ["finding"], row_count="sum(count - 1)")
+    return summarize(
+        values.groupBy("finding", "key").count(), ["finding"], row_count="sum(count - 1)"
+    )
 
 
 def _key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -121,7 +121,9 @@ def judge(
         .selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counters))
         .first()
     )
-    checks = [Check(name, not found[name], found[name], text) for name, text in _COUNTING_RULES.items()]
+    checks = [
+        Check(name, not found[name], found[name], text) for name, text in _COUNTING_RULES.items()
+    ]
     checks.append(_reject_check(found.rejected_rows, found.input_rows, settings.reject_threshold))
     return Verdict(found.input_rows, found.rejected_rows, tuple(checks))
 

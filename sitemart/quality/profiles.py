@@ -134,13 +134,14 @@ def _per_column(
     """One row for each column that has ``measures``, from a single pass over each source."""
     profiles = []
     for source in sources:
-        columns = [
-            f"struct('{source.name}' AS source_name, '{field.name}' AS column_name, "
-            f"count(*) AS row_count, {', '.join(f'{sql} AS {name}' for name, sql in found.items())})"
-            for field in source.fields
-            if (found := measures(source, field))
-        ]
+        columns = []
+        for field in source.fields:
+            if found := measures(source, field):
+                names = {"source_name": literal(source.name), "column_name": literal(field.name)}
+                figures = {**names, "row_count": "count(*)", **found}
+                columns.append(", ".join(f"{sql} AS {name}" for name, sql in figures.items()))
         if columns:
-            profile = rows_of(source).selectExpr(f"array({', '.join(columns)}) AS columns")
+            structs = ", ".join(f"struct({column})" for column in columns)
+            profile = rows_of(source).selectExpr(f"array({structs}) AS columns")
             profiles.append(profile.selectExpr("inline(columns)"))
     return union_all(profiles)

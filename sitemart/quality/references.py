@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sitemart.errors import ForeignKeyError
 from sitemart.frames import literal_frame
@@ -76,7 +75,9 @@ def audit_unresolved_ids(batch: Batch) -> DataFrame:
         all_unresolved=f"coalesce(sum(all_rows) {unresolved}, 0)",
         kept_unresolved=f"coalesce(sum(kept_rows) {unresolved}, 0)",
     )
-    return counts.withColumn("blocks", F.expr("kept_unresolved > 0 AND NOT optional")).drop("optional")
+    return counts.selectExpr(
+        "* EXCEPT (optional)", "kept_unresolved > 0 AND NOT optional AS blocks"
+    )
 
 
 def audit_stored_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

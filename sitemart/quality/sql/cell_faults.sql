@@ -22,7 +22,8 @@ SELECT rules.*, kept,
        TRY_CAST(value AS DOUBLE) AS number,
        number <= (low - 0.005)::DOUBLE OR number >= (high + 0.005)::DOUBLE AS is_out_of_range,
        text_length > max_length
-         OR abs(number) >= (repeat('9', digits - places) || '.' || repeat('9', places) || '5')::DOUBLE
+         OR abs(number)
+           >= (repeat('9', digits - places) || '.' || repeat('9', places) || '5')::DOUBLE
          AS is_oversized
 FROM load_rules rules
 LEFT JOIN cells ON cells.source_name = rules.source_name AND cells.key = rules.column_name

@@ -15,7 +15,8 @@ WITH keys AS (
   LEFT JOIN dim_contractor c ON c.contractor_id IS NOT DISTINCT FROM r.contractor_id
 )
 SELECT keys.project_id,
-       (sum(len(others) - list_count(others)) + count(*) - count(project_key))::BIGINT AS failed_rows
+       (sum(len(others) - list_count(others)) + count(*) - count(project_key))::BIGINT
+         AS failed_rows
 FROM keys LEFT JOIN dim_project p ON p.project_id IS NOT DISTINCT FROM keys.project_id
 GROUP BY keys.project_id
 HAVING failed_rows > 0

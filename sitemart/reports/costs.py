@@ -108,7 +108,9 @@ def top_overruns(costs: DataFrame, count: int = 10) -> DataFrame:
     overruns = costs.where("actual_cost_myr > planned_cost_myr").withColumn(
         "overrun_myr", F.expr("CAST(actual_cost_myr - planned_cost_myr AS decimal(18,2))")
     )
-    worst = top_per_key(overruns, ["project_id"], [F.desc("overrun_myr"), ORDER], count, "overrun_rank")
+    worst = top_per_key(
+        overruns, ["project_id"], [F.desc("overrun_myr"), ORDER], count, "overrun_rank"
+    )
     totals = summarize(overruns, ["project_id"], all_overruns=total("overrun_myr"))
     return lookup(worst, totals, "project_id", "all_overruns").selectExpr(
         "project_id",

@@ -33,7 +33,9 @@ def utilization_by_ownership(usage: DataFrame, equipment: DataFrame) -> DataFram
 
 def utilization_by_type(usage: DataFrame, equipment: DataFrame) -> DataFrame:
     """Utilisation, hours, fuel and maintenance by equipment type; every record weighs the same."""
-    totals = _totals("operating_hours", "idle_hours", "fuel_consumed_litres", "maintenance_cost_myr")
+    totals = _totals(
+        "operating_hours", "idle_hours", "fuel_consumed_litres", "maintenance_cost_myr"
+    )
     per_machine = summarize(
         usage, ["equipment_id"], records="count(*)", utilization=total("utilization_pct"), **totals
     )
@@ -97,8 +99,9 @@ def active_fleet(usage: DataFrame) -> DataFrame:
         machines=sketch("equipment_id"),
         projects=sketch("project_id"),
     )
+    grain = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' ELSE 'total' END"
     periods = months.rollup("quarter_start", "month_start").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' ELSE 'total' END AS grain"),
+        F.expr(f"{grain} AS grain"),
         F.expr("sum(usage_rows) AS usage_rows"),
         F.expr("hll_sketch_estimate(hll_union_agg(machines)) AS machine_estimate"),
         F.expr("hll_sketch_estimate(hll_union_agg(projects)) AS project_estimate"),

@@ -163,8 +163,15 @@ def contractor_scorecard(batch: Batch) -> DataFrame:
 def delay_risk_matrix(batch: Batch) -> DataFrame:
     """How many projects, and how much budget, each project type has in each delay-risk tier."""
     rated = star_join(
-        DELAY_RISK.over_batch(batch), batch.loaded(PROJECTS), "project_id", "project_type", "budget_myr"
+        DELAY_RISK.over_batch(batch),
+        batch.loaded(PROJECTS),
+        "project_id",
+        "project_type",
+        "budget_myr",
     )
     return summarize(
-        rated, ["project_type", "delay_risk"], project_count="count(*)", budget_myr=total("budget_myr")
+        rated,
+        ["project_type", "delay_risk"],
+        project_count="count(*)",
+        budget_myr=total("budget_myr"),
     )

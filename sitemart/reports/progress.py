@@ -134,13 +134,17 @@ def schedule_slippage(progress: DataFrame) -> DataFrame:
     )
 
 
-def milestone_dates(progress: DataFrame, percentages: Sequence[int] = (25, 50, 75, 100)) -> DataFrame:
+def milestone_dates(
+    progress: DataFrame, percentages: Sequence[int] = (25, 50, 75, 100)
+) -> DataFrame:
     """The first day on which each project reported each degree of completion."""
     first_days = {
         f"reached_{pct}_on": f"min(report_date) FILTER (WHERE completion_ratio * 100 >= {pct})"
         for pct in percentages
     }
-    return summarize(progress, ["project_id"], completion_ratio="max(completion_ratio)", **first_days)
+    return summarize(
+        progress, ["project_id"], completion_ratio="max(completion_ratio)", **first_days
+    )
 
 
 def delay_by_weather(progress: DataFrame) -> DataFrame:

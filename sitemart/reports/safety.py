@@ -41,7 +41,9 @@ def site_conditions(incidents: DataFrame, progress: DataFrame, max_age_days: int
     conditions = ["report_date", "weather", "workers_on_site", "delay_hours"]
     project_day = ["project_id", "incident_date"]
     reports = progress.selectExpr("project_id", "report_date AS incident_date", *conditions)
-    reported_days = as_of(incidents.select(*project_day).distinct(), reports, *project_day, "report")
+    reported_days = as_of(
+        incidents.select(*project_day).distinct(), reports, *project_day, "report"
+    )
     recent = reported_days.where(f"datediff(incident_date, report.report_date) <= {max_age_days}")
     return join_on(incidents, recent, project_day, "left").selectExpr(
         "incident_id", *project_day, "severity", *(f"report.{name}" for name in conditions)
@@ -62,7 +64,9 @@ def incidents_by_type(incidents: DataFrame) -> DataFrame:
 def incidents_by_weekday(incidents: DataFrame) -> DataFrame:
     """Incidents by day of the week in each quarter."""
     calendar = calendar_attributes("incident_date")
-    period = [f"{calendar[name]} AS {name}" for name in ("year", "quarter", "day_of_week", "is_weekend")]
+    period = [
+        f"{calendar[name]} AS {name}" for name in ("year", "quarter", "day_of_week", "is_weekend")
+    ]
     return summarize(
         incidents, period, incident_count="count(*)", reportable_incidents="count_if(reportable)"
     )

@@ -1,6 +1,7 @@
 -- Quotients are cut to thousandths in integers, so that the cast rounds only once.
 SELECT *,
-       (((actual_cost_myr * 10000000)::HUGEINT // nullif(budget_myr::DECIMAL(28,2) * 100, 0)::HUGEINT)
+       (((actual_cost_myr * 10000000)::HUGEINT
+          // nullif(budget_myr::DECIMAL(28,2) * 100, 0)::HUGEINT)
           ::DECIMAL(30,0) * 0.001)::DECIMAL(28,2) AS budget_consumed_pct
 FROM (
   SELECT project_id, project_name, budget_myr,

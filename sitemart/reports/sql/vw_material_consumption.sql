@@ -1,5 +1,6 @@
 SELECT *,
-       (((actual_material_cost_myr * 100000)::HUGEINT // nullif(quantity_consumed * 100, 0)::HUGEINT)
+       (((actual_material_cost_myr * 100000)::HUGEINT
+          // nullif(quantity_consumed * 100, 0)::HUGEINT)
           ::DECIMAL(30,0) * 0.001)::DECIMAL(28,2) AS realized_unit_cost_myr
 FROM (
   SELECT project_name, m.material_id, material_name, category, unit,

@@ -50,7 +50,9 @@ class View:
 
     def over_batch(self, batch: Batch) -> DataFrame:
         """The view as it would be if ``batch`` were published."""
-        return self.over_sources({table.source: batch.loaded(table.source) for table in self.tables})
+        return self.over_sources(
+            {table.source: batch.loaded(table.source) for table in self.tables}
+        )
 
 
 # The date and both percentages are independent maxima, not the values of one report.

@@ -38,7 +38,7 @@ class ClusteredFacts:
         draft.commit()
 
     def read(self, fact: Fact, date_keys: tuple[int, int] | None = None) -> DataFrame:
-        """A stored fact, or only an inclusive range of ``yyyyMMdd`` keys, opening no other month."""
+        """A stored fact, or an inclusive range of ``yyyyMMdd`` keys, opening only its months."""
         rows = self.store.latest().read(fact.name)
         if date_keys is None:
             return rows

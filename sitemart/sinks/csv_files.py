@@ -15,7 +15,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Null is an empty field and empty text is ``""``. Without rows there is still a header.
     """
-    rows.write.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+    rows.write.csv(
+        folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
+    )
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:

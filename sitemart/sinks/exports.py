@@ -31,7 +31,9 @@ class Exports:
             frames[dimension.name] = frames[dimension.name].orderBy(dimension.key)
         draft = self.store.draft()
         for_each(self._spark, frames, lambda name: write_csv(frames[name], draft.new_folder(name)))
-        write_report(self._spark, verdict, f"{draft.new_folder(_REPORT)}/report.json", run_id, target)
+        write_report(
+            self._spark, verdict, f"{draft.new_folder(_REPORT)}/report.json", run_id, target
+        )
         draft.commit(run_id=run_id)
 
     def run_id(self) -> str | None:

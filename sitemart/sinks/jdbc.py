@@ -1,10 +1,15 @@
-"""Bulk loads into the tables of a relational database."""
+"""Bulk loads into the existing tables of a relational database."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitemart.errors import ReconciliationError
+
+LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -12,34 +17,35 @@ class Database:
 
     Attributes:
         max_connections: How many tasks may talk to the database at once.
-        batch_size: How many rows travel in one round trip.
+        batch_size: How many rows are sent or fetched at a time.
+        empty_statement: How a table is emptied. Where foreign keys forbid truncating, use
+            ``DELETE FROM {table}`` or the database's cascading form.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     batch_size: int = 5_000
+    empty_statement: str = "TRUNCATE TABLE {table}"
 
-    def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Empty an existing table, keeping its definition, and load ``rows`` by column name.
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Empty the tables in reverse order, keeping their definitions, and load them in order.
 
-        Columns are checked before anything is emptied. Each task inserts its rows in one
-        transaction, so a failed task leaves none behind, but readers can see a partial load.
+        Columns are matched by name, and checked before anything is emptied. Tasks commit one by
+        one, so readers can see a load in progress.
         """
-        present = {name.lower() for name in self._reader(rows.sparkSession, dbtable=table).columns}
-        unknown = [name for name in rows.columns if name.lower() not in present]
-        if unknown:
-            raise ValueError(f"{table} has no column for: {', '.join(unknown)}")
-        writer = rows.write.options(
-            truncate=True, batchsize=self.batch_size, numPartitions=self.max_connections
-        )
-        writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
+        for table, rows in tables.items():
+            self._require_columns(table, rows)
+        for table, rows in reversed(tables.items()):
+            self._empty(rows.sparkSession, table)
+        for table, rows in tables.items():
+            self._fill(table, rows)
 
     def read(self, spark: SparkSession, table: str, key: str) -> DataFrame:
         """Read a table in parallel, split into ranges of its integer ``key``."""
         extremes = f"SELECT min({key}) AS lowest, max({key}) AS highest FROM {table}"
-        lowest, highest = self._reader(spark, query=extremes).first()
-        return self._reader(
+        lowest, highest = self._scan(spark, query=extremes).first()
+        return self._scan(
             spark,
             dbtable=table,
             partitionColumn=key,
@@ -49,5 +55,38 @@ class Database:
             fetchsize=self.batch_size,
         )
 
-    def _reader(self, spark: SparkSession, **options: str | int) -> DataFrame:
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement that returns no rows, which Spark's JDBC source cannot do."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
+
+    def _require_columns(self, table: str, rows: DataFrame) -> None:
+        present = {name.lower() for name in self._scan(rows.sparkSession, dbtable=table).columns}
+        unknown = [name for name in rows.columns if name.lower() not in present]
+        if unknown:
+            raise ValueError(f"{table} has no column for: {', '.join(unknown)}")
+
+    def _empty(self, spark: SparkSession, table: str) -> None:
+        self.execute(spark, self.empty_statement.format(table=table))
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        """Load an empty table and prove the count.
+
+        A task that is lost just after its commit is run again and doubles its rows. No target
+        table is sure to have a key that would refuse them, so the table is then loaded afresh.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
+        for _ in range(LOAD_ATTEMPTS):
+            writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
+            (loaded,) = self._scan(spark, query=f"SELECT count(*) AS loaded FROM {table}").first()
+            if loaded == expected:
+                return
+            self._empty(spark, table)
+        raise ReconciliationError(table, expected, loaded)
+
+    def _scan(self, spark: SparkSession, **options: str | int) -> DataFrame:
         return spark.read.format("jdbc").options(url=self.url, **self.properties, **options).load()

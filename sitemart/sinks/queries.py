@@ -24,7 +24,11 @@ def clustered_fact_write(
     stored.replace(build_facts(Batch.from_parquet(spark, source_dir), FACTS))
     rows = union_all(
         stored.read(fact).selectExpr(
-            f"'{fact.name}' AS fact_name", "month_key", "project_key", "date_key", f"{fact.key} AS key"
+            f"'{fact.name}' AS fact_name",
+            "month_key",
+            "project_key",
+            "date_key",
+            f"{fact.key} AS key",
         )
         for fact in FACTS
     )

@@ -5,18 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemart.frames import empty_frame
 from sitemart.model.sources import SOURCES
-from sitemart.model.spec import ORDER, RECEIVED_AT, Source
+from sitemart.model.spec import ORDER, Source
+from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import join_on
-from sitemart.sources.csv_files import FILE_PATH, read_csv_sources
+from sitemart.sources.csv_files import FILE_PATH, no_records, read_csv_sources
 from sitemart.sources.parquet import read_line_archive
 from sitemart.storage.files import FileSystem
-from sitemart.storage.scratch import materialize, scratch_dir
+from sitemart.storage.scratch import scratch_dir
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 
 _FILE = ["delivery_no", "source_name", "file_no"]
+_PART = [*_FILE, "part"]
 
 
 @dataclass(frozen=True)
@@ -36,11 +37,11 @@ class Deliveries:
         def partitions(folder: str) -> list[str]:
             return [name.partition("=")[2] for name in files.list_names(folder) if "=" in name]
 
-        by_name = {source.name: source for source in SOURCES}
-        return {
-            number: [by_name[name] for name in partitions(self.folder(number))]
-            for number in sorted(map(int, partitions(self.root)))
-        }
+        def sources(number: int) -> list[Source]:
+            names = partitions(self.folder(number))
+            return [source for source in SOURCES if source.name in names]
+
+        return {number: sources(number) for number in sorted(map(int, partitions(self.root)))}
 
     def records(self, *sources: Source) -> dict[Source, DataFrame]:
         """Each source's typed records over all deliveries, with their ``delivery_no``."""
@@ -48,12 +49,12 @@ class Deliveries:
         locations = {s: f"{self.root}/*/source_name={s.name}" for s in sources if s in delivered}
         read = read_csv_sources(self.spark, locations)
         number = F.expr(f"CAST(regexp_extract({FILE_PATH}, '.*/delivery_no=(.+?)/') AS int)")
-        return {
-            source: read[source].withColumn("delivery_no", number).drop(FILE_PATH)
-            if source in read
-            else empty_frame(self.spark, f"{source.raw_schema}, delivery_no int").drop(RECEIVED_AT)
-            for source in sources
-        }
+
+        def numbered(source: Source) -> DataFrame:
+            records = read[source] if source in read else no_records(self.spark, source)
+            return records.withColumn("delivery_no", number).drop(FILE_PATH)
+
+        return {source: numbered(source) for source in sources}
 
 
 def restore_archive(spark: SparkSession, folder: str) -> Deliveries:
@@ -70,32 +71,35 @@ def restore_deliveries(
     long for one task is spread over parts that each repeat the header. Every record gets its
     archived position as a leading field, so the order of records never depends on that split.
     """
-    known = lines.where(F.col("source_name").isin([source.name for source in SOURCES]))
-    known = known.selectExpr(*_FILE, ORDER, "nullif(line_text, '') AS text")
-    files = materialize(
-        known.groupBy(*_FILE).agg(
-            F.expr(f"min(struct({ORDER}, text)) FILTER (WHERE text IS NOT NULL) AS header"),
-            F.expr(f"ceil(count(*) / {lines_per_part}) AS parts"),
-        )
+    is_known = F.col("source_name").isin([source.name for source in SOURCES])
+    texts = lines.withColumns(
+        {
+            "source_name": F.when(is_known, F.col("source_name")).otherwise("ignored"),
+            "text": F.when(is_known, F.expr("nullif(line_text, '')")),
+        }
     )
-    headers = files.selectExpr(
-        *_FILE,
-        "explode(sequence(0, parts - 1)) AS part",
-        f"header.{ORDER}",
-        f"coalesce('{ORDER},' || header.text, '') AS value",
+    files = summarize(
+        texts,
+        _FILE,
+        header=f"coalesce(min({ORDER}) FILTER (WHERE text IS NOT NULL), min({ORDER}))",
+        parts=f"greatest(ceil(count(text) / {lines_per_part}), 1)",
     )
-    records = (
-        join_on(known.where("text IS NOT NULL"), files, _FILE)
-        .where(f"{ORDER} > header.{ORDER}")
+    record_part = f"pmod(xxhash64({ORDER}), parts)"
+    own_parts = f"if({ORDER} = header, sequence(0, parts - 1), array({record_part}))"
+    position_field = f"if({ORDER} = header, '{ORDER}', string({ORDER}))"
+    (
+        join_on(texts, files, _FILE)
+        .where(f"text IS NOT NULL OR {ORDER} = header")
         .selectExpr(
             *_FILE,
-            f"pmod(xxhash64({ORDER}), parts) AS part",
+            f"explode({own_parts}) AS part",
             ORDER,
-            f"{ORDER} || ',' || text AS value",
+            f"coalesce({position_field} || ',' || text, '') AS value",
         )
+        .repartition(*_PART)
+        .sortWithinPartitions(*_PART, ORDER)
+        .drop(ORDER)
+        .write.partitionBy(*_PART)
+        .text(root)
     )
-    parts = headers.unionByName(records).repartition(*_FILE, "part")
-    parts.sortWithinPartitions(*_FILE, "part", ORDER).drop(ORDER).write.partitionBy(
-        *_FILE, "part"
-    ).text(root)
     return Deliveries(lines.sparkSession, root)

@@ -11,12 +11,12 @@ from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType
 
 from sitemart.frames import empty_frame
 from sitemart.functions.text import parse_boolean, parse_integer, parse_number, parse_text
 from sitemart.model.spec import ORDER, RECEIVED_AT, Source
+from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import union_all
 
 FILE_PATH = "file_path"
@@ -29,7 +29,7 @@ _PARSERS = {
 }
 
 # The row id alone is not enough, because Spark hands file splits to tasks by size.
-_PLACE_IN_FILE = "_metadata.file_block_start, monotonically_increasing_id()"
+_PLACE = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
 
 
 def read_csv_sources(
@@ -44,7 +44,14 @@ def read_csv_sources(
     one task per file.
     """
     layouts = _files_by_header(spark, locations)
-    return {source: _read_source(spark, source, layouts[source.name], multiline) for source in locations}
+    return {
+        source: _read_source(spark, source, layouts[source.name], multiline) for source in locations
+    }
+
+
+def no_records(spark: SparkSession, source: Source) -> DataFrame:
+    """What ``read_csv_sources`` gives for a source whose files are empty."""
+    return empty_frame(spark, f"{source.raw_schema}, {FILE_PATH} string").drop(RECEIVED_AT)
 
 
 def _files_by_header(
@@ -57,21 +64,31 @@ def _files_by_header(
     layouts = {source.name: defaultdict(list) for source in locations}
     if not locations:
         return layouts
-    opening_lines = union_all(
+    lines = union_all(_opening_lines(spark, source, path) for source, path in locations.items())
+    candidates = summarize(lines, ["source_name", FILE_PATH, "text"], line="min(line)")
+    headers = summarize(candidates, ["source_name", FILE_PATH], header="min_by(text, line)")
+    for source_name, uri, header in headers.collect():
+        layouts[source_name][tuple(next(csv.reader([header])))].append(_literal_path(uri))
+    return layouts
+
+
+def _opening_lines(spark: SparkSession, source: Source, path: str) -> DataFrame:
+    """The non-blank lines of each file's first split.
+
+    A line that names no declared column would bind nothing as a header. All such lines get the
+    same text, so that the records fold into one row per file before any shuffle.
+    """
+    names_a_column = " OR ".join(f"contains(value, '{name}')" for name in (ORDER, *source.columns))
+    return (
         spark.read.text(path, recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0 AND trim(value) <> ''")
         .selectExpr(
             f"'{source.name}' AS source_name",
-            "_metadata.file_path",
-            "value",
+            f"_metadata.file_path AS {FILE_PATH}",
+            f"if({names_a_column}, value, 'unnamed') AS text",
             "monotonically_increasing_id() AS line",
         )
-        for source, path in locations.items()
     )
-    headers = opening_lines.groupBy("source_name", FILE_PATH).agg(F.min_by("value", "line"))
-    for source_name, uri, header in headers.collect():
-        layouts[source_name][tuple(next(csv.reader([header])))].append(_literal_path(uri))
-    return layouts
 
 
 def _literal_path(uri: str) -> str:
@@ -86,7 +103,7 @@ def _read_source(
     multiline: bool,
 ) -> DataFrame:
     if not layouts:
-        return empty_frame(spark, f"{source.raw_schema}, {FILE_PATH} string").drop(RECEIVED_AT)
+        return no_records(spark, source)
     states_order = all(ORDER in header for header in layouts)
     return union_all(
         spark.read.csv(
@@ -105,9 +122,9 @@ def _typed_columns(source: Source, header: Sequence[str], states_order: bool) ->
     def cell(name: str) -> str:
         return f"_c{header.index(name)}" if name in header else "CAST(NULL AS string)"
 
-    stated, physical = f"CAST({cell(ORDER)} AS bigint)", f"struct(_metadata.file_path, {_PLACE_IN_FILE})"
+    order = f"CAST({cell(ORDER)} AS bigint)" if states_order else _PLACE
     return [
-        f"{stated if states_order else physical} AS {ORDER}",
+        f"{order} AS {ORDER}",
         *(f"{_PARSERS[f.raw_type](cell(f.name))} AS {f.name}" for f in source.fields),
         f"_metadata.file_path AS {FILE_PATH}",
     ]

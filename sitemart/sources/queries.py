@@ -32,7 +32,12 @@ def csv_source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     values = summarize(cells, [*column, "value"], records="count(*)")
     declared = literal_frame(
         spark,
-        [(n, s.name, name, 0) for n, sources in contents.items() for s in sources for name in s.columns],
+        [
+            (n, s.name, name, 0)
+            for n, sources in contents.items()
+            for s in sources
+            for name in s.columns
+        ],
         "delivery_no int, source_name string, column_name string, records bigint",
     )
     return summarize(

@@ -80,7 +80,7 @@ class BudgetTracker(FeedJob):
 
 
 class DelayRiskTracker(FeedJob):
-    """Each project's delay-risk rating. If its latest report is withdrawn, the one before counts."""
+    """Each project's delay risk. If its latest report is withdrawn, the one before counts."""
 
     sources = (PROGRESS,)
     reports = KeyedTable.last_rows_of(PROGRESS)
@@ -144,7 +144,7 @@ class WeeklyEquipmentHours(FeedJob):
 
 
 class RejectMonitor(FeedJob):
-    """How many rows of each feed landed invalid or late, by UTC day. Every row counts on its own."""
+    """How many rows of each feed landed invalid or late, by UTC day, resends included."""
 
     sources = TRANSACTIONS
     days = PlainTable(
@@ -217,7 +217,9 @@ class IncidentAlerts(FeedJob):
         self._sites = sites
 
     def transform(self, feeds: Mapping[Source, DataFrame]) -> DataFrame:
-        rows = feeds[INCIDENTS].selectExpr("*", f"reportable IS TRUE AND NOT {REJECTED} AS alarming")
+        rows = feeds[INCIDENTS].selectExpr(
+            "*", f"reportable IS TRUE AND NOT {REJECTED} AS alarming"
+        )
         details = "struct(project_id, site_id, severity, incident_date)"
         return summarize(
             rows,

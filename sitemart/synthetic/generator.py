@@ -106,11 +106,13 @@ class Generator:
         """All ten sources, by default with the three planted ``DEFECTS``."""
         tables = {source: self.source(source) for source in sources.SOURCES}
         if with_defects:
-            tables |= {source: plant_defect(tables[source], *cell) for source, cell in DEFECTS.items()}
+            tables |= {
+                source: plant_defect(tables[source], *cell) for source, cell in DEFECTS.items()
+            }
         return tables
 
     def source(self, source: Source) -> DataFrame:
-        """One sound source in the shape in which it would be delivered, positions counted from 0."""
+        """One sound source as it would be delivered, with positions counted from 0."""
         rows = {
             sources.PROJECTS: self._projects,
             sources.SITES: self._sites,
@@ -193,13 +195,14 @@ class Generator:
         )
 
     def _materials(self) -> DataFrame:
+        log_price = self._draw.uniform("price", "ln(22.5)", "ln(14500)")
         return self._spark.range(self._size.materials).selectExpr(
             "id",
             _id("material_id", "id"),
             f"{rotation(MATERIAL_CATEGORIES, 'id')} || ' item ' || (id + 1) AS material_name",
             f"{rotation(MATERIAL_CATEGORIES, 'id')} AS category",
             f"{rotation(MATERIAL_UNITS, 'id')} AS unit",
-            f"round(exp({self._draw.uniform('price', 'ln(22.5)', 'ln(14500)')}), 2) AS unit_cost_myr",
+            f"round(exp({log_price}), 2) AS unit_cost_myr",
             f"'Supplier ' || {self._draw.integer('supplier', 1, 6)} AS supplier_name",
         )
 
@@ -255,7 +258,9 @@ class Generator:
         )
         day_no = f"floor({draw.uniform('working day', span_start, span_end)})"
         shifts = self._spark.range(size.machines * spans).selectExpr(
-            "id", f"id div {spans} AS machine", f"{draw.weighted('shift', SHIFT_HOURS)} AS available_hours"
+            "id",
+            f"id div {spans} AS machine",
+            f"{draw.weighted('shift', SHIFT_HOURS)} AS available_hours",
         )
         hours = f"round({draw.uniform('hours', 1.5, 'available_hours')}, 2) AS operating_hours"
         repair = f"round({draw.uniform('repair', 150, 3500)}, 2)"
@@ -302,7 +307,9 @@ class Generator:
         grid = self._spark.range(self._size.projects * days).selectExpr(
             "id", f"id div {days} AS project", f"pmod(id, {days}) AS day_no"
         )
-        return grid.selectExpr("*", _id("project_id", "project"), f"{self._day('day_no')} AS {date_column}")
+        return grid.selectExpr(
+            "*", _id("project_id", "project"), f"{self._day('day_no')} AS {date_column}"
+        )
 
     def _day(self, day_no: str) -> str:
         return f"date_add(DATE '{self._size.first_day}', int({day_no}))"

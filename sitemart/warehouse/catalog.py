@@ -45,6 +45,10 @@ class CatalogSchema:
         storage = f"USING parquet {_location_clause(location)}" if location else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualify(name)} ({columns}) {storage}")
 
+    def create_star_tables(self, location: str | None = None) -> None:
+        """Create those of the eleven tables that are absent."""
+        for_each(self.spark, TABLES, lambda t: self.create_table(t.name, t.schema, location))
+
     def move_table(self, name: str, location: str) -> None:
         """Point a table at other files."""
         self.spark.sql(f"ALTER TABLE {self.qualify(name)} SET {_location_clause(location)}")
@@ -65,7 +69,9 @@ class CatalogSchema:
     def analyze(self) -> None:
         """Have the catalog collect and keep row counts and column statistics for the star."""
         statement = "ANALYZE TABLE {} COMPUTE STATISTICS FOR ALL COLUMNS"
-        for_each(self.spark, TABLES, lambda t: self.spark.sql(statement.format(self.qualify(t.name))))
+        for_each(
+            self.spark, TABLES, lambda t: self.spark.sql(statement.format(self.qualify(t.name)))
+        )
 
     def statistics(self) -> DataFrame:
         """What ``analyze`` found, with one row per column. No data is read."""

@@ -59,7 +59,9 @@ class LoadSettings:
 
     def __post_init__(self) -> None:
         if self.source_format not in SOURCE_FORMATS:
-            raise ValueError(f"source_format is one of {SOURCE_FORMATS}, not {self.source_format!r}")
+            raise ValueError(
+                f"source_format is one of {SOURCE_FORMATS}, not {self.source_format!r}"
+            )
         if self.target not in TARGETS:
             raise ValueError(f"warehouse_target is one of {TARGETS}, not {self.warehouse_target!r}")
         if self.target == "local" and not (self.warehouse_dir or self.skip_load):
@@ -110,7 +112,9 @@ class LoadRun:
         self.verdict = judge_star(self.star, self._settings.quality)
         self.exports.replace(self.star, self.verdict, self.run_id, self._settings.target)
         self._log.info(
-            "Exported %d input rows, %d of them rejected", self.verdict.input_rows, self.verdict.rejected_rows
+            "Exported %d input rows, %d of them rejected",
+            self.verdict.input_rows,
+            self.verdict.rejected_rows,
         )
         self.verdict.enforce()
         return self.verdict
@@ -118,17 +122,20 @@ class LoadRun:
     def load_into(self, warehouse: Warehouse) -> Verdict:
         """Check and export the batch, publish it if it is sound, and record the outcome."""
         warehouse.create()
-        warehouse.runs.open_run(self.run_id, asdict(self._settings) | asdict(self._settings.quality))
+        warehouse.runs.open_run(
+            self.run_id, asdict(self._settings) | asdict(self._settings.quality)
+        )
         try:
             verdict = self.check_and_export()
             enforce_load_rules(self.star)
             warehouse.load(self.star.tables)
-            warehouse.schema.analyze()
         except Exception as error:
             self._record_failure(warehouse, error)
             raise
         warehouse.runs.close_succeeded(self.run_id, verdict.input_rows, verdict.rejected_rows)
         self._log.info("Published the batch to %s", warehouse.schema.name)
+        # The batch is live by now, so a failure to collect statistics must not mark it as failed.
+        warehouse.schema.analyze()
         return verdict
 
     def _read_batch(self) -> Batch:

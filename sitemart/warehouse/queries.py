@@ -44,7 +44,8 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
             (name, built.get(name, 0), rows, attempt.failed_at, attempt.run.run_id)
             for name, rows in attempt.live_rows.items()
         ],
-        "table_name string, built_rows bigint, published_rows bigint, failed_at string, run_id string",
+        "table_name string, built_rows bigint, published_rows bigint, "
+        "failed_at string, run_id string",
     )
     published = rehearsal.warehouse.tables()
     keys = union_all(
@@ -55,7 +56,12 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
         outcome.join(summarize(keys, ["table_name"], max_key="max(key)"), "table_name", "left")
         .join(rehearsal.warehouse.runs.history(), "run_id")
         .selectExpr(
-            "table_name", "built_rows", "published_rows", "max_key", "status AS run_status", "failed_at"
+            "table_name",
+            "built_rows",
+            "published_rows",
+            "max_key",
+            "status AS run_status",
+            "failed_at",
         )
     )
 
@@ -68,7 +74,9 @@ def warehouse_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
     if run.verdict is None:
         rows = [(name, None, None, None) for name in EXPORT_SCHEMAS]
     else:
-        files = for_each(spark, EXPORT_SCHEMAS, lambda name: read_csv(spark, run.exports.folder(name)))
+        files = for_each(
+            spark, EXPORT_SCHEMAS, lambda name: read_csv(spark, run.exports.folder(name))
+        )
         rows = [
             (name, records, len(files[name].columns), run.verdict.passed)
             for name, records in count_rows(files).items()
@@ -126,7 +134,10 @@ def warehouse_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     statuses = status[stopped.run.run_id], status[restarted.run.run_id]
     return literal_frame(
         spark,
-        [(t.name, stopped.live_rows[t.name], restarted.live_rows[t.name], *statuses) for t in TABLES],
+        [
+            (t.name, stopped.live_rows[t.name], restarted.live_rows[t.name], *statuses)
+            for t in TABLES
+        ],
         "table_name string, rows_after_stop bigint, rows_after_restart bigint, "
         "first_status string, second_status string",
     )
@@ -137,7 +148,9 @@ def chunked_load_reconciliation(
 ) -> DataFrame:
     """Load catalog tables in chunks, reload them, and prove the reload table by table."""
     rehearsal = Rehearsal(spark)
-    target = ChunkedWarehouse(rehearsal.warehouse.schema, chunk_rows, rehearsal.warehouse.store.root)
+    target = ChunkedWarehouse(
+        rehearsal.warehouse.schema, chunk_rows, rehearsal.warehouse.store.root
+    )
     tables = build_star(Batch.from_parquet(spark, source_dir)).tables
     target.create()
     target.load(tables)
@@ -172,7 +185,9 @@ def catalog_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     recovered = SnapshotWarehouse(spark, lost.store.root, f"{lost.schema.name}_recovered")
     recovered.create()
     served = {relation.name: recovered.schema.read(relation.name) for relation in TABLES + VIEWS}
-    return literal_frame(spark, count_rows(served).items(), "relation_name string, row_count bigint")
+    return literal_frame(
+        spark, count_rows(served).items(), "relation_name string, row_count bigint"
+    )
 
 
 def view_refresh(

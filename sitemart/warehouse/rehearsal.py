@@ -60,7 +60,9 @@ class Rehearsal:
 
     def load_and_crash(self, raw_data_dir: str) -> Attempt:
         """Run a load that dies between its dimensions and its facts, if it gets that far."""
-        doomed = _CrashingWarehouse(self._spark, self.warehouse.store.root, self.warehouse.schema.name)
+        doomed = _CrashingWarehouse(
+            self._spark, self.warehouse.store.root, self.warehouse.schema.name
+        )
         return self._attempt(self.settings(raw_data_dir), doomed)
 
     def publish_unchecked(self, batch: Batch) -> SnapshotWarehouse:

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from sitemart.frames import literal_frame
 from sitemart.functions.dates import month_start, utc_date
@@ -74,7 +75,9 @@ class RunLedger:
     def create(self, location: str | None = None) -> None:
         """Set the ledger up, keeping any events that it already has."""
         self._schema.create_table(_EVENTS, _STORED_EVENT_SCHEMA, location)
-        self._schema.replace_view(_HISTORY, _HISTORY_SQL.format(events=self._schema.qualify(_EVENTS)))
+        self._schema.replace_view(
+            _HISTORY, _HISTORY_SQL.format(events=self._schema.qualify(_EVENTS))
+        )
 
     def record(self, events: DataFrame) -> None:
         """Append reported events, without anything that must not be stored."""
@@ -84,7 +87,7 @@ class RunLedger:
         self._record_one(run_id, "RUNNING", settings_json=json.dumps(settings))
 
     def close_succeeded(self, run_id: str, source_rows: int, rejected_rows: int) -> None:
-        self._record_one(run_id, "SUCCESS", counts=(source_rows, rejected_rows))
+        self._record_one(run_id, "SUCCESS", source_rows=source_rows, rejected_rows=rejected_rows)
 
     def close_failed(self, run_id: str, error_message: str) -> None:
         self._record_one(run_id, "FAILED", error_message=error_message)
@@ -93,16 +96,16 @@ class RunLedger:
         """One current row for each run that was opened."""
         return self._schema.read(_HISTORY)
 
-    def _record_one(
-        self,
-        run_id: str,
-        status: str,
-        counts: tuple[int | None, int | None] = (None, None),
-        error_message: str | None = None,
-        settings_json: str | None = None,
-    ) -> None:
-        event = (time.time_ns(), run_id, status, datetime.now(UTC), *counts, error_message, settings_json)
-        self.record(literal_frame(self._schema.spark, [event], RUN_EVENT_SCHEMA))
+    def _record_one(self, run_id: str, status: str, **details: Any) -> None:
+        event = {
+            "event_id": time.time_ns(),
+            "run_id": run_id,
+            "status": status,
+            "event_time": datetime.now(UTC),
+            **details,
+        }
+        row = [event.get(name) for name in StructType.fromDDL(RUN_EVENT_SCHEMA).names]
+        self.record(literal_frame(self._schema.spark, [row], RUN_EVENT_SCHEMA))
 
 
 def sanitize_events(events: DataFrame) -> DataFrame:
@@ -133,7 +136,8 @@ def monthly_health(history: DataFrame) -> DataFrame:
     """Outcomes by UTC month of start, with the volumes and median duration of the successes."""
     runs = history.selectExpr("*", month_start(utc_date("started_at")))
     source_rows, rejected_rows = (
-        f"sum({count}) FILTER (WHERE status = 'SUCCESS')" for count in ("source_rows", "rejected_rows")
+        f"sum({count}) FILTER (WHERE status = 'SUCCESS')"
+        for count in ("source_rows", "rejected_rows")
     )
     months = summarize(
         runs,
@@ -196,11 +200,12 @@ def _snapshot(settings: str) -> str:
 
     target = f"lower({setting('warehouse_target')})"
     in_cloud = f"{target} = 'cloud'"
+    schema = f"if({in_cloud}, {setting('cloud_schema')}, {setting('warehouse_schema')})"
     allowed = {
         "raw_data_dir": setting("raw_data_dir"),
         "processed_data_dir": setting("processed_data_dir"),
         "warehouse_target": target,
-        "warehouse_schema": f"if({in_cloud}, {setting('cloud_schema')}, {setting('warehouse_schema')})",
+        "warehouse_schema": schema,
         "cloud_database": f"if({in_cloud}, {setting('cloud_database')}, NULL)",
         "reject_threshold": setting("reject_threshold", "double"),
         "batch_size": setting("batch_size", "int"),

@@ -57,7 +57,7 @@ class SnapshotWarehouse(Warehouse):
         for folder in (nothing_yet, ledger):
             self.store.files.make_folder(folder)
         self.schema.create(f"{self.store.root}/catalog")
-        for_each(self.spark, TABLES, lambda t: self.schema.create_table(t.name, t.schema, nothing_yet))
+        self.schema.create_star_tables(nothing_yet)
         self.runs.create(ledger)
         latest = self.store.latest()
         if latest.version and self.schema.comment() != _serving(latest):
@@ -121,7 +121,7 @@ class ChunkedWarehouse(Warehouse):
 
     def create(self) -> None:
         self.schema.create(self._location)
-        for_each(self.spark, TABLES, lambda table: self.schema.create_table(table.name, table.schema))
+        self.schema.create_star_tables()
         self.runs.create()
 
     def load(self, tables: Mapping[str, DataFrame]) -> list[TableCount]:

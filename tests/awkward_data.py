@@ -122,8 +122,11 @@ def _value(rng: random.Random, source: Source, field: Field, size: int) -> objec
 
 def _instant(rng: random.Random) -> datetime:
     """Times that tie, or lie on or just before a UTC midnight."""
-    nudge = rng.choice((timedelta(0), timedelta(microseconds=-1), timedelta(hours=17, seconds=0.25)))
-    return rng.choice(LANDING_EDGES) + timedelta(rng.choice((0, 0, 8, rng.randrange(-20, 40)))) + nudge
+    nudge = rng.choice(
+        (timedelta(0), timedelta(microseconds=-1), timedelta(hours=17, seconds=0.25))
+    )
+    days = timedelta(rng.choice((0, 0, 8, rng.randrange(-20, 40))))
+    return rng.choice(LANDING_EDGES) + days + nudge
 
 
 def _run_event(rng: random.Random, event_id: int) -> dict:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,6 +36,13 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return _sorted(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan; once ``rows`` were collected, as adaptive execution left it."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
     """The same columns, types and rows, in any row order."""
     found = actual.toArrow()

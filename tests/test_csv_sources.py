@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType
 
 from sitemart.errors import MissingSourceError
 from sitemart.functions.text import MISSING_VALUE_TOKENS
-from sitemart.model.sources import COSTS, SITES, SOURCES
+from sitemart.model.sources import COSTS, INCIDENTS, SITES, SOURCES
 from sitemart.plans.batch import Batch
 from sitemart.sources.archive import restore_deliveries
 from sitemart.sources.csv_files import read_csv_sources
@@ -43,6 +43,7 @@ ODD_LINES = [
     (1, "invoices", 1, "not,a,source"),
     (-2, "project_costs", 1, ",".join(COSTS.columns)),
     (-2, "sites", 1, None),
+    (7, "", 1, "no,source,either"),
 ]
 
 
@@ -137,7 +138,8 @@ def test_the_last_line_of_a_cost_wins_across_files(spark, archive):
 def test_spreading_a_long_file_over_parts_changes_no_record(spark, odd_archive, tmp_path):
     lines = read_line_archive(spark, odd_archive)
     deliveries = restore_deliveries(lines, str(tmp_path / "restored"), lines_per_part=2)
-    assert len(list(Path(deliveries.folder(1)).glob("source_name=project_costs/**/*.txt"))) == 5
+    assert len(list(Path(deliveries.folder(1)).glob("source_name=project_costs/**/*.txt"))) == 3 + 1
+    assert deliveries.contents() == {-2: [SITES, COSTS], 1: [COSTS, INCIDENTS], 7: []}
     wanted = [(*record.values(), 1) for record in read_archive(odd_archive)[1, COSTS]]
     assert_same_rows(deliveries.records(COSTS)[COSTS].collect(), wanted)
 
@@ -157,7 +159,9 @@ def test_a_bad_delivery_leaves_the_last_good_one_live(spark, tiny_dir, tmp_path)
             figures = ["input_rows", "accepted_rows", "rejected_rows", "reject_ratio"]
             counts = tuples(expected(folder, "quality_report").select(figures))[0]
             live = delivery_no, sum(expected(folder, "star_sizes")["built_rows"].to_pylist())
-        wanted.append((delivery_no, "FAILED" if failed_at else "SUCCESS", failed_at, *counts, *live))
+        wanted.append(
+            (delivery_no, "FAILED" if failed_at else "SUCCESS", failed_at, *counts, *live)
+        )
     assert len({row[2] for row in wanted}) == 5
     assert_same_rows(csv_delivery_load(spark, tiny_dir).collect(), wanted)
 
@@ -165,15 +169,22 @@ def test_a_bad_delivery_leaves_the_last_good_one_live(spark, tiny_dir, tmp_path)
 def test_file_order_holds_across_files_and_splits(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 2_000)
     set_conf("spark.sql.files.openCostInBytes", 0)
-    (tmp_path / "a 100% [draft].csv").write_text("\ncost_id\n" + "".join(f"{n}\n" for n in range(50)))
-    (tmp_path / "b.csv").write_text("x,cost_id\r\n" + "".join(f",{n}\r\n" for n in range(50, 3_000)))
+    (tmp_path / "a 100% [draft].csv").write_text(
+        "\ncost_id\n" + "".join(f"{n}\n" for n in range(50))
+    )
+    (tmp_path / "b.csv").write_text(
+        "x,cost_id\r\n" + "".join(f",{n}\r\n" for n in range(50, 3_000))
+    )
     records = read_csv_sources(spark, {COSTS: str(tmp_path)})[COSTS]
     assert records.rdd.getNumPartitions() > 8
-    assert [int(row.cost_id) for row in records.orderBy("src_order").collect()] == list(range(3_000))
+    in_order = records.orderBy("src_order").collect()
+    assert [int(row.cost_id) for row in in_order] == list(range(3_000))
 
 
 def test_quoted_line_breaks_and_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "sites.csv").write_text('site_id,site_name\nS1,"Gate\n""B"""\n', encoding="utf-8-sig")
+    (tmp_path / "sites.csv").write_text(
+        'site_id,site_name\nS1,"Gate\n""B"""\n', encoding="utf-8-sig"
+    )
     records = read_csv_sources(spark, {SITES: str(tmp_path / "sites.csv")}, multiline=True)[SITES]
     assert tuples(records.select("site_id", "site_name")) == [("S1", 'Gate\n"B"')]
 

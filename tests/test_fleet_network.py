@@ -49,7 +49,8 @@ def test_the_nearest_origin_wins_and_then_the_least(spark, monkeypatch):
     memberships = [*chain("zabcy"), *chain("bde"), *chain("ac"), *chain("pq")]
     origins = ["z", "y", "without machines"]
     found = graph.nearest_origins(
-        literal_frame(spark, memberships, MEMBERSHIPS), literal_frame(spark, zip(origins), "node string")
+        literal_frame(spark, memberships, MEMBERSHIPS),
+        literal_frame(spark, zip(origins), "node string"),
     )
     wanted = search(memberships, origins)
     assert wanted["a"] == (1, "z") and wanted["e"] == (4, "y")

@@ -76,7 +76,8 @@ def test_row_metrics_round_like_numpy(spark):
 @a_few_batches
 @given(
     values=st.lists(
-        st.floats(-1e12, 1e12) | st.integers(-(10**11), 10**11).map(lambda n: n / 1000), min_size=200
+        st.floats(-1e12, 1e12) | st.integers(-(10**11), 10**11).map(lambda n: n / 1000),
+        min_size=200,
     )
 )
 @example(values=[1.005, 2.675, -0.005, -0.004, 999.995, 999.99499, 1e16, math.inf, math.nan])

@@ -32,7 +32,9 @@ def winners(job):
     return tuples(job.current_costs().select("cost_id", "src_order", "increment_no"))
 
 
-def test_neither_late_rows_nor_replays_nor_compaction_revive_a_cost(spark, costs, tmp_path, monkeypatch):
+def test_neither_late_rows_nor_replays_nor_compaction_revive_a_cost(
+    spark, costs, tmp_path, monkeypatch
+):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     job = CostMerge(spark, str(tmp_path))
     job.advance(costs, month(2))

@@ -76,13 +76,24 @@ def test_a_null_id_matches_only_a_null_id(spark):
     members = literal_frame(spark, [("a", 1), (None, 2)], "id string, key int")
     matches = [("a", 1), (None, 2)]
     assert_same_rows(star_join(facts, members, "id", "key").collect(), matches)
-    assert_same_rows(lookup(facts, members, "id", "key").collect(), [*matches, ("A", None), ("", None)])
+    assert_same_rows(
+        lookup(facts, members, "id", "key").collect(), [*matches, ("A", None), ("", None)]
+    )
 
 
 def test_as_of_takes_the_same_day_but_never_a_later_one(spark):
-    days = literal_frame(spark, [("a", day(n)) for n in (0, 1, 4, 5)] + [(None, day(2))], "k string, d date")
-    states = [("a", day(1), "open"), ("a", day(5), None), (None, day(0), "odd"), ("b", day(0), "other")]
-    found = as_of(days, literal_frame(spark, states, "k string, d date, s string"), "k", "d", "then")
+    days = literal_frame(
+        spark, [("a", day(n)) for n in (0, 1, 4, 5)] + [(None, day(2))], "k string, d date"
+    )
+    states = [
+        ("a", day(1), "open"),
+        ("a", day(5), None),
+        (None, day(0), "odd"),
+        ("b", day(0), "other"),
+    ]
+    found = as_of(
+        days, literal_frame(spark, states, "k string, d date, s string"), "k", "d", "then"
+    )
     assert_same_rows(
         found.select("k", "d", "then.d", "then.s").collect(),
         [
@@ -114,7 +125,9 @@ def test_versions_open_on_change_and_leave_no_gaps(table, rows):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000])
-def test_a_change_log_ends_at_the_last_rows_and_its_signs_add_up(spark, rows, monkeypatch, broadcast_limit):
+def test_a_change_log_ends_at_the_last_rows_and_its_signs_add_up(
+    spark, rows, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(changelog, "MAX_BROADCAST_KEYS", broadcast_limit)
     log = empty_frame(spark, f"{SCHEMA}, sign int")
     only_null_keys = [row for row in rows if row[0] is None]

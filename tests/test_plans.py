@@ -1,8 +1,6 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
@@ -12,6 +10,7 @@ from sitemart.operators.joins import lookup
 from sitemart.plans.batch import Batch
 from sitemart.reports.queries import top_cost_overruns, vw_budget_vs_actual
 from sitemart.warehouse.queries import MID_YEAR_CLOSE
+from tests.comparison import plan
 from tests.entry_points import entry_points
 
 REPORTS = entry_points("reports")
@@ -19,12 +18,6 @@ REPORTS = entry_points("reports")
 UNSCALABLE = ("Python", "InPandas", "CartesianProduct", "NestedLoopJoin", "SinglePartition")
 
 
-def plan(rows):
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_needs_one_task_all_pairs_python_or_a_broadcast(spark, tiny_dir, name):
@@ -53,7 +46,9 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", 32)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    facts = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, NULL, id % 1000) AS member")
+    facts = spark.range(0, 90_000, 1, 8).selectExpr(
+        "id", "if(id % 3 = 0, NULL, id % 1000) AS member"
+    )
     versions = spark.range(3_000).selectExpr("nullif(id % 1001, 1000) AS member", "id AS version")
     linked = lookup(facts, last_per_key(versions, ["member"], "version"), "member", "version")
     result = linked.toArrow()

@@ -1,6 +1,7 @@
 """Writers give back exactly what they were given."""
 
 import math
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -8,6 +9,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sitemart.frames import empty_frame, literal_frame
 from sitemart.model.star import FACT_USAGE
@@ -16,11 +18,25 @@ from sitemart.sinks.clustered import ClusteredFacts
 from sitemart.sinks.csv_files import read_csv, write_csv
 from sitemart.sinks.jdbc import Database
 from tests.awkward_data import ODD_TEXT
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, plan, tuples
 
 
 def test_csv_round_trips_awkward_values(spark, tmp_path):
-    texts = [*ODD_TEXT, "a\rb", "a\r\nb", "\r", "\n", '"', '""', '\\"', "\\", "#x", "\t", "text", "a\0b"]
+    texts = [
+        *ODD_TEXT,
+        "a\rb",
+        "a\r\nb",
+        "\r",
+        "\n",
+        '"',
+        '""',
+        '\\"',
+        "\\",
+        "#x",
+        "\t",
+        "text",
+        "a\0b",
+    ]
     numbers = [None, math.inf, -math.inf, 0.1 + 0.2, 1e300]
     rows = [(text, None, None, text) for text in texts]
     rows += [(None, number, date(225, 3, 4), None) for number in numbers]
@@ -50,22 +66,30 @@ def test_clustered_facts_are_sorted_by_month_and_replace_earlier_ones(spark, tin
 
     spring = stored.read(FACT_USAGE, (20250310, 20250420))
     assert spring.count() == usage.where("date_key BETWEEN 20250310 AND 20250420").count() > 0
-    assert "month_key" in spring._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1]
+    assert re.search(r"PartitionFilters: .*month_key#\d+ <= 202504", plan(spring))
 
 
 @pytest.fixture
 def database(spark):
     """A database inside the test's own process, with a table that holds a stale row."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-    stale = literal_frame(spark, [(Decimal(9), "stale", 99)], "amount decimal(18,2), note string, ID int")
+    stale = literal_frame(
+        spark, [(Decimal(9), "stale", 99)], "amount decimal(18,2), note string, ID int"
+    )
     stale.write.jdbc(url, "entries")
     return Database(url, max_connections=2, batch_size=3)
 
 
 def test_a_bulk_load_binds_by_name_and_keeps_nulls_and_the_definition(spark, database):
-    rows = [(n, text, Decimal("1234567890123456.10") if n % 2 else None) for n, text in enumerate(ODD_TEXT)]
-    database.replace_rows("entries", literal_frame(spark, rows, "id int, note string, amount decimal(18,2)"))
+    rows = [
+        (n, text, Decimal("1234567890123456.10") if n % 2 else None)
+        for n, text in enumerate(ODD_TEXT)
+    ]
+    entries = literal_frame(spark, rows, "id int, note string, amount decimal(18,2)")
+    database.replace_tables({"entries": entries})
     loaded = database.read(spark, "entries", "id")
     assert loaded.columns == ["amount", "note", "ID"]
     assert_same_rows(tuples(loaded.select("id", "note", "amount")), rows)
@@ -73,10 +97,22 @@ def test_a_bulk_load_binds_by_name_and_keeps_nulls_and_the_definition(spark, dat
 
 def test_a_column_that_the_table_lacks_is_refused_before_it_is_emptied(spark, database):
     with pytest.raises(ValueError, match="no column for: surplus"):
-        database.replace_rows("entries", literal_frame(spark, [(1, 2)], "id int, surplus int"))
+        database.replace_tables({"entries": literal_frame(spark, [(1, 2)], "id int, surplus int")})
     assert database.read(spark, "entries", "id").count() == 1
 
 
+def test_rows_that_a_repeated_task_doubled_are_loaded_afresh(spark, database, monkeypatch):
+    write, repeats = DataFrameWriter.jdbc, iter([2, 1])
+
+    def write_again_the_first_time(*arguments, **options):
+        for _ in range(next(repeats)):
+            write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_again_the_first_time)
+    database.replace_tables({"entries": literal_frame(spark, [(1,), (2,)], "id int")})
+    assert tuples(database.read(spark, "entries", "id").select("id")) == [(1,), (2,)]
+
+
 def test_a_connection_never_shows_its_credentials():
     # The address and password are made up for the test.
     connection = Database("jdbc:example://host/db?password=made-up", {"password": "made-up"})

@@ -8,7 +8,14 @@ import pytest
 from sitemart.errors import ConstraintError, ForeignKeyError, QualityGateError
 from sitemart.model.sources import COSTS, INCIDENTS, MATERIALS, PROGRESS, PROJECTS, SITES, USAGE
 from sitemart.model.star import DIM_PROJECT, FACT_COSTS
-from sitemart.plans.star import Star, build_calendar, build_dimension, build_facts, build_star, take_census
+from sitemart.plans.star import (
+    Star,
+    build_calendar,
+    build_dimension,
+    build_facts,
+    build_star,
+    take_census,
+)
 from sitemart.quality.constraints import enforce_load_rules, find_violations
 from sitemart.quality.gate import QualitySettings, judge_batch, judge_star
 from sitemart.quality.references import audit_stored_keys, require_resolved_keys
@@ -32,7 +39,10 @@ def failures(verdict):
     ("table", "row"),
     [
         ("dim_date", (20250102, DAY, 2, 1, "January", 1, 2025, 1, "Thursday", False)),
-        ("fact_project_progress", (1, 1, 20250102, 10, 8, -2, Decimal("0.08"), 100, 50, "Sunny", 1)),
+        (
+            "fact_project_progress",
+            (1, 1, 20250102, 10, 8, -2, Decimal("0.08"), 100, 50, "Sunny", 1),
+        ),
         ("fact_project_costs", (1, 1, 20250102, 1, 1, "Material", 1000, 1100, -100, 3)),
         ("fact_equipment_usage", (1, 1, 1, 20250102, 8, 2, 10, 80, 60, 0)),
         ("fact_safety_incidents", (1, 1, 1, 1, 1, 20250102, "Slip", "Near Miss", 0, 0, False)),
@@ -48,7 +58,10 @@ def test_tables_of_the_sound_batch(star, table, row):
         (views.PROGRESS_SUMMARY, ("P1", "Depot", "Rail", DAY, 10, 8, -2, 1, 50)),
         (views.BUDGET_VS_ACTUAL, ("P1", "Depot", 10**6, 1000, 1100, -100, Decimal("0.11"))),
         (views.EQUIPMENT_UTILIZATION, ("Depot", "E1", "Digger", "Excavator", 80, 8, 2, 60, 0)),
-        (views.MATERIAL_CONSUMPTION, ("Depot", "M1", "Mix", "Concrete", "m3", 3, 1100, Decimal("366.67"))),
+        (
+            views.MATERIAL_CONSUMPTION,
+            ("Depot", "M1", "Mix", "Concrete", "m3", 3, 1100, Decimal("366.67")),
+        ),
         (views.SAFETY_SUMMARY, ("Depot", "Near Miss", 1, 0, 0, 0)),
         (views.DELAY_RISK, ("P1", "Depot", DAY, 8, -2, 1, "Low")),
     ],
@@ -80,7 +93,9 @@ def test_the_sound_batch_passes_every_check(star):
 def test_an_invalid_correction_displaces_the_valid_row(spark, source, changes):
     batch = Delivery().add(source, **changes).batch(spark)
     assert batch.kept(source).isEmpty()
-    assert tuples(batch.rejects(source).select("src_order", "reject_reason")) == [(1, source.quarantine.reason)]
+    assert tuples(batch.rejects(source).select("src_order", "reject_reason")) == [
+        (1, source.quarantine.reason)
+    ]
 
 
 def test_a_projects_unreadable_dates_collapse_into_one_reject(spark):
@@ -91,7 +106,9 @@ def test_a_projects_unreadable_dates_collapse_into_one_reject(spark):
 
 def test_the_calendar_keeps_the_dates_of_rejected_rows(spark):
     batch = Delivery().add(COSTS, cost_date="2025-12-29", actual_cost_myr=-1.0).batch(spark)
-    calendar = build_calendar(take_census(batch, [COSTS])).select("date_key", "year", "week_of_year")
+    calendar = build_calendar(take_census(batch, [COSTS])).select(
+        "date_key", "year", "week_of_year"
+    )
     assert tuples(calendar) == [(20250102, 2025, 1), (20251229, 2025, 1)]
 
 
@@ -118,9 +135,12 @@ def test_the_summary_keeps_the_peak_while_the_risk_view_follows_a_fall(spark):
 
 def test_nameless_projects_merge_only_in_views_by_name(spark):
     delivery = Delivery().change(PROJECTS, project_name=None)
-    delivery.add(PROJECTS, project_id="P2", project_name=None).add(COSTS, cost_id="K2", project_id="P2")
+    delivery.add(PROJECTS, project_id="P2", project_name=None)
+    delivery.add(COSTS, cost_id="K2", project_id="P2")
     batch = delivery.batch(spark)
-    merged = views.MATERIAL_CONSUMPTION.over_batch(batch).select("project_name", "quantity_consumed")
+    merged = views.MATERIAL_CONSUMPTION.over_batch(batch).select(
+        "project_name", "quantity_consumed"
+    )
     assert tuples(merged) == [("Unknown Project", 6)]
     assert views.BUDGET_VS_ACTUAL.over_batch(batch).count() == 2
 
@@ -170,7 +190,8 @@ def test_stored_keys_that_dangle_are_counted(star):
 
 
 @pytest.mark.parametrize(
-    ("usage", "fact"), [({"equipment_id": "e1"}, "fact_equipment_usage"), ({}, "fact_safety_incidents")]
+    ("usage", "fact"),
+    [({"equipment_id": "e1"}, "fact_equipment_usage"), ({}, "fact_safety_incidents")],
 )
 def test_the_first_fact_with_an_unknown_id_is_named(spark, usage, fact):
     delivery = Delivery().change(COSTS, material_id="M9").change(INCIDENTS, worker_id=None)

@@ -44,7 +44,9 @@ def dying_after_commit(job_type):
     return Dying
 
 
-def test_a_repeated_batch_counts_once_and_a_correction_takes_it_back(spark, masters, feed, tmp_path):
+def test_a_repeated_batch_counts_once_and_a_correction_takes_it_back(
+    spark, masters, feed, tmp_path
+):
     arguments = spark, str(tmp_path / "store"), masters.loaded(PROJECTS)
     with pytest.raises(StreamingQueryException, match="lost the cluster"):
         unpriced = row(COSTS, 2, cost_id="K2", actual_cost_myr=None)
@@ -75,10 +77,16 @@ def test_an_incident_is_alerted_once_whatever_follows(spark, masters, feed, tmp_
     arguments = spark, str(tmp_path / "store"), masters.loaded(SITES)
     with pytest.raises(StreamingQueryException, match="lost the cluster"):
         harmless = row(INCIDENTS, 2, incident_id="I2")
-        feed(dying_after_commit(IncidentAlerts)(*arguments), row(INCIDENTS, 1, reportable=True), harmless)
+        feed(
+            dying_after_commit(IncidentAlerts)(*arguments),
+            row(INCIDENTS, 1, reportable=True),
+            harmless,
+        )
 
     job = IncidentAlerts(*arguments)
     assert feed(job, row(INCIDENTS, 3, reportable=False)).first().withdrawn
     raised_again = feed(job, row(INCIDENTS, 4, reportable=True, severity="Major"))
-    assert tuples(raised_again.select("city", "severity", "withdrawn")) == [("Town", "Major", False)]
+    assert tuples(raised_again.select("city", "severity", "withdrawn")) == [
+        ("Town", "Major", False)
+    ]
     assert tuples(job.alert_log().select("incident_id", "severity")) == [("I1", "Near Miss")]

@@ -36,7 +36,9 @@ def test_a_generated_delivery_loads_with_only_its_planted_rejects(spark, run, tm
     assert run("load", raw, tmp_path / "exports", f"@{options}", "--reject-threshold", 0.001) == 0
 
     warehouse = SnapshotWarehouse(spark, str(tmp_path / "dw"), "generated_dw")
-    history = warehouse.runs.history().select("status", "source_rows", "rejected_rows", "reject_ratio")
+    history = warehouse.runs.history().select(
+        "status", "source_rows", "rejected_rows", "reject_ratio"
+    )
     assert tuples(history) == [("SUCCESS", 18_206, 3, Decimal("0.000165"))]
     assert sum(count_rows(warehouse.tables()).values()) == 18_568
 
@@ -71,8 +73,10 @@ def test_draws_follow_their_distributions_whatever_the_partitioning(spark):
     [
         (PROGRESS, "actual_progress_pct BETWEEN 0 AND 100 AND workers_on_site BETWEEN 35 AND 219"),
         (COSTS, "(cost_category = 'Material') = (material_id IS NOT NULL AND quantity >= 5)"),
-        (USAGE, "abs(operating_hours + idle_hours - available_hours) < 1e-9 AND usage_date LIKE '2025-%'"),
-        (INCIDENTS, "reportable = (severity IN ('Moderate', 'Major')) AND reportable = (lost_time_days > 0)"),
+        (USAGE, "abs(operating_hours + idle_hours - available_hours) < 1e-9"),
+        (USAGE, "usage_date LIKE '2025-%'"),
+        (INCIDENTS, "reportable = (severity IN ('Moderate', 'Major'))"),
+        (INCIDENTS, "reportable = (lost_time_days > 0)"),
     ],
 )
 def test_generated_rows_hang_together(generator, source, invariant):

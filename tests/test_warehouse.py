@@ -18,7 +18,12 @@ from sitemart.reports.views import VIEWS
 from sitemart.sinks.exports import Exports
 from sitemart.warehouse.catalog import CatalogSchema
 from sitemart.warehouse.load import LoadRun, LoadSettings, open_warehouse, run_load
-from sitemart.warehouse.queries import MID_YEAR_CLOSE, table_statistics, view_refresh, warehouse_reload
+from sitemart.warehouse.queries import (
+    MID_YEAR_CLOSE,
+    table_statistics,
+    view_refresh,
+    warehouse_reload,
+)
 from sitemart.warehouse.rehearsal import Rehearsal
 from tests.comparison import assert_same_rows, assert_same_table, expected, tuples
 from tests.one_row_batch import Delivery
@@ -49,7 +54,8 @@ def local(path):
 def test_a_refused_reload_is_exported_and_recorded_but_not_published(spark, settings, tmp_path):
     Delivery().add(PROJECTS, project_id="P0").write(tmp_path / "raw")
     assert run_load(spark, settings).passed
-    exports, warehouse = Exports(spark, settings.processed_data_dir), open_warehouse(spark, settings)
+    exports = Exports(spark, settings.processed_data_dir)
+    warehouse = open_warehouse(spark, settings)
     first_run = exports.run_id()
     (file,) = local(exports.folder("dim_project")).glob("*.csv")
     assert [line[:5] for line in file.read_text().splitlines()[1:]] == ["1,P0,", "2,P1,"]
@@ -134,7 +140,9 @@ def test_an_unsafe_schema_name_is_refused(spark, name):
         CatalogSchema(spark, name)
 
 
-@pytest.mark.parametrize("changes", [{"warehouse_target": "moon"}, {"source_format": "xls"}, {"warehouse_dir": None}])
+@pytest.mark.parametrize(
+    "changes", [{"warehouse_target": "moon"}, {"source_format": "xls"}, {"warehouse_dir": None}]
+)
 def test_impossible_settings_are_refused(settings, changes):
     with pytest.raises(ValueError, match=next(iter(changes))):
         replace(settings, **changes)
@@ -159,7 +167,9 @@ def test_catalog_views_on_the_stored_star_equal_the_views_on_the_sources(spark,
 def test_views_switch_to_the_new_batch(spark, awkward_dir, earlier_dir):
     wanted = []
     for view in VIEWS:
-        before, after = (tuples(expected(folder, view.name)) for folder in (earlier_dir, awkward_dir))
+        before, after = (
+            tuples(expected(folder, view.name)) for folder in (earlier_dir, awkward_dir)
+        )
         wanted.append((view.name, len(before), len(after), sum(row not in before for row in after)))
     assert_same_rows(view_refresh(spark, awkward_dir).collect(), wanted)
 
