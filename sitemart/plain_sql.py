@@ -18,6 +18,11 @@ def statement(name: str) -> str:
     return f"WITH {views}\nSELECT * FROM {name}"
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states the result of this name. Estimates and file handling have none."""
+    return name in _texts()
+
+
 @cache
 def _texts() -> dict[str, str]:
     files = Path(__file__).parent.glob("*/sql/*.sql")

@@ -1,0 +1,60 @@
+"""Whole made-up deliveries. The same scale and seed always give the same rows."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sitemart.model.sources import COSTS, INCIDENTS, PROGRESS, USAGE
+from sitemart.model.spec import ORDER, RECEIVED_AT, Source
+from sitemart.model.star import MASTER_DIMENSIONS
+from sitemart.plans.batch import Batch
+from sitemart.synthetic.masters import invent_attributes, invent_members
+from sitemart.synthetic.transactions import Activity
+
+DEFAULT_SEED = 42
+
+# Cells that are made invalid to exercise the quarantine: row position, column and value.
+DEFECTS = {
+    PROGRESS: (17, "actual_progress_pct", 103.5),
+    COSTS: (29, "actual_cost_myr", -250.0),
+    USAGE: (41, "operating_hours", 25.0),
+}
+
+_MASTERS_SENT_ON = "DATE '2023-09-30'"
+
+
+def generate_batch(spark: SparkSession, scale: int = 1, seed: int = DEFAULT_SEED) -> Batch:
+    """A sound batch with a year of transactions and about 18,200 rows per unit of ``scale``."""
+    members = {
+        dimension: invent_attributes(invent_members(spark, dimension, scale, seed), dimension, seed)
+        for dimension in MASTER_DIMENSIONS
+    }
+    activity = Activity(spark, members.__getitem__, seed)
+    frames = {d.source: as_delivered(rows, d.source, d.key) for d, rows in members.items()}
+    frames[PROGRESS] = as_delivered(activity.progress(), PROGRESS)
+    frames[COSTS] = as_delivered(activity.costs(), COSTS)
+    frames[USAGE] = as_delivered(activity.usage(), USAGE)
+    frames[INCIDENTS] = as_delivered(activity.incidents(), INCIDENTS)
+    return Batch.from_frames(spark, frames)
+
+
+def as_delivered(rows: DataFrame, source: Source, position: str = "id") -> DataFrame:
+    """Generated rows in the shape of a source, each landing at the end of its own UTC day."""
+    day = source.date_column or _MASTERS_SENT_ON
+    return rows.selectExpr(
+        f"bigint({position}) AS {ORDER}",
+        f"timestamp_seconds((unix_date({day}) + 1L) * 86400) AS {RECEIVED_AT}",
+        *(f"CAST({f.name} AS {f.raw_type.simpleString()}) AS {f.name}" for f in source.fields),
+    )
+
+
+def with_defects(batch: Batch) -> Batch:
+    """The batch with the ``DEFECTS`` written over its cells."""
+
+    def damaged(source: Source) -> DataFrame:
+        if source not in DEFECTS:
+            return batch.raw(source)
+        position, column, value = DEFECTS[source]
+        cell = F.when(F.col(ORDER) == position, value).otherwise(F.col(column))
+        return batch.raw(source).withColumn(column, cell)
+
+    return Batch(batch.spark, damaged)

@@ -23,6 +23,10 @@ class Draws:
         bits = f"shiftrightunsigned(xxhash64({self.seed}L, '{purpose}', {self.identity}), 11)"
         return f"({low} + ({high} - {low}) * ({bits} / {2**53}D))"
 
+    def amount(self, purpose: str, low: float, high: float | str) -> str:
+        """A uniform draw with two decimal places."""
+        return f"round({self.uniform(purpose, low, high)}, 2)"
+
     def integer(self, purpose: str, low: int, high: int) -> str:
         """A whole number from ``low`` to ``high``, both included."""
         return f"floor({self.uniform(purpose, low, high + 1)})"

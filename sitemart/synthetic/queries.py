@@ -1,65 +1,58 @@
-"""Entry points that generate a stand-in for the Parquet sources in ``source_dir``.
+"""Entry points that derive a stand-in from the masters among the sources in ``source_dir``.
 
-The stand-in has as many projects, firms, workers, machines, materials and incidents as the real
-batch keeps, and none of its content, so it can be handed out for load tests.
+The stand-in keeps the real ids and the links between them, so it loads like the real thing and
+can serve to rehearse a coming year's volumes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitemart.model import sources
-from sitemart.operators.aggregate import count_rows
+from sitemart.concurrency import for_each
+from sitemart.model.sources import COSTS, INCIDENTS, PROGRESS, USAGE
+from sitemart.model.spec import Dimension
+from sitemart.model.star import MASTER_DIMENSIONS
 from sitemart.operators.joins import union_all
 from sitemart.plans.batch import Batch
-from sitemart.quality.accounting import account_rows
-from sitemart.synthetic.generator import Generator, Portfolio
+from sitemart.plans.star import build_dimension
+from sitemart.synthetic.delivery import DEFAULT_SEED, as_delivered
+from sitemart.synthetic.masters import invent_attributes
+from sitemart.synthetic.transactions import Activity
 
 
 def generate_masters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every made-up member of the six masters, with its attributes as JSON."""
-    generator = _generator_like(spark, source_dir)
-    return union_all(
-        generator.source(master).selectExpr(
-            f"'{master.name}' AS source_name",
-            f"{master.record_key[0]} AS natural_id",
-            f"to_json(struct({', '.join(master.columns[1:])})) AS attributes",
+    """Every real member of the six masters with made-up attributes, as JSON."""
+    batch = Batch.from_parquet(spark, source_dir)
+
+    def masked(dimension: Dimension) -> DataFrame:
+        members = invent_attributes(build_dimension(batch, dimension), dimension, DEFAULT_SEED)
+        return members.selectExpr(
+            f"'{dimension.source.name}' AS source_name",
+            f"{dimension.natural_key} AS natural_id",
+            f"to_json(struct({', '.join(dimension.source.columns[1:])})) AS attributes",
         )
-        for master in sources.MASTERS
-    )
+
+    return union_all(for_each(spark, MASTER_DIMENSIONS, masked).values())
 
 
 def generate_progress(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A made-up progress report for every project and day of a year."""
-    return _generator_like(spark, source_dir).source(sources.PROGRESS)
+    """A made-up progress report for every real project and day of a year."""
+    return as_delivered(_activity(spark, source_dir).progress(), PROGRESS)
 
 
 def generate_costs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A made-up cost entry for every project and day of a year, scaled to its budget."""
-    return _generator_like(spark, source_dir).source(sources.COSTS)
+    """A made-up cost entry for every real project and day of a year, scaled to its budget."""
+    return as_delivered(_activity(spark, source_dir).costs(), COSTS)
 
 
 def generate_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Made-up working days for every machine, with hours, fuel and maintenance."""
-    return _generator_like(spark, source_dir).source(sources.USAGE)
+    """Made-up working days for every real machine, with hours, fuel and maintenance."""
+    return as_delivered(_activity(spark, source_dir).usage(), USAGE)
 
 
 def generate_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Made-up incidents whose losses follow their severity and whose firm employs the worker."""
-    return _generator_like(spark, source_dir).source(sources.INCIDENTS)
-
-
-def inject_defects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account for the rows of the whole stand-in, of which only the planted ones are rejected."""
-    return account_rows(Batch.from_frames(spark, _generator_like(spark, source_dir).sources()))
+    """Made-up incidents of real workers on real sites, with losses that follow the severity."""
+    return as_delivered(_activity(spark, source_dir).incidents(), INCIDENTS)
 
 
-def _generator_like(spark: SparkSession, source_dir: str) -> Generator:
+def _activity(spark: SparkSession, source_dir: str) -> Activity:
     batch = Batch.from_parquet(spark, source_dir)
-    members = {
-        "projects": batch.ids(sources.PROJECTS),
-        "contractors": batch.ids(sources.CONTRACTORS),
-        "workers": batch.ids(sources.WORKERS),
-        "machines": batch.ids(sources.EQUIPMENT),
-        "materials": batch.ids(sources.MATERIALS),
-        "incidents": batch.kept(sources.INCIDENTS),
-    }
-    return Generator(spark, Portfolio(**count_rows(members)))
+    return Activity(spark, lambda dimension: build_dimension(batch, dimension), DEFAULT_SEED)

@@ -162,8 +162,8 @@ def test_a_bad_delivery_leaves_the_last_good_one_live(spark, tiny_dir, tmp_path)
         wanted.append(
             (delivery_no, "FAILED" if failed_at else "SUCCESS", failed_at, *counts, *live)
         )
-    assert len({row[2] for row in wanted}) == 5
     assert_same_rows(csv_delivery_load(spark, tiny_dir).collect(), wanted)
+    assert len({row[2] for row in wanted}) == 5, "the sample should show every outcome"
 
 
 def test_file_order_holds_across_files_and_splits(spark, tmp_path, set_conf):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from sitemart.entry_points import entry_points
 from sitemart.model.sources import COSTS
 from sitemart.operators.dedup import last_per_key
 from sitemart.operators.joins import lookup
@@ -11,7 +12,6 @@ from sitemart.plans.batch import Batch
 from sitemart.reports.queries import top_cost_overruns, vw_budget_vs_actual
 from sitemart.warehouse.queries import MID_YEAR_CLOSE
 from tests.comparison import plan
-from tests.entry_points import entry_points
 
 REPORTS = entry_points("reports")
 

@@ -10,16 +10,20 @@ from sitemart import cli
 from sitemart.model.sources import COSTS, INCIDENTS, PROGRESS, USAGE, WORKERS
 from sitemart.model.star import MASTER_DIMENSIONS
 from sitemart.operators.aggregate import count_rows
+from sitemart.plans.batch import Batch
+from sitemart.plans.star import build_star
+from sitemart.quality.constraints import enforce_load_rules
+from sitemart.quality.references import require_resolved_keys
 from sitemart.synthetic import queries
+from sitemart.synthetic.delivery import generate_batch
 from sitemart.synthetic.draws import Draws
-from sitemart.synthetic.generator import Generator, Portfolio
 from sitemart.warehouse.targets import SnapshotWarehouse
-from tests.comparison import expected, tuples
+from tests.comparison import assert_same_rows, assert_same_table, expected, tuples
 
 
 @pytest.fixture(scope="module")
-def generator(spark):
-    return Generator(spark, Portfolio())
+def generated(spark):
+    return generate_batch(spark)
 
 
 @pytest.fixture
@@ -79,29 +83,48 @@ def test_draws_follow_their_distributions_whatever_the_partitioning(spark):
         (INCIDENTS, "reportable = (lost_time_days > 0)"),
     ],
 )
-def test_generated_rows_hang_together(generator, source, invariant):
-    assert generator.source(source).where(f"({invariant}) IS NOT TRUE").isEmpty()
+def test_generated_rows_hang_together(generated, source, invariant):
+    assert generated.raw(source).where(f"({invariant}) IS NOT TRUE").isEmpty()
 
 
-def test_an_incidents_contractor_employs_its_worker(generator):
+def test_an_incidents_contractor_employs_its_worker(generated):
     employment = ["worker_id", "contractor_id"]
-    assert generator.source(INCIDENTS).join(generator.source(WORKERS), employment, "anti").isEmpty()
-
-
-def test_the_seed_and_the_scale_matter(spark, generator):
-    reseeded = Generator(spark, Portfolio(), seed=43)
-    assert tuples(reseeded.source(INCIDENTS)) != tuples(generator.source(INCIDENTS))
-    assert Generator(spark, Portfolio.at_scale(3)).source(USAGE).count() == 27_000
-
-
-def test_a_stand_in_is_sized_like_the_real_batch_with_one_site_per_project(spark, tiny_dir):
-    size = dict(tuples(expected(tiny_dir, "star_sizes").select(["table_name", "built_rows"])))
-    size["dim_site"] = size["dim_project"]
-    members = sum(size[dimension.name] for dimension in MASTER_DIMENSIONS)
-    assert queries.generate_masters(spark, tiny_dir).distinct().count() == members
-    assert queries.generate_progress(spark, tiny_dir).count() == size["dim_project"] * 365
-    assert queries.generate_costs(spark, tiny_dir).count() == size["dim_project"] * 365
-    assert queries.generate_usage(spark, tiny_dir).count() == size["dim_equipment"] * 150
-    assert queries.generate_incidents(spark, tiny_dir).count() == size["fact_safety_incidents"]
-    total = queries.inject_defects(spark, tiny_dir).where("source_name = 'total'").first()
-    assert (total.rejected_rows, total.replaced_rows) == (3, 0)
+    assert generated.raw(INCIDENTS).join(generated.raw(WORKERS), employment, "anti").isEmpty()
+
+
+def test_the_seed_and_the_scale_matter(spark, generated):
+    reseeded = generate_batch(spark, seed=43)
+    assert tuples(reseeded.raw(INCIDENTS)) != tuples(generated.raw(INCIDENTS))
+    assert generate_batch(spark, scale=3).raw(USAGE).count() == 27_000
+
+
+def test_transactions_generated_for_real_masters_load_with_them(spark, tiny_dir):
+    real = Batch.from_parquet(spark, tiny_dir)
+    frames = {dimension.source: real.raw(dimension.source) for dimension in MASTER_DIMENSIONS}
+    frames[PROGRESS] = queries.generate_progress(spark, tiny_dir)
+    frames[COSTS] = queries.generate_costs(spark, tiny_dir)
+    frames[USAGE] = queries.generate_usage(spark, tiny_dir)
+    frames[INCIDENTS] = queries.generate_incidents(spark, tiny_dir)
+    star = build_star(Batch.from_frames(spark, frames))
+    require_resolved_keys(star)
+    enforce_load_rules(star)
+    size = count_rows(star.tables)
+    assert size["fact_project_progress"] == size["fact_project_costs"] == size["dim_project"] * 365
+    assert size["fact_equipment_usage"] == size["dim_equipment"] * 150
+    assert size["fact_safety_incidents"] == round(size["dim_worker"] * 1.2)
+
+
+def test_masked_masters_keep_every_id_and_link_but_no_name(spark, tiny_dir):
+    masked = queries.generate_masters(spark, tiny_dir).where("source_name = 'workers'").collect()
+    attributes = {row.natural_id: json.loads(row.attributes) for row in masked}
+    real = expected(tiny_dir, "dim_worker")
+    employers = [(worker, made_up["contractor_id"]) for worker, made_up in attributes.items()]
+    assert_same_rows(employers, tuples(real.select(["worker_id", "contractor_id"])))
+    names = {made_up["worker_name"] for made_up in attributes.values()}
+    assert names.isdisjoint(real["worker_name"].to_pylist())
+
+
+def test_any_job_runs_from_the_command_line(spark, run, tiny_dir, tmp_path):
+    assert run("job", "reportable_trend", tiny_dir, "--output", tmp_path / "trend") == 0
+    stored = spark.read.parquet(str(tmp_path / "trend"))
+    assert_same_table(stored, expected(tiny_dir, "reportable_trend"))
