@@ -17,7 +17,7 @@ from sitemart.model.sources import (
 )
 from sitemart.model.spec import ORDER, Source
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.joins import join_on, lookup, union_all
+from sitemart.operators.joins import join_on, lookup, star_join, union_all
 from sitemart.plans.batch import Batch
 
 RANGE_AUDITS = {
@@ -100,6 +100,20 @@ def orphan_progress(batch: Batch) -> DataFrame:
     ).where("missing_project OR missing_date")
 
 
+def confusable_projects(batch: Batch) -> DataFrame:
+    """Projects whose name another has too, exactly or but for case and spacing.
+
+    Views by name merge the ``namesakes``, while they split ``lookalikes`` that may be one project.
+    Both counts include the project itself.
+    """
+    folded = r"lower(trim(regexp_replace(project_name, r'\s+', ' '))) AS folded"
+    projects = batch.last_rows(PROJECTS).selectExpr("project_id", "project_name", folded)
+    names = summarize(projects, ["folded", "project_name"], namesakes="count(*)")
+    shared = summarize(names, ["folded"], lookalikes="sum(namesakes)").where("lookalikes > 1")
+    confusable = join_on(names, shared, ["folded"])
+    return star_join(projects.drop("folded"), confusable, "project_name", "namesakes", "lookalikes")
+
+
 def unchecked_links(batch: Batch) -> DataFrame:
     """Broken links that a load lets through.
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from sitemart.functions.dates import parse_date
+from sitemart.functions.dates import parse_date, utc_date
 from sitemart.functions.metrics import reject_ratio
 from sitemart.functions.text import literal
 from sitemart.model.sources import SOURCES, TRANSACTIONS
-from sitemart.model.spec import Field, Source
+from sitemart.model.spec import RECEIVED_AT, Field, Source
 from sitemart.model.star import FACTS
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import union_all
@@ -83,6 +84,25 @@ def daily_volumes(batch: Batch) -> DataFrame:
     return summarize(dated.dropna(subset="full_date"), ["full_date"], **counts)
 
 
+def landing_delays(batch: Batch) -> DataFrame:
+    """For each source and delay in days: the share of its dated rows that had landed by then.
+
+    It tells how long to wait before a period is closed. Corrections count as rows of their own.
+    """
+    delays = union_all(
+        batch.cleaned(source).selectExpr(
+            f"'{source.name}' AS source_name",
+            f"datediff({utc_date(RECEIVED_AT)}, {source.date_column}) AS delay_days",
+        )
+        for source in TRANSACTIONS
+    )
+    # One row per delay is left, so the calendar bounds each source's window.
+    counted = summarize(delays.dropna(), ["source_name", "delay_days"], row_count="count(*)")
+    source = Window.partitionBy("source_name")
+    landed = F.sum("row_count").over(source.orderBy("delay_days"))
+    return counted.withColumn("share_landed", landed / F.sum("row_count").over(source))
+
+
 def calendar_coverage(calendar: DataFrame) -> DataFrame:
     """For each month of the calendar dimension: how many of its days no transaction mentions."""
     return summarize(

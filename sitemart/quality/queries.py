@@ -181,6 +181,11 @@ def audit_unchecked_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.unchecked_links(Batch.from_parquet(spark, source_dir))
 
 
+def audit_project_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projects that views by name would merge with, or a reader mistake for, another."""
+    return audits.confusable_projects(Batch.from_parquet(spark, source_dir))
+
+
 def constraint_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values in each column that the warehouse requires."""
     batch = Batch.from_parquet(spark, source_dir)
@@ -228,6 +233,11 @@ def daily_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.daily_volumes(Batch.from_parquet(spark, source_dir))
 
 
+def landing_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days after their own date rows land, as a completeness curve per source."""
+    return profiles.landing_delays(Batch.from_parquet(spark, source_dir))
+
+
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many days of each month the calendar has and lacks; mistyped years stand out."""
     return profiles.calendar_coverage(dim_date(spark, source_dir))

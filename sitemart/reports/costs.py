@@ -1,6 +1,6 @@
 """Cost reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitemart.functions.dates import month_start, utc_date
@@ -145,6 +145,54 @@ def cost_quantiles(costs: DataFrame) -> DataFrame:
     )
 
 
+def contractor_dependence(costs: DataFrame) -> DataFrame:
+    """How far each project's spend rests on few firms, and so on none of them failing.
+
+    ``concentration`` is the Herfindahl index: the sum of the firms' squared shares, 1 for a sole
+    supplier. Of firms with equal spend the least id leads.
+    """
+    engagements = summarize(
+        costs.where("contractor_id IS NOT NULL AND actual_cost_myr > 0"),
+        ["project_id", "contractor_id"],
+        spend=total("actual_cost_myr"),
+    )
+    return summarize(
+        engagements,
+        ["project_id"],
+        contractor_count="count(*)",
+        lead_contractor_id="min(struct(-spend, contractor_id)).contractor_id",
+        lead_share=ratio("max(spend)", "sum(spend)"),
+        concentration=ratio("sum(pow(spend, 2))", "pow(sum(spend), 2)"),
+    )
+
+
+def budget_runway(costs: DataFrame, projects: DataFrame, window_days: int = 90) -> DataFrame:
+    """How long each project's remaining budget lasts at the pace of its latest days of costs.
+
+    ``runs_short`` says that the money ends before the planned end date. Without recent spend
+    there is no pace, and the runway is null.
+    """
+    daily = summarize(costs, ["project_id", "cost_date"], spent=total("actual_cost_myr"))
+    age = F.datediff(F.max("cost_date").over(Window.partitionBy("project_id")), "cost_date")
+    recent = f"sum(spent) FILTER (WHERE age < {window_days})"
+    pace = summarize(
+        daily.withColumn("age", age),
+        ["project_id"],
+        last_cost_date="max(cost_date)",
+        spent=f"coalesce({total('spent')}, 0)",
+        myr_per_day=ratio(recent, f"least(max(age) + 1, {window_days})"),
+    )
+    runway = ratio("budget_myr - least(spent, budget_myr)", "myr_per_day")
+    return star_join(pace, projects, "project_id", "budget_myr", "planned_end_date").selectExpr(
+        "project_id",
+        "last_cost_date",
+        "CAST(budget_myr - spent AS decimal(28,2)) AS remaining_myr",
+        "myr_per_day",
+        f"{runway} AS runway_days",
+        f"{runway} < datediff(planned_end_date, last_cost_date) AS runs_short",
+    )
+
+
 def overruns_and_savings(costs: DataFrame) -> DataFrame:
     """Each category's overruns and savings apart, which a net variance would hide."""
     return summarize(

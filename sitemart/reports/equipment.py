@@ -7,8 +7,10 @@ from sitemart.functions.dates import calendar_attributes, month_start
 from sitemart.functions.numbers import ratio, rounded_ratio, total
 from sitemart.model.spec import HOURS_IN_DAY, ORDER
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.joins import star_join
+from sitemart.operators.joins import lookup, star_join
+from sitemart.operators.numbering import median_per_key
 from sitemart.operators.temporal import label_runs
+from sitemart.storage.scratch import materialize
 
 # 2^15 buckets give distinct counts with a standard error of about 0.6%.
 SKETCH_LOG_BUCKETS = 15
@@ -137,6 +139,30 @@ def running_rates(usage: DataFrame) -> DataFrame:
     )
 
 
+def fuel_anomalies(usage: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Days on which a machine burned more than ``factor`` times its usual fuel per hour.
+
+    Usual is the machine's median, which the spikes themselves cannot pull up as they would a
+    mean. ``excess_litres`` is what a leak, a theft or a typing error would have to explain.
+    """
+    rate = ratio("fuel_consumed_litres", "operating_hours")
+    columns = ["usage_id", "equipment_id", "project_id", "usage_date"]
+    days = materialize(
+        usage.selectExpr(ORDER, *columns, "operating_hours", f"{rate} AS litres_per_hour")
+    )
+    usual = median_per_key(days, ["equipment_id"], "litres_per_hour", ORDER, "usual")
+    return (
+        lookup(days, usual, "equipment_id", "usual")
+        .where(f"usual > 0 AND litres_per_hour > {factor} * usual")
+        .selectExpr(
+            *columns,
+            "litres_per_hour",
+            "usual AS usual_litres_per_hour",
+            "(litres_per_hour - usual) * operating_hours AS excess_litres",
+        )
+    )
+
+
 def utilization_bands(usage: DataFrame, band_pct: int = 10) -> DataFrame:
     """How many machine days fall into each band of utilisation, and their idle hours."""
     band = f"CAST(utilization_pct div {band_pct} * {band_pct} AS int) AS from_pct"

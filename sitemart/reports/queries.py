@@ -139,6 +139,16 @@ def approx_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return costs.cost_quantiles(*read_loaded(spark, source_dir, COSTS))
 
 
+def contractor_dependence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How concentrated each project's spend is on its leading contractors."""
+    return costs.contractor_dependence(*read_loaded(spark, source_dir, COSTS))
+
+
+def budget_runway(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For how many days each project's budget lasts at its recent pace of spending."""
+    return costs.budget_runway(*read_loaded(spark, source_dir, COSTS, PROJECTS))
+
+
 def overruns_and_savings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each cost category's overruns and savings, kept apart."""
     return costs.overruns_and_savings(*read_loaded(spark, source_dir, COSTS))
@@ -189,6 +199,11 @@ def running_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return equipment.running_rates(*read_loaded(spark, source_dir, USAGE))
 
 
+def fuel_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Machine days with more than twice the machine's median fuel per operating hour."""
+    return equipment.fuel_anomalies(*read_loaded(spark, source_dir, USAGE))
+
+
 def utilization_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distribution of machine days over bands of utilisation."""
     return equipment.utilization_bands(*read_loaded(spark, source_dir, USAGE))
@@ -221,6 +236,11 @@ def incident_site_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     return safety.site_conditions(*read_loaded(spark, source_dir, INCIDENTS, PROGRESS))
 
 
+def injury_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each project's lost-time injury frequency and severity over the trailing twelve months."""
+    return safety.injury_rates(*read_loaded(spark, source_dir, INCIDENTS, PROGRESS))
+
+
 def incidents_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """All, reportable and lost-time incidents of each kind."""
     return safety.incidents_by_type(*read_loaded(spark, source_dir, INCIDENTS))

@@ -1,12 +1,16 @@
 """Safety reports. An incident whose ``reportable`` flag is null does not count as reportable."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from sitemart.functions.dates import calendar_attributes, month_start
+from sitemart.functions.numbers import ratio
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.joins import join_on, star_join
+from sitemart.operators.joins import join_on, star_join, union_all
 from sitemart.operators.temporal import as_of
 
+HOURS_PER_WORKER_DAY = 8
+
 
 def reportable_by_state_and_trade(
     incidents: DataFrame, sites: DataFrame, workers: DataFrame
@@ -70,3 +74,31 @@ def incidents_by_weekday(incidents: DataFrame) -> DataFrame:
     return summarize(
         incidents, period, incident_count="count(*)", reportable_incidents="count_if(reportable)"
     )
+
+
+def injury_rates(incidents: DataFrame, progress: DataFrame, months: int = 12) -> DataFrame:
+    """Each project's lost-time injuries and lost days per million hours, over trailing months.
+
+    Rates make large and small projects comparable. Hours are estimated from the reported
+    workforce, so the rates are null for a stretch without reports.
+    """
+    monthly = summarize(
+        union_all(
+            [
+                incidents.selectExpr("project_id", month_start("incident_date"), "lost_time_days"),
+                progress.selectExpr("project_id", month_start("report_date"), "workers_on_site"),
+            ]
+        ),
+        ["project_id", "month_start"],
+        hours_worked=f"coalesce(sum(workers_on_site), 0) * {HOURS_PER_WORKER_DAY}",
+        injuries="count_if(lost_time_days > 0)",
+        lost_days="coalesce(sum(lost_time_days), 0)",
+    )
+    month_no = F.expr("year(month_start) * 12 + month(month_start)")
+    trailing = Window.partitionBy("project_id").orderBy(month_no).rangeBetween(1 - months, 0)
+    sums = {name: F.sum(name).over(trailing) for name in ("hours_worked", "injuries", "lost_days")}
+    return monthly.withColumns(sums).selectExpr(
+        "*",
+        f"{ratio('injuries * 1e6', 'hours_worked')} AS frequency_rate",
+        f"{ratio('lost_days * 1e6', 'hours_worked')} AS severity_rate",
+    )

@@ -6,7 +6,7 @@ grouped by header, and each group is read with a schema that follows its header.
 
 import csv
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -108,7 +108,7 @@ def _read_source(
     return union_all(
         spark.read.csv(
             files,
-            schema=", ".join(f"_c{position} string" for position in range(len(header))),
+            schema=", ".join(f"`{name}` string" for name in _column_names(header)),
             header=True,
             escape='"',
             multiLine=multiline,
@@ -118,9 +118,20 @@ def _read_source(
     )
 
 
+def _column_names(header: Sequence[str]) -> list[str]:
+    """The header's names, with positional ones for any that Spark could not tell apart."""
+    uses = Counter(name.lower() for name in header)
+    return [
+        name if re.fullmatch(r"[A-Za-z][\w ]*", name) and uses[name.lower()] == 1 else f"_c{index}"
+        for index, name in enumerate(header)
+    ]
+
+
 def _typed_columns(source: Source, header: Sequence[str], states_order: bool) -> list[str]:
+    columns = _column_names(header)
+
     def cell(name: str) -> str:
-        return f"_c{header.index(name)}" if name in header else "CAST(NULL AS string)"
+        return columns[header.index(name)] if name in header else "CAST(NULL AS string)"
 
     order = f"CAST({cell(ORDER)} AS bigint)" if states_order else _PLACE
     return [

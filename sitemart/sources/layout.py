@@ -12,13 +12,15 @@ def locate_sources(spark: SparkSession, folder: str, extension: str) -> dict[Sou
     """The path of each of the ten sources, or one error that names all that are missing.
 
     A source is the file or folder ``<name>.<extension>``, or the folder ``source_name=<name>``.
+    A folder without files is what a failed transfer leaves, so it counts as missing, not as empty.
     """
-    entries = set(FileSystem(spark, folder).list_names(folder))
+    files = FileSystem(spark, folder)
+    entries = set(files.list_names(folder))
     located = {
         source: f"{folder}/{entry}"
         for source in SOURCES
         for entry in (f"source_name={source.name}", f"{source.name}.{extension}")
-        if entry in entries
+        if entry in entries and files.holds_data(f"{folder}/{entry}")
     }
     missing = [source.name for source in SOURCES if source not in located]
     if missing:

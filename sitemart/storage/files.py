@@ -27,6 +27,14 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def holds_data(self, path: str) -> bool:
+        """Whether ``path`` is or contains a file that Spark's readers would not skip as hidden."""
+        files = self._hadoop.listFiles(self._path(path), True)
+        while files.hasNext():
+            if not files.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

@@ -3,8 +3,8 @@
 Spark commits one table at a time. To switch several together, a job writes them to new folders
 and then publishes a single small manifest that names the folders in effect::
 
-    <root>/data/<table>-<id>/        written once, never changed
-    <root>/commits/<version>.json    appears by one rename
+    <root>/data/<version>-<attempt>/<table>/    written once, never changed
+    <root>/commits/<version>.json               appears by one rename
 
 Readers follow the newest manifest, so whatever a stopped job left behind is invisible. Nothing is
 ever deleted: a reader that holds an older snapshot can finish, and retention is left to the
@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -45,8 +47,7 @@ class SnapshotStore:
 
     def draft(self) -> Draft:
         """Start the next version from the latest one."""
-        latest = self.latest()
-        return Draft(self, latest.version + 1, latest.folders, latest.properties)
+        return Draft(self.latest())
 
     def unreferenced_folders(self, versions_to_keep: int = 2) -> list[str]:
         """The data folders that the newest versions do not use, for an operator to clean up.
@@ -60,8 +61,12 @@ class SnapshotStore:
             for folders in self._manifest(version)["folders"].values()
             for folder in folders
         }
-        stored = self.files.list_names(f"{self.root}/data")
-        return [self.data_path(folder) for folder in sorted(set(stored) - in_use)]
+        stored = {
+            f"{attempt}/{table}"
+            for attempt in self.files.list_names(f"{self.root}/data")
+            for table in self.files.list_names(self.data_path(attempt))
+        }
+        return [self.data_path(folder) for folder in sorted(stored - in_use)]
 
     def data_path(self, folder: str) -> str:
         return f"{self.root}/data/{folder}"
@@ -111,6 +116,11 @@ class Snapshot:
 class Draft(Snapshot):
     """A version in the making. It sees its own writes; nobody else does until ``commit``."""
 
+    def __init__(self, base: Snapshot) -> None:
+        super().__init__(base.store, base.version + 1, deepcopy(base.folders), base.properties)
+        self._attempt = f"{self.version:012d}-{uuid4().hex[:12]}"
+        self._writes: Counter[str] = Counter()
+
     def new_folder(self, table: str) -> str:
         """The path of a new folder that takes the table's place, for the caller to fill."""
         self.folders[table] = []
@@ -135,7 +145,9 @@ class Draft(Snapshot):
         return Snapshot(self.store, self.version, **manifest)
 
     def _add_folder(self, table: str) -> str:
-        folder = f"{table}-{uuid4().hex}"
+        self._writes[table] += 1
+        repeat = f"-{self._writes[table]}" if self._writes[table] > 1 else ""
+        folder = f"{self._attempt}/{table}{repeat}"
         self.folders.setdefault(table, []).append(folder)
         return self.store.data_path(folder)
 

@@ -199,5 +199,7 @@ def test_files_without_any_declared_column_are_still_read(spark, tmp_path):
 def test_one_error_names_every_missing_source(spark, tmp_path):
     for source in SOURCES[2:]:
         (tmp_path / f"{source.name}.csv").touch()
+    (tmp_path / "sites.csv").mkdir()
+    (tmp_path / "sites.csv" / "_SUCCESS").touch()
     with pytest.raises(MissingSourceError, match="projects, sites$"):
         Batch.from_csv(spark, str(tmp_path))
