@@ -58,3 +58,14 @@ def parse_integer(text: str) -> str:
 def parse_boolean(text: str) -> str:
     """``true`` or ``false`` in any case; null for anything else."""
     return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def parse_json(text: str) -> str:
+    """One whole JSON document as a variant; null if it is cut off or anything follows it.
+
+    Spark's parser stops after the first value, so the text is read as an element of an array,
+    where it must lead straight to the marker that comes next.
+    """
+    wrapped = f"""try_parse_json('[' || {text} || ', "end"]')"""
+    is_whole = f"try_variant_get({wrapped}, '$[1]', 'string') = 'end'"
+    return f"CASE WHEN {is_whole} THEN try_variant_get({wrapped}, '$[0]') END"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitemart.functions.numbers import ratio
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.joins import lookup
+from sitemart.operators.joins import join_on, lookup
 from sitemart.storage.scratch import materialize
 
 FACTORS = ("cost_category", "cidb_grade", "rating_band", "contractor_id")
@@ -30,6 +30,8 @@ MAX_RATIO = 1.5
 IS_PRICED = "planned_cost_myr > 0 AND actual_cost_myr IS NOT NULL"
 """The entries that have an outturn to learn from or to be scored against."""
 
+_CELL = ("cost_category", "contractor_id")
+
 
 @dataclass(frozen=True)
 class OutturnModel:
@@ -46,7 +48,7 @@ class OutturnModel:
         outturn = ratio("actual_cost_myr", "planned_cost_myr")
         cells = summarize(
             costs.where(IS_PRICED),
-            ["cost_category", "contractor_id"],
+            _CELL,
             entries="count(*)",
             log_ratio=f"avg(ln(least(greatest({outturn}, 1D / {MAX_RATIO}), {MAX_RATIO})))",
         )
@@ -60,10 +62,14 @@ class OutturnModel:
         return cls(effects)
 
     def predict(self, costs: DataFrame, contractors: DataFrame) -> DataFrame:
-        """Add ``predicted_cost_myr``. A value that the model has not seen has no effect."""
-        explained = _explain(_with_contractor(costs, contractors), self.effects)
+        """Add ``predicted_cost_myr``. A value that the model has not seen has no effect.
+
+        Effects are summed per cell first, so the entries themselves go through a single join.
+        """
+        cells = _with_contractor(costs.select(*_CELL).distinct(), contractors)
+        sums = materialize(_explain(cells, self.effects).select(*_CELL, "explained"))
         prediction = "CAST(planned_cost_myr AS double) * exp(explained) AS predicted_cost_myr"
-        return explained.selectExpr(*costs.columns, prediction)
+        return join_on(costs, sums, _CELL).selectExpr(*costs.columns, prediction)
 
 
 def _with_contractor(rows: DataFrame, contractors: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemart.learning import incident_triage
-from sitemart.learning.cost_outturn import OutturnModel
+from sitemart.learning.cost_outturn import IS_PRICED, OutturnModel
 from sitemart.learning.machine_profiles import segment_machines
 from sitemart.model.sources import CONTRACTORS, COSTS, INCIDENTS, USAGE, WORKERS
 from sitemart.plans.batch import read_loaded
+from sitemart.storage.scratch import materialize
 
 TRAINING_CUTOFF = date(2025, 7, 1)
 
@@ -22,12 +23,13 @@ def cost_overrun_model(
 ) -> DataFrame:
     """The predicted actual cost of each later entry, beside its planned and true cost."""
     costs, contractors = read_loaded(spark, source_dir, COSTS, CONTRACTORS)
-    usable = costs.where("planned_cost_myr > 0 AND actual_cost_myr IS NOT NULL")
+    entry = ["cost_id", "planned_cost_myr", "actual_cost_myr"]
+    usable = materialize(
+        costs.where(IS_PRICED).select(*entry, "cost_date", "cost_category", "contractor_id")
+    )
     is_past = F.col("cost_date") < cutoff
     model = OutturnModel.fit(usable.where(is_past), contractors)
-    return model.predict(usable.where(~is_past), contractors).select(
-        "cost_id", "planned_cost_myr", "actual_cost_myr", "predicted_cost_myr"
-    )
+    return model.predict(usable.where(~is_past), contractors).select(*entry, "predicted_cost_myr")
 
 
 def reportable_incident_model(

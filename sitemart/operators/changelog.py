@@ -9,29 +9,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import join_on, union_all
 
 SIGN = "sign"
 
-MAX_BROADCAST_KEYS = 1_000_000
-"""Each key is broadcast as one 8-byte hash, so this bounds the broadcast whatever the keys are."""
+FILTER_WORDS = 2**20
+"""The size of the broadcast key filter in 64-bit words, however many keys it stands for."""
+
+MAX_FILTERED_KEYS = 32 * FILTER_WORDS
+"""With more keys than this, the filter would let about half of all rows through."""
 
 
 def narrow_to(log: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Leave out, without a shuffle, rows of the log that ``arrivals`` cannot affect.
+    """Leave out, without shuffling it, most rows of the log that ``arrivals`` cannot affect.
 
-    The range of the arriving keys goes down to the scan, which skips most of the history where
-    ids or dates rise over time. If the arrivals are counted to be few, hashes of their keys are
-    broadcast as well, and hardly any other row is left. All rows of arriving keys always remain.
+    The range of the arriving keys goes down to the scan, which skips old history where ids or
+    dates rise over time. Unless the arrivals are counted to be too many, a Bloom filter of their
+    keys then thins out the rest. All rows of arriving keys always remain.
     """
-    extremes = (F.expr(f"array(string(min({column})), string(max({column})))") for column in key)
-    size, *ranges = arrivals.agg(F.count("*"), *extremes).first()
+    # Bounds travel as text, which carries every date through Python unchanged.
+    extremes = (f"array(string(min({column})), string(max({column})))" for column in key)
+    size, *ranges = arrivals.selectExpr("count(*)", *extremes).first()
     for column, (lowest, highest) in zip(key, ranges, strict=True):
         log = log.where(F.isnull(column) | F.col(column).between(lowest, highest))
-    if size > MAX_BROADCAST_KEYS:
-        return log
-    hashes = arrivals.select(F.xxhash64(*key).alias("_arriving"))
-    return log.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_arriving"), "left_semi")
+    return _bloom_filtered(log, arrivals, key) if size <= MAX_FILTERED_KEYS else log
 
 
 def find_changes(log: DataFrame, arrivals: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -45,15 +47,14 @@ def find_changes(log: DataFrame, arrivals: DataFrame, key: Sequence[str], order:
         [stored.selectExpr("*", "true AS _stored"), arrivals.selectExpr("*", "false AS _stored")]
     )
     last = f"max_by(struct({', '.join(stored.columns)}), {order})"
-    return (
-        candidates.groupBy(*key)
-        .agg(
-            F.expr(f"{last} FILTER (WHERE _stored) AS before"),
-            F.expr(f"{last} FILTER (WHERE NOT _stored) AS after"),
-        )
-        .where(f"before IS NULL OR after.{order} > before.{order}")
-        .select("before", "after")
+    compared = summarize(
+        candidates,
+        key,
+        before=f"{last} FILTER (WHERE _stored)",
+        after=f"{last} FILTER (WHERE NOT _stored)",
     )
+    changed = compared.where(f"before IS NULL OR after.{order} > before.{order}")
+    return changed.select("before", "after")
 
 
 def signed_rows(changes: DataFrame) -> DataFrame:
@@ -69,5 +70,15 @@ def rows_in_effect(log: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return join_on(_entered(log), displaced, version, "left_anti")
 
 
+def _bloom_filtered(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A key's hash picks one word of the filter and three bits in it."""
+    digest = f"xxhash64({', '.join(key)})"
+    word = f"pmod({digest} >> 18, {FILTER_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {start}) & 63))" for start in (0, 6, 12))
+    words = summarize(wanted, [word], _bits=f"bit_or({bits})")
+    probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word")
+    return probed.where(f"(({bits}) & ~_bits) = 0").drop("_word", "_bits")
+
+
 def _entered(log: DataFrame) -> DataFrame:
     return log.where(f"{SIGN} = 1").drop(SIGN)

@@ -28,9 +28,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     nodes = memberships.select("node").distinct()
-    return lookup(nodes, edges, "node", "parent").selectExpr(
-        "node", "coalesce(parent, node) AS component"
-    )
+    rooted = lookup(nodes, edges, "node", "parent")
+    return materialize(rooted.selectExpr("node", "coalesce(parent, node) AS component"))
 
 
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -79,9 +78,13 @@ def _are_stars(edges: DataFrame) -> bool:
 def _next_level(
     memberships: DataFrame, frontier: DataFrame, previous: DataFrame, hops: int
 ) -> DataFrame:
-    """The frontier's new neighbours. The known ones all lie in the last two levels."""
+    """The frontier's new neighbours. The known ones all lie in the last two levels.
+
+    The links are stored so that Spark knows their size. While a frontier is small, both joins
+    then broadcast it, and the memberships are scanned but never shuffled.
+    """
     links = summarize(join_on(memberships, frontier, ["node"]), ["link"], origin="min(origin)")
-    neighbours = join_on(memberships, links, ["link"]).withColumn("hops", F.lit(hops))
+    neighbours = join_on(memberships, materialize(links), ["link"]).withColumn("hops", F.lit(hops))
     offers = union_all([neighbours, frontier, previous])
     nearest = summarize(offers, ["node"], hops="min(hops)", origin="min(origin)")
     return materialize(nearest.where(f"hops = {hops}"))

@@ -13,6 +13,7 @@ def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "i
     ``other`` should have one row per key. No broadcast is forced, because every master grows with
     the data: Spark broadcasts ``other`` while its size is under the threshold. Beyond that both
     sides get a shuffle of their own, which lets adaptive execution split a hot key of ``rows``.
+    Two such joins in a row on the same key share their shuffle and lose that, so avoid them.
     """
     renamed = {column: f"_other_{column}" for column in key}
     condition = " AND ".join(f"{column} <=> {alias}" for column, alias in renamed.items())

@@ -4,7 +4,7 @@ They are stricter than the quarantine: a row with negative delay hours passes bo
 and the gate, and is stopped here.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,12 +26,26 @@ from sitemart.quality.accounting import RECORD, record_versions
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """A kind of load rule. ``test`` gives SQL that is true for an offending value of a field, or
-    None if the field has no such rule."""
+    """A kind of load rule.
+
+    Attributes:
+        fault: What is wrong with an offending value, for error messages.
+        test: Gives SQL that is true for a field's offending values, or None if it has no such rule.
+    """
 
     fault: str
     test: Callable[[Field], str | None]
 
+    def fields(self, source: Source) -> list[Field]:
+        """The source's delivered fields that have this rule."""
+        return [field for field in source.fields if self.test(field)]
+
+    def offences(self, source: Source) -> str:
+        """SQL for a column ``offences`` whose n-th bit is set if the n-th such field offends."""
+        tests = map(self.test, self.fields(source))
+        bits = (f"if({test}, {1 << slot}L, 0L)" for slot, test in enumerate(tests))
+        return f"{' | '.join(bits)} AS offences"
+
 
 def _is_missing(field: Field) -> str | None:
     return f"{field.name} IS NULL" if field.required else None
@@ -66,39 +80,20 @@ _CAN_REPEAT_WHEN_KEPT = tuple(s for s in SOURCES if s.unique_key not in ((), s.r
 def audit_columns(batch: Batch, rule: ColumnRule) -> DataFrame:
     """Count each column's offences against ``rule`` among all rows and among kept rows.
 
-    A row's offences are packed into one integer before the shuffle that finds the last rows, so
-    no values travel. ``longest_text`` is the greatest length of a text column.
+    A row's offences are packed into one integer, with a ``slot`` for each tested column, so no
+    values travel through the shuffle that finds the last rows. Rows are counted by that pattern,
+    and only the few patterns are unpacked. ``longest_text`` is a text column's greatest length.
     """
-    fields = {source: [f for f in source.fields if rule.test(f)] for source in SOURCES}
-    packed = {source: _pack(map(rule.test, tested)) for source, tested in fields.items() if tested}
-    slots = range(max(map(len, fields.values())))
-
-    def measured(source: Source) -> DataFrame:
-        texts = {slot: f.name for slot, f in enumerate(fields[source]) if f.max_length}
-        lengths = (f"length({texts.get(slot, 'NULL')}) AS length_{slot}" for slot in slots)
-        name = f"{literal(source.name)} AS source_name"
-        return batch.cleaned(source).selectExpr(name, packed[source], *lengths)
-
-    among_all = summarize(
-        union_all(map(measured, packed)),
-        ["source_name", "offences"],
-        all_rows="count(*)",
-        lengths=f"array({', '.join(f'max(length_{slot})' for slot in slots)})",
-    )
-    kept = summarize(
-        union_all(record_versions(batch, source, offences) for source, offences in packed.items()),
-        RECORD,
-        offences=f"max_by(if({REJECTED}, 0, offences), {ORDER})",
-    )
-    among_kept = summarize(kept, ["source_name", "offences"], kept_rows="count(*)")
+    sources = [source for source in SOURCES if rule.fields(source)]
+    patterns = [_patterns_of_all(batch, sources, rule), _patterns_of_kept(batch, sources, rule)]
     columns = literal_frame(
         batch.spark,
-        [(s.name, f.name, slot) for s in SOURCES for slot, f in enumerate(fields[s])],
+        [(s.name, field.name, slot) for s in sources for slot, field in enumerate(rule.fields(s))],
         "source_name string, column_name string, slot int",
     )
     kept_violations = "coalesce(sum(kept_rows * getbit(offences, slot)), 0)"
     return summarize(
-        columns.join(union_all([among_all, among_kept]), "source_name", "left"),
+        columns.join(union_all(patterns), "source_name", "left"),
         ["source_name", "column_name"],
         all_violations="coalesce(sum(all_rows * getbit(offences, slot)), 0)",
         kept_violations=kept_violations,
@@ -110,16 +105,16 @@ def audit_columns(batch: Batch, rule: ColumnRule) -> DataFrame:
 def audit_unique_keys(batch: Batch) -> DataFrame:
     """Count the rows beyond the first of each unique key, among all rows and among kept rows."""
     sources = [source for source in SOURCES if source.unique_key]
-    among_all = _repeats({s.name: (batch.cleaned(s), s.unique_key) for s in sources})
-    among_kept = _repeats({s.name: (batch.kept(s), s.unique_key) for s in _CAN_REPEAT_WHEN_KEPT})
+    all_keys = (_key_values(s.name, batch.cleaned(s), s.unique_key) for s in sources)
+    kept_keys = (_key_values(s.name, batch.kept(s), s.unique_key) for s in _CAN_REPEAT_WHEN_KEPT)
     counts = [
-        literal_frame(batch.spark, [(source.name,) for source in sources], "finding string"),
-        among_all.withColumnRenamed("row_count", "all_rows"),
-        among_kept.withColumnRenamed("row_count", "kept_rows"),
+        literal_frame(batch.spark, [(source.name,) for source in sources], "source_name string"),
+        _repeats(all_keys).withColumnRenamed("row_count", "all_rows"),
+        _repeats(kept_keys).withColumnRenamed("row_count", "kept_rows"),
     ]
     return summarize(
         union_all(counts),
-        ["finding AS source_name"],
+        ["source_name"],
         all_violations="coalesce(sum(all_rows), 0)",
         kept_violations="coalesce(sum(kept_rows), 0)",
     ).withColumn("blocks", F.expr("kept_violations > 0"))
@@ -127,13 +122,8 @@ def audit_unique_keys(batch: Batch) -> DataFrame:
 
 def find_violations(star: Star) -> DataFrame:
     """One ``finding`` for each load rule that the star breaks, with the offending ``row_count``."""
-    unique = {s.name: (star.kept(s), s.unique_key) for s in MASTERS + _CAN_REPEAT_WHEN_KEPT}
-    unique[DIM_DATE.name] = (star.tables[DIM_DATE.name], ("full_date",))
-    repeats = _repeats(
-        {f"{name} repeats ({', '.join(key)})": (rows, key) for name, (rows, key) in unique.items()}
-    )
-    findings = [_column_violations(star), repeats, _key_violations(star.tables)]
-    return union_all(findings).where("row_count > 0")
+    checks = (_column_violations, _unique_key_violations, _primary_key_violations)
+    return union_all(check(star) for check in checks).where("row_count > 0")
 
 
 def enforce_load_rules(star: Star) -> None:
@@ -143,10 +133,33 @@ def enforce_load_rules(star: Star) -> None:
         raise ConstraintError([f"{finding} in {rows} rows" for finding, rows in findings])
 
 
-def _pack(tests: Iterable[str]) -> str:
-    """SQL for a column ``offences`` whose n-th bit says whether the n-th test is true."""
-    bits = (f"if({test}, {1 << slot}L, 0L)" for slot, test in enumerate(tests))
-    return f"{' | '.join(bits)} AS offences"
+def _patterns_of_all(batch: Batch, sources: Sequence[Source], rule: ColumnRule) -> DataFrame:
+    """The number of delivered rows with each pattern of offences, and their longest texts."""
+    slots = range(max(len(rule.fields(source)) for source in sources))
+
+    def measured(source: Source) -> DataFrame:
+        texts = {slot: f.name for slot, f in enumerate(rule.fields(source)) if f.max_length}
+        lengths = (f"length({texts.get(slot, 'NULL')}) AS length_{slot}" for slot in slots)
+        name = f"{literal(source.name)} AS source_name"
+        return batch.cleaned(source).selectExpr(name, rule.offences(source), *lengths)
+
+    return summarize(
+        union_all(map(measured, sources)),
+        ["source_name", "offences"],
+        all_rows="count(*)",
+        lengths=f"array({', '.join(f'max(length_{slot})' for slot in slots)})",
+    )
+
+
+def _patterns_of_kept(batch: Batch, sources: Sequence[Source], rule: ColumnRule) -> DataFrame:
+    """The number of kept rows with each pattern of offences."""
+    records = summarize(
+        union_all(record_versions(batch, source, rule.offences(source)) for source in sources),
+        RECORD,
+        offences=f"max_by(if({REJECTED}, NULL, offences), {ORDER})",
+    )
+    kept = records.dropna(subset="offences")
+    return summarize(kept, ["source_name", "offences"], kept_rows="count(*)")
 
 
 def _column_violations(star: Star) -> DataFrame:
@@ -166,24 +179,32 @@ def _column_violations(star: Star) -> DataFrame:
     return summarize(single.where("finding <> ''"), ["finding"], row_count="sum(count)")
 
 
-def _repeats(keys: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """For each labelled frame and key, the rows beyond a key's first. Null keys never repeat."""
-    values = union_all(
-        rows.dropna(subset=list(key)).selectExpr(
-            f"{literal(label)} AS finding",
-            f"array({', '.join(f'CAST({column} AS string)' for column in key)}) AS key",
-        )
-        for label, (rows, key) in keys.items()
-    )
-    return summarize(
-        values.groupBy("finding", "key").count(), ["finding"], row_count="sum(count - 1)"
+def _key_values(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row's key in a shape that all tables share. A key with a null in it never repeats."""
+    return rows.dropna(subset=list(key)).selectExpr(
+        f"{literal(name)} AS source_name",
+        f"array({', '.join(f'CAST({column} AS string)' for column in key)}) AS key",
     )
 
 
-def _key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _repeats(key_values: Iterable[DataFrame]) -> DataFrame:
+    """For each table, the number of rows beyond the first of a key."""
+    counted = union_all(key_values).groupBy("source_name", "key").count()
+    return summarize(counted, ["source_name"], row_count="sum(count - 1)")
+
+
+def _unique_key_violations(star: Star) -> DataFrame:
+    sources = MASTERS + _CAN_REPEAT_WHEN_KEPT
+    keys = [_key_values(source.name, star.kept(source), source.unique_key) for source in sources]
+    keys.append(_key_values(DIM_DATE.name, star.tables[DIM_DATE.name], ["full_date"]))
+    finding = "source_name || ' repeats its unique key' AS finding"
+    return _repeats(keys).selectExpr(finding, "row_count")
+
+
+def _primary_key_violations(star: Star) -> DataFrame:
     """Count null or repeated primary keys. Dense keys fold into bitmaps before the shuffle."""
     keys = union_all(
-        tables[table.name].selectExpr(
+        star.tables[table.name].selectExpr(
             f"'{table.name} repeats or lacks ({table.key})' AS finding",
             f"CAST({table.key} AS bigint) AS key",
         )

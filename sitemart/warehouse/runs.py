@@ -17,6 +17,7 @@ from sitemart.frames import literal_frame
 from sitemart.functions.dates import month_start, utc_date
 from sitemart.functions.metrics import reject_ratio
 from sitemart.functions.numbers import ratio
+from sitemart.functions.text import parse_json
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.numbering import median_per_key
 from sitemart.sources.parquet import RUN_EVENT_SCHEMA
@@ -110,7 +111,7 @@ class RunLedger:
 
 def sanitize_events(events: DataFrame) -> DataFrame:
     """Cut long errors short, and reduce settings to a snapshot that cannot hold a credential."""
-    return events.selectExpr("*", "try_parse_json(settings_json) AS settings").selectExpr(
+    return events.selectExpr("*", f"{parse_json('settings_json')} AS settings").selectExpr(
         "event_id",
         "run_id",
         "status",

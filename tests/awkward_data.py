@@ -144,6 +144,7 @@ def _run_event(rng: random.Random, event_id: int) -> dict:
         "db_password": "made-up-password",
     }
     text = json.dumps({name: value for name, value in settings.items() if rng.random() < 0.9})
+    spoiled = (text[:-1], text[:40], f"{text} x", text * 2, text.replace('"', "'"), None, "[]", "")
     return {
         "event_id": event_id,
         "run_id": f"run-{rng.randrange(90)}",
@@ -152,5 +153,5 @@ def _run_event(rng: random.Random, event_id: int) -> dict:
         "source_rows": rng.choice((None, 0, 3, 2_000_000, 18_206)),
         "rejected_rows": rng.choice((None, 0, 1, 3, 5, 900)),
         "error_message": rng.choice((None, "", "line\nbreak", "\U0001f3d7" * 2_001)),
-        "settings_json": rng.choice((text, text, text, text[:-1], text[:40], None, "[]", "7", "")),
+        "settings_json": text if rng.random() < 0.5 else rng.choice(spoiled),
     }

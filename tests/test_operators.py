@@ -124,11 +124,11 @@ def test_versions_open_on_change_and_leave_no_gaps(table, rows):
     assert_same_rows(version_periods(table, "key", "position", ["value"]).collect(), wanted)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+@pytest.mark.parametrize("filter_limit", [0, 1_000])
 def test_a_change_log_ends_at_the_last_rows_and_its_signs_add_up(
-    spark, rows, monkeypatch, broadcast_limit
+    spark, rows, monkeypatch, filter_limit
 ):
-    monkeypatch.setattr(changelog, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(changelog, "MAX_FILTERED_KEYS", filter_limit)
     log = empty_frame(spark, f"{SCHEMA}, sign int")
     only_null_keys = [row for row in rows if row[0] is None]
     for increment in (rows[:20], only_null_keys, [], rows[20:], rows[:20]):
@@ -141,6 +141,15 @@ def test_a_change_log_ends_at_the_last_rows_and_its_signs_add_up(
     assert log.selectExpr("sum(sign * position)").first()[0] == sum(row[1] for row in last.values())
 
 
+def test_a_crowded_key_filter_keeps_every_arriving_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(changelog, "FILTER_WORDS", 100)
+    arrivals = spark.range(0, 50_000, 100)
+    narrowed = changelog.narrow_to(spark.range(99_000), arrivals, ["id"])
+    remaining = {row.id for row in narrowed.collect()}
+    assert remaining >= set(range(0, 50_000, 100))
+    assert max(remaining) == 49_900 and len(remaining) < 2_000
+
+
 def test_comparing_versions_tells_null_from_empty_text(spark):
     def names(*values):
         return literal_frame(spark, zip(values), "name string")

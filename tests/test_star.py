@@ -216,7 +216,7 @@ def test_load_rules_stop_what_the_quarantine_and_gate_let_through(spark):
     assert [violation.removesuffix(" in 1 rows") for violation in refusal.value.violations] == [
         "daily_progress.delay_hours is out of range",
         "daily_progress.work_completed_qty does not fit its type",
-        "equipment_usage repeats (equipment_id, project_id, usage_date)",
+        "equipment_usage repeats its unique key",
         "equipment_usage.idle_hours is out of range",
         "materials.material_id is missing",
         "project_costs.actual_cost_myr is missing",
