@@ -59,14 +59,16 @@ def test_clustered_facts_are_sorted_by_month_and_replace_earlier_ones(spark, tin
 
     (folder,) = stored.store.latest().paths(FACT_USAGE.name)
     files = list(Path(folder.removeprefix("file:")).glob("month_key=*/*.parquet"))
-    assert len(files) == len({row.date_key // 100 for row in usage.collect()}) > 1
+    days = sorted(row.date_key for row in usage.collect())
+    assert len(files) == len({day // 100 for day in days}) > 1
     for file in files:
         projects = pq.ParquetFile(file).read()["project_key"].to_pylist()
         assert projects == sorted(projects)
 
-    spring = stored.read(FACT_USAGE, (20250310, 20250420))
-    assert spring.count() == usage.where("date_key BETWEEN 20250310 AND 20250420").count() > 0
-    assert re.search(r"PartitionFilters: .*month_key#\d+ <= 202504", plan(spring))
+    first, last = days[len(days) // 3], days[len(days) // 2]
+    between = stored.read(FACT_USAGE, (first, last))
+    assert between.count() == sum(first <= day <= last for day in days)
+    assert re.search(rf"PartitionFilters: .*month_key#\d+ <= {last // 100}", plan(between))
 
 
 @pytest.fixture
