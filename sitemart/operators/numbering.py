@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from sitemart.operators.joins import join_on
 from sitemart.storage.scratch import materialize
 
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
+ROW_BITS = 33
+ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**ROW_BITS - 1}"
+"""Spark's row id counts the rows of a partition in its lower bits."""
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -25,7 +26,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     ranges = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", f"{_ROW_IN_PARTITION} AS _place")
+        .selectExpr("*", "spark_partition_id() AS _range", f"{ROW_IN_PARTITION} AS _place")
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

@@ -8,16 +8,20 @@ import csv
 import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType
 
-from sitemart.frames import empty_frame
+from sitemart.frames import empty_frame, literal_frame
 from sitemart.functions.text import parse_boolean, parse_integer, parse_number, parse_text
 from sitemart.model.spec import ORDER, RECEIVED_AT, Source
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import union_all
+from sitemart.operators.numbering import ROW_BITS, ROW_IN_PARTITION
 
 FILE_PATH = "file_path"
 
@@ -28,8 +32,15 @@ _PARSERS = {
     BooleanType(): parse_boolean,
 }
 
-# The row id alone is not enough, because Spark hands file splits to tasks by size.
-_PLACE = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+# Positions give their upper 30 bits to the split. Half of that range is spread over the bytes of
+# a source, and the other half leaves room for each file to start on a fresh number.
+_SPLIT_NUMBERS = 2**29
+
+
+class _File(NamedTuple):
+    uri: str
+    size: int
+    header: tuple[str, ...]
 
 
 def read_csv_sources(
@@ -43,10 +54,8 @@ def read_csv_sources(
     file path and then by line. ``multiline`` allows line breaks inside quotes, at the price of
     one task per file.
     """
-    layouts = _files_by_header(spark, locations)
-    return {
-        source: _read_source(spark, source, layouts[source.name], multiline) for source in locations
-    }
+    files = _find_files(spark, locations) if locations else {}
+    return {s: _read_source(spark, s, files.get(s.name, []), multiline) for s in locations}
 
 
 def no_records(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,22 +63,19 @@ def no_records(spark: SparkSession, source: Source) -> DataFrame:
     return empty_frame(spark, f"{source.raw_schema}, {FILE_PATH} string").drop(RECEIVED_AT)
 
 
-def _files_by_header(
-    spark: SparkSession, locations: Mapping[Source, str]
-) -> dict[str, dict[tuple[str, ...], list[str]]]:
-    """Group each source's files by their first non-blank line.
+def _find_files(spark: SparkSession, locations: Mapping[Source, str]) -> dict[str, list[_File]]:
+    """Each source's files in path order, with their first non-blank line as the header.
 
     One row per file is collected, which is no more than the listing that Spark itself keeps.
     """
-    layouts = {source.name: defaultdict(list) for source in locations}
-    if not locations:
-        return layouts
+    file = ["source_name", FILE_PATH, "file_size"]
     lines = union_all(_opening_lines(spark, source, path) for source, path in locations.items())
-    candidates = summarize(lines, ["source_name", FILE_PATH, "text"], line="min(line)")
-    headers = summarize(candidates, ["source_name", FILE_PATH], header="min_by(text, line)")
-    for source_name, uri, header in headers.collect():
-        layouts[source_name][tuple(next(csv.reader([header])))].append(_literal_path(uri))
-    return layouts
+    candidates = summarize(lines, [*file, "text"], line="min(line)")
+    headers = summarize(candidates, file, header="min_by(text, line)")
+    files = defaultdict(list)
+    for source_name, uri, size, header in sorted(headers.collect()):
+        files[source_name].append(_File(uri, size, tuple(next(csv.reader([header])))))
+    return files
 
 
 def _opening_lines(spark: SparkSession, source: Source, path: str) -> DataFrame:
@@ -85,6 +91,7 @@ def _opening_lines(spark: SparkSession, source: Source, path: str) -> DataFrame:
         .selectExpr(
             f"'{source.name}' AS source_name",
             f"_metadata.file_path AS {FILE_PATH}",
+            "_metadata.file_size",
             f"if({names_a_column}, value, 'unnamed') AS text",
             "monotonically_increasing_id() AS line",
         )
@@ -97,25 +104,53 @@ def _literal_path(uri: str) -> str:
 
 
 def _read_source(
-    spark: SparkSession,
-    source: Source,
-    layouts: Mapping[tuple[str, ...], list[str]],
-    multiline: bool,
+    spark: SparkSession, source: Source, files: Sequence[_File], multiline: bool
 ) -> DataFrame:
-    if not layouts:
+    if not files:
         return no_records(spark, source)
-    states_order = all(ORDER in header for header in layouts)
-    return union_all(
+    layouts = defaultdict(list)
+    for file in files:
+        layouts[file.header].append(_literal_path(file.uri))
+    records = union_all(
         spark.read.csv(
-            files,
+            paths,
             schema=", ".join(f"`{name}` string" for name in _column_names(header)),
             header=True,
             escape='"',
             multiLine=multiline,
             recursiveFileLookup=True,
-        ).selectExpr(*_typed_columns(source, header, states_order))
-        for header, files in layouts.items()
+        ).selectExpr(
+            *_typed_columns(source, header),
+            f"_metadata.file_path AS {FILE_PATH}",
+            "_metadata.file_block_start AS _split_start",
+            f"{ROW_IN_PARTITION} AS _row",
+        )
+        for header, paths in layouts.items()
     )
+    if not all(ORDER in header for header in layouts):
+        records = _with_physical_order(records, files)
+    return records.selectExpr(ORDER, *source.columns, FILE_PATH)
+
+
+def _with_physical_order(records: DataFrame, files: Sequence[_File]) -> DataFrame:
+    """Pack file, split and row into one integer that sorts as they do, without a shuffle.
+
+    The row id alone is not enough, because Spark hands splits to tasks by size. A split is
+    numbered by where it starts in its file, counted in steps. Spark sizes the splits of each
+    header's scan separately, so each gets its own step, with far more steps than it has splits.
+    """
+    scan_bytes = Counter()
+    for file in files:
+        scan_bytes[file.header] += file.size
+    numbering, start = [], 0
+    for file in files:
+        step = scan_bytes[file.header] * len(scan_bytes) // _SPLIT_NUMBERS + 1
+        numbering.append((file.uri, start, step))
+        start += file.size // step + 1
+    schema = f"{FILE_PATH} string, _file_start bigint, _step bigint"
+    file_starts = literal_frame(records.sparkSession, numbering, schema)
+    position = f"shiftleft(_file_start + _split_start div _step, {ROW_BITS}) + _row"
+    return records.join(file_starts, FILE_PATH).withColumn(ORDER, F.expr(position))
 
 
 def _column_names(header: Sequence[str]) -> list[str]:
@@ -127,15 +162,13 @@ def _column_names(header: Sequence[str]) -> list[str]:
     ]
 
 
-def _typed_columns(source: Source, header: Sequence[str], states_order: bool) -> list[str]:
+def _typed_columns(source: Source, header: Sequence[str]) -> list[str]:
     columns = _column_names(header)
 
     def cell(name: str) -> str:
         return columns[header.index(name)] if name in header else "CAST(NULL AS string)"
 
-    order = f"CAST({cell(ORDER)} AS bigint)" if states_order else _PLACE
     return [
-        f"{order} AS {ORDER}",
+        f"CAST({cell(ORDER)} AS bigint) AS {ORDER}",
         *(f"{_PARSERS[f.raw_type](cell(f.name))} AS {f.name}" for f in source.fields),
-        f"_metadata.file_path AS {FILE_PATH}",
     ]

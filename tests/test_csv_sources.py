@@ -1,6 +1,7 @@
 """CSV reading and delivery loads, against Python's csv module. All file content is made up."""
 
 import csv
+import gzip
 import re
 from collections import defaultdict
 from datetime import date, datetime
@@ -15,6 +16,7 @@ from sitemart.errors import MissingSourceError
 from sitemart.functions.text import MISSING_VALUE_TOKENS
 from sitemart.model.sources import COSTS, INCIDENTS, SITES, SOURCES
 from sitemart.plans.batch import Batch
+from sitemart.sources import csv_files
 from sitemart.sources.archive import restore_deliveries
 from sitemart.sources.csv_files import read_csv_sources
 from sitemart.sources.parquet import read_line_archive
@@ -166,7 +168,11 @@ def test_a_bad_delivery_leaves_the_last_good_one_live(spark, tiny_dir, tmp_path)
     assert len({row[2] for row in wanted}) == 5, "the sample should show every outcome"
 
 
-def test_file_order_holds_across_files_and_splits(spark, tmp_path, set_conf):
+@pytest.mark.parametrize("split_numbers", [2**29, 64], ids=["small source", "huge source"])
+def test_file_order_holds_across_files_and_splits(
+    spark, tmp_path, set_conf, monkeypatch, split_numbers
+):
+    monkeypatch.setattr(csv_files, "_SPLIT_NUMBERS", split_numbers)
     set_conf("spark.sql.files.maxPartitionBytes", 2_000)
     set_conf("spark.sql.files.openCostInBytes", 0)
     (tmp_path / "a 100% [draft].csv").write_text(
@@ -175,10 +181,11 @@ def test_file_order_holds_across_files_and_splits(spark, tmp_path, set_conf):
     (tmp_path / "b.csv").write_text(
         "x,cost_id\r\n" + "".join(f",{n}\r\n" for n in range(50, 3_000))
     )
+    (tmp_path / "c é+.csv.gz").write_bytes(gzip.compress(b"cost_id,src_order\n3000,first\n"))
     records = read_csv_sources(spark, {COSTS: str(tmp_path)})[COSTS]
     assert records.rdd.getNumPartitions() > 8
     in_order = records.orderBy("src_order").collect()
-    assert [int(row.cost_id) for row in in_order] == list(range(3_000))
+    assert [int(row.cost_id) for row in in_order] == list(range(3_001))
 
 
 def test_quoted_line_breaks_and_a_byte_order_mark(spark, tmp_path):

@@ -111,7 +111,9 @@ def test_transactions_generated_for_real_masters_load_with_them(spark, tiny_dir)
     size = count_rows(star.tables)
     assert size["fact_project_progress"] == size["fact_project_costs"] == size["dim_project"] * 365
     assert size["fact_equipment_usage"] == size["dim_equipment"] * 150
-    assert size["fact_safety_incidents"] == round(size["dim_worker"] * 1.2)
+    findings = expected(tiny_dir, "audit_unchecked_links")["finding"].to_pylist()
+    employed = size["dim_worker"] - findings.count("worker_unknown_contractor")
+    assert size["fact_safety_incidents"] == round(employed * 1.2)
 
 
 def test_masked_masters_keep_every_id_and_link_but_no_name(spark, tiny_dir):
