@@ -32,8 +32,7 @@ def expected(folder: str | Path, name: str) -> pa.Table:
 
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """All rows in a stable order, with timestamps in UTC whatever the machine's zone."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return _sorted(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
+    return _sorted(zip(*(column.to_pylist() for column in _arrow(table).columns), strict=True))
 
 
 def plan(rows: DataFrame) -> str:
@@ -43,9 +42,9 @@ def plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
+def assert_same_table(actual: pa.Table | DataFrame, wanted: pa.Table) -> None:
     """The same columns, types and rows, in any row order."""
-    found = actual.toArrow()
+    found = _arrow(actual)
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert_same_rows(tuples(found), tuples(wanted))
 
@@ -58,6 +57,10 @@ def assert_same_rows(actual: Iterable[Sequence], wanted: Iterable[Sequence]) ->
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
+def _arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
