@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,10 +20,12 @@ def for_each(
     """Apply ``action`` to every item concurrently and return the results in the items' order.
 
     A small table leaves most of a cluster idle, so tables are worked on together. The actions
-    inherit the caller's job group and tags. The first error is raised once none is running.
+    inherit the caller's job group, tags and context. The first error is raised once none is
+    running.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         pending = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in pending.items()}

@@ -16,20 +16,25 @@ _LEVELS_PER_PLAN = 32
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """One row per ``node``, with the least node that it is connected to as ``component``.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). They shorten every chain by a constant factor, so a long
-    chain costs logarithmically many iterations.
-    """
+    """One row per ``node``, with the least node that it is connected to as ``component``."""
     hubs = summarize(memberships, ["link"], parent="min(node)")
     spokes = lookup(memberships, hubs, "link", "parent").where("node <> parent")
-    edges = materialize(spokes.select("node", "parent").distinct())
+    roots = component_roots(materialize(spokes.select("node", "parent").distinct()))
+    rooted = lookup(memberships.select("node").distinct(), roots, "node", "parent")
+    return materialize(rooted.selectExpr("node", "coalesce(parent, node) AS component"))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Turn distinct edges from a ``node`` to a lesser ``parent`` into edges to the least one.
+
+    The least node of a component has no row; every other has one. This alternates the large-star
+    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    They shorten every chain by a constant factor, so a long chain costs logarithmically many
+    iterations.
+    """
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    nodes = memberships.select("node").distinct()
-    rooted = lookup(nodes, edges, "node", "parent")
-    return materialize(rooted.selectExpr("node", "coalesce(parent, node) AS component"))
+    return edges
 
 
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so they work on every path that Spark can reach.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -60,9 +62,21 @@ class FileSystem:
         finally:
             stream.close()
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create a new folder that is removed when the Spark application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
-        self.make_folder(folder)
-        self._hadoop.deleteOnExit(self._path(folder))
+    def make_temporary_folder(self, parent: str) -> "TemporaryFolder":
+        """Create a folder with a new name in ``parent``, to be removed by the application's end."""
+        return TemporaryFolder(self, parent)
+
+
+class TemporaryFolder:
+    """A folder that this object made. It is the only kind of path that the library removes."""
+
+    def __init__(self, files: FileSystem, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/stage-{uuid4().hex}"
+        self._hadoop, self._folder = files._hadoop, files._path(self.path)
+        self._hadoop.mkdirs(self._folder)
+        self._hadoop.deleteOnExit(self._folder)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._hadoop.delete(self._folder, True)
+        self._hadoop.cancelDeleteOnExit(self._folder)

@@ -1,31 +1,56 @@
 """Scratch space that all executors share and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitemart.storage.files import FileSystem
+from sitemart.storage.files import FileSystem, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_stages: ContextVar[list[TemporaryFolder]] = ContextVar("open_stages")
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder inside the cluster's shared checkpoint folder."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back, until the application ends.
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back.
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint, the copy
     is columnar and has a true size, so later reads prune columns and small ones get broadcast.
+    It lasts until the enclosing ``temporary_stages`` block ends, or else the application.
     """
     spark = rows.sparkSession
-    folder = scratch_dir(spark, "stage")
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    shared = _shared_folder(spark)
+    folder = FileSystem(spark, shared).make_temporary_folder(shared)
+    _open_stages.get([]).append(folder)
+    rows.write.parquet(folder.path, mode="append", compression=compression)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release whatever is materialized inside the block as soon as the block ends.
+
+    The block gets a function that materializes a result which has to outlive it.
+    """
+    keep = partial(copy_context().run, materialize)
+    folders: list[TemporaryFolder] = []
+    token = _open_stages.set(folders)
+    try:
+        yield keep
+    finally:
+        _open_stages.reset(token)
+        for folder in folders:
+            folder.release()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,7 +58,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sitemart-"))
     return context.getCheckpointDir()
