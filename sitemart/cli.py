@@ -1,4 +1,4 @@
-"""The command line: ``python -m sitemart {load,generate,job} ...``.
+"""The command line: ``python -m sitemart {load,job} ...``.
 
 Arguments can also come from a file, one per line, given as ``@path``.
 """
@@ -11,15 +11,10 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from sitemart.concurrency import for_each
 from sitemart.entry_points import entry_points
 from sitemart.errors import LoadError
-from sitemart.model.sources import SOURCES
-from sitemart.model.spec import Source
 from sitemart.quality.gate import QualitySettings
 from sitemart.session import build_session
-from sitemart.sinks.csv_files import write_csv
-from sitemart.synthetic.delivery import DEFAULT_SEED, generate_batch, with_defects
 from sitemart.warehouse.load import SOURCE_FORMATS, TARGETS, LoadSettings, run_load
 
 logger = logging.getLogger(__name__)
@@ -61,22 +56,6 @@ def load(spark: SparkSession, **options) -> None:
     run_load(spark, LoadSettings(**options, quality=QualitySettings(**limits)))
 
 
-def generate(
-    spark: SparkSession, output_dir: str, scale: int, seed: int, source_format: str
-) -> None:
-    """Write a made-up delivery. Sources that are already in ``output_dir`` are not replaced."""
-    batch = with_defects(generate_batch(spark, scale, seed))
-
-    def write(source: Source) -> None:
-        path = f"{output_dir}/{source.name}.{source_format}"
-        if source_format == "csv":
-            write_csv(batch.raw(source).select(*source.columns), path)
-        else:
-            batch.raw(source).write.parquet(path)
-
-    for_each(spark, SOURCES, write)
-
-
 def run_job(spark: SparkSession, name: str, source_dir: str, output: str | None) -> None:
     """Run a ready-made job, and store its result as Parquet or else show its first rows."""
     result = entry_points()[name](spark, source_dir)
@@ -112,13 +91,6 @@ def _parser() -> argparse.ArgumentParser:
             f"--{limit.name.replace('_', '-')}", type=float, help=f"default {limit.default}"
         )
 
-    generator = commands.add_parser("generate", help="write a made-up delivery")
-    generator.set_defaults(command=generate)
-    generator.add_argument("output_dir")
-    generator.add_argument("--scale", type=int, default=1, help="about 18,000 rows per unit")
-    generator.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    generator.add_argument("--source-format", choices=SOURCE_FORMATS, default="csv")
-
     job = commands.add_parser("job", help="run a report, audit or other job on Parquet sources")
     job.set_defaults(command=run_job)
     job.add_argument("name", choices=sorted(entry_points()), metavar="name", help="%(choices)s")

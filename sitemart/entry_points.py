@@ -1,19 +1,27 @@
-"""Find the ready-made jobs: the public functions in each package's ``queries`` module."""
+"""Find the ready-made warehouse jobs: the public functions in each package's ``queries`` module."""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+PACKAGES = (
+    "incremental",
+    "learning",
+    "plans",
+    "quality",
+    "reports",
+    "sinks",
+    "sources",
+    "streaming",
+    "warehouse",
+)
 
-def entry_points(package: str = "*") -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The jobs of one package, or of all, by name."""
-    modules = [
-        import_module(f"{__package__}.{file.parent.name}.queries")
-        for file in sorted(Path(__file__).parent.glob(f"{package}/queries.py"))
-    ]
+
+def entry_points(*packages: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs of the given packages, or of all, by name."""
+    modules = [import_module(f"{__package__}.{name}.queries") for name in packages or PACKAGES]
     return {
         name: function
         for module in modules

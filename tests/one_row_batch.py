@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -64,3 +65,12 @@ class Delivery:
         for source, rows in self.rows.items():
             write_source(folder, source, rows)
         return str(folder)
+
+    def write_csv(self, folder: Path) -> str:
+        folder.mkdir(exist_ok=True)
+        for source, rows in self.rows.items():
+            with open(folder / f"{source.name}.csv", "w", newline="", encoding="utf-8") as file:
+                writer = csv.DictWriter(file, list(source.columns), extrasaction="ignore")
+                writer.writeheader()
+                writer.writerows(rows)
+        return str(folder)

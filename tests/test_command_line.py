@@ -1,4 +1,4 @@
-"""The generator, and the command line that takes its output to a warehouse."""
+"""The command line, from a small CSV delivery to a warehouse."""
 
 import json
 import logging
@@ -7,23 +7,11 @@ from decimal import Decimal
 import pytest
 
 from sitemart import cli
-from sitemart.model.sources import COSTS, INCIDENTS, PROGRESS, USAGE, WORKERS
-from sitemart.model.star import MASTER_DIMENSIONS
+from sitemart.model.sources import COSTS
 from sitemart.operators.aggregate import count_rows
-from sitemart.plans.batch import Batch
-from sitemart.plans.star import build_star
-from sitemart.quality.constraints import enforce_load_rules
-from sitemart.quality.references import require_resolved_keys
-from sitemart.synthetic import queries
-from sitemart.synthetic.delivery import generate_batch
-from sitemart.synthetic.draws import Draws
 from sitemart.warehouse.targets import SnapshotWarehouse
-from tests.comparison import assert_same_rows, assert_same_table, expected, tuples
-
-
-@pytest.fixture(scope="module")
-def generated(spark):
-    return generate_batch(spark)
+from tests.comparison import assert_same_table, expected, tuples
+from tests.one_row_batch import Delivery
 
 
 @pytest.fixture
@@ -33,18 +21,18 @@ def run(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-def test_a_generated_delivery_loads_with_only_its_planted_rejects(spark, run, tmp_path):
-    raw, options = tmp_path / "raw", tmp_path / "load.args"
-    options.write_text(f"--warehouse-dir={tmp_path / 'dw'}\n--warehouse-schema=generated_dw\n")
-    assert run("generate", raw) == 0
-    assert run("load", raw, tmp_path / "exports", f"@{options}", "--reject-threshold", 0.001) == 0
+def test_a_csv_delivery_loads_with_options_from_a_file(spark, run, tmp_path):
+    raw = Delivery().add(COSTS, cost_id="K2", actual_cost_myr=-1.0).write_csv(tmp_path / "raw")
+    options = tmp_path / "load.args"
+    options.write_text(f"--warehouse-dir={tmp_path / 'dw'}\n--warehouse-schema=delivered_dw\n")
+    assert run("load", raw, tmp_path / "exports", f"@{options}", "--reject-threshold", 0.1) == 0
 
-    warehouse = SnapshotWarehouse(spark, str(tmp_path / "dw"), "generated_dw")
+    warehouse = SnapshotWarehouse(spark, str(tmp_path / "dw"), "delivered_dw")
     history = warehouse.runs.history().select(
         "status", "source_rows", "rejected_rows", "reject_ratio"
     )
-    assert tuples(history) == [("SUCCESS", 18_206, 3, Decimal("0.000165"))]
-    assert sum(count_rows(warehouse.tables()).values()) == 18_568
+    assert tuples(history) == [("SUCCESS", 11, 1, Decimal("0.090909"))]
+    assert sum(count_rows(warehouse.tables()).values()) == 11
 
 
 def test_a_refused_delivery_sets_the_exit_status_and_logs_its_run(run, tmp_path, caplog):
@@ -55,78 +43,7 @@ def test_a_refused_delivery_sets_the_exit_status_and_logs_its_run(run, tmp_path,
     assert len(line["run_id"]) == 36 and "safety_incidents" in line["message"]
 
 
-def test_draws_follow_their_distributions_whatever_the_partitioning(spark):
-    draw = Draws(1, "id")
-
-    def moments(partitions):
-        values = spark.range(0, 40_000, 1, partitions).selectExpr(
-            f"{draw.uniform('u', 2, 6)} AS u",
-            f"{draw.normal('n', 10, 3)} AS n",
-            f"{draw.weighted('w', {0: 0.7, 1: 0.3})} AS w",
-            f"{draw.integer('i', 1, 6)} AS i",
-        )
-        measures = "avg(u)", "avg(n)", "stddev(n)", "avg(w)", "corr(u, n)", "min(i)", "max(i)"
-        return tuple(values.selectExpr(*measures).first())
-
-    assert moments(1) == pytest.approx((4, 10, 3, 0.3, 0, 1, 6), abs=0.04)
-    assert moments(7) == pytest.approx(moments(1), abs=1e-9)
-
-
-@pytest.mark.parametrize(
-    ("source", "invariant"),
-    [
-        (PROGRESS, "actual_progress_pct BETWEEN 0 AND 100 AND workers_on_site BETWEEN 35 AND 219"),
-        (COSTS, "(cost_category = 'Material') = (material_id IS NOT NULL AND quantity >= 5)"),
-        (USAGE, "abs(operating_hours + idle_hours - available_hours) < 1e-9"),
-        (USAGE, "usage_date LIKE '2025-%'"),
-        (INCIDENTS, "reportable = (severity IN ('Moderate', 'Major'))"),
-        (INCIDENTS, "reportable = (lost_time_days > 0)"),
-    ],
-)
-def test_generated_rows_hang_together(generated, source, invariant):
-    assert generated.raw(source).where(f"({invariant}) IS NOT TRUE").isEmpty()
-
-
-def test_an_incidents_contractor_employs_its_worker(generated):
-    employment = ["worker_id", "contractor_id"]
-    assert generated.raw(INCIDENTS).join(generated.raw(WORKERS), employment, "anti").isEmpty()
-
-
-def test_the_seed_and_the_scale_matter(spark, generated):
-    reseeded = generate_batch(spark, seed=43)
-    assert tuples(reseeded.raw(INCIDENTS)) != tuples(generated.raw(INCIDENTS))
-    assert generate_batch(spark, scale=3).raw(USAGE).count() == 27_000
-
-
-def test_transactions_generated_for_real_masters_load_with_them(spark, tiny_dir):
-    real = Batch.from_parquet(spark, tiny_dir)
-    frames = {dimension.source: real.raw(dimension.source) for dimension in MASTER_DIMENSIONS}
-    frames[PROGRESS] = queries.generate_progress(spark, tiny_dir)
-    frames[COSTS] = queries.generate_costs(spark, tiny_dir)
-    frames[USAGE] = queries.generate_usage(spark, tiny_dir)
-    frames[INCIDENTS] = queries.generate_incidents(spark, tiny_dir)
-    star = build_star(Batch.from_frames(spark, frames))
-    require_resolved_keys(star)
-    enforce_load_rules(star)
-    size = count_rows(star.tables)
-    assert size["fact_project_progress"] == size["fact_project_costs"] == size["dim_project"] * 365
-    assert size["fact_equipment_usage"] == size["dim_equipment"] * 150
-    findings = expected(tiny_dir, "audit_unchecked_links")["finding"].to_pylist()
-    employed = size["dim_worker"] - findings.count("worker_unknown_contractor")
-    assert size["fact_safety_incidents"] == round(employed * 1.2)
-
-
-def test_masked_masters_keep_every_id_and_link_but_no_name(spark, tiny_dir):
-    masked = queries.generate_masters(spark, tiny_dir).where("source_name = 'workers'").collect()
-    attributes = {row.natural_id: json.loads(row.attributes) for row in masked}
-    real = expected(tiny_dir, "dim_worker")
-    employers = [(worker, made_up["contractor_id"]) for worker, made_up in attributes.items()]
-    assert_same_rows(employers, tuples(real.select(["worker_id", "contractor_id"])))
-    names = {made_up["worker_name"] for made_up in attributes.values()}
-    assert names.isdisjoint(real["worker_name"].to_pylist())
-
-
-def test_any_job_runs_from_the_command_line(spark, run, tiny_dir, tmp_path):
-    assert run("job", "reportable_trend", tiny_dir, "--output", tmp_path / "trend") == 0
+def test_any_job_runs_from_the_command_line(spark, run, awkward_dir, tmp_path):
+    assert run("job", "reportable_trend", awkward_dir, "--output", tmp_path / "trend") == 0
     stored = spark.read.parquet(str(tmp_path / "trend"))
-    assert_same_table(stored, expected(tiny_dir, "reportable_trend"))
+    assert_same_table(stored, expected(awkward_dir, "reportable_trend"))
