@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sitemart.llm.frames import add_columns, column, stage, utf8
 from sitemart.llm.screening import screen
-from sitemart.llm.segments import SKETCH_WORDS, Segments, Similarity
+from sitemart.llm.segments import DEEP_EVERY, SKETCH_WORDS, Segments, Similarity
 from sitemart.llm.words import offsets
 from sitemart.operators.dedup import last_per_key, top_per_key
 from sitemart.operators.graph import component_roots
@@ -169,20 +169,21 @@ def _allocated_probes(entries: DataFrame) -> DataFrame:
 
     The first probe of a segment looks its subset up among whole subsets. The second looks it up
     among deletions, and its deletions among whole subsets. A second probe is charged for the first
-    too, so it never outlasts it. Probes that would meet nobody have no rows and are always made.
+    too, and goes before it, because it proves nothing alone. Probes without cost need no rows.
     """
-    lookups = entries.where("NOT guest").selectExpr(
+    deep = f"segment % {DEEP_EVERY} = 0 AND NOT deleted"
+    lookups = entries.where("NOT guest AND strangers + near_strangers > 0").selectExpr(
         "*",
-        "stack(2, false, strangers, true, if(deleted, 0, near_strangers)) AS (among_deleted, met)",
+        f"stack(2, false, strangers, true, if({deep}, near_strangers, NULL)) AS (among_deleted, met)",
     )
-    probes = lookups.where("met > 0").withColumn("second", F.expr("deleted OR among_deleted"))
+    probes = lookups.dropna(subset="met").withColumn("second", F.expr("deleted OR among_deleted"))
     cost = F.sum("met").over(Window.partitionBy("node", "segment").orderBy("second"))
-    dearest_first = Window.partitionBy("node").orderBy(F.desc("cost"), "segment", "second")
+    dearest_first = Window.partitionBy("node").orderBy(F.desc("cost"), "segment", F.desc("second"))
     return (
         probes.repartition("node")
         .withColumn("cost", cost)
         .withColumn("dearness", F.dense_rank().over(dearest_first))
-        .where("dearness > spare_probes")
+        .where("dearness > spare_probes AND met > 0")
         .selectExpr("signature", "among_deleted AS deleted", "node", "group", "outsider")
     )
 
