@@ -17,8 +17,8 @@ REACH = 2
 """A token's label depends on the attributes of this many tokens on either side."""
 
 _EDGE, _UNKNOWN = -1, -2
-_LEARNING_RATE = 0.3
-_MOMENTUM, _SMOOTHING = 0.8, 0.99
+_LEARNING_RATE = 0.5
+_MOMENTUM, _SMOOTHING = 0.7, 0.9
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,9 +72,9 @@ def fit_crf(
     attributes: np.ndarray,
     lengths: np.ndarray,
     labels: np.ndarray,
-    min_count: int = 3,
-    ridge: float = 0.05,
-    epochs: int = 60,
+    min_count: int = 10,
+    ridge: float = 0.1,
+    epochs: int = 40,
 ) -> Crf:
     """Maximize the penalized likelihood of ``labels`` by Adam; rare attributes stay unknown."""
     values, counts = np.unique(attributes, return_counts=True)

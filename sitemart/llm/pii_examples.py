@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sitemart.frames import literal_frame
 from sitemart.llm.pii import FINDINGS
 
-EXAMPLES = 1500
+EXAMPLES = 2000
 
 # In a format, each of these stands for one random character; ``w`` and ``W`` for a random word.
 _ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
+    "?": string.ascii_lowercase,
     "&": string.ascii_uppercase + string.digits,
     "~": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
@@ -50,6 +51,13 @@ _FRAMES = (
     *('token = "{secret}"', "api_key: {secret}", "password={secret}", "Bearer {secret}"),
     *("secret key {secret}", "{secret}"),
 )
+# What looks like a frame or like its filling but is harmless, so that neither decides alone.
+_DECOYS = (
+    *("{^? W W}", "{^?. W W}", "{^??. W W}", "{^??? W W},", "{W W W}", "{^ W W}", "{w W W}"),
+    *("{????} is {W W}", "is {W W}", "my {w w W W}", "the name {w W W}", "to {W W}"),
+    *("write to {w}", "e-mail {w}", "from host {w}", "by card {w}", "call {w}", "my name is {w}"),
+    *("token {w}", "password {w}", "secret key {w}", "{^? ^? ^?}", "Is {W W}", "{w}. Is {W W}"),
+)
 _COMMON_WORDS = "the of and to a in is it my for with from on name key card call de la der und".split()
 
 
@@ -68,6 +76,8 @@ def examples(count: int = EXAMPLES, seed: int = 0) -> Iterator[tuple[str, list[t
             value = _filled(chance, chance.choice(_FORMATS[kind]))
             spans.append((kind, len(text + before), len(text + before + value)))
             text += f"{before}{value}{after} {_prose(chance)}"
+        decoy = re.sub("{(.*?)}", lambda slot: _filled(chance, slot[1]), chance.choice(_DECOYS))
+        text += chance.choice((f"{decoy} {_prose(chance)}", decoy, ""))
         yield text, spans
 
 
@@ -80,7 +90,7 @@ def _prose(chance: random.Random) -> str:
         cased = chance.choices((plain, plain.capitalize(), plain.upper()), (12, 5, 1))[0]
         return cased + chance.choices((" ", ", ", ". "), (8, 1, 1))[0]
 
-    return "".join(token() for _ in range(chance.randrange(9)))
+    return "".join(token() for _ in range(chance.randrange(7)))
 
 
 def _word(chance: random.Random) -> str:

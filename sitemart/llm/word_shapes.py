@@ -23,6 +23,7 @@ def _shape(byte: bytes) -> bytes:
 
 _SHAPES = b"".join(_shape(bytes([value])) for value in range(256))
 _INGREDIENTS = np.array([1 << (b"0Aa" + _JOINERS).find(value) + 1 for value in range(256)])
+_LETTERS = _INGREDIENTS[ord("A")] | _INGREDIENTS[ord("a")]
 
 
 class Tokens:
@@ -31,7 +32,8 @@ class Tokens:
     Token ``i`` spans the bytes from ``starts[i]`` to ``stops[i]`` of text ``owners[i]``, and text
     ``t`` has ``counts[t]`` tokens. The row of ``attributes`` for ``Ab-12`` holds hashes of the
     word ``ab-12``, the shape ``Aa-00``, the brief shape ``Aa-0``, the set of those ingredients,
-    and that set together with a class of lengths.
+    and that set together with a class of lengths. A word of letters alone has neither a full shape
+    nor a length, which would only invite the model to learn accidents of its training text.
     """
 
     def __init__(self, texts: Sequence[bytes]) -> None:
@@ -54,12 +56,13 @@ def _attributes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarra
     brief, edges = shapes[kept], np.searchsorted(kept, np.column_stack([starts, stops]).ravel())
     ingredients = np.bitwise_or.reduceat(_INGREDIENTS[brief], edges)[0::2]
     sizes = 1 + np.searchsorted(_SIZE_CLASSES, stops - starts, "right")
+    patterned = ingredients & ~_LETTERS > 0
     return np.column_stack(
         [
             hash_slices(data.lower(), starts, stops),
-            hash_slices(shapes.tobytes(), starts, stops) + 1,
+            hash_slices(shapes.tobytes(), starts, np.where(patterned, stops, starts)) + 1,
             hash_slices(brief.tobytes() + bytes(8), edges[0::2], edges[1::2]) + 2,
             mix(ingredients),
-            mix(ingredients | sizes << 32),
+            mix((ingredients | sizes << 32) * patterned),
         ]
     )
