@@ -101,12 +101,16 @@ class _Page:
     def densest(self) -> int:
         """The container of the node whose children's densities have the greatest sum.
 
-        A region that the page marks as its article is searched first, unless it is a mere teaser.
+        The search keeps to what the page marks as its article: the innermost such element around
+        the first headline, or else all of them, unless they are mere teasers.
         """
         sums = np.bincount(self.tree.parents[1:], self.density[1:], len(self.ends))
         marked = self.within(self.landmarks & ~self.furniture)
-        has_headline = (marked & self.headlines & (self.characters > 0)).any()
-        if has_headline or 4 * (sums * marked).max() >= sums.max():
+        headlines = np.flatnonzero(marked & self.headlines & (self.characters > self.link_characters))
+        if len(headlines):
+            around = [node for node in self.tree.path(headlines[0]) if self.landmarks[node]]
+            sums = sums * self.within(around[:1])
+        elif 4 * (sums * marked).max() >= sums.max():
             sums = sums * marked
         path = self.tree.path(int(sums.argmax()))
         articles = [node for node in path if self.tree.tags[node] == "article"]
@@ -115,16 +119,21 @@ class _Page:
     def sections(self, core: int, threshold: float) -> list[int]:
         """The core and what belongs to it further up: sections like it, paragraphs, a headline."""
         tree, chosen = self.tree, [core]
-        headlines = self.total(self.headlines & ~self.furniture)
+        is_paragraph = self.has_tag(_PARAGRAPHS)
+        headlines, paragraphs = self.total(self.headlines & ~self.furniture), self.total(is_paragraph)
         for node in tree.path(core)[:-1]:
             if self.landmarks[node]:
                 break
-            parent, kind = tree.parents[node], (tree.tags[node], tree.values[node])
-            dense = [other for other in tree.children(parent) if self.density[other] >= threshold]
-            if parent or kind[1] or kind[0] == "section":
-                chosen += [other for other in dense if (tree.tags[other], tree.values[other]) == kind]
-            if parent and any(tree.tags[other] in _PARAGRAPHS for other in dense):
-                chosen += [other for other in tree.children(parent) if tree.tags[other] in _PARAGRAPHS]
+            parent, tag, attributes = tree.parents[node], tree.tags[node], tree.values[node]
+            siblings = tree.children(parent)
+            dense = [other for other in siblings if self.density[other] >= threshold]
+            alike = [n for n in dense if (tree.tags[n], tree.values[n]) == (tag, attributes)]
+            if attributes or tag == "section":
+                chosen += alike
+            elif parent:
+                chosen += [other for other in alike if paragraphs[other]]
+            if parent and is_paragraph[dense].any():
+                chosen += [other for other in siblings if is_paragraph[other]]
             if headlines[parent] and not headlines[node]:
                 above = parent + np.flatnonzero(self.headlines[parent:node])
                 chosen += [other for other in above[-1:] if parent or not tree.parents[other]]
