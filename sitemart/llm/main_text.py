@@ -125,7 +125,7 @@ class _Page:
             if self.landmarks[node]:
                 break
             parent, tag, attributes = tree.parents[node], tree.tags[node], tree.values[node]
-            siblings = tree.children(parent)
+            siblings = [other for other in tree.children(parent) if other != node]
             dense = [other for other in siblings if self.density[other] >= threshold]
             alike = [n for n in dense if (tree.tags[n], tree.values[n]) == (tag, attributes)]
             if attributes or tag == "section":
