@@ -64,8 +64,10 @@ def parse_json(text: str) -> str:
     """One whole JSON document as a variant; null if it is cut off or anything follows it.
 
     Spark's parser stops after the first value, so the text is read as an element of an array,
-    where it must lead straight to the marker that comes next.
+    where it must lead straight to the marker that comes next. The marker is the text's own digest,
+    which the text cannot contain.
     """
-    wrapped = f"""try_parse_json('[' || {text} || ', "end"]')"""
-    is_whole = f"try_variant_get({wrapped}, '$[1]', 'string') = 'end'"
+    marker = f"sha2({text}, 256)"
+    wrapped = f"""try_parse_json('[' || {text} || ', "' || {marker} || '"]')"""
+    is_whole = f"try_variant_get({wrapped}, '$[1]', 'string') = {marker}"
     return f"CASE WHEN {is_whole} THEN try_variant_get({wrapped}, '$[0]') END"

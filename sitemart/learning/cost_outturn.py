@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemart.functions.numbers import ratio
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import join_on, lookup
 from sitemart.storage.scratch import materialize
@@ -24,9 +23,6 @@ FACTORS = ("cost_category", "cidb_grade", "rating_band", "contractor_id")
 PRIOR_ENTRIES = 20
 """Each effect is shrunk towards 0 as if this many more entries had come in on plan."""
 
-MAX_RATIO = 1.5
-"""Entries off plan by a greater factor count as this far off, so rare blow-outs do not dominate."""
-
 IS_PRICED = "planned_cost_myr > 0 AND actual_cost_myr IS NOT NULL"
 """The entries that have an outturn to learn from or to be scored against."""
 
@@ -43,14 +39,16 @@ class OutturnModel:
     def fit(cls, costs: DataFrame, contractors: DataFrame) -> OutturnModel:
         """Fit each factor to what the ones before it leave unexplained.
 
-        The costs are read once, into one cell per category and contractor.
+        The costs are read once, into one cell per category and contractor. A cell stands for its
+        median entry, which rare blow-outs do not move and which suits an absolute error.
         """
-        outturn = ratio("actual_cost_myr", "planned_cost_myr")
+        # The extra cent keeps the logarithm finite for an entry that came to nothing.
+        outturn = "ln((actual_cost_myr + 0.01D) / (planned_cost_myr + 0.01D))"
         cells = summarize(
             costs.where(IS_PRICED),
             _CELL,
             entries="count(*)",
-            log_ratio=f"avg(ln(least(greatest({outturn}, 1D / {MAX_RATIO}), {MAX_RATIO})))",
+            log_ratio=f"percentile_approx({outturn}, 0.5)",
         )
         cells = materialize(_with_contractor(cells, contractors))
         effects: dict[str, DataFrame] = {}

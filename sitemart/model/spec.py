@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, LongType, StringType
 
 ORDER = "src_order"
 """A row's position in its source: unique, and greater for later rows."""
@@ -153,6 +153,11 @@ class Table:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def max_key(self) -> int:
+        """The greatest key that the column's type holds."""
+        return 2 ** (63 if self.fields[0].type == LongType() else 31) - 1
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

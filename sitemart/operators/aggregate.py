@@ -22,6 +22,23 @@ def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
 
 
+def fingerprints(frames: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """The number of rows of each named frame and a checksum that ignores their order.
+
+    No row is shuffled. Spark's hash skips nulls, so their places are hashed as well.
+    """
+    hashed = union_all(
+        rows.selectExpr(
+            f"{literal(name)} AS name",
+            f"xxhash64({', '.join(f'`{c}`, isnull(`{c}`)' for c in rows.columns)}) AS digest",
+        )
+        for name, rows in frames.items()
+    )
+    sums = summarize(hashed, ["name"], rows="count(*)", checksum="sum(CAST(digest AS decimal(28)))")
+    found = {name: (rows, int(checksum)) for name, rows, checksum in sums.collect()}
+    return dict.fromkeys(frames, (0, 0)) | found
+
+
 def compare_versions(
     before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], label: str
 ) -> DataFrame:

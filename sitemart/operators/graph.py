@@ -5,8 +5,9 @@ nodes stays a million rows: the pairs among them are never formed. Both operator
 input many times, so pass a stored table. Every iteration is stored too, which keeps plans short.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import join_on, lookup, union_all
@@ -41,18 +42,22 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """Breadth-first search from every ``node`` of ``origins`` at once, to any depth.
 
     One row per reachable node, with the number of ``hops`` and the least ``origin`` that near.
+    Links of a single node lead nowhere and are dropped at once. Each hop then stores one table,
+    the memberships of the frontier and of the nodes not yet reached, which keeps shrinking.
     """
-    frontier = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))
-    previous = frontier.limit(0)
-    levels = [frontier]
-    hops = 0
-    while not frontier.isEmpty():
-        hops += 1
-        previous, frontier = frontier, _next_level(memberships, frontier, previous, hops)
-        levels.append(frontier)
+    shared = summarize(memberships, ["link"], nodes="count(*)").where("nodes > 1")
+    paths = join_on(memberships, materialize(shared), ["link"], "left_semi")
+    levels = [materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))]
+    remaining = materialize(lookup(paths, levels[0], "node", "origin"))
+    for hops in count(1):
+        remaining = materialize(_next_hop(remaining))
+        frontier = remaining.where("origin IS NOT NULL")
+        if frontier.isEmpty():
+            break
+        levels.append(frontier.selectExpr("node", f"{hops} AS hops", "origin"))
         if len(levels) > _LEVELS_PER_PLAN:
-            levels = [materialize(union_all(levels))]
-    return union_all(levels)
+            levels = [materialize(union_all(levels).distinct())]
+    return union_all(levels).distinct()
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -80,16 +85,9 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("tangled").isEmpty()
 
 
-def _next_level(
-    memberships: DataFrame, frontier: DataFrame, previous: DataFrame, hops: int
-) -> DataFrame:
-    """The frontier's new neighbours. The known ones all lie in the last two levels.
-
-    The links are stored so that Spark knows their size. While a frontier is small, both joins
-    then broadcast it, and the memberships are scanned but never shuffled.
-    """
-    links = summarize(join_on(memberships, frontier, ["node"]), ["link"], origin="min(origin)")
-    neighbours = join_on(memberships, materialize(links), ["link"]).withColumn("hops", F.lit(hops))
-    offers = union_all([neighbours, frontier, previous])
-    nearest = summarize(offers, ["node"], hops="min(hops)", origin="min(origin)")
-    return materialize(nearest.where(f"hops = {hops}"))
+def _next_hop(memberships: DataFrame) -> DataFrame:
+    """Drop the frontier, whose rows have an ``origin``, and pass that on to its neighbours."""
+    links = summarize(memberships.where("origin IS NOT NULL"), ["link"], origin="min(origin)")
+    unreached = memberships.where("origin IS NULL").drop("origin")
+    reached = summarize(join_on(unreached, links, ["link"]), ["node"], origin="min(origin)")
+    return lookup(unreached, reached, "node", "origin")

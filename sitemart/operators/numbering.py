@@ -15,8 +15,10 @@ ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**ROW_BITS - 1}"
 """Spark's row id counts the rows of a partition in its lower bits."""
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows 1..N by ``order``, which must have no ties.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, at_most: int | None = None
+) -> DataFrame:
+    """Number the rows 1..N by ``order``, which must have no ties; N may not exceed ``at_most``.
 
     The rows are sorted into ranges, numbered within each range and stored. Storing pins the
     sampled range bounds, so a lost executor cannot change a number. A row's number is its place
@@ -29,6 +31,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .selectExpr("*", "spark_partition_id() AS _range", f"{ROW_IN_PARTITION} AS _place")
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
+    if at_most is not None and sum(sizes.values()) > at_most:
+        raise OverflowError(f"{name} would reach {sum(sizes.values())}, but ends at {at_most}")
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = f"from_json('{json.dumps(list(accumulate(earlier_sizes, initial=1)))}', 'array<long>')"
     return ranges.withColumn(name, F.expr(f"{starts}[_range] + _place")).drop("_range", "_place")

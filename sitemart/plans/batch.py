@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemart.functions.dates import utc_date
 from sitemart.model.spec import ORDER, RECEIVED_AT, Source
 from sitemart.operators.dedup import last_per_key
 from sitemart.plans.cleaning import as_loaded, clean, quarantined_rows, valid_rows
@@ -45,6 +46,10 @@ class Batch:
         """The batch as it stood at an earlier time, with last rows and keys of its own."""
         return Batch(self.spark, lambda source: self.raw(source).where(F.col(RECEIVED_AT) < cutoff))
 
+    def last_landing_day(self, source: Source) -> date | None:
+        """The UTC day on which the source's latest row landed; None if it has no rows."""
+        return self.raw(source).selectExpr(utc_date(f"max({RECEIVED_AT})")).first()[0]
+
     def raw(self, source: Source) -> DataFrame:
         """Every row as delivered."""
         return self._raw(source)

@@ -117,7 +117,10 @@ def worker_roster(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coded_workforce(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Workers under running codes such as ``WRK0007``, for sharing without names or ids."""
+    """Workers under running codes such as ``WRK0007``, for badges and printed rosters.
+
+    A code is the worker's surrogate key, so it is short but not anonymous.
+    """
     code = format_identifier("WRK", star.DIM_WORKER.key)
     return dim_worker(spark, source_dir).selectExpr(
         f"{code} AS worker_code", "contractor_id", "trade", "skill_level", "employment_type"

@@ -118,7 +118,8 @@ def link(rows: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
 
 def _number_members(members: DataFrame, dimension: Dimension) -> DataFrame:
     """Add the surrogate key: 1..N by natural id in code-point order, a null id last."""
-    numbered = number_rows(members, [F.asc_nulls_last(dimension.natural_key)], dimension.key)
+    order = [F.asc_nulls_last(dimension.natural_key)]
+    numbered = number_rows(members, order, dimension.key, at_most=dimension.max_key)
     return numbered.withColumn(dimension.key, F.expr(f"CAST({dimension.key} AS int)"))
 
 

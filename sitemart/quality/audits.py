@@ -19,6 +19,8 @@ from sitemart.model.spec import ORDER, Source
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import join_on, lookup, star_join, union_all
 from sitemart.plans.batch import Batch
+from sitemart.plans.cleaning import clean
+from sitemart.storage.scratch import materialize
 
 RANGE_AUDITS = {
     "progress_range": (PROGRESS, ("planned_progress_pct", "actual_progress_pct")),
@@ -63,16 +65,24 @@ def repeated_project_days(batch: Batch) -> DataFrame:
 
 
 def values_out_of_range(batch: Batch, audit_name: str) -> DataFrame:
-    """Every row that one of the ``RANGE_AUDITS`` flags, and whether a later row replaced it."""
+    """Every row that one of the ``RANGE_AUDITS`` flags, and whether a later row replaced it.
+
+    The bare columns are tested first, which lets the scan skip clean row groups. A second scan
+    reads only record keys and positions.
+    """
     source, columns = RANGE_AUDITS[audit_name]
     first_offender = " ".join(
         f"WHEN {field.bounds.excludes(field.name)} THEN {field.name}"
         for field in source.pick(*columns)
     )
+    outside = " OR ".join(field.bounds.excludes(field.name) for field in source.pick(*columns))
+    flagged = clean(batch.raw(source).where(outside), source).selectExpr(
+        *dict.fromkeys([ORDER, "project_id", source.date_column, *source.record_key]),
+        f"CASE {first_offender} END AS bad_value",
+    )
+    offenders = materialize(flagged.dropna(subset="bad_value"))
     rows, key = batch.cleaned(source), source.record_key
-    flagged = rows.selectExpr("*", f"CASE {first_offender} END AS bad_value")
-    offenders = flagged.dropna(subset="bad_value")
-    related = join_on(rows, offenders.select(*key).distinct(), key, "left_semi")
+    related = join_on(rows, offenders.select(*key), key, "left_semi")
     last_orders = summarize(related, key, last_order=f"max({ORDER})")
     return join_on(offenders, last_orders, key).selectExpr(
         f"'{audit_name}' AS audit_name",

@@ -114,13 +114,17 @@ def calendar_coverage(calendar: DataFrame) -> DataFrame:
 
 
 def offences_by_project(batch: Batch, rule: str, settings: gate.QualitySettings) -> DataFrame:
-    """Which projects deliver rows that break a gate rule, before any is replaced or quarantined."""
+    """Which projects deliver rows that break a gate rule, before any is replaced or quarantined.
+
+    Reports with unreadable dates are not known to be for the same day, so none of them is surplus.
+    """
+    needs_a_day = rule == "unique_project_date"
     tallies = (
         gate.tally(
             fact,
             gate.with_stand_in_keys(batch, fact, batch.cleaned(fact.source)),
             settings,
-            judged="true",
+            judged=f"{fact.source.date_column} IS NOT NULL" if needs_a_day else "true",
             by=["project_id"],
         )
         for fact in FACTS

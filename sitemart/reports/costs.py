@@ -1,5 +1,7 @@
 """Cost reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from sitemart.operators.aggregate import summarize
 from sitemart.operators.dedup import top_per_key
 from sitemart.operators.joins import lookup, star_join
 from sitemart.operators.temporal import as_of
+from sitemart.storage.scratch import materialize
 
 QUANTILE_ACCURACY = 10_000
 
@@ -105,8 +108,11 @@ def material_price_variance(costs: DataFrame, materials: DataFrame) -> DataFrame
 
 def top_overruns(costs: DataFrame, count: int = 10) -> DataFrame:
     """The entries that overran most in each project, with their share of all of its overruns."""
-    overruns = costs.where("actual_cost_myr > planned_cost_myr").withColumn(
-        "overrun_myr", F.expr("CAST(actual_cost_myr - planned_cost_myr AS decimal(18,2))")
+    overruns = materialize(
+        costs.where("actual_cost_myr > planned_cost_myr").selectExpr(
+            *(ORDER, "project_id", "cost_id", "contractor_id", "cost_category", "cost_date"),
+            "CAST(actual_cost_myr - planned_cost_myr AS decimal(18,2)) AS overrun_myr",
+        )
     )
     worst = top_per_key(
         overruns, ["project_id"], [F.desc("overrun_myr"), ORDER], count, "overrun_rank"
@@ -166,13 +172,18 @@ def contractor_dependence(costs: DataFrame) -> DataFrame:
     )
 
 
-def budget_runway(costs: DataFrame, projects: DataFrame, window_days: int = 90) -> DataFrame:
+def budget_runway(
+    costs: DataFrame, projects: DataFrame, as_of_date: date | None, window_days: int = 90
+) -> DataFrame:
     """How long each project's remaining budget lasts at the pace of its latest days of costs.
 
-    ``runs_short`` says that the money ends before the planned end date. Without recent spend
-    there is no pace, and the runway is null.
+    Those days end at its last cost up to ``as_of_date``. An entry dated later, as by a mistyped
+    year, counts as spent but sets no pace. ``runs_short`` says that the money ends before the
+    planned end date. Without recent spend there is no pace, and the runway is null.
     """
-    daily = summarize(costs, ["project_id", "cost_date"], spent=total("actual_cost_myr"))
+    in_time = F.when(F.col("cost_date") <= F.lit(as_of_date), F.col("cost_date"))
+    dated = costs.withColumn("cost_date", in_time)
+    daily = summarize(dated, ["project_id", "cost_date"], spent=total("actual_cost_myr"))
     age = F.datediff(F.max("cost_date").over(Window.partitionBy("project_id")), "cost_date")
     recent = f"sum(spent) FILTER (WHERE age < {window_days})"
     pace = summarize(

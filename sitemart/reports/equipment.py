@@ -7,7 +7,7 @@ from sitemart.functions.dates import calendar_attributes, month_start
 from sitemart.functions.numbers import ratio, rounded_ratio, total
 from sitemart.model.spec import HOURS_IN_DAY, ORDER
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.joins import lookup, star_join
+from sitemart.operators.joins import join_on, lookup, star_join
 from sitemart.operators.numbering import median_per_key
 from sitemart.operators.temporal import label_runs
 from sitemart.storage.scratch import materialize
@@ -51,10 +51,25 @@ def utilization_by_type(usage: DataFrame, equipment: DataFrame) -> DataFrame:
 
 
 def double_bookings(usage: DataFrame) -> DataFrame:
-    """Days on which a machine was charged to several projects or for more hours than a day has."""
+    """Days on which a machine was charged to several projects or for more hours than a day has.
+
+    Extremes and sums find those few days; project ids are gathered for them alone.
+    """
+    day = ["equipment_id", "usage_date"]
+    charges = materialize(
+        usage.dropna(subset=["equipment_id", "project_id"]).select(
+            *day, "project_id", "operating_hours"
+        )
+    )
+    offending = summarize(
+        charges,
+        day,
+        is_shared="min(project_id) < max(project_id)",
+        hours=total("operating_hours"),
+    ).where(f"is_shared OR hours > {HOURS_IN_DAY.high}")
     days = summarize(
-        usage.dropna(subset=["equipment_id", "project_id"]),
-        ["equipment_id", "usage_date"],
+        join_on(charges, materialize(offending.select(*day)), day, "left_semi"),
+        day,
         usage_rows="count(*)",
         projects="collect_set(project_id)",
         operating_hours=total("operating_hours"),
@@ -67,7 +82,7 @@ def double_bookings(usage: DataFrame) -> DataFrame:
         "array_join(sort_array(projects), '|') AS project_ids",
         "operating_hours",
         f"operating_hours > {HOURS_IN_DAY.high} AS over_24_hours",
-    ).where("project_count > 1 OR over_24_hours")
+    )
 
 
 def deployments(usage: DataFrame, max_gap_days: int = 7) -> DataFrame:

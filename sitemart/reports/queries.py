@@ -1,5 +1,7 @@
 """Entry points that compute a report from the Parquet sources in ``source_dir``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitemart.model.sources import (
@@ -144,9 +146,14 @@ def contractor_dependence(spark: SparkSession, source_dir: str) -> DataFrame:
     return costs.contractor_dependence(*read_loaded(spark, source_dir, COSTS))
 
 
-def budget_runway(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For how many days each project's budget lasts at its recent pace of spending."""
-    return costs.budget_runway(*read_loaded(spark, source_dir, COSTS, PROJECTS))
+def budget_runway(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
+    """For how many days each project's budget lasts at its recent pace of spending.
+
+    The pace comes from costs dated up to ``as_of``, by default the day on which the last landed.
+    """
+    batch = Batch.from_parquet(spark, source_dir)
+    as_of = as_of or batch.last_landing_day(COSTS)
+    return costs.budget_runway(batch.loaded(COSTS), batch.loaded(PROJECTS), as_of)
 
 
 def overruns_and_savings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,15 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from sitemart.concurrency import for_each
+from sitemart.frames import literal_frame
 from sitemart.model.spec import ORDER
 from sitemart.model.star import FACTS
-from sitemart.operators.aggregate import compare_versions, summarize
+from sitemart.operators.aggregate import compare_versions, fingerprints, summarize
 from sitemart.operators.joins import union_all
 from sitemart.plans.batch import Batch
 from sitemart.plans.star import build_facts, build_star
 from sitemart.sinks.clustered import ClusteredFacts
 from sitemart.sinks.csv_files import read_csv, write_csv
-from sitemart.storage.scratch import scratch_dir
+from sitemart.storage.scratch import materialize, scratch_dir, temporary_stages
 
 
 def clustered_fact_write(
@@ -43,24 +44,43 @@ def clustered_fact_write(
     )
 
 
-def csv_table_export(spark: SparkSession, source_dir: str) -> DataFrame:
+def csv_table_export(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the eleven tables as CSV, and count the rows that do not read back unchanged."""
-    return _export_and_verify(spark, build_star(Batch.from_parquet(spark, source_dir)).tables)
+    with temporary_stages():
+        tables = build_star(Batch.from_parquet(spark, source_dir)).tables
+        return _export_and_verify(spark, tables, output_dir)
 
 
-def reject_export(spark: SparkSession, source_dir: str) -> DataFrame:
+def reject_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export only the four quarantines as CSV, and verify them in the same way."""
     batch = Batch.from_parquet(spark, source_dir)
-    rejects = {fact.rejects_name: batch.rejects(fact.source).drop(ORDER) for fact in FACTS}
-    return _export_and_verify(spark, rejects)
+    with temporary_stages():
+        rejects = for_each(spark, FACTS, lambda f: materialize(batch.rejects(f.source).drop(ORDER)))
+        named = {fact.rejects_name: rows for fact, rows in rejects.items()}
+        return _export_and_verify(spark, named, output_dir)
 
 
-def _export_and_verify(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
-    folder = scratch_dir(spark, "exports")
+def _export_and_verify(
+    spark: SparkSession, frames: Mapping[str, DataFrame], output_dir: str | None
+) -> DataFrame:
+    """Counts and checksums clear a sound export; only one that differs is compared row by row."""
+    folder = output_dir or scratch_dir(spark, "exports")
 
     def export(name: str) -> DataFrame:
         write_csv(frames[name], f"{folder}/{name}")
         return read_csv(spark, f"{folder}/{name}", frames[name].schema)
 
-    compared = compare_versions(frames, for_each(spark, frames, export), "export_name")
-    return compared.toDF("export_name", "built_rows", "exported_rows", "altered_rows")
+    def altered_rows(name: str) -> int:
+        if built[name] == exported[name]:
+            return 0
+        return compare_versions({name: frames[name]}, {name: files[name]}, "name").first().rows_new
+
+    files = for_each(spark, frames, export)
+    built, exported = fingerprints(frames), fingerprints(files)
+    return literal_frame(
+        spark,
+        [(name, built[name][0], exported[name][0], altered_rows(name)) for name in frames],
+        "export_name string, built_rows bigint, exported_rows bigint, altered_rows bigint",
+    )

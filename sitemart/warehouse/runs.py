@@ -179,11 +179,10 @@ def run_throughput(history: DataFrame) -> DataFrame:
 
 
 def failure_causes(history: DataFrame) -> DataFrame:
-    """Failed runs by the first line of their error, with numbers masked so that like ones meet."""
-    headline = r"regexp_replace(substring_index(error_message, '\n', 1), '[0-9]+', 'N')"
+    """Failed runs by their whole stored error message."""
     return summarize(
         history.where("status = 'FAILED'"),
-        [f"{headline} AS cause"],
+        ["error_message AS cause"],
         failed_runs="count(*)",
         last_failed_at="max(ended_at)",
     )

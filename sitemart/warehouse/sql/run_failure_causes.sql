@@ -1,4 +1,4 @@
-SELECT regexp_replace(string_split(error_message, chr(10))[1], '\d+', 'N', 'g') AS cause,
+SELECT error_message AS cause,
        count(*) AS failed_runs,
        max(ended_at) AS last_failed_at
 FROM etl_run_history
