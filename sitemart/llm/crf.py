@@ -50,7 +50,8 @@ class Crf:
         sequences = np.searchsorted(offsets(lengths), undecided, "right")
         firsts = np.flatnonzero(run_starts(undecided - np.arange(len(undecided)) + sequences))
         labels = np.zeros(len(scores), np.int64)
-        labels[undecided] = viterbi(scores[undecided], np.diff(firsts, append=len(undecided)), moves)
+        stretches = np.diff(firsts, append=len(undecided))
+        labels[undecided] = viterbi(scores[undecided], stretches, moves)
         return labels
 
 

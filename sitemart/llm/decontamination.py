@@ -125,7 +125,8 @@ def _confirmed_hits(
         hashes = hash_windows(word_hashes, width)[firsts]
         lows = np.searchsorted(known, hashes)
         likely = known[np.minimum(lows, len(known) - 1)] == hashes
-        firsts, lows, highs = firsts[likely], lows[likely], known.searchsorted(hashes[likely], "right")
+        firsts, lows = firsts[likely], lows[likely]
+        highs = np.searchsorted(known, hashes[likely], "right")
         items: dict[bytes, set[int]] = {}
         for first, window, low, high in zip(firsts, words.windows(firsts, width), lows, highs):
             if window not in items:

@@ -21,7 +21,8 @@ _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
     | <(?P<unseen>script|style|title|textarea|iframe|noscript|noembed|noframes)(?=[\s/>])
         (?:\s*/>|.*?(?:</(?P=unseen)(?=[\s/>])[^>]*+>?|\Z))
-    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
     | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )

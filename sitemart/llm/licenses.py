@@ -103,7 +103,7 @@ def _places(wording: str, label: str) -> Column:
     wanted, words = _words(wording), F.col("words")
 
     def stands_at(start: Column) -> Column:
-        return reduce(and_, (F.get(words, start + step) == word for step, word in enumerate(wanted)))
+        return reduce(and_, (F.get(words, start + at) == word for at, word in enumerate(wanted)))
 
     possible = reduce(and_, (F.array_contains(words, word) for word in wanted))
     starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), stands_at)

@@ -80,7 +80,8 @@ class _Page:
         linked = own * self.within(anchors)
         self.landmarks, self.furniture = self._marked(own - linked)
         content = ~self.furniture
-        self.characters, self.link_characters = self.total(own * content), self.total(linked * content)
+        self.characters = self.total(own * content)
+        self.link_characters = self.total(linked * content)
         self.links = self.total(anchors & content)
         elements = ~self.is_text & content
         link_share = max(linked.sum(), 1) / max(own.sum(), 1)
@@ -106,7 +107,8 @@ class _Page:
         """
         sums = np.bincount(self.tree.parents[1:], self.density[1:], len(self.ends))
         marked = self.within(self.landmarks & ~self.furniture)
-        headlines = np.flatnonzero(marked & self.headlines & (self.characters > self.link_characters))
+        unlinked = self.characters > self.link_characters
+        headlines = np.flatnonzero(marked & self.headlines & unlinked)
         if len(headlines):
             around = [node for node in self.tree.path(headlines[0]) if self.landmarks[node]]
             sums = sums * self.within(around[:1])
@@ -120,7 +122,8 @@ class _Page:
         """The core and what belongs to it further up: sections like it, paragraphs, a headline."""
         tree, chosen = self.tree, [core]
         is_paragraph = self.has_tag(_PARAGRAPHS)
-        headlines, paragraphs = self.total(self.headlines & ~self.furniture), self.total(is_paragraph)
+        paragraphs = self.total(is_paragraph)
+        headlines = self.total(self.headlines & ~self.furniture)
         for node in tree.path(core)[:-1]:
             if self.landmarks[node]:
                 break
@@ -151,9 +154,8 @@ class _Page:
 
     def _composite_density(self, tags: np.ndarray, link_share: float) -> np.ndarray:
         characters, linked, tags = self.characters, self.link_characters, np.maximum(tags, 1)
-        base = np.log(
-            characters / np.maximum(characters - linked, 1) * linked + link_share * characters + np.e
-        )
+        link_weight = characters / np.maximum(characters - linked, 1) * linked
+        base = np.log(link_weight + link_share * characters + np.e)
         freedom = characters / np.maximum(linked, 1) * tags / np.maximum(self.links, 1)
         return characters / tags * np.log(np.maximum(freedom, 1)) / np.maximum(np.log(base), 1e-12)
 

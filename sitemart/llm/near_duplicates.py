@@ -37,7 +37,7 @@ _ENTRY = "signature long, segment int, deleted boolean, guest boolean"
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """For each ``doc_id``, its ``n_shingles`` and the least id that links lead to, ``component_id``.
+    """Each ``doc_id`` with its ``n_shingles`` and the least id linked to it, ``component_id``.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A document's set is the
     distinct shingles of its whole ``text``; fewer words are one shingle. Two documents link if
@@ -55,13 +55,14 @@ def group_near_duplicates(
         classes = stage(suspects.groupBy("digest").agg(F.min("doc_id").alias("node")))
         sets = stage(suspects.withColumnRenamed("doc_id", "node").join(classes, "node", "semi"))
         groups = component_roots(_verified(_leader_pairs(sets, similarity), sets, similarity))
-        members = sets.join(groups, "node", "left").withColumn("group", F.coalesce("parent", "node"))
+        group = F.coalesce("parent", "node")
+        members = sets.join(groups, "node", "left").withColumn("group", group)
         bridges = _verified(_stranger_pairs(members, sets, similarity), sets, similarity)
         roots = component_roots(bridges).toDF("group", "root")
         grouped = (
             suspects.join(classes, "digest")
             .join(groups, "node", "left")
-            .withColumn("group", F.coalesce("parent", "node"))
+            .withColumn("group", group)
             .join(roots, "group", "left")
             .selectExpr("doc_id", "n_shingles", "coalesce(root, group) AS component_id")
         )
@@ -127,7 +128,8 @@ def _index(members: DataFrame, similarity: Similarity) -> DataFrame:
                 numbers = segments.numbers[places].astype(np.int32)
                 parts.append((segments.owners[places], signatures, numbers, *flags))
         owners, *columns = map(np.concatenate, zip(*parts))
-        order, names = np.argsort(owners, kind="stable"), ["signature", "segment", "deleted", "guest"]
+        order = np.argsort(owners, kind="stable")
+        names = ["signature", "segment", "deleted", "guest"]
         values = pa.StructArray.from_arrays([values[order] for values in columns], names)
         bounds = offsets(np.bincount(owners, minlength=len(texts)))
         return {"entries": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)}
@@ -174,7 +176,8 @@ def _allocated_probes(entries: DataFrame) -> DataFrame:
     deep = f"segment % {DEEP_EVERY} = 0 AND NOT deleted"
     lookups = entries.where("NOT guest AND strangers + near_strangers > 0").selectExpr(
         "*",
-        f"stack(2, false, strangers, true, if({deep}, near_strangers, NULL)) AS (among_deleted, met)",
+        f"stack(2, false, strangers, true, if({deep}, near_strangers, NULL)) "
+        "AS (among_deleted, met)",
     )
     probes = lookups.dropna(subset="met").withColumn("second", F.expr("deleted OR among_deleted"))
     cost = F.sum("met").over(Window.partitionBy("node", "segment").orderBy("second"))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sitemart.llm.frames import columns_except, stage
 from sitemart.llm.tokens import ID_TYPE
@@ -76,11 +77,12 @@ def pack_sequences(
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         lengths, losses = pool["length"].to_numpy(), pool["loss_tokens"].to_numpy()
-        bins, offsets = place_by_dot_product(np.array([lengths, np.ones(len(pool)), losses]), capacity)
+        demands = np.array([lengths, np.ones(len(pool)), losses])
+        bins, offsets = place_by_dot_product(demands, capacity)
         sequences = bins * pools + pool["pool"][0].as_py()
         return pa.table({"piece": pool["piece"], "sequence_id": sequences, "offset": offsets})
 
-    schema = pooled.select("piece", *(F.lit(None).cast("long").alias(name) for name in _PLACE)).schema
+    schema = StructType([pooled.schema["piece"], *(StructField(n, LongType()) for n in _PLACE)])
     return pooled.groupBy("pool").applyInArrow(pack, schema).select("piece.*", *_PLACE)
 
 
@@ -103,7 +105,9 @@ def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int
     return sequences.select("sequence_id", "n_tokens", input_ids.alias("input_ids"), "segments")
 
 
-def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def place_by_dot_product(
+    demands: np.ndarray, capacity: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each column of ``demands``, and how much of the first resource precedes it."""
     count = demands.shape[1]
     shares = demands / capacity[:, None]

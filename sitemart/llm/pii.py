@@ -40,7 +40,7 @@ class Tagger:
             joins = continues and spans and self.tags[labels[token - 1]][0] == kind
             start = spans.pop()[1] if joins else tokens.starts[token]
             spans.append((kind, start, tokens.stops[token]))
-        return [_in_code_points(data, spans) if spans else [] for data, spans in zip(encoded, found)]
+        return [spans and _in_code_points(data, spans) for data, spans in zip(encoded, found)]
 
     def find(self, texts: list[str]) -> tuple[list[list[Finding]], list[list[Finding]]]:
         """For each text the findings of the patterns, and those together with the model's."""

@@ -58,7 +58,9 @@ _DECOYS = (
     *("write to {w}", "e-mail {w}", "from host {w}", "by card {w}", "call {w}", "my name is {w}"),
     *("token {w}", "password {w}", "secret key {w}", "{^? ^? ^?}", "Is {W W}", "{w}. Is {W W}"),
 )
-_COMMON_WORDS = "the of and to a in is it my for with from on name key card call de la der und".split()
+_COMMON_WORDS = (
+    "the of and to a in is it my for with from on name key card call de la der und".split()
+)
 
 
 def example_table(spark: SparkSession, count: int = EXAMPLES, seed: int = 0) -> DataFrame:

@@ -42,7 +42,8 @@ _SHARES = (
 # Every feature lies between 0 and 1. The root lets a small share of something count for much.
 FEATURES = (
     "1 / sqrt(1 + n_words)",
-    *(f"{form}(({part}) / greatest({whole}, 1))" for part, whole in _SHARES for form in ("", "sqrt")),
+    *(f"({part}) / greatest({whole}, 1)" for part, whole in _SHARES),
+    *(f"sqrt(({part}) / greatest({whole}, 1))" for part, whole in _SHARES),
 )
 
 _BINS_PER_UNIT = 256
@@ -126,18 +127,19 @@ def fit_ranker(
     A sample of at most ``max_pairs`` pairs is fitted on. Pairs with a null or unknown id are
     ignored, and a repeated pair counts each time. Without pairs all weights are 0.
     """
-    features = measured.select("doc_id", F.array(*map(F.expr, FEATURES)).alias("features"))
-    winners, losers = (features.toDF(f"{side}_id", side) for side in ("winner", "loser"))
-    gaps = (
-        preferences.select("winner_id", "loser_id")
-        .join(winners, "winner_id")
-        .join(losers, "loser_id")
-        .selectExpr(
-            "xxhash64(winner_id, loser_id) AS draw", "zip_with(winner, loser, (w, l) -> w - l) AS gap"
-        )
+    pairs = preferences.select("winner_id", "loser_id").dropna()
+    sample = pairs.orderBy(F.xxhash64("winner_id", "loser_id")).limit(max_pairs).toArrow()
+    winners, losers = (ids.to_pylist() for ids in sample.columns)
+    wanted = literal_frame(measured.sparkSession, zip({*winners, *losers}), "doc_id long")
+    found = (
+        measured.join(F.broadcast(wanted), "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.min(F.array(*map(F.expr, FEATURES))).alias("features"))
+        .toArrow()
     )
-    sample = gaps.orderBy("draw", "gap").limit(max_pairs).toArrow()["gap"].combine_chunks()
-    differences = sample.flatten().to_numpy().reshape(-1, len(FEATURES))
+    known = dict(zip(found["doc_id"].to_pylist(), found["features"].to_numpy()))
+    gaps = [known[a] - known[b] for a, b in zip(winners, losers) if a in known and b in known]
+    differences = np.array(gaps).reshape(-1, len(FEATURES))
     return Ranker(tuple(_logistic_weights(differences, ridge).tolist()))
 
 

@@ -120,7 +120,8 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     )
 
     def total(amount: str, mask: int, bits: int, name: str) -> Column:
-        return F.expr(f"coalesce(sum({amount}) FILTER (WHERE failure_bits & {mask} = {bits}), 0)").alias(name)
+        matching = F.col("failure_bits").bitwiseAND(mask) == bits
+        return F.zeroifnull(F.sum(F.when(matching, F.col(amount)))).alias(name)
 
     reports = [
         F.struct(

@@ -84,7 +84,7 @@ def stratified_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's licenses: those named by an exact phrase, the base, and all that are found."""
+    """Every document's licenses: the base ones, named by an exact phrase, and all found."""
     return scan_licenses(read_table(spark, source_dir, "documents")).selectExpr(
         "doc_id",
         "n_words",

@@ -111,12 +111,13 @@ def _shared_pieces(texts: DataFrame, shared: DataFrame, min_bytes: int) -> DataF
 
     crowds = F.expr("map_from_entries(collect_set((bucket, crowd))) AS crowds")
     wanted = texts.join(shared.groupBy("document").agg(crowds), "document")
-    pieces = add_columns(wanted, cut, f"pieces array<struct<{_PIECE}, crowd long>>", "text", "crowds")
+    schema = f"pieces array<struct<{_PIECE}, crowd long>>"
+    pieces = add_columns(wanted, cut, schema, "text", "crowds")
     return pieces.select("document", F.inline("pieces"))
 
 
 def _settle(pieces: DataFrame, min_bytes: int, group_size: int, width: int, turn: int) -> DataFrame:
-    """Sort each group of pieces. Repeated spans come back without a bucket, open pieces with one."""
+    """Sort each group. Repeated spans come back without a bucket, open pieces with one."""
     fields = StructType.fromDDL(f"stop int, {_PIECE}")
     schema = StructType([pieces.schema["document"], *fields])
     arrow_schema = to_arrow_schema(schema)
@@ -141,7 +142,8 @@ def _settle(pieces: DataFrame, min_bytes: int, group_size: int, width: int, turn
             }
             if distinct:
                 owners, buckets, starts, leads = np.array(list(distinct.values())).T
-                yield rows(table, owners, bucket=buckets, start=starts, lead=leads, piece=[*distinct])
+                parts = list(distinct)
+                yield rows(table, owners, bucket=buckets, start=starts, lead=leads, piece=parts)
 
     salt = F.pmod(F.xxhash64("document", "start", F.lit(turn)), F.ceil(F.col("crowd") / group_size))
     grouped = pieces.select(

@@ -79,7 +79,7 @@ def _shared_segments(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 yield _parcels(*_entries(similarity, texts, ids), buckets)
 
     def match(parcels: pa.Table) -> pa.Table:
-        keys, ids = (parcels[name].combine_chunks().flatten().to_numpy() for name in ("keys", "ids"))
+        keys, ids = (parcels[n].combine_chunks().flatten().to_numpy() for n in ("keys", "ids"))
         shared = occurs_again(keys >> 1) | (keys >> 1 == _KNOWN_SHARED)
         return pa.table({"doc_id": ids[shared], "guest": keys[shared] & 1 == 1})
 

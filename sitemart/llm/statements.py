@@ -1,6 +1,8 @@
 """Plain SQL statements of what some corpus jobs return, for cross-checking them in DuckDB."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
@@ -53,5 +55,6 @@ WITH RECURSIVE docs AS (
   SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM docs JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM docs
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """

@@ -129,7 +129,8 @@ def test_page_texts_are_the_articles(spark, tiny_dir):
     found = dict(queries.page_texts(spark, tiny_dir).select("page_id", "text").collect())
     for page in pq.read_table(f"{tiny_dir}/pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        assert found[page["page_id"]].split() == html.unescape(re.sub("<.*?>", " ", article)).split()
+        text = html.unescape(re.sub("<.*?>", " ", article))
+        assert found[page["page_id"]].split() == text.split()
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, planted, checksum):

@@ -59,10 +59,10 @@ def test_phrases_are_placed_by_word_across_blocks_and_to_the_very_end(spark):
         f"{LONG_TEXT} under the MIT license",
     ]
     docs = with_clashes(documents(spark, texts), "words", "blocks", "labels", "row_id")
-    found = in_order(scan_licenses(docs), "n_words", "places.start", "labels")
+    found = in_order(scan_licenses(docs), "n_words", "places.start", "places.label")
     assert [row[0] for row in found] == [len(brute_force.alphanumeric_words(t)) for t in texts]
-    nothing = [([], [])] * len(ODD_TEXTS)
-    assert [row[1:] for row in found] == [*nothing, ([0, 3], ["cc-by-nc"]), ([200_000], ["mit"])]
+    places = [([], [])] * len(ODD_TEXTS) + [([0, 3], ["cc-by-nc"] * 2), ([200_000], ["mit"])]
+    assert [row[1:] for row in found] == places
 
 
 def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark):

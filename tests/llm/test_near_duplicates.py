@@ -59,7 +59,8 @@ def test_probing_alone_finds_every_link_at_the_threshold(spark, monkeypatch, per
     monkeypatch.setattr(near_duplicates, "_LEADERS_TRIED", 0)
     texts = borderline_pairs(percent)
     found = group_near_duplicates(documents(spark, texts), 1, percent)
-    assert sorted(tuples(found)) == brute_force.similarity_groups(dict(enumerate(texts)), 1, percent)
+    wanted = brute_force.similarity_groups(dict(enumerate(texts)), 1, percent)
+    assert sorted(tuples(found)) == wanted
 
 
 @pytest.mark.usefixtures("many_tasks")
