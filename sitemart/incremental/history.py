@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from sitemart.model.sources import PROJECTS
 from sitemart.model.spec import ORDER, RECEIVED_AT
-from sitemart.operators.dedup import last_per_key
+from sitemart.operators.dedup import last_per_key, top_per_key
+from sitemart.operators.joins import union_all
 from sitemart.operators.temporal import version_periods
 from sitemart.plans.cleaning import as_loaded
 
 TRACKED_COLUMNS = ("project_name", "status", "planned_end_date", "budget_myr")
 
+HISTORY_SCHEMA = (
+    "project_id string, version_no int, project_name string, status string, planned_end_date date, "
+    "budget_myr decimal(18,2), valid_from timestamp, valid_to timestamp, is_current boolean, "
+    f"opened_increment int, closed_increment int, {ORDER} bigint"
+)
+"""A history that grows by increments; the position is that of a version's opening row."""
+
 
 def project_history(cleaned_projects: DataFrame) -> DataFrame:
     """Each project's versions, with periods of landing time that neither overlap nor leave gaps.
@@ -23,3 +31,24 @@ def project_history(cleaned_projects: DataFrame) -> DataFrame:
         as_loaded(observed, PROJECTS), "project_id", RECEIVED_AT, TRACKED_COLUMNS
     )
     return versions.withColumn("is_current", F.isnull("valid_to"))
+
+
+def extend_history(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``stored`` versions once cleaned rows with an ``increment_no`` have been observed too.
+
+    A version stands in for the row that opened it, so no earlier source row is needed. A row that
+    arrives again leaves its version, and the increment that opened it, as they are.
+    """
+    openers = stored.withColumnsRenamed(
+        {"valid_from": RECEIVED_AT, "opened_increment": "increment_no"}
+    )
+    rows = union_all([openers, as_loaded(arrivals, PROJECTS)])
+    instant, last_first = ["project_id", RECEIVED_AT], [F.desc(ORDER), "increment_no"]
+    observed = top_per_key(rows, instant, last_first, 1, "recency")
+    versions = version_periods(observed, *instant, TRACKED_COLUMNS, ["increment_no", ORDER])
+    return versions.selectExpr(
+        *("project_id", "version_no", *TRACKED_COLUMNS, "valid_from", "valid_to", ORDER),
+        "valid_to IS NULL AS is_current",
+        "increment_no AS opened_increment",
+        "next_increment_no AS closed_increment",
+    )

@@ -1,89 +1,142 @@
-"""Jobs that merge a source in increments of landing time and resume from a stored watermark."""
+"""Jobs that merge sources in increments of landing time and resume from stored watermarks."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemart.concurrency import for_each
 from sitemart.functions.dates import month_start
-from sitemart.incremental.tables import KeyedTable, QuarantineTable, RunningTotals, StoredTable
-from sitemart.model.sources import COSTS, WORKERS
-from sitemart.model.spec import ORDER, RECEIVED_AT, Source
+from sitemart.incremental.history import HISTORY_SCHEMA, extend_history
+from sitemart.incremental.tables import (
+    GroupSummary,
+    LastRows,
+    QuarantineTable,
+    RunningTotals,
+    StoredJob,
+)
+from sitemart.model.sources import COSTS, PROJECTS, WORKERS
+from sitemart.model.spec import ORDER, RECEIVED_AT, Dimension, Fact, Source
 from sitemart.model.star import DIM_WORKER
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import union_all
 from sitemart.operators.numbering import number_rows
-from sitemart.plans.cleaning import as_loaded, clean, valid_rows
-from sitemart.storage.snapshots import Draft, Snapshot, SnapshotStore
+from sitemart.plans.batch import Batch
+from sitemart.plans.cleaning import REJECTED, as_loaded, clean, valid_rows
+from sitemart.storage.scratch import materialize, temporary_stages
+from sitemart.storage.snapshots import Draft, Snapshot
+
+Arrivals = Mapping[Source, DataFrame]
+"""Each source's cleaned rows of one increment, staged, with their ``increment_no``."""
+
+Watermark = dict[str, int]
+"""By source, the last landing time that an increment covers, in microseconds since the epoch."""
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_MICROSECOND = timedelta(microseconds=1)
 
 
-class IncrementalJob(ABC):
-    """Tables in ``folder`` that follow one source.
+class IncrementalJob(StoredJob, ABC):
+    """Tables that follow some sources.
 
     An increment's changes and its watermark are committed together. Readers therefore see whole
     increments only, and after a crash the job simply repeats the one that it was working on.
-    """
 
-    source: ClassVar[Source]
-    tables: ClassVar[tuple[StoredTable, ...]]
+    Merging a row twice changes nothing. So an increment starts at the previous watermark itself,
+    and misses no row that landed afterwards with that very time.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.store = SnapshotStore(spark, folder, {t.name: t.schema for t in self.tables})
+    sources: ClassVar[tuple[Source, ...]]
 
     @abstractmethod
-    def merge(self, draft: Draft, arrivals: DataFrame) -> None:
-        """Apply cleaned rows, which carry their ``increment_no``, to the draft's tables."""
+    def merge(self, draft: Draft, arrivals: Arrivals) -> None:
+        """Apply an increment to the draft's tables."""
 
-    def advance(self, raw: DataFrame, until: datetime | None = None) -> Snapshot:
-        """Merge the rows that landed since the watermark and before ``until``, the new watermark.
+    def advance(
+        self, batch: Batch, until: datetime | None = None, look_back: timedelta = timedelta(0)
+    ) -> Snapshot:
+        """Merge the rows that landed from the watermark on and before ``until``, or else all.
 
-        Give an ``until`` before which no more rows can land. Without one, the increment takes all
-        the rows that ``raw`` has now.
+        If rows can appear after others with later times, set ``look_back`` to the longest such
+        delay. Where no time is newer than the watermark, the rows join the last increment.
         """
-        watermarks = self._watermarks()
+        done = self._watermarks()
+        previous = done[-1] if done else {}
+        start = {name: time - look_back // _MICROSECOND for name, time in previous.items()}
         if until is None:
-            pending = _landed(raw, max(watermarks, default=None), None)
-            end = pending.selectExpr(f"unix_micros(max({RECEIVED_AT})) + 1").first()[0]
+            reached = self._newest_times(batch, start)
         else:
-            end = (until - _EPOCH) // timedelta(microseconds=1)
-        if end is None or (watermarks and end <= watermarks[-1]):
-            return self.store.latest()
-        return self._apply(raw, [*watermarks, end], len(watermarks) + 1)
+            reached = {s.name: (until - _EPOCH) // _MICROSECOND - 1 for s in self.sources}
+        end = previous | {s: max(time, previous.get(s, time)) for s, time in reached.items()}
+        watermarks = done if done and end == previous else [*done, end]
+        return self._apply(batch, start, watermarks, len(watermarks))
 
-    def replay(self, raw: DataFrame, increment_no: int) -> Snapshot:
+    def replay(self, batch: Batch, increment_no: int) -> Snapshot:
         """Merge an earlier increment again. Only rows that it missed the first time matter."""
         watermarks = self._watermarks()
         if not 1 <= increment_no <= len(watermarks):
             raise ValueError(f"There is no increment {increment_no} to replay")
-        return self._apply(raw, watermarks, increment_no)
+        return self._apply(batch, [{}, *watermarks][increment_no - 1], watermarks, increment_no)
 
-    def _watermarks(self) -> list[int]:
-        """Where each increment so far ended, exclusive, in microseconds since the epoch."""
+    def _watermarks(self) -> list[Watermark]:
         return self.store.latest().properties.get("watermarks", [])
 
-    def _apply(self, raw: DataFrame, watermarks: list[int], increment_no: int) -> Snapshot:
-        start, end = [None, *watermarks][increment_no - 1 : increment_no + 1]
-        arrivals = clean(_landed(raw, start, end), self.source)
+    def _newest_times(self, batch: Batch, start: Watermark) -> Watermark:
+        newest = union_all(
+            _landed(batch, source, start, {}).selectExpr(
+                f"'{source.name}' AS source_name", f"unix_micros(max({RECEIVED_AT})) AS time"
+            )
+            for source in self.sources
+        )
+        return dict(newest.dropna().collect())
+
+    def _apply(
+        self, batch: Batch, start: Watermark, watermarks: list[Watermark], increment_no: int
+    ) -> Snapshot:
+        def stage(source: Source) -> DataFrame:
+            rows = clean(_landed(batch, source, start, watermarks[increment_no - 1]), source)
+            return materialize(rows.withColumn("increment_no", F.lit(increment_no)))
+
         draft = self.store.draft()
-        self.merge(draft, arrivals.withColumn("increment_no", F.lit(increment_no)))
+        with temporary_stages():
+            self.merge(draft, for_each(self.spark, self.sources, stage))
         return draft.commit(watermarks=watermarks)
 
 
+def with_stable_keys(draft: Draft, table: Dimension | Fact, changes: DataFrame) -> DataFrame:
+    """Fill in the own key and ``first_increment`` of ``changes``.
+
+    A record keeps both for ever, also while it is rejected. Valid ones that have none get the next
+    unused keys: members in the order of their ids, facts in that of their rows.
+    """
+    is_new = F.expr(f"before.{table.key} IS NULL AND NOT after.{REJECTED}")
+    rank = table.natural_key if isinstance(table, Dimension) else ORDER
+    numbered = number_rows(changes, [~is_new, F.asc_nulls_last(f"after.{rank}")], "position")
+    last_keys = draft.properties.setdefault("last_keys", {})
+    last_key = last_keys.get(table.name, 0)
+    last_keys[table.name] = last_key + numbered.where(is_new).count()
+    if last_keys[table.name] > table.max_key:
+        raise OverflowError(f"{table.key} would exceed {table.max_key}")
+    key = F.when(is_new, last_key + F.col("position")).otherwise(F.col(f"before.{table.key}"))
+    first = F.when(is_new, F.col("after.increment_no")).otherwise(F.col("before.first_increment"))
+    keyed = F.col("after").withField(table.key, key.cast(table.fields[0].type))
+    return numbered.select("before", keyed.withField("first_increment", first).alias("after"))
+
+
 class CostMerge(IncrementalJob):
     """The current valid version of every cost. An invalid correction withdraws the cost."""
 
-    source = COSTS
-    costs = KeyedTable.last_rows_of(COSTS, "increment_no int")
+    sources = (COSTS,)
+    costs = LastRows(COSTS, "increment_no int")
     quarantine = QuarantineTable(COSTS)
     tables = (costs, quarantine)
 
-    def merge(self, draft: Draft, arrivals: DataFrame) -> None:
-        self.costs.upsert(draft, arrivals)
-        self.quarantine.add(draft, arrivals)
+    def merge(self, draft: Draft, arrivals: Arrivals) -> None:
+        steps = self.costs.upsert, self.quarantine.add
+        for_each(self.spark, steps, lambda step: step(draft, arrivals[COSTS]))
 
     def current_costs(self) -> DataFrame:
         """The same costs that a full reload would keep, each with the increment that brought it."""
@@ -91,27 +144,19 @@ class CostMerge(IncrementalJob):
         return kept.selectExpr("cost_id", ORDER, *COSTS.columns[1:], "increment_no")
 
     def quarantined(self) -> DataFrame:
-        return self.store.latest().read(self.quarantine.name)
+        return self.quarantine.rows(self.store.latest())
 
 
 class WorkerDimension(IncrementalJob):
     """The worker dimension with stable keys: attributes are overwritten, a key never changes."""
 
-    source = WORKERS
-    workers = KeyedTable.last_rows_of(
-        WORKERS, "increment_no int", "worker_key int", "first_increment int"
-    )
+    sources = (WORKERS,)
+    workers = LastRows(WORKERS, "increment_no int", "worker_key int", "first_increment int")
     tables = (workers,)
 
-    def merge(self, draft: Draft, arrivals: DataFrame) -> None:
-        stored = draft.read(self.workers.name)
-        (last_key,) = stored.selectExpr("coalesce(max(worker_key), 0)").first()
-        newcomers_first = [F.isnotnull("before"), F.asc_nulls_last("after.worker_id")]
-        changes = number_rows(self.workers.changes(draft, arrivals), newcomers_first, "position")
-        key = F.expr(f"coalesce(before.worker_key, int({last_key} + position))")
-        first = F.coalesce("before.first_increment", "after.increment_no")
-        keyed = F.col("after").withField("worker_key", key).withField("first_increment", first)
-        self.workers.apply(draft, changes.select("before", keyed.alias("after")))
+    def merge(self, draft: Draft, arrivals: Arrivals) -> None:
+        changes = self.workers.changes(draft, arrivals[WORKERS])
+        self.workers.apply(draft, with_stable_keys(draft, DIM_WORKER, changes))
 
     def current_workers(self) -> DataFrame:
         return self.workers.rows(self.store.latest()).selectExpr(
@@ -119,28 +164,42 @@ class WorkerDimension(IncrementalJob):
         )
 
 
+class ProjectHistory(IncrementalJob):
+    """Every project's versions. An increment closes and adds those of its own projects only."""
+
+    sources = (PROJECTS,)
+    versions = GroupSummary("project_history", HISTORY_SCHEMA, PROJECTS.record_key)
+    tables = (versions,)
+
+    def merge(self, draft: Draft, arrivals: Arrivals) -> None:
+        def extended(projects: DataFrame) -> DataFrame:
+            return extend_history(self.versions.rows_in(draft, projects), arrivals[PROJECTS])
+
+        self.versions.refresh(draft, arrivals[PROJECTS], extended)
+
+    def history(self) -> DataFrame:
+        return self.versions.rows(self.store.latest()).drop(ORDER)
+
+
 class MonthlyCostTotals(IncrementalJob):
     """Actual cost per project and month. A correction leaves its old month and enters its new."""
 
-    source = COSTS
-    costs = KeyedTable.last_rows_of(COSTS)
+    sources = (COSTS,)
+    costs = LastRows(COSTS)
     totals = RunningTotals(
-        "monthly_totals",
-        "project_id string, month_start date",
-        group=("project_id", "month_start"),
-        amounts=("actual_cost_myr",),
+        "monthly_totals", "project_id string, month_start date", amounts=["actual_cost_myr"]
     )
     tables = (costs, totals)
 
-    def merge(self, draft: Draft, arrivals: DataFrame) -> None:
-        changes = as_loaded(valid_rows(self.costs.upsert(draft, arrivals)), COSTS)
+    def merge(self, draft: Draft, arrivals: Arrivals) -> None:
+        changes = as_loaded(valid_rows(self.costs.upsert(draft, arrivals[COSTS])), COSTS)
         self.totals.add(draft, changes.selectExpr("*", month_start("cost_date")))
 
     def restatement(self, before: Snapshot, after: Snapshot) -> DataFrame:
         """The project months whose count or sum differs between two versions of the totals."""
         versions = union_all(
-            snapshot.read(self.totals.name).selectExpr(
-                *self.totals.group,
+            self.totals.rows(snapshot).selectExpr(
+                *self.totals.key,
                 f"row_count AS rows_{side}",
                 f"actual_cost_myr AS actual_{side}_myr",
             )
@@ -148,22 +207,23 @@ class MonthlyCostTotals(IncrementalJob):
         )
         figures = ["rows_before", "rows_after", "actual_before_myr", "actual_after_myr"]
         months = summarize(
-            versions, self.totals.group, **{name: f"coalesce(max({name}), 0)" for name in figures}
+            versions, self.totals.key, **{name: f"coalesce(max({name}), 0)" for name in figures}
         )
         return months.where(
             "rows_before <> rows_after OR actual_before_myr <> actual_after_myr"
         ).selectExpr(
-            *self.totals.group,
+            *self.totals.key,
             "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed' "
             "ELSE 'changed' END AS change_type",
             *figures,
         )
 
 
-def _landed(raw: DataFrame, start: int | None, end: int | None) -> DataFrame:
+def _landed(batch: Batch, source: Source, start: Watermark, end: Watermark) -> DataFrame:
     """Compare the bare column with constants, so that the scan skips files of other increments."""
-    if start is not None:
-        raw = raw.where(f"{RECEIVED_AT} >= timestamp_micros({start})")
-    if end is not None:
-        raw = raw.where(f"{RECEIVED_AT} < timestamp_micros({end})")
+    raw = batch.raw(source)
+    if source.name in start:
+        raw = raw.where(f"{RECEIVED_AT} >= timestamp_micros({start[source.name]})")
+    if source.name in end:
+        raw = raw.where(f"{RECEIVED_AT} <= timestamp_micros({end[source.name]})")
     return raw

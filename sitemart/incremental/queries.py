@@ -1,20 +1,29 @@
 """Entry points that take the Parquet sources in ``source_dir`` through increments from scratch.
 
-Every increment is run by a new job object, which knows only what is stored.
+Every increment is run by a new job object, which knows only what is stored. The tables go to
+``output_dir``, or else to a new folder in scratch space.
 """
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from operator import methodcaller
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitemart.incremental.history import project_history
-from sitemart.incremental.jobs import CostMerge, IncrementalJob, MonthlyCostTotals, WorkerDimension
-from sitemart.model.sources import COSTS, PROJECTS
+from sitemart.incremental.jobs import (
+    CostMerge,
+    IncrementalJob,
+    MonthlyCostTotals,
+    ProjectHistory,
+    WorkerDimension,
+)
+from sitemart.incremental.star import IncrementalStar
+from sitemart.model.sources import PROJECTS
 from sitemart.plans.batch import Batch
-from sitemart.sources.parquet import read_source
-from sitemart.storage.scratch import scratch_dir
+from sitemart.storage.scratch import scratch_dir, temporary_stages
+from sitemart.warehouse.runs import FolderLedger
 
 Job = TypeVar("Job", bound=IncrementalJob)
 
@@ -22,45 +31,88 @@ PERIOD_CLOSES = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 7, 1, tzinfo=U
 
 
 def incremental_cost_merge(
-    spark: SparkSession, source_dir: str, closes: Sequence[datetime] = PERIOD_CLOSES
+    spark: SparkSession,
+    source_dir: str,
+    closes: Sequence[datetime] = PERIOD_CLOSES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Merge costs up to each close and then the rest, and replay the last closed period."""
-    job = _catch_up(CostMerge, spark, source_dir, closes)
-    job.replay(read_source(spark, source_dir, COSTS), increment_no=len(closes))
+    batch = Batch.from_parquet(spark, source_dir)
+    job = _catch_up(CostMerge, batch, closes, output_dir)
+    job.replay(batch, increment_no=len(closes))
     return job.current_costs()
 
 
 def incremental_worker_upsert(
-    spark: SparkSession, source_dir: str, closes: Sequence[datetime] = PERIOD_CLOSES
+    spark: SparkSession,
+    source_dir: str,
+    closes: Sequence[datetime] = PERIOD_CLOSES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Upsert workers up to each close and then the rest; all keep the key first given."""
-    return _catch_up(WorkerDimension, spark, source_dir, closes).current_workers()
+    batch = Batch.from_parquet(spark, source_dir)
+    return _catch_up(WorkerDimension, batch, closes, output_dir).current_workers()
+
+
+def incremental_star_load(
+    spark: SparkSession,
+    source_dir: str,
+    closes: Sequence[datetime] = PERIOD_CLOSES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Keep the whole star current in recorded increments, and trace every stored row's keys."""
+    batch, folder = Batch.from_parquet(spark, source_dir), output_dir or scratch_dir(spark, "star")
+    runs = FolderLedger(spark, f"{folder}/runs")
+    steps = [methodcaller("advance", batch, until) for until in (*closes, None)]
+    for step in (*steps, methodcaller("replay", batch, len(closes))):
+        with runs.recording({"raw_data_dir": source_dir}) as counts:
+            noted = step(IncrementalStar(spark, folder)).properties
+            counts.update(source_rows=noted["source_rows"], rejected_rows=noted["invalid_rows"])
+    return IncrementalStar(spark, folder).lineage()
 
 
 def monthly_cost_restatement(
-    spark: SparkSession, source_dir: str, close: datetime = PERIOD_CLOSES[-1]
+    spark: SparkSession,
+    source_dir: str,
+    close: datetime = PERIOD_CLOSES[-1],
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The project months whose stored totals are changed by the costs landed since a close."""
-    costs = read_source(spark, source_dir, COSTS)
-    folder = scratch_dir(spark, "monthly_costs")
-    as_closed = MonthlyCostTotals(spark, folder).advance(costs, close)
+    batch = Batch.from_parquet(spark, source_dir)
+    folder = output_dir or scratch_dir(spark, "monthly_costs")
+    as_closed = MonthlyCostTotals(spark, folder).advance(batch, close)
     job = MonthlyCostTotals(spark, folder)
-    return job.restatement(as_closed, job.advance(costs))
+    return job.restatement(as_closed, job.advance(batch))
 
 
-def scd2_project_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def scd2_project_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every project's versions of name, status, end date and budget, and return them."""
-    history = project_history(Batch.from_parquet(spark, source_dir).cleaned(PROJECTS))
-    folder = scratch_dir(spark, "project_history")
-    history.write.parquet(folder)
+    folder = output_dir or scratch_dir(spark, "project_history")
+    with temporary_stages():
+        history = project_history(Batch.from_parquet(spark, source_dir).cleaned(PROJECTS))
+        history.write.parquet(folder)
     return spark.read.schema(history.schema).parquet(folder)
 
 
+def scd2_incremental_update(
+    spark: SparkSession,
+    source_dir: str,
+    closes: Sequence[datetime] = PERIOD_CLOSES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Extend the stored project history up to each close and then to the end, and replay one."""
+    batch = Batch.from_parquet(spark, source_dir)
+    job = _catch_up(ProjectHistory, batch, closes, output_dir)
+    job.replay(batch, increment_no=len(closes))
+    return job.history()
+
+
 def _catch_up(
-    job_type: type[Job], spark: SparkSession, source_dir: str, closes: Sequence[datetime]
+    job_type: type[Job], batch: Batch, closes: Sequence[datetime], output_dir: str | None
 ) -> Job:
-    raw = read_source(spark, source_dir, job_type.source)
-    folder = scratch_dir(spark, job_type.source.name)
+    folder = output_dir or scratch_dir(batch.spark, "increments")
     for until in (*closes, None):
-        job_type(spark, folder).advance(raw, until)
-    return job_type(spark, folder)
+        job_type(batch.spark, folder).advance(batch, until)
+    return job_type(batch.spark, folder)

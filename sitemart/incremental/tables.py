@@ -1,154 +1,147 @@
-"""Kinds of stored table that an increment or a micro-batch can update within one commit."""
+"""Kinds of stored table that an increment or a micro-batch can update within one commit.
+
+Each is kept in hash partitions, sorted by key within them. An update reads and writes only the
+partitions that its rows fall into. Those rows are read more than once, so pass stored tables.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from sitemart.concurrency import for_each
 from sitemart.functions.numbers import total
 from sitemart.model.spec import ORDER, Source
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.changelog import SIGN, find_changes, narrow_to, rows_in_effect, signed_rows
+from sitemart.operators.changelog import REVISION, SIGN, find_changes, latest_entries, signed_rows
 from sitemart.operators.dedup import last_per_key
 from sitemart.operators.joins import join_on
 from sitemart.plans.cleaning import REJECT_REASON, REJECTED, quarantined_rows
-from sitemart.storage.snapshots import Draft, Snapshot
-
-MAX_FOLDERS = 64
-"""A table that has grown by this many appends is rewritten as one folder."""
+from sitemart.storage.snapshots import Draft, Snapshot, SnapshotStore
 
 
-class StoredTable(Protocol):
-    """What a store needs to know about a table."""
+class StoredTable:
+    """Rows sorted by ``key``, in the partitions of ``partition_by`` or else of the whole key."""
 
-    @property
-    def name(self) -> str: ...
+    def __init__(
+        self, name: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> None:
+        self.name, self.schema, self.key = name, schema, key
+        self._partition_by = partition_by or key
 
-    @property
-    def schema(self) -> str: ...
+    def rows(self, snapshot: Snapshot) -> DataFrame:
+        """The table as readers see it."""
+        return self._folded(snapshot.read(self.name))
 
+    def rows_in(self, snapshot: Snapshot, groups: DataFrame) -> DataFrame:
+        """The rows that belong to one of ``groups``, whose columns decide their partitions."""
+        return self._folded(join_on(self._near(snapshot, groups), groups, groups.columns, "semi"))
 
-@dataclass(frozen=True)
-class PlainTable:
-    """Rows without a key."""
+    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` without reading any, and return them as stored."""
+        return draft.append(self.name, rows, self._partition_by, self.key)
+
+    def append_unseen(self, draft: Draft, rows: DataFrame) -> None:
+        """Add those of ``rows`` whose key is not here yet."""
+        self.append(draft, join_on(rows, self._near(draft, rows), self.key, "anti"))
+
+    def compact(self, draft: Draft, max_folders: int) -> None:
+        """Rewrite as one folder each partition that appends have spread over more than allowed."""
+        counts = draft.folders_per_partition(self.name)
+        scattered = {partition for partition, folders in counts.items() if folders > max_folders}
+        self._rewrite(draft, scattered, self._folded)
+
+    def _folded(self, entries: DataFrame) -> DataFrame:
+        """The stored entries without those that later ones have made obsolete."""
+        return entries
+
+    def _touched(self, snapshot: Snapshot, rows: DataFrame) -> set[int]:
+        partitions = rows.select(snapshot.partition(self._partition_by)).distinct()
+        return {partition for (partition,) in partitions.collect()}
+
+    def _near(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+        """The entries of the partitions that ``rows`` fall into."""
+        is_empty = not snapshot.paths(self.name)
+        return snapshot.read(self.name, None if is_empty else self._touched(snapshot, rows))
+
+    def _rewrite(
+        self, draft: Draft, partitions: set[int], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        if partitions:
+            rows = change(draft.read(self.name, partitions))
+            draft.drop_partitions(self.name, partitions)
+            self.append(draft, rows)
 
-    name: str
-    schema: str
 
-    def rows(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read(self.name)
+class LatestTable(StoredTable):
+    """The row with the greatest ``order`` for each key, for writers that need no earlier row."""
 
-    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
-        if len(draft.paths(self.name)) >= MAX_FOLDERS:
-            draft.replace(self.name, self.rows(draft))
-        return draft.append(self.name, rows)
+    def __init__(self, name: str, schema: str, key: Sequence[str], order: str) -> None:
+        super().__init__(name, schema, key)
+        self._order = order
 
+    def _folded(self, entries: DataFrame) -> DataFrame:
+        return last_per_key(entries, self.key, self._order)
 
-@dataclass(frozen=True)
-class LatestTable(PlainTable):
-    """The row with the greatest ``order`` for each key, for writers that need no earlier row.
 
-    An append reads nothing that is stored; older rows are left out when the table is read.
-    """
+class QuarantineTable(LatestTable):
+    """Every invalid row that ever arrived from a source, once, with the reason."""
 
-    key: tuple[str, ...]
-    order: str
+    def __init__(self, source: Source) -> None:
+        schema = f"{ORDER} bigint, {source.cleaned_schema}, {REJECT_REASON} string"
+        super().__init__(f"{source.name}_quarantine", schema, [ORDER], ORDER)
+        self._source = source
 
-    def rows(self, snapshot: Snapshot) -> DataFrame:
-        return last_per_key(snapshot.read(self.name), self.key, self.order)
+    def add(self, draft: Draft, cleaned: DataFrame) -> None:
+        """Set aside those of the cleaned rows that are invalid."""
+        self.append(draft, quarantined_rows(cleaned, self._source))
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """The row with the greatest ``order`` for each key, stored as a log of changes.
+class LastRows(StoredTable):
+    """A source's cleaned last rows with any ``extra_columns``, stored as a log of changes.
 
-    An upsert scans the log at most once and writes only the keys that change.
+    Rejected ones are stored too. They stand for a withdrawn record, and keep an older valid row
+    from bringing it back when that arrives late or again. A record's id alone decides its
+    partition, so that the days of one project lie together.
     """
 
-    name: str
-    columns: str
-    key: tuple[str, ...]
-    order: str = ORDER
-
-    @classmethod
-    def last_rows_of(cls, source: Source, *extra_columns: str) -> KeyedTable:
-        """A source's cleaned last rows.
-
-        Rejected ones are stored too. They stand for a withdrawn record, and keep an older valid
-        row from bringing it back when that arrives late or again.
-        """
+    def __init__(self, source: Source, *extra_columns: str) -> None:
         columns = [f"{ORDER} bigint", source.cleaned_schema, f"{REJECTED} boolean", *extra_columns]
-        return cls(source.name, ", ".join(columns), source.record_key)
-
-    @property
-    def schema(self) -> str:
-        return f"{self.columns}, {SIGN} int"
-
-    def rows(self, snapshot: Snapshot) -> DataFrame:
-        """The current row of each key."""
-        return rows_in_effect(snapshot.read(self.name), self.key, self.order)
-
-    def rows_in(self, snapshot: Snapshot, groups: DataFrame) -> DataFrame:
-        """The current rows that belong to one of the distinct ``groups``."""
-        log = join_on(snapshot.read(self.name), groups, groups.columns, "left_semi")
-        return rows_in_effect(log, self.key, self.order)
+        schema = ", ".join([*columns, f"{SIGN} int", f"{REVISION} bigint"])
+        super().__init__(source.name, schema, source.record_key, source.record_key[:1])
 
     def changes(self, snapshot: Snapshot, arrivals: DataFrame) -> DataFrame:
         """What ``arrivals`` would change, as ``before`` and ``after`` structs."""
-        log = snapshot.read(self.name)
-        if snapshot.paths(self.name):
-            log = narrow_to(log, arrivals, self.key)
-        return find_changes(log, arrivals, self.key, self.order)
+        return find_changes(self._near(snapshot, arrivals), arrivals, self.key, ORDER)
 
     def apply(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Store ``changes`` and return them as signed rows."""
-        if len(draft.paths(self.name)) >= MAX_FOLDERS:
-            draft.replace(self.name, self.rows(draft).selectExpr("*", f"1 AS {SIGN}"))
-        return draft.append(self.name, signed_rows(changes))
+        return self.append(draft, signed_rows(changes, draft.version))
 
     def upsert(self, draft: Draft, arrivals: DataFrame) -> DataFrame:
         """Insert new keys and update known ones, and return the changes as signed rows."""
         return self.apply(draft, self.changes(draft, arrivals))
 
-
-@dataclass(frozen=True)
-class QuarantineTable:
-    """Every invalid row that ever arrived from a source, once, with the reason."""
-
-    source: Source
-    name: str = "quarantine"
-
-    @property
-    def schema(self) -> str:
-        return f"{ORDER} bigint, {self.source.cleaned_schema}, {REJECT_REASON} string"
-
-    def add(self, draft: Draft, cleaned: DataFrame) -> None:
-        """Set aside those of the cleaned rows that are invalid and not here yet."""
-        invalid = quarantined_rows(cleaned, self.source)
-        unseen = invalid.join(draft.read(self.name), ORDER, "left_anti")
-        PlainTable(self.name, self.schema).append(draft, unseen)
+    def _folded(self, entries: DataFrame) -> DataFrame:
+        return latest_entries(entries, self.key)
 
 
-@dataclass(frozen=True)
-class RunningTotals:
-    """A ``row_count`` and sums of ``amounts`` per group, moved by signed rows alone.
+class RunningTotals(StoredTable):
+    """A ``row_count`` and sums of ``amounts`` per key, moved by signed rows alone.
 
     Each sum carries the number of its values, so that it is null again once all are taken back.
     """
 
-    name: str
-    group_columns: str
-    group: tuple[str, ...]
-    amounts: tuple[str, ...]
-
-    @property
-    def schema(self) -> str:
-        sums = (f"{amount} decimal(28,2), {amount}_values bigint" for amount in self.amounts)
-        return ", ".join([self.group_columns, "row_count bigint", *sums])
+    def __init__(
+        self, name: str, key_schema: str, amounts: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> None:
+        sums = (f"{amount} decimal(28,2), {amount}_values bigint" for amount in amounts)
+        key = [column.split()[0] for column in key_schema.split(", ")]
+        schema = ", ".join([key_schema, "row_count bigint", *sums])
+        super().__init__(name, schema, key, partition_by)
+        self.amounts = amounts
 
     def add(self, draft: Draft, signed: DataFrame) -> None:
         """Add the rows that came into effect and take back the displaced ones."""
@@ -158,22 +151,44 @@ class RunningTotals:
             deltas += [f"{SIGN} * {amount} AS {amount}", f"nvl2({amount}, {SIGN}, 0) AS {values}"]
             measures[amount] = f"CASE WHEN sum({values}) > 0 THEN {total(amount)} END"
             measures[values] = f"sum({values})"
-        entries = draft.read(self.name).unionByName(signed.selectExpr(*self.group, *deltas))
-        draft.replace(self.name, summarize(entries, self.group, **measures).where("row_count > 0"))
 
+        def moved(totals: DataFrame) -> DataFrame:
+            entries = totals.unionByName(signed.selectExpr(*self.key, *deltas))
+            return summarize(entries, self.key, **measures).where("row_count > 0")
+
+        self._rewrite(draft, self._touched(draft, signed), moved)
 
-@dataclass(frozen=True)
-class GroupSummary:
-    """One row per group, for measures that cannot be taken back, such as a latest value."""
 
-    name: str
-    schema: str
-    group: tuple[str, ...]
+class GroupSummary(StoredTable):
+    """Rows that are worked out per key, for what cannot be taken back, such as a latest value."""
 
     def refresh(
         self, draft: Draft, changed: DataFrame, recompute: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the groups that ``changed`` rows touch with what ``recompute`` gives for them."""
-        touched = changed.select(*self.group).distinct()
-        untouched = join_on(draft.read(self.name), touched, self.group, "left_anti")
-        draft.replace(self.name, untouched.unionByName(recompute(touched)))
+        groups = changed.select(*self.key).distinct()
+
+        def refreshed(rows: DataFrame) -> DataFrame:
+            return join_on(rows, groups, self.key, "anti").unionByName(recompute(groups))
+
+        self._rewrite(draft, self._touched(draft, changed), refreshed)
+
+
+class StoredJob:
+    """A job whose ``tables`` lie in ``folder``; see ``SnapshotStore`` for ``partitions``."""
+
+    tables: ClassVar[tuple[StoredTable, ...]]
+
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None) -> None:
+        self.spark = spark
+        schemas = {table.name: table.schema for table in self.tables}
+        self.store = SnapshotStore(spark, folder, schemas, partitions)
+
+    def compact(self, max_folders: int = 16) -> Snapshot:
+        """Fold the partitions that have grown by many appends. No reader sees a difference.
+
+        This counts as the store's one writer, so schedule it between the job's own runs.
+        """
+        draft = self.store.draft()
+        for_each(self.spark, self.tables, lambda table: table.compact(draft, max_folders))
+        return draft.commit()

@@ -34,8 +34,8 @@ def fingerprints(frames: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
         )
         for name, rows in frames.items()
     )
-    sums = summarize(hashed, ["name"], rows="count(*)", checksum="sum(CAST(digest AS decimal(28)))")
-    found = {name: (rows, int(checksum)) for name, rows, checksum in sums.collect()}
+    sums = summarize(hashed, ["name"], size="count(*)", checksum="sum(CAST(digest AS decimal(28)))")
+    found = {name: (size, int(checksum)) for name, size, checksum in sums.collect()}
     return dict.fromkeys(frames, (0, 0)) | found
 
 

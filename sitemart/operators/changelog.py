@@ -1,39 +1,23 @@
 """Upserts as an append-only log of signed rows.
 
-A row with ``sign`` 1 came into effect, and the same row with ``sign`` -1 was displaced. An upsert
-thus writes only what changed, and any sum can be kept current by adding ``sign * value``.
+A row with ``sign`` 1 came into effect, and the same row with ``sign`` -1 was displaced, each in a
+numbered ``revision`` of the log. An upsert thus writes only what changed, and any sum can be kept
+current by adding ``sign * value``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitemart.operators.aggregate import summarize
+from sitemart.operators.dedup import last_per_key, top_per_key
 from sitemart.operators.joins import join_on, union_all
 
 SIGN = "sign"
+REVISION = "revision"
 
-FILTER_WORDS = 2**20
-"""The size of the broadcast key filter in 64-bit words, however many keys it stands for."""
-
-MAX_FILTERED_KEYS = 32 * FILTER_WORDS
-"""With more keys than this, the filter would let about half of all rows through."""
-
-
-def narrow_to(log: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Leave out, without shuffling it, most rows of the log that ``arrivals`` cannot affect.
-
-    The range of the arriving keys goes down to the scan, which skips old history where ids or
-    dates rise over time. Unless the arrivals are counted to be too many, a Bloom filter of their
-    keys then thins out the rest. All rows of arriving keys always remain.
-    """
-    # Bounds travel as text, which carries every date through Python unchanged.
-    extremes = (f"array(string(min({column})), string(max({column})))" for column in key)
-    size, *ranges = arrivals.selectExpr("count(*)", *extremes).first()
-    for column, (lowest, highest) in zip(key, ranges, strict=True):
-        log = log.where(F.isnull(column) | F.col(column).between(lowest, highest))
-    return _bloom_filtered(log, arrivals, key) if size <= MAX_FILTERED_KEYS else log
+REVISIT = "revisit"
+"""An optional flag of arrivals that take effect even though the very same row is stored."""
 
 
 def find_changes(log: DataFrame, arrivals: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -41,43 +25,34 @@ def find_changes(log: DataFrame, arrivals: DataFrame, key: Sequence[str], order:
 
     The row with the greatest ``order`` wins, whenever it arrives, so late rows and replays change
     nothing. ``before`` is null for a new key.
+
+    ``arrivals`` is read twice, so pass a stored table; while it is small, Spark broadcasts its keys
+    and the rest of the log is never shuffled. A key's window holds one arrival and one row for
+    each revision that changed it, however hot the key is.
     """
-    stored = _entered(log)
-    candidates = union_all(
-        [stored.selectExpr("*", "true AS _stored"), arrivals.selectExpr("*", "false AS _stored")]
-    )
-    last = f"max_by(struct({', '.join(stored.columns)}), {order})"
-    compared = summarize(
-        candidates,
-        key,
-        before=f"{last} FILTER (WHERE _stored)",
-        after=f"{last} FILTER (WHERE NOT _stored)",
+    stored = join_on(_entered(log), arrivals.select(*key), key, "left_semi")
+    row = F.struct(*stored.drop(REVISION).columns)
+    wins_ties = REVISIT if REVISIT in arrivals.columns else "false"
+    ranked = arrivals.withColumn("_precedence", F.expr(f"if({wins_ties}, 1, -1)"))
+    newest = top_per_key(ranked, key, [F.desc(order), F.desc("_precedence")], 1, "_recency")
+    versions = Window.partitionBy(*key).orderBy(order, "_precedence", REVISION)
+    compared = union_all([stored.withColumn("_precedence", F.lit(0)), newest]).select(
+        F.lag(row).over(versions).alias("before"),
+        row.alias("after"),
+        ((F.col("_precedence") != 0) & F.lead("_precedence").over(versions).isNull()).alias("wins"),
     )
-    changed = compared.where(f"before IS NULL OR after.{order} > before.{order}")
-    return changed.select("before", "after")
+    return compared.where("wins").drop("wins")
 
 
-def signed_rows(changes: DataFrame) -> DataFrame:
+def signed_rows(changes: DataFrame, revision: int) -> DataFrame:
     """The log entries that record ``changes``."""
-    entries = changes.selectExpr(f"stack(2, before, -1, after, 1) AS (entry, {SIGN})")
-    return entries.where("entry IS NOT NULL").select("entry.*", SIGN)
-
-
-def rows_in_effect(log: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The rows that entered and were not displaced: one for each key."""
-    version = [*key, order]
-    displaced = log.where(f"{SIGN} = -1").select(*version)
-    return join_on(_entered(log), displaced, version, "left_anti")
+    entries = changes.selectExpr(f"explode(map(-1, before, 1, after)) AS ({SIGN}, entry)")
+    return entries.dropna().selectExpr("entry.*", SIGN, f"{revision}L AS {REVISION}")
 
 
-def _bloom_filtered(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A key's hash picks one word of the filter and three bits in it."""
-    digest = f"xxhash64({', '.join(key)})"
-    word = f"pmod({digest} >> 18, {FILTER_WORDS}) AS _word"
-    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {start}) & 63))" for start in (0, 6, 12))
-    words = summarize(wanted, [word], _bits=f"bit_or({bits})")
-    probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word")
-    return probed.where(f"(({bits}) & ~_bits) = 0").drop("_word", "_bits")
+def latest_entries(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The entry in effect for each key. They are a whole log themselves."""
+    return last_per_key(log.where(f"{SIGN} = 1"), key, REVISION)
 
 
 def _entered(log: DataFrame) -> DataFrame:

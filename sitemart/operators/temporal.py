@@ -40,29 +40,38 @@ def label_runs(
     return opened.withColumn(name, F.max(name).over(by_day))
 
 
-def version_periods(rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
+def version_periods(
+    rows: DataFrame, key: str, time: str, tracked: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """Collapse each key's observations into versions with validity periods.
 
     ``rows`` has one row per key and time. A row opens a version when it is the key's first or
     differs from the row before in a ``tracked`` column. The result has the key, ``version_no``,
-    the tracked columns, ``valid_from`` and an exclusive ``valid_to``, null for the newest.
+    the tracked columns, ``valid_from`` and an exclusive ``valid_to``, null for the newest. A
+    ``carried`` column comes from the opening row, and as ``next_<column>`` from the next version.
 
     Timestamps put no bound on a key's rows, so there is no window per key. Rows are numbered
     across the table instead, and neighbours meet in a join on those evenly spread numbers.
     """
     content = f"struct({', '.join([key, *tracked])})"
-    observed = number_rows(rows.select(key, time, *tracked), [key, time], "_position")
+    columns = [key, time, *tracked, *carried]
+    observed = number_rows(rows.select(*columns), [key, time], "_position")
     changes = _with_neighbour(observed, -1, content).where(f"NOT {content} <=> _neighbour")
 
-    versions = number_rows(changes.select(key, time, *tracked), [key, time], "_position")
+    versions = number_rows(changes.select(*columns), [key, time], "_position")
     firsts = versions.groupBy(key).agg(F.min("_position").alias("_first"))
-    followed = _with_neighbour(versions, 1, f"struct({key}, {time})")
+    followed = _with_neighbour(versions, 1, f"struct({', '.join([key, time, *carried])})")
+    of_next = {"valid_to": time} | {f"next_{column}": column for column in carried}
     return join_on(followed, firsts, [key]).selectExpr(
         key,
         "CAST(_position - _first + 1 AS int) AS version_no",
         *tracked,
         f"{time} AS valid_from",
-        f"CASE WHEN _neighbour.{key} <=> {key} THEN _neighbour.{time} END AS valid_to",
+        *(
+            f"CASE WHEN _neighbour.{key} <=> {key} THEN _neighbour.{column} END AS {name}"
+            for name, column in of_next.items()
+        ),
+        *carried,
     )
 
 

@@ -36,6 +36,11 @@ class View:
         """The view's text over stored tables; ``relations`` says how SQL refers to each."""
         return self.template.format_map(relations)
 
+    def over_tables(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The view over the tables of a star, given by name."""
+        frames = {table.name: tables[table.name] for table in self.tables}
+        return frames[self.fact.name].sparkSession.sql(self.template, **frames)
+
     def over_sources(self, loaded: Mapping[Source, DataFrame]) -> DataFrame:
         """The view straight from loaded source rows, without building the star.
 
@@ -46,7 +51,7 @@ class View:
         frames = {self.fact.name: loaded[self.fact.source].selectExpr("*", *as_keys.values())}
         for d in self.dimensions:
             frames[d.name] = loaded[d.source].selectExpr("*", as_keys[d.natural_key])
-        return frames[self.fact.name].sparkSession.sql(self.template, **frames)
+        return self.over_tables(frames)
 
     def over_batch(self, batch: Batch) -> DataFrame:
         """The view as it would be if ``batch`` were published."""

@@ -21,8 +21,10 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+def materialize(
+    rows: DataFrame, compression: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back, in their own session or in ``reader``.
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint, the copy
     is columnar and has a true size, so later reads prune columns and small ones get broadcast.
@@ -33,7 +35,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     folder = FileSystem(spark, shared).make_temporary_folder(shared)
     _open_stages.get([]).append(folder)
     rows.write.parquet(folder.path, mode="append", compression=compression)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return (reader or spark).read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -3,8 +3,9 @@
 Spark commits one table at a time. To switch several together, a job writes them to new folders
 and then publishes a single small manifest that names the folders in effect::
 
-    <root>/data/<version>-<attempt>/<table>/    written once, never changed
-    <root>/commits/<version>.json               appears by one rename
+    <root>/data/<version>-<attempt>/<table>/             written once, never changed
+    <root>/data/<version>-<attempt>/<table>/part=<n>/    the same, for a table kept in partitions
+    <root>/commits/<version>.json                        appears by one rename
 
 Readers follow the newest manifest, so whatever a stopped job left behind is invisible. Nothing is
 ever deleted: a reader that holds an older snapshot can finish, and retention is left to the
@@ -16,38 +17,54 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitemart.frames import empty_frame
 from sitemart.storage.files import FileSystem
 
+_PARTITION = "part"
+
 
 class SnapshotStore:
-    """A folder of tables that change together. ``schemas`` has the DDL of its Parquet tables."""
+    """A folder of tables that change together. ``schemas`` has the DDL of its Parquet tables.
+
+    ``partitions`` is the number of hash partitions of tables that have them. It defaults to
+    Spark's number of shuffle partitions, and is fixed once the first of them is committed.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schemas: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, str] | None = None,
+        partitions: int | None = None,
     ) -> None:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root)
         self.schemas = dict(schemas or {})
+        self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def latest(self) -> Snapshot:
         """What readers see now: version 0, without tables, before the first commit."""
-        version = self._latest_version()
+        return self.at(self._latest_version())
+
+    def at(self, version: int) -> Snapshot:
+        """The store as a commit left it."""
         return Snapshot(self, version, **self._manifest(version))
 
-    def draft(self) -> Draft:
-        """Start the next version from the latest one."""
-        return Draft(self.latest())
+    def draft(self, like: Snapshot | None = None) -> Draft:
+        """Start the next version from the latest one, or with the contents of an earlier one."""
+        latest = self.latest()
+        return Draft(like or latest, latest.version + 1)
 
     def unreferenced_folders(self, versions_to_keep: int = 2) -> list[str]:
         """The data folders that the newest versions do not use, for an operator to clean up.
@@ -61,12 +78,16 @@ class SnapshotStore:
             for folders in self._manifest(version)["folders"].values()
             for folder in folders
         }
-        stored = {
-            f"{attempt}/{table}"
-            for attempt in self.files.list_names(f"{self.root}/data")
-            for table in self.files.list_names(self.data_path(attempt))
-        }
-        return [self.data_path(folder) for folder in sorted(stored - in_use)]
+
+        def children(parents: Collection[str]) -> set[str]:
+            names = self.files.list_names
+            return {f"{top}/{name}" for top in parents for name in names(self.data_path(top))}
+
+        stored = children(self.files.list_names(f"{self.root}/data"))
+        partly_used = stored & {folder.rpartition("/")[0] for folder in in_use}
+        partitions = {folder for folder in children(partly_used) if f"/{_PARTITION}=" in folder}
+        unused = (stored - partly_used | partitions) - in_use
+        return [self.data_path(folder) for folder in sorted(unused)]
 
     def data_path(self, folder: str) -> str:
         return f"{self.root}/data/{folder}"
@@ -100,13 +121,25 @@ class Snapshot:
     folders: dict[str, list[str]]
     properties: dict[str, Any]
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that make up a table, oldest first."""
-        return [self.store.data_path(folder) for folder in self.folders.get(table, [])]
+    def paths(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders that make up a table, or some of its partitions, oldest first."""
+        return [
+            self.store.data_path(folder)
+            for folder in self.folders.get(table, [])
+            if partitions is None or _partition_of(folder) in partitions
+        ]
 
-    def read(self, table: str) -> DataFrame:
-        """A Parquet table; empty if it was never written."""
-        return self._read(table, self.paths(table))
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """A Parquet table, or some of its partitions; empty if it was never written."""
+        return self._read(table, self.paths(table, partitions))
+
+    def partition(self, key: Sequence[str]) -> Column:
+        """The number of the partition that a row belongs to by its ``key``."""
+        count = self.properties.get("partitions", self.store.partitions)
+        return F.pmod(F.xxhash64(*key), F.lit(count))
+
+    def folders_per_partition(self, table: str) -> Counter[int]:
+        return Counter(map(_partition_of, self.folders.get(table, [])))
 
     def _read(self, table: str, paths: Sequence[str]) -> DataFrame:
         spark, schema = self.store.spark, self.store.schemas[table]
@@ -116,25 +149,43 @@ class Snapshot:
 class Draft(Snapshot):
     """A version in the making. It sees its own writes; nobody else does until ``commit``."""
 
-    def __init__(self, base: Snapshot) -> None:
-        super().__init__(base.store, base.version + 1, deepcopy(base.folders), base.properties)
+    def __init__(self, base: Snapshot, version: int) -> None:
+        super().__init__(base.store, version, deepcopy(base.folders), deepcopy(base.properties))
         self._attempt = f"{self.version:012d}-{uuid4().hex[:12]}"
         self._writes: Counter[str] = Counter()
 
     def new_folder(self, table: str) -> str:
         """The path of a new folder that takes the table's place, for the caller to fill."""
-        self.folders[table] = []
-        return self._add_folder(table)
+        self.folders[table] = [self._unused_folder(table)]
+        return self.paths(table)[0]
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
-        self._write(table, rows, self.new_folder(table))
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table and return them as stored."""
-        path = self._add_folder(table)
-        self._write(table, rows, path)
-        return self._read(table, [path])
+        self._conformed(table, rows).write.parquet(self.new_folder(table))
+
+    def append(
+        self, table: str, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add ``rows`` to the partitions of their ``key``, in ``order``; return them as stored."""
+        self.properties.setdefault("partitions", self.store.partitions)
+        folder = self._unused_folder(table)
+        (
+            self._conformed(table, rows)
+            .withColumn(_PARTITION, self.partition(key))
+            .hint("rebalance", _PARTITION)
+            .sortWithinPartitions(_PARTITION, *order)
+            .write.partitionBy(_PARTITION)
+            .parquet(self.store.data_path(folder))
+        )
+        names = sorted(self.store.files.list_names(self.store.data_path(folder)))
+        added = [f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
+        self.folders.setdefault(table, []).extend(added)
+        return self._read(table, list(map(self.store.data_path, added)))
+
+    def drop_partitions(self, table: str, partitions: Collection[int]) -> None:
+        """Leave these partitions out of the new version. Their files stay for its predecessors."""
+        folders = self.folders.get(table, [])
+        self.folders[table] = [f for f in folders if _partition_of(f) not in partitions]
 
     def commit(self, **properties: Any) -> Snapshot:
         """Publish every change at once. It fails if another writer took this version."""
@@ -144,13 +195,15 @@ class Draft(Snapshot):
         self.store.files.move(unpublished, self.store.manifest_path(self.version))
         return Snapshot(self.store, self.version, **manifest)
 
-    def _add_folder(self, table: str) -> str:
+    def _unused_folder(self, table: str) -> str:
         self._writes[table] += 1
         repeat = f"-{self._writes[table]}" if self._writes[table] > 1 else ""
-        folder = f"{self._attempt}/{table}{repeat}"
-        self.folders.setdefault(table, []).append(folder)
-        return self.store.data_path(folder)
+        return f"{self._attempt}/{table}{repeat}"
 
-    def _write(self, table: str, rows: DataFrame, path: str) -> None:
+    def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self.store.schemas[table])
-        rows.selectExpr(*schema.names).to(schema).write.parquet(path)
+        return rows.selectExpr(*schema.names).to(schema)
+
+
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition(f"/{_PARTITION}=")[2])

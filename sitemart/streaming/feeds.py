@@ -4,31 +4,31 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sitemart.incremental.tables import StoredTable
+from sitemart.incremental.tables import StoredJob
 from sitemart.model.spec import Source
 from sitemart.plans.cleaning import clean
-from sitemart.storage.snapshots import Draft, SnapshotStore
+from sitemart.session import setting
+from sitemart.storage.scratch import materialize, temporary_stages
+from sitemart.storage.snapshots import Draft
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-class FeedJob(ABC):
+
+class FeedJob(StoredJob, ABC):
     """Tables in ``folder`` that follow the Parquet files landing in ``<feed_dir>/<source>/``.
 
     There is no watermark, because corrections come months late and none may be dropped. Each
     micro-batch is committed together with its number, so one that Spark repeats after a crash is
-    recognised and applied only once.
+    recognised and applied only once. State that can never expire is kept in RocksDB, off the heap.
     """
 
     sources: ClassVar[tuple[Source, ...]]
-    tables: ClassVar[tuple[StoredTable, ...]]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.store = SnapshotStore(spark, folder, {t.name: t.schema for t in self.tables})
-
     def transform(self, feeds: Mapping[Source, DataFrame]) -> DataFrame:
         """The stream whose micro-batches go to ``update``; by default the only cleaned feed."""
         (feed,) = feeds.values()
@@ -36,7 +36,7 @@ class FeedJob(ABC):
 
     @abstractmethod
     def update(self, draft: Draft, batch: DataFrame) -> None:
-        """Apply one micro-batch to the draft's tables."""
+        """Apply one staged micro-batch to the draft's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -58,13 +58,14 @@ class FeedJob(ABC):
         }
         stream = self.transform({source: clean(feed, source) for source, feed in feeds.items()})
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/checkpoint")
             .foreachBatch(self.commit_batch)
             .trigger(**trigger)
-            .start()
         )
+        with setting(self.spark, _STATE_STORE, _ROCKSDB):
+            return writer.start()
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch unless it is already in the store."""
@@ -73,5 +74,7 @@ class FeedJob(ABC):
             # Spark saves a stateful stream's state only when its batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        self.update(draft, batch)
+        with temporary_stages():
+            # The batch's own session may have adaptive execution off; the job's has it as set.
+            self.update(draft, materialize(batch, reader=self.spark))
         draft.commit(batch_id=batch_id)

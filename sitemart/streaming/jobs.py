@@ -9,16 +9,16 @@ from sitemart.functions.dates import utc_date
 from sitemart.functions.numbers import ratio, total
 from sitemart.incremental.tables import (
     GroupSummary,
-    KeyedTable,
+    LastRows,
     LatestTable,
-    PlainTable,
     QuarantineTable,
     RunningTotals,
+    StoredTable,
 )
 from sitemart.model.sources import COSTS, INCIDENTS, PROGRESS, PROJECTS, TRANSACTIONS, USAGE
 from sitemart.model.spec import ORDER, RECEIVED_AT, Source
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.joins import join_on, lookup, union_all
+from sitemart.operators.joins import lookup, union_all
 from sitemart.plans.cleaning import REJECTED, as_loaded, valid_rows
 from sitemart.reports.views import BUDGET_VS_ACTUAL, DELAY_RISK
 from sitemart.storage.snapshots import Draft
@@ -29,7 +29,7 @@ class ProgressIngest(FeedJob):
     """The current valid report for each project day, with invalid rows in quarantine."""
 
     sources = (PROGRESS,)
-    reports = KeyedTable.last_rows_of(PROGRESS)
+    reports = LastRows(PROGRESS)
     quarantine = QuarantineTable(PROGRESS)
     tables = (reports, quarantine)
 
@@ -50,24 +50,25 @@ class ProgressIngest(FeedJob):
         )
 
     def quarantined(self) -> DataFrame:
-        return self.store.latest().read(self.quarantine.name)
+        return self.quarantine.rows(self.store.latest())
 
 
 class BudgetTracker(FeedJob):
     """Each project's spend against budget. A correction takes back what the old row added."""
 
     sources = (COSTS,)
-    costs = KeyedTable.last_rows_of(COSTS)
+    costs = LastRows(COSTS)
     spend = RunningTotals(
         "project_spend",
         "project_id string",
-        group=("project_id",),
         amounts=("planned_cost_myr", "actual_cost_myr", "budget_variance_myr"),
     )
     tables = (costs, spend)
 
-    def __init__(self, spark: SparkSession, folder: str, projects: DataFrame) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, projects: DataFrame, partitions: int | None = None
+    ) -> None:
+        super().__init__(spark, folder, partitions)
         self._projects = projects
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
@@ -75,7 +76,7 @@ class BudgetTracker(FeedJob):
 
     def result(self) -> DataFrame:
         """The budget view only sums cost rows, so a project's totals can stand in for them."""
-        spend = self.store.latest().read(self.spend.name)
+        spend = self.spend.rows(self.store.latest())
         return BUDGET_VS_ACTUAL.over_sources({COSTS: spend, PROJECTS: self._projects})
 
 
@@ -83,18 +84,20 @@ class DelayRiskTracker(FeedJob):
     """Each project's delay risk. If its latest report is withdrawn, the one before counts."""
 
     sources = (PROGRESS,)
-    reports = KeyedTable.last_rows_of(PROGRESS)
+    reports = LastRows(PROGRESS)
     ratings = GroupSummary(
         "ratings",
         "project_id string, project_name string, assessment_date date, "
         "actual_progress_pct decimal(6,2), schedule_variance_pct decimal(7,2), "
         "delay_hours decimal(28,2), delay_risk string",
-        group=("project_id",),
+        key=("project_id",),
     )
     tables = (reports, ratings)
 
-    def __init__(self, spark: SparkSession, folder: str, projects: DataFrame) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, projects: DataFrame, partitions: int | None = None
+    ) -> None:
+        super().__init__(spark, folder, partitions)
         self._projects = projects
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
@@ -105,22 +108,28 @@ class DelayRiskTracker(FeedJob):
         self.ratings.refresh(draft, valid_rows(self.reports.upsert(draft, batch)), rate)
 
     def result(self) -> DataFrame:
-        return self.store.latest().read(self.ratings.name)
+        return self.ratings.rows(self.store.latest())
 
 
 class WeeklyEquipmentHours(FeedJob):
     """Each project's machine hours and fuel per week from Monday. No week is ever closed."""
 
     sources = (USAGE,)
-    usage = KeyedTable.last_rows_of(USAGE, "week_start date")
+    usage = LastRows(USAGE, "week_start date")
+    machine_weeks = RunningTotals(
+        "machine_weeks",
+        "project_id string, week_start date, equipment_id string",
+        amounts=("operating_hours", "idle_hours", "fuel_consumed_litres"),
+        partition_by=("project_id", "week_start"),
+    )
     weeks = GroupSummary(
         "weeks",
         "project_id string, week_start date, usage_rows bigint, machine_count bigint, "
         "operating_hours decimal(28,2), idle_hours decimal(28,2), "
         "fuel_consumed_litres decimal(28,2)",
-        group=("project_id", "week_start"),
+        key=("project_id", "week_start"),
     )
-    tables = (usage, weeks)
+    tables = (usage, machine_weeks, weeks)
 
     def transform(self, feeds: Mapping[Source, DataFrame]) -> DataFrame:
         return feeds[USAGE].withColumn("week_start", F.trunc("usage_date", "week"))
@@ -128,29 +137,30 @@ class WeeklyEquipmentHours(FeedJob):
     def update(self, draft: Draft, batch: DataFrame) -> None:
         def add_up(weeks: DataFrame) -> DataFrame:
             return summarize(
-                as_loaded(valid_rows(self.usage.rows_in(draft, weeks)), USAGE),
-                self.weeks.group,
-                usage_rows="count(*)",
-                machine_count="count(DISTINCT equipment_id)",
-                operating_hours=total("operating_hours"),
-                idle_hours=total("idle_hours"),
-                fuel_consumed_litres=total("fuel_consumed_litres"),
+                self.machine_weeks.rows_in(draft, weeks),
+                self.weeks.key,
+                usage_rows="sum(row_count)",
+                machine_count="count(equipment_id)",
+                **{amount: total(amount) for amount in self.machine_weeks.amounts},
             )
 
-        self.weeks.refresh(draft, valid_rows(self.usage.upsert(draft, batch)), add_up)
+        changes = as_loaded(valid_rows(self.usage.upsert(draft, batch)), USAGE)
+        self.machine_weeks.add(draft, changes)
+        self.weeks.refresh(draft, changes, add_up)
 
     def result(self) -> DataFrame:
-        return self.store.latest().read(self.weeks.name)
+        return self.weeks.rows(self.store.latest())
 
 
 class RejectMonitor(FeedJob):
     """How many rows of each feed landed invalid or late, by UTC day, resends included."""
 
     sources = TRANSACTIONS
-    days = PlainTable(
+    days = StoredTable(
         "days",
         "source_name string, received_date date, row_count bigint, invalid_rows bigint, "
         "late_rows bigint, invalid_ratio double, alert boolean",
+        key=("source_name", "received_date"),
     )
     tables = (days,)
     # Four rows per calendar day are few enough to store anew after every batch.
@@ -159,7 +169,7 @@ class RejectMonitor(FeedJob):
     def __init__(
         self, spark: SparkSession, folder: str, alert_ratio: float = 0.05, late_after_days: int = 7
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, partitions=1)
         self._alert_ratio = alert_ratio
         self._late_after_days = late_after_days
 
@@ -184,10 +194,11 @@ class RejectMonitor(FeedJob):
         return days.withColumns({"invalid_ratio": share, "alert": share >= self._alert_ratio})
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
-        draft.replace(self.days.name, batch)
+        draft.drop_partitions(self.days.name, [0])
+        self.days.append(draft, batch)
 
     def result(self) -> DataFrame:
-        return self.store.latest().read(self.days.name)
+        return self.days.rows(self.store.latest())
 
 
 class IncidentAlerts(FeedJob):
@@ -198,10 +209,11 @@ class IncidentAlerts(FeedJob):
     """
 
     sources = (INCIDENTS,)
-    log = PlainTable(
+    log = StoredTable(
         "alert_log",
         "incident_id string, project_id string, site_id string, city string, severity string, "
         "incident_date date, first_flagged_at timestamp",
+        key=("incident_id",),
     )
     states = LatestTable(
         "alert_states",
@@ -212,8 +224,10 @@ class IncidentAlerts(FeedJob):
     tables = (log, states)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, sites: DataFrame) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, sites: DataFrame, partitions: int | None = None
+    ) -> None:
+        super().__init__(spark, folder, partitions)
         self._sites = sites
 
     def transform(self, feeds: Mapping[Source, DataFrame]) -> DataFrame:
@@ -232,13 +246,11 @@ class IncidentAlerts(FeedJob):
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
         alerts = lookup(batch.select("*", "flagged.*"), self._sites, "site_id", "city")
-        updated = self.states.append(draft, alerts)
-        raised = self.log.rows(draft).select("incident_id")
-        self.log.append(draft, join_on(updated, raised, ["incident_id"], "left_anti"))
+        self.log.append_unseen(draft, self.states.append(draft, alerts))
 
     def result(self) -> DataFrame:
         return self.states.rows(self.store.latest()).drop("rows_seen")
 
     def alert_log(self) -> DataFrame:
         """Each alerted incident exactly once, as it was known when the alert was raised."""
-        return self.store.latest().read(self.log.name)
+        return self.log.rows(self.store.latest())

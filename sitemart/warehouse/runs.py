@@ -5,12 +5,16 @@ view folds the events into one current row per run.
 """
 
 import json
+import logging
 import time
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sitemart.frames import literal_frame
@@ -23,6 +27,8 @@ from sitemart.operators.numbering import median_per_key
 from sitemart.sources.parquet import RUN_EVENT_SCHEMA
 from sitemart.warehouse.catalog import CatalogSchema
 
+logger = logging.getLogger(__name__)
+
 MAX_ERROR_LENGTH = 2_000
 
 SNAPSHOT_SCHEMA = (
@@ -30,7 +36,7 @@ SNAPSHOT_SCHEMA = (
     "warehouse_schema string, cloud_database string, reject_threshold double, batch_size int"
 )
 
-_EVENTS = "etl_run_event"
+EVENT_TABLE = "etl_run_event"
 _HISTORY = "etl_run"
 
 _STORED_EVENT_SCHEMA = RUN_EVENT_SCHEMA.replace("settings_json", "config_snapshot")
@@ -67,35 +73,60 @@ _HISTORY_SQL = f"""
 """
 
 
-class RunLedger:
-    """The table ``etl_run_event`` and the view ``etl_run`` of a warehouse schema."""
-
-    def __init__(self, schema: CatalogSchema) -> None:
-        self._schema = schema
+class RunLedger(ABC):
+    """Where runs are recorded."""
 
-    def create(self, location: str | None = None) -> None:
-        """Set the ledger up, keeping any events that it already has."""
-        self._schema.create_table(_EVENTS, _STORED_EVENT_SCHEMA, location)
-        self._schema.replace_view(
-            _HISTORY, _HISTORY_SQL.format(events=self._schema.qualify(_EVENTS))
-        )
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
 
     def record(self, events: DataFrame) -> None:
         """Append reported events, without anything that must not be stored."""
-        sanitize_events(events).write.insertInto(self._schema.qualify(_EVENTS))
+        self._store(sanitize_events(events))
 
     def open_run(self, run_id: str, settings: Mapping[str, Any]) -> None:
         self._record_one(run_id, "RUNNING", settings_json=json.dumps(settings))
 
-    def close_succeeded(self, run_id: str, source_rows: int, rejected_rows: int) -> None:
+    def close_succeeded(
+        self, run_id: str, source_rows: int | None = None, rejected_rows: int | None = None
+    ) -> None:
         self._record_one(run_id, "SUCCESS", source_rows=source_rows, rejected_rows=rejected_rows)
 
     def close_failed(self, run_id: str, error_message: str) -> None:
         self._record_one(run_id, "FAILED", error_message=error_message)
 
+    @contextmanager
+    def failing_on_error(self, run_id: str) -> Iterator[None]:
+        """Close the run as failed if the block raises. A broken ledger never hides that error."""
+        try:
+            yield
+        except Exception as error:
+            logger.error("The run failed. %s", error, extra={"run_id": run_id})
+            try:
+                self.close_failed(run_id, str(error))
+            except Exception as ledger_error:
+                error.add_note(f"The run history could not record this failure: {ledger_error}")
+            raise
+
+    @contextmanager
+    def recording(self, settings: Mapping[str, Any]) -> Iterator[dict[str, int]]:
+        """Record a block as one run. It gets a dict to put the counts of its success in."""
+        run_id, counts = str(uuid4()), {}
+        self.open_run(run_id, settings)
+        with self.failing_on_error(run_id):
+            yield counts
+        self.close_succeeded(run_id, **counts)
+
     def history(self) -> DataFrame:
         """One current row for each run that was opened."""
-        return self._schema.read(_HISTORY)
+        return self._spark.sql(_HISTORY_SQL, events=self._stored())
+
+    @abstractmethod
+    def _store(self, events: DataFrame) -> None:
+        """Append sanitized events."""
+
+    @abstractmethod
+    def _stored(self) -> DataFrame:
+        """All events so far."""
 
     def _record_one(self, run_id: str, status: str, **details: Any) -> None:
         event = {
@@ -106,7 +137,40 @@ class RunLedger:
             **details,
         }
         row = [event.get(name) for name in StructType.fromDDL(RUN_EVENT_SCHEMA).names]
-        self.record(literal_frame(self._schema.spark, [row], RUN_EVENT_SCHEMA))
+        self.record(literal_frame(self._spark, [row], RUN_EVENT_SCHEMA))
+
+
+class CatalogLedger(RunLedger):
+    """The table ``etl_run_event`` and the view ``etl_run`` of a warehouse schema."""
+
+    def __init__(self, schema: CatalogSchema) -> None:
+        super().__init__(schema.spark)
+        self._schema, self._events = schema, schema.qualify(EVENT_TABLE)
+
+    def create(self, location: str | None = None) -> None:
+        """Set the ledger up, keeping any events that it already has."""
+        self._schema.create_table(EVENT_TABLE, _STORED_EVENT_SCHEMA, location)
+        self._schema.replace_view(_HISTORY, _HISTORY_SQL.format(events=self._events))
+
+    def _store(self, events: DataFrame) -> None:
+        events.write.insertInto(self._events)
+
+    def _stored(self) -> DataFrame:
+        return self._spark.table(self._events)
+
+
+class FolderLedger(RunLedger):
+    """Events as Parquet files in a folder, for jobs that need no catalog."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark)
+        self._folder = folder
+
+    def _store(self, events: DataFrame) -> None:
+        events.write.parquet(self._folder, mode="append")
+
+    def _stored(self) -> DataFrame:
+        return self._spark.read.schema(_STORED_EVENT_SCHEMA).parquet(self._folder)
 
 
 def sanitize_events(events: DataFrame) -> DataFrame:

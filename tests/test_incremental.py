@@ -1,20 +1,27 @@
 """Increments: corrections, withdrawals, replays, crashes and compaction."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from sitemart.incremental import tables
-from sitemart.incremental.jobs import CostMerge, MonthlyCostTotals, WorkerDimension
-from sitemart.model.sources import COSTS, WORKERS
+from sitemart.incremental.jobs import CostMerge, MonthlyCostTotals, ProjectHistory, WorkerDimension
+from sitemart.incremental.star import IncrementalStar
+from sitemart.model.sources import COSTS, PROJECTS, WORKERS
+from sitemart.model.star import DIM_WORKER, FACT_COSTS
+from sitemart.plans.batch import Batch
+from sitemart.storage.snapshots import Snapshot
 from tests.comparison import assert_same_rows, tuples
-from tests.one_row_batch import frame, row
+from tests.one_row_batch import Delivery, frame, row
 
 
 def month(number):
     return datetime(2025, number, 1, tzinfo=UTC)
 
 
+def batch_of(spark, source, rows):
+    return Batch.from_frames(spark, {source: frame(spark, source, rows)})
+
+
 @pytest.fixture
 def costs(spark):
     """K1 is withdrawn before an older row of it lands, and K2 moves to another month."""
@@ -25,35 +32,66 @@ def costs(spark):
         row(COSTS, 3, received_at=month(3)),
         row(COSTS, 6, received_at=month(3), cost_id="K2", cost_date="2025-02-03"),
     ]
-    return frame(spark, COSTS, rows)
+    return batch_of(spark, COSTS, rows)
 
 
 def winners(job):
     return tuples(job.current_costs().select("cost_id", "src_order", "increment_no"))
 
 
-def test_neither_late_rows_nor_replays_nor_compaction_revive_a_cost(
-    spark, costs, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+def test_neither_late_rows_nor_replays_nor_compaction_revive_a_cost(spark, costs, tmp_path):
     job = CostMerge(spark, str(tmp_path))
     job.advance(costs, month(2))
     assert winners(job) == [("K1", 1, 1), ("K2", 2, 1)]
     job.advance(costs, month(3))
     assert winners(job) == [("K2", 2, 1)]
     job.advance(costs)
+    compacted = job.compact(max_folders=1)
     job.replay(costs, 1)
     replayed = job.replay(costs, 2)
 
     assert winners(job) == [("K2", 6, 3)]
-    assert len(replayed.paths(COSTS.name)) == 2
+    assert replayed.paths(COSTS.name) == compacted.paths(COSTS.name)
+    assert compacted.read(COSTS.name).count() == 2
     quarantined = job.quarantined().select("src_order", "actual_cost_myr", "reject_reason")
     assert tuples(quarantined) == [(5, -1, "invalid_date_or_negative_cost")]
-    assert job.advance(costs).version == job.advance(costs, month(1)).version == replayed.version
+    assert job.advance(costs, month(1)).properties == replayed.properties
     with pytest.raises(ValueError, match="no increment 4"):
         job.replay(costs, 4)
 
 
+def test_rows_that_appear_at_or_shortly_before_the_watermark_are_merged(spark, tmp_path):
+    job, rows = CostMerge(spark, str(tmp_path)), [row(COSTS, 1, received_at=month(2))]
+    job.advance(batch_of(spark, COSTS, rows))
+    rows.append(row(COSTS, 2, received_at=month(2), cost_id="tied"))
+    rows.append(row(COSTS, 3, received_at=month(2) - timedelta(hours=1), cost_id="slow"))
+    job.advance(batch_of(spark, COSTS, rows))
+    assert winners(job) == [("K1", 1, 1), ("tied", 2, 1)]
+    job.advance(batch_of(spark, COSTS, rows), look_back=timedelta(hours=1))
+    assert len(winners(job)) == 3
+
+
+def test_one_late_correction_reads_and_writes_only_its_partitions(spark, tmp_path, monkeypatch):
+    rows = [row(COSTS, n, cost_id=f"K{n}", project_id=f"P{n}") for n in range(99)]
+    late = rows[7] | {"src_order": 99, "received_at": month(9), "actual_cost_myr": 1.0}
+    batch, job = batch_of(spark, COSTS, [*rows, late]), MonthlyCostTotals(spark, str(tmp_path), 5)
+    before, read, opened = job.advance(batch, month(2)), Snapshot._read, set()
+
+    def recording(snapshot, table, paths):
+        opened.update(paths)
+        return read(snapshot, table, paths)
+
+    monkeypatch.setattr(Snapshot, "_read", recording)
+    after = job.advance(batch)
+
+    for table in job.tables:
+        old, new = (set(snapshot.paths(table.name)) for snapshot in (before, after))
+        assert (len(old), len(old & opened), len(new - old)) == (5, 1, 1)
+    assert set(job.store.unreferenced_folders(1)) & old == old - new != set()
+    restated = tuples(job.restatement(before, after))
+    assert restated == [("P7", date(2025, 1, 1), "changed", 1, 1, 1100, 1)]
+
+
 def test_an_increment_that_dies_halfway_is_invisible_and_then_repeated(spark, costs, tmp_path):
     class Dying(CostMerge):
         def merge(self, draft, arrivals):
@@ -84,7 +122,7 @@ def test_a_worker_keeps_the_first_key_through_updates_and_replays(spark, tmp_pat
         row(WORKERS, 3, received_at=month(2), worker_id="W1"),
         row(WORKERS, 4, received_at=month(2), worker_id="W5", trade=None),
     ]
-    workers, job = frame(spark, WORKERS, rows), WorkerDimension(spark, str(tmp_path))
+    workers, job = batch_of(spark, WORKERS, rows), WorkerDimension(spark, str(tmp_path))
     job.advance(workers, month(2))
     job.advance(workers)
     job.replay(workers, 1)
@@ -93,3 +131,36 @@ def test_a_worker_keeps_the_first_key_through_updates_and_replays(spark, tmp_pat
         job.current_workers().select(*columns).collect(),
         [(1, "W5", "General Worker", 1, 2), (2, None, "Welder", 1, 1), (3, "W1", "Welder", 2, 2)],
     )
+
+
+def test_a_key_beyond_its_type_is_refused_even_without_ansi_mode(spark, tmp_path, set_conf):
+    set_conf("spark.sql.ansi.enabled", False)
+    job = WorkerDimension(spark, str(tmp_path))
+    job.store.draft().commit(last_keys={DIM_WORKER.name: 2**31 - 1})
+    with pytest.raises(OverflowError, match="worker_key"):
+        job.advance(batch_of(spark, WORKERS, [row(WORKERS)]))
+
+
+def test_a_later_row_with_a_tied_time_takes_over_its_version(spark, tmp_path):
+    rows = [row(PROJECTS, 1), row(PROJECTS, 2, received_at=month(2), status="Paused")]
+    job = ProjectHistory(spark, str(tmp_path))
+    job.advance(batch_of(spark, PROJECTS, rows))
+    rows += [row(PROJECTS, n, received_at=month(n - 1), status="Done") for n in (3, 4)]
+    job.advance(batch_of(spark, PROJECTS, rows))
+    versions = job.history().select("status", "valid_to", "opened_increment", "closed_increment")
+    assert tuples(versions) == [("Active", month(2), 1, 2), ("Done", None, 2, None)]
+
+
+def test_a_fact_waits_for_its_member_and_then_reaches_the_views(spark, tmp_path):
+    delivery = Delivery().change(PROJECTS, received_at=month(3))
+    batch = delivery.add(COSTS, cost_id="K2", cost_date="never").batch(spark)
+    job = IncrementalStar(spark, str(tmp_path), partitions=2)
+    job.advance(batch, month(2))
+    waiting = job.current()
+    job.advance(batch)
+    complete = job.current()
+    assert waiting["fact_project_costs"].first()[:2] == (1, None)
+    assert complete["fact_project_costs"].first()[:2] == (1, 1)
+    assert waiting["vw_budget_vs_actual"].isEmpty()
+    assert complete["vw_budget_vs_actual"].first().actual_cost_myr == 1100
+    assert job.quarantined(FACT_COSTS).first().cost_id == "K2"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitemart.frames import empty_frame, literal_frame
 from sitemart.operators import changelog
-from sitemart.operators.aggregate import compare_versions
+from sitemart.operators.aggregate import compare_versions, fingerprints
 from sitemart.operators.dedup import last_per_key
 from sitemart.operators.joins import lookup, star_join
 from sitemart.operators.numbering import median_per_key, number_rows, rank_descending
@@ -124,30 +124,31 @@ def test_versions_open_on_change_and_leave_no_gaps(table, rows):
     assert_same_rows(version_periods(table, "key", "position", ["value"]).collect(), wanted)
 
 
-@pytest.mark.parametrize("filter_limit", [0, 1_000])
-def test_a_change_log_ends_at_the_last_rows_and_its_signs_add_up(
-    spark, rows, monkeypatch, filter_limit
-):
-    monkeypatch.setattr(changelog, "MAX_FILTERED_KEYS", filter_limit)
-    log = empty_frame(spark, f"{SCHEMA}, sign int")
+def test_a_change_log_ends_at_the_last_rows_and_its_signs_add_up(spark, rows):
+    log = empty_frame(spark, f"{SCHEMA}, sign int, revision bigint")
     only_null_keys = [row for row in rows if row[0] is None]
-    for increment in (rows[:20], only_null_keys, [], rows[20:], rows[:20]):
-        arrivals = literal_frame(spark, increment, SCHEMA)
-        related = changelog.narrow_to(log, arrivals, ["key"])
-        changes = changelog.find_changes(related, arrivals, ["key"], "position")
-        log = materialize(log.unionByName(changelog.signed_rows(changes)))
+    for revision, increment in enumerate((rows[:20], only_null_keys, [], rows[20:], rows[:20])):
+        changes = changelog.find_changes(
+            log, literal_frame(spark, increment, SCHEMA), ["key"], "position"
+        )
+        log = materialize(log.unionByName(changelog.signed_rows(changes, revision)))
     last = {row[0]: row for row in sorted(rows, key=lambda row: row[1])}
-    assert_same_rows(changelog.rows_in_effect(log, ["key"], "position").collect(), last.values())
+    in_effect = changelog.latest_entries(log, ["key"]).drop("sign", "revision")
+    assert_same_rows(in_effect.collect(), last.values())
     assert log.selectExpr("sum(sign * position)").first()[0] == sum(row[1] for row in last.values())
-
-
-def test_a_crowded_key_filter_keeps_every_arriving_key_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(changelog, "FILTER_WORDS", 100)
-    arrivals = spark.range(0, 50_000, 100)
-    narrowed = changelog.narrow_to(spark.range(99_000), arrivals, ["id"])
-    remaining = {row.id for row in narrowed.collect()}
-    assert remaining >= set(range(0, 50_000, 100))
-    assert max(remaining) == 49_900 and len(remaining) < 2_000
+    assert log.where("revision = 4").isEmpty()
+
+
+def test_fingerprints_ignore_the_order_of_rows_but_not_the_place_of_a_null(spark):
+    versions = {
+        "one": [("a", None), ("b", "c")],
+        "reordered": [("b", "c"), ("a", None)],
+        "moved": [(None, "a"), ("b", "c")],
+        "empty": [],
+    }
+    frames = {n: literal_frame(spark, rows, "x string, y string") for n, rows in versions.items()}
+    found = fingerprints(frames)
+    assert found["one"] == found["reordered"] != found["moved"] and found["empty"] == (0, 0)
 
 
 def test_comparing_versions_tells_null_from_empty_text(spark):

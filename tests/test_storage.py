@@ -1,11 +1,18 @@
 """Commits are all or nothing, and scratch space is shared."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from sitemart.concurrency import for_each
 from sitemart.frames import literal_frame
-from sitemart.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_dir
+from sitemart.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_dir,
+    temporary_stages,
+)
 from sitemart.storage.snapshots import SnapshotStore
 from tests.comparison import tuples
 
@@ -24,16 +31,16 @@ def test_readers_see_a_draft_only_once_it_is_committed(store, numbers):
     abandoned = store.draft()
     abandoned.replace("b", numbers(9))
     draft = store.draft()
-    draft.append("a", numbers(1))
+    draft.append("a", numbers(1), ["n"])
     assert store.latest().read("a").isEmpty()
     first = draft.commit(note="first")
 
     draft = store.draft()
-    draft.append("a", numbers(2))
+    draft.append("a", numbers(2), ["n"])
     assert tuples(draft.read("a")) == [(1,), (2,)]
     draft.commit()
     assert tuples(first.read("a")) == [(1,)]
-    assert store.latest().properties == {"note": "first"}
+    assert store.latest().properties == {"note": "first", "partitions": 8}
     assert store.latest().read("b").isEmpty()
     assert store.unreferenced_folders() == abandoned.paths("b")
 
@@ -57,6 +64,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, numbers):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_a_block_releases_its_own_stages_but_not_its_result(spark, numbers):
+    earlier = materialize(numbers(1))
+    with temporary_stages() as keep:
+        (inside,) = for_each(spark, [earlier], materialize).values()
+        result = keep(inside)
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (earlier, inside, result)]
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
