@@ -1,4 +1,4 @@
-"""The command line: ``python -m sitemart {load,job} ...``.
+"""The command line: ``python -m sitemart {load,rollback,job} ...``.
 
 Arguments can also come from a file, one per line, given as ``@path``.
 """
@@ -6,6 +6,7 @@ Arguments can also come from a file, one per line, given as ``@path``.
 import argparse
 import json
 import logging
+import os
 from collections.abc import Sequence
 from dataclasses import fields
 
@@ -15,10 +16,15 @@ from sitemart.entry_points import entry_points
 from sitemart.errors import LoadError
 from sitemart.quality.gate import QualitySettings
 from sitemart.session import build_session
-from sitemart.warehouse.load import SOURCE_FORMATS, TARGETS, LoadSettings, run_load
+from sitemart.sinks.jdbc import Database
+from sitemart.warehouse.load import SOURCE_FORMATS, TARGETS, LoadSettings, roll_back, run_load
+from sitemart.warehouse.targets import SnapshotWarehouse
 
 logger = logging.getLogger(__name__)
 
+DATABASE_URL_VARIABLE = "SITEMART_JDBC_URL"
+"""Where the ``database`` target is, kept off the command line because it may hold a password."""
+
 
 class JsonLines(logging.Formatter):
     """One JSON object per log record, with the ``run_id`` of the load that wrote it."""
@@ -53,9 +59,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, **options) -> None:
     """Load a delivery with the given ``LoadSettings`` and ``QualitySettings`` fields."""
     limits = {f.name: options.pop(f.name) for f in fields(QualitySettings) if f.name in options}
+    if DATABASE_URL_VARIABLE in os.environ:
+        options["database"] = Database(os.environ[DATABASE_URL_VARIABLE])
     run_load(spark, LoadSettings(**options, quality=QualitySettings(**limits)))
 
 
+def rollback(
+    spark: SparkSession, warehouse_dir: str, warehouse_schema: str, batch: int | None
+) -> None:
+    """Make an earlier batch of the local target the live one again."""
+    roll_back(SnapshotWarehouse(spark, warehouse_dir, warehouse_schema), batch)
+
+
 def run_job(spark: SparkSession, name: str, source_dir: str, output: str | None) -> None:
     """Run a ready-made job, and store its result as Parquet or else show its first rows."""
     result = entry_points()[name](spark, source_dir)
@@ -77,11 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     loader.add_argument("raw_data_dir", help="folder with the ten sources")
     loader.add_argument("processed_data_dir", help="folder for exports and the quality report")
     loader.add_argument("--source-format", choices=SOURCE_FORMATS)
-    loader.add_argument("--multiline", action="store_true", help="allow line breaks in CSV fields")
+    loader.add_argument(
+        "--split-files", action="store_true", help="split large CSV files; forbids quoted newlines"
+    )
     loader.add_argument("--skip-load", action="store_true", help="check and export only")
     loader.add_argument("--target", dest="warehouse_target", type=str.lower, choices=TARGETS)
     loader.add_argument("--warehouse-dir", help="folder of the local target")
-    loader.add_argument("--warehouse-schema", help="schema of the local target")
+    loader.add_argument("--warehouse-schema", help="schema of the local or database target")
     loader.add_argument("--cloud-database", help="Spark catalog of the cloud target")
     loader.add_argument("--cloud-schema", help="schema of the cloud target")
     loader.add_argument("--batch-size", type=int, help="rows per chunk for the cloud target")
@@ -91,6 +108,12 @@ def _parser() -> argparse.ArgumentParser:
             f"--{limit.name.replace('_', '-')}", type=float, help=f"default {limit.default}"
         )
 
+    back = commands.add_parser("rollback", help="return to a batch that was published before")
+    back.set_defaults(command=rollback)
+    back.add_argument("warehouse_dir")
+    back.add_argument("--warehouse-schema", default=LoadSettings.warehouse_schema)
+    back.add_argument("--batch", type=int, help="default: the one before the live one")
+
     job = commands.add_parser("job", help="run a report, audit or other job on Parquet sources")
     job.set_defaults(command=run_job)
     job.add_argument("name", choices=sorted(entry_points()), metavar="name", help="%(choices)s")

@@ -37,10 +37,10 @@ class Batch:
         return cls(spark, partial(read_source, spark, folder))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, *, multiline: bool = False) -> Batch:
+    def from_csv(cls, spark: SparkSession, folder: str, *, split_files: bool = False) -> Batch:
         """The batch in the ``<source>.csv`` files or folders of ``folder``; it needs all ten."""
         locations = locate_sources(spark, folder, "csv")
-        return cls.from_frames(spark, read_csv_sources(spark, locations, multiline=multiline))
+        return cls.from_frames(spark, read_csv_sources(spark, locations, split_files=split_files))
 
     def landed_before(self, cutoff: datetime) -> Batch:
         """The batch as it stood at an earlier time, with last rows and keys of its own."""

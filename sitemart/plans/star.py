@@ -27,7 +27,8 @@ class Star:
     uses, no source is deduplicated twice.
 
     Attributes:
-        staged: Each source's last rows, unrounded, with their surrogate keys.
+        staged: Each source's last rows, unrounded, with their surrogate keys. A kept transaction
+            may have lost the ids that its keys stand for.
         census: The number of delivered rows by transaction date, from ``take_census``.
     """
 
@@ -57,10 +58,14 @@ class Star:
         }
 
 
-def build_star(batch: Batch) -> Star:
-    """Stage a whole batch: first the masters, then the transactions that look their keys up."""
+def build_star(batch: Batch, keep_ids: bool = False) -> Star:
+    """Stage a whole batch: first the masters, then the transactions that look their keys up.
+
+    Unless ``keep_ids`` is set, a kept row drops each id as soon as it has the key, so that the id
+    travels through no further shuffle.
+    """
     members = for_each(batch.spark, MASTER_DIMENSIONS, partial(_stage_master, batch))
-    records = for_each(batch.spark, FACTS, partial(_stage_transactions, batch, members))
+    records = for_each(batch.spark, FACTS, partial(_stage_transactions, batch, members, keep_ids))
     staged = {table.source: rows for table, rows in {**members, **records}.items()}
     return Star(staged, materialize(take_census(batch, SOURCES)))
 
@@ -129,10 +134,13 @@ def _stage_master(batch: Batch, dimension: Dimension) -> DataFrame:
 
 
 def _stage_transactions(
-    batch: Batch, members: Mapping[Dimension, DataFrame], fact: Fact
+    batch: Batch, members: Mapping[Dimension, DataFrame], keep_ids: bool, fact: Fact
 ) -> DataFrame:
     rows = batch.last_rows(fact.source).selectExpr(ORDER, *fact.source.columns, REJECTED)
-    linked = link(rows, {dimension: members[dimension] for dimension in fact.dimensions})
+    for dimension in fact.dimensions:
+        rows = link(rows, {dimension: members[dimension]})
+        needed = F.expr(f"{keep_ids} OR {REJECTED} OR {dimension.key} IS NULL")
+        rows = rows.withColumn(dimension.natural_key, F.when(needed, F.col(dimension.natural_key)))
     # Rejected rows sort after all others, so they are staged without leaving gaps in the keys.
     kept_first = F.expr(f"CASE WHEN NOT {REJECTED} THEN {ORDER} END").asc_nulls_last()
-    return number_rows(linked, [kept_first, ORDER], fact.key)
+    return number_rows(rows, [kept_first, ORDER], fact.key)

@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemart.errors import ConstraintError
 from sitemart.frames import literal_frame
 from sitemart.functions.text import literal
 from sitemart.model.sources import MASTERS, SOURCES
 from sitemart.model.spec import ORDER, Field, Source
-from sitemart.model.star import DIM_DATE, TABLES
+from sitemart.model.star import DIM_DATE, MASTER_DIMENSIONS
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import union_all
 from sitemart.plans.batch import Batch
@@ -120,17 +119,26 @@ def audit_unique_keys(batch: Batch) -> DataFrame:
     ).withColumn("blocks", F.expr("kept_violations > 0"))
 
 
-def find_violations(star: Star) -> DataFrame:
-    """One ``finding`` for each load rule that the star breaks, with the offending ``row_count``."""
-    checks = (_column_violations, _unique_key_violations, _primary_key_violations)
-    return union_all(check(star) for check in checks).where("row_count > 0")
+def column_tests(source: Source) -> dict[str, str]:
+    """For each rule on a column of a source, the words for breaking it and SQL that tests that."""
+    return {
+        f"{source.name}.{field.name} {rule.fault}": test
+        for field in source.fields + source.derived
+        for rule in (NOT_NULL, IN_RANGE, TYPE_FIT)
+        if (test := rule.test(field))
+    }
 
 
-def enforce_load_rules(star: Star) -> None:
-    """Stop the load, naming every broken rule. There is at most one finding per rule."""
-    findings = sorted(find_violations(star).collect())
-    if findings:
-        raise ConstraintError([f"{finding} in {rows} rows" for finding, rows in findings])
+def unique_key_violations(star: Star) -> DataFrame:
+    """A ``finding`` with the surplus ``row_count`` for each unique key of a star, broken or not."""
+    keys = [_key_values(source.name, star.kept(source), source.unique_key) for source in MASTERS]
+    keys.append(_key_values(DIM_DATE.name, star.tables[DIM_DATE.name], ["full_date"]))
+    surrogates = {dimension.natural_key: dimension.key for dimension in MASTER_DIMENSIONS}
+    for source in _CAN_REPEAT_WHEN_KEPT:
+        grain = [surrogates.get(column, column) for column in source.unique_key]
+        keys.append(_key_values(source.name, star.kept(source), grain))
+    finding = "source_name || ' repeats its unique key' AS finding"
+    return _repeats(keys).selectExpr(finding, "row_count")
 
 
 def _patterns_of_all(batch: Batch, sources: Sequence[Source], rule: ColumnRule) -> DataFrame:
@@ -162,23 +170,6 @@ def _patterns_of_kept(batch: Batch, sources: Sequence[Source], rule: ColumnRule)
     return summarize(kept, ["source_name", "offences"], kept_rows="count(*)")
 
 
-def _column_violations(star: Star) -> DataFrame:
-    """Test the unrounded values, since loading would turn an oversized number into a null."""
-
-    def findings(source: Source) -> DataFrame:
-        labels = (
-            f"CASE WHEN {rule.test(field)} THEN '{source.name}.{field.name} {rule.fault}' END"
-            for field in source.fields + source.derived
-            for rule in (NOT_NULL, IN_RANGE, TYPE_FIT)
-            if rule.test(field)
-        )
-        return star.kept(source).selectExpr(f"concat_ws(';', {', '.join(labels)}) AS findings")
-
-    combinations = union_all(map(findings, SOURCES)).groupBy("findings").count()
-    single = combinations.selectExpr("explode(split(findings, ';')) AS finding", "count")
-    return summarize(single.where("finding <> ''"), ["finding"], row_count="sum(count)")
-
-
 def _key_values(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each row's key in a shape that all tables share. A key with a null in it never repeats."""
     return rows.dropna(subset=list(key)).selectExpr(
@@ -191,28 +182,3 @@ def _repeats(key_values: Iterable[DataFrame]) -> DataFrame:
     """For each table, the number of rows beyond the first of a key."""
     counted = union_all(key_values).groupBy("source_name", "key").count()
     return summarize(counted, ["source_name"], row_count="sum(count - 1)")
-
-
-def _unique_key_violations(star: Star) -> DataFrame:
-    sources = MASTERS + _CAN_REPEAT_WHEN_KEPT
-    keys = [_key_values(source.name, star.kept(source), source.unique_key) for source in sources]
-    keys.append(_key_values(DIM_DATE.name, star.tables[DIM_DATE.name], ["full_date"]))
-    finding = "source_name || ' repeats its unique key' AS finding"
-    return _repeats(keys).selectExpr(finding, "row_count")
-
-
-def _primary_key_violations(star: Star) -> DataFrame:
-    """Count null or repeated primary keys. Dense keys fold into bitmaps before the shuffle."""
-    keys = union_all(
-        star.tables[table.name].selectExpr(
-            f"'{table.name} repeats or lacks ({table.key})' AS finding",
-            f"CAST({table.key} AS bigint) AS key",
-        )
-        for table in TABLES
-    )
-    buckets = summarize(
-        keys,
-        ["finding", "bitmap_bucket_number(key) AS bucket"],
-        surplus="count(*) - bitmap_count(bitmap_construct_agg(bitmap_bit_position(key)))",
-    )
-    return summarize(buckets, ["finding"], row_count="sum(surplus)")

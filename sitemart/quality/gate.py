@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -25,7 +26,7 @@ from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import union_all
 from sitemart.plans.batch import Batch
 from sitemart.plans.cleaning import REJECTED
-from sitemart.plans.star import Star, link
+from sitemart.plans.star import link
 from sitemart.storage.files import FileSystem
 
 NOT_LOADED = "not_loaded"
@@ -93,39 +94,31 @@ class Verdict:
             raise QualityGateError(self.failed_rules)
 
 
-def judge_star(star: Star, settings: QualitySettings) -> Verdict:
-    """Judge a batch that is already staged."""
-    return judge({fact: star.staged[fact.source] for fact in FACTS}, star.census, settings)
-
-
-def judge_batch(batch: Batch, settings: QualitySettings) -> Verdict:
-    """Judge a batch without building its star."""
+def judge_batch(batch: Batch, *limits: QualitySettings) -> list[Verdict]:
+    """Judge a batch under each of the ``limits`` in one pass, without building its star."""
     last_rows = {f: with_stand_in_keys(batch, f, batch.last_rows(f.source)) for f in FACTS}
-    delivered = union_all(batch.raw(source).selectExpr("1L AS input_rows") for source in SOURCES)
-    return judge(last_rows, delivered, settings)
+    tallies = [tally(fact, rows, limits) for fact, rows in last_rows.items()]
+    delivered = [batch.raw(source).selectExpr("1L AS input_rows") for source in SOURCES]
+    rows = union_all([*tallies, *delivered])
 
+    def totals(number: int) -> str:
+        counters = {name: name for name in ("input_rows", "rejected_rows")}
+        counters |= {rule: f"{rule}[{number}]" for rule in _COUNTING_RULES}
+        sums = (f"'{name}', coalesce(sum({sql}), 0)" for name, sql in counters.items())
+        return f"map({', '.join(sums)})"
 
-def judge(
-    last_rows: Mapping[Fact, DataFrame], delivered: DataFrame, settings: QualitySettings
-) -> Verdict:
-    """Evaluate all six rules in one Spark action that reads each fact once.
+    found = rows.selectExpr(*map(totals, range(len(limits)))).first()
+    return list(map(verdict_of, found, limits))
 
-    Args:
-        last_rows: Each fact's last rows, unrounded, with dimension keys and the rejected flag.
-        delivered: Rows whose ``input_rows`` add up to the size of the batch.
-    """
-    tallies = [tally(fact, rows, settings) for fact, rows in last_rows.items()]
-    counters = ["input_rows", "rejected_rows", *_COUNTING_RULES]
-    found = (
-        union_all([*tallies, delivered.select("input_rows")])
-        .selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counters))
-        .first()
-    )
+
+def verdict_of(counts: Mapping[str, int], settings: QualitySettings) -> Verdict:
+    """The verdict on a batch's ``input_rows``, ``rejected_rows`` and offences by rule."""
+    input_rows, rejected_rows = counts["input_rows"], counts["rejected_rows"]
     checks = [
-        Check(name, not found[name], found[name], text) for name, text in _COUNTING_RULES.items()
+        Check(name, not counts[name], counts[name], text) for name, text in _COUNTING_RULES.items()
     ]
-    checks.append(_reject_check(found.rejected_rows, found.input_rows, settings.reject_threshold))
-    return Verdict(found.input_rows, found.rejected_rows, tuple(checks))
+    checks.append(_reject_check(rejected_rows, input_rows, settings.reject_threshold))
+    return Verdict(input_rows, rejected_rows, tuple(checks))
 
 
 def write_report(
@@ -167,22 +160,26 @@ def with_stand_in_keys(batch: Batch, fact: Fact, rows: DataFrame) -> DataFrame:
 def tally(
     fact: Fact,
     rows: DataFrame,
-    settings: QualitySettings,
+    limits: Sequence[QualitySettings],
     judged: str = f"NOT {REJECTED}",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Counters that add up to a fact's rejects and to its offences among the ``judged`` rows."""
-    counters = {
-        rule: " + ".join(f"count_if({judged} AND {test})" for test in tests)
-        for rule, tests in _offence_tests(fact, settings).items()
-    }
+    """Counters that add up to a fact's rejects and to its offences among the ``judged`` rows.
+
+    A rule's counter is an array with an element for each of the ``limits``.
+    """
+    counters = defaultdict(list)
+    for settings in limits:
+        for rule, tests in offence_tests(fact, settings).items():
+            counters[rule].append(" + ".join(f"count_if({judged} AND {test})" for test in tests))
     if fact is FACT_PROGRESS:
         by = [*by, "project_key", fact.source.date_column]
-        counters["unique_project_date"] = f"greatest(count_if({judged}) - 1, 0)"
-    return summarize(rows, by, rejected_rows=f"count_if({REJECTED})", **counters)
+        counters["unique_project_date"] = [f"greatest(count_if({judged}) - 1, 0)"] * len(limits)
+    arrays = {rule: f"array({', '.join(counts)})" for rule, counts in counters.items()}
+    return summarize(rows, by, rejected_rows=f"count_if({REJECTED})", **arrays)
 
 
-def _offence_tests(fact: Fact, settings: QualitySettings) -> dict[str, list[str]]:
+def offence_tests(fact: Fact, settings: QualitySettings) -> dict[str, list[str]]:
     """For each row-level rule that applies to a fact, SQL tests that each count one offence."""
     progress = Bounds(settings.progress_min, settings.progress_max)
     hours = Bounds(settings.equipment_hours_min, settings.equipment_hours_max)

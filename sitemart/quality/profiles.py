@@ -123,14 +123,15 @@ def offences_by_project(batch: Batch, rule: str, settings: gate.QualitySettings)
         gate.tally(
             fact,
             gate.with_stand_in_keys(batch, fact, batch.cleaned(fact.source)),
-            settings,
+            [settings],
             judged=f"{fact.source.date_column} IS NOT NULL" if needs_a_day else "true",
             by=["project_id"],
         )
         for fact in FACTS
     )
     relevant = union_all(tally for tally in tallies if rule in tally.columns)
-    return summarize(relevant, ["project_id"], failed_rows=f"sum({rule})").where("failed_rows > 0")
+    offences = summarize(relevant, ["project_id"], failed_rows=f"sum({rule}[0])")
+    return offences.where("failed_rows > 0")
 
 
 def rejects_by_project(batch: Batch, settings: gate.QualitySettings) -> DataFrame:

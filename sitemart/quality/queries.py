@@ -1,4 +1,7 @@
-"""Entry points that check the Parquet sources in ``source_dir``."""
+"""Entry points that check the Parquet sources in ``source_dir``.
+
+Those that save files put them in the new folder ``output_dir``, or else in scratch space.
+"""
 
 import logging
 from uuid import uuid4
@@ -16,6 +19,7 @@ from sitemart.plans.batch import Batch
 from sitemart.plans.queries import dim_date
 from sitemart.plans.star import build_star
 from sitemart.quality import accounting, audits, constraints, gate, profiles, references
+from sitemart.quality.resolution import quarantine_cases
 from sitemart.sinks.csv_files import read_csv, write_csv
 from sitemart.storage.scratch import scratch_dir
 
@@ -31,24 +35,33 @@ TIGHT_LIMITS = gate.QualitySettings(
 )
 
 
-def reject_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+def reject_progress(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine progress reports with a bad date, percentage or worker count."""
-    return _quarantine(spark, source_dir, PROGRESS)
+    return _quarantine(spark, source_dir, PROGRESS, output_dir)
 
 
-def reject_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+def reject_costs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine cost entries with a bad date or a negative amount."""
-    return _quarantine(spark, source_dir, COSTS)
+    return _quarantine(spark, source_dir, COSTS, output_dir)
 
 
-def reject_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+def reject_usage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine usage records with a bad date or impossible hours."""
-    return _quarantine(spark, source_dir, USAGE)
+    return _quarantine(spark, source_dir, USAGE, output_dir)
 
 
-def reject_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+def reject_incidents(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine incidents with a bad date or a negative measure."""
-    return _quarantine(spark, source_dir, INCIDENTS)
+    return _quarantine(spark, source_dir, INCIDENTS, output_dir)
+
+
+def quarantine_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every run of invalid rows of a record, with its age and when it was corrected, if ever."""
+    return quarantine_cases(Batch.from_parquet(spark, source_dir))
 
 
 def batch_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,17 +76,22 @@ def star_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return literal_frame(spark, counts.items(), "table_name string, row_count bigint")
 
 
-def quality_report_json(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_report_json(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The gate's saved report as one row, without the run id and time that differ every run."""
-    report = _saved_report(spark, source_dir, DEFAULT_LIMITS).drop("run_id", "generated_at")
-    return report.withColumn("checks", F.to_json("checks"))
+    report = _saved_report(spark, source_dir, DEFAULT_LIMITS, output_dir)
+    return report.drop("run_id", "generated_at").withColumn("checks", F.to_json("checks"))
 
 
 def quality_report(
-    spark: SparkSession, source_dir: str, settings: gate.QualitySettings = DEFAULT_LIMITS
+    spark: SparkSession,
+    source_dir: str,
+    settings: gate.QualitySettings = DEFAULT_LIMITS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The gate's saved report with one row per rule, each repeating the batch's figures."""
-    report = _saved_report(spark, source_dir, settings)
+    report = _saved_report(spark, source_dir, settings, output_dir)
     return report.selectExpr("*", "explode(checks) AS rule").selectExpr(
         "rule.name AS rule_name",
         "rule.passed",
@@ -93,11 +111,8 @@ def quality_report_tight_bounds(spark: SparkSession, source_dir: str) -> DataFra
 
 def gate_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the gate would let the batch through under each set of limits, and if not, why."""
-    batch = Batch.from_parquet(spark, source_dir)
-    verdicts = {
-        "default": gate.judge_batch(batch, DEFAULT_LIMITS),
-        "tight": gate.judge_batch(batch, TIGHT_LIMITS),
-    }
+    judged = gate.judge_batch(Batch.from_parquet(spark, source_dir), DEFAULT_LIMITS, TIGHT_LIMITS)
+    verdicts = dict(zip(("default", "tight"), judged, strict=True))
     return literal_frame(
         spark,
         [(limits, v.passed, ", ".join(v.failed_rules) or None) for limits, v in verdicts.items()],
@@ -248,11 +263,11 @@ def _offences(spark: SparkSession, source_dir: str, rule: str) -> DataFrame:
 
 
 def _saved_report(
-    spark: SparkSession, source_dir: str, settings: gate.QualitySettings
+    spark: SparkSession, source_dir: str, settings: gate.QualitySettings, output_dir: str | None
 ) -> DataFrame:
     """Run the gate, save its JSON report whether it passed or not, and read that back."""
-    verdict = gate.judge_batch(Batch.from_parquet(spark, source_dir), settings)
-    path = f"{scratch_dir(spark, 'quality')}/report.json"
+    (verdict,) = gate.judge_batch(Batch.from_parquet(spark, source_dir), settings)
+    path = f"{output_dir or scratch_dir(spark, 'quality')}/report.json"
     gate.write_report(spark, verdict, path, run_id=str(uuid4()))
     try:
         verdict.enforce()
@@ -261,9 +276,11 @@ def _saved_report(
     return gate.read_reports(spark, path)
 
 
-def _quarantine(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
+def _quarantine(
+    spark: SparkSession, source_dir: str, source: Source, output_dir: str | None
+) -> DataFrame:
     """Write a source's rejects as CSV and return what the files hold."""
     rejects = Batch.from_parquet(spark, source_dir).rejects(source)
-    folder = scratch_dir(spark, f"{source.name}_rejects")
+    folder = output_dir or scratch_dir(spark, f"{source.name}_rejects")
     write_csv(rejects, folder)
     return read_csv(spark, folder, rejects.schema)

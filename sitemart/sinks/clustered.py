@@ -14,6 +14,9 @@ from sitemart.model.spec import Fact
 from sitemart.model.star import FACT_COSTS, FACT_INCIDENTS, FACT_PROGRESS, FACT_USAGE
 from sitemart.storage.snapshots import SnapshotStore
 
+MONTH_KEY = "month_key"
+"""The partition column: the integer ``yyyyMM`` of a row's date."""
+
 # A leading flag keeps the rows that a material or reportable filter wants apart from the others.
 _SORT_ORDER = {
     FACT_PROGRESS: ("project_key", "date_key"),
@@ -28,13 +31,14 @@ class ClusteredFacts:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        schemas = {fact.name: f"{fact.schema}, month_key int" for fact in _SORT_ORDER}
+        schemas = {fact.name: f"{fact.schema}, {MONTH_KEY} int" for fact in _SORT_ORDER}
         self.store = SnapshotStore(spark, folder, schemas)
 
     def replace(self, facts: Mapping[Fact, DataFrame]) -> None:
         """Store the given facts in place of their earlier copies."""
         draft = self.store.draft()
-        for_each(self._spark, facts, lambda f: _write(f, facts[f], draft.new_folder(f.name)))
+        folders = {fact: draft.new_folder(fact.name) for fact in facts}
+        for_each(self._spark, facts, lambda f: write_clustered(f, facts[f], folders[f]))
         draft.commit()
 
     def read(self, fact: Fact, date_keys: tuple[int, int] | None = None) -> DataFrame:
@@ -43,17 +47,18 @@ class ClusteredFacts:
         if date_keys is None:
             return rows
         first, last = date_keys
-        in_months = F.col("month_key").between(first // 100, last // 100)
+        in_months = F.col(MONTH_KEY).between(first // 100, last // 100)
         return rows.where(in_months & F.col("date_key").between(first, last))
 
 
-def _write(fact: Fact, rows: DataFrame, folder: str) -> None:
+def write_clustered(fact: Fact, rows: DataFrame, folder: str) -> None:
+    """Write a fact into the new ``folder`` in this layout."""
     # The fact's own key comes last so that even a single project's day can span several tasks.
-    order = [F.expr(sql) for sql in ("month_key", *_SORT_ORDER[fact], fact.key)]
+    order = [F.expr(sql) for sql in (MONTH_KEY, *_SORT_ORDER[fact], fact.key)]
     (
-        rows.withColumn("month_key", F.expr("CAST(date_key div 100 AS int)"))
+        rows.withColumn(MONTH_KEY, F.expr("CAST(date_key div 100 AS int)"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .write.partitionBy("month_key")
+        .write.partitionBy(MONTH_KEY)
         .parquet(folder)
     )

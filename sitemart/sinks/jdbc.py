@@ -1,16 +1,28 @@
 """Bulk loads into the existing tables of a relational database."""
 
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitemart.concurrency import for_each
 from sitemart.errors import ReconciliationError
+from sitemart.storage.scratch import materialize, temporary_stages
 
 LOAD_ATTEMPTS = 3
 
 
+class TableCount(NamedTuple):
+    """How many rows were built for a table, and how many the target holds."""
+
+    table_name: str
+    expected_rows: int
+    loaded_rows: int
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection. Credentials belong in ``properties``; they are never stored or shown.
@@ -18,28 +30,48 @@ class Database:
     Attributes:
         max_connections: How many tasks may talk to the database at once.
         batch_size: How many rows are sent or fetched at a time.
-        empty_statement: How a table is emptied. Where foreign keys forbid truncating, use
-            ``DELETE FROM {table}`` or the database's cascading form.
+        empty_statement: How a table is emptied within a transaction. Where truncating can be rolled
+            back, it is much faster.
+        analyze_statement: How statistics are refreshed, as in ``ANALYZE {schema}.{table}``, for a
+            database that does not do so by itself.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     batch_size: int = 5_000
-    empty_statement: str = "TRUNCATE TABLE {table}"
-
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Empty the tables in reverse order, keeping their definitions, and load them in order.
-
-        Columns are matched by name, and checked before anything is emptied. Tasks commit one by
-        one, so readers can see a load in progress.
+    empty_statement: str = "DELETE FROM {table}"
+    analyze_statement: str | None = None
+
+    def replace_tables(
+        self, spark: SparkSession, tables: Mapping[str, DataFrame]
+    ) -> list[TableCount]:
+        """Like ``append_rows``, but the transaction first empties the tables in reverse order."""
+        empties = [self.empty_statement.format(table=table) for table in reversed(tables)]
+        return self.append_rows(spark, tables, *empties)
+
+    def append_rows(
+        self, spark: SparkSession, tables: Mapping[str, DataFrame], *beforehand: str
+    ) -> list[TableCount]:
+        """Add rows to existing tables as one unit, matching columns by name.
+
+        Each input is computed once and loaded by many tasks into a working table, where its count
+        is proved. Only then does one transaction run the statements ``beforehand`` and fill the
+        tables in order, so any failure leaves them as they were.
         """
-        for table, rows in tables.items():
-            self._require_columns(table, rows)
-        for table, rows in reversed(tables.items()):
-            self._empty(rows.sparkSession, table)
-        for table, rows in tables.items():
-            self._fill(table, rows)
+        quote = self.quoting(spark, exact=True)
+        targets = {table: self._stored_columns(table, rows) for table, rows in tables.items()}
+        counts, fills = [], []
+        with temporary_stages(), ExitStack() as working_tables:
+            for table, rows in for_each(spark, tables, lambda t: materialize(tables[t])).items():
+                working = f"{table}_{uuid4().hex[:12]}"
+                self._write(working, rows.limit(0), "errorifexists")
+                working_tables.callback(self.execute, spark, f"DROP TABLE {working}")
+                counts.append(self._fill(working, table, rows))
+                columns = ", ".join(map(quote, targets[table]))
+                fills.append(f"INSERT INTO {table} ({columns}) SELECT * FROM {working}")
+            self.execute(spark, *beforehand, *fills)
+        return counts
 
     def read(self, spark: SparkSession, table: str, key: str) -> DataFrame:
         """Read a table in parallel, split into ranges of its integer ``key``."""
@@ -55,38 +87,70 @@ class Database:
             fetchsize=self.batch_size,
         )
 
-    def execute(self, spark: SparkSession, statement: str) -> None:
-        """Run one statement that returns no rows, which Spark's JDBC source cannot do."""
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements that return no rows as one transaction, which Spark itself cannot do."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+    def table_names(self, spark: SparkSession, schema: str) -> set[str] | None:
+        """The tables of a schema in lower case, or None if there is no such schema."""
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            stored = schema.upper() if catalog.storesUpperCaseIdentifiers() else schema.lower()
+            pattern = stored.replace("_", f"{catalog.getSearchStringEscape()}_")
+            if not catalog.getSchemas(None, pattern).next():
+                return None
+            found = catalog.getTables(None, pattern, "%", None)
+            return {found.getString("TABLE_NAME").lower() for _ in iter(found.next, False)}
+
+    def quoting(self, spark: SparkSession, exact: bool = False) -> Callable[[str], str]:
+        """A function that quotes a name: exactly, or in the case that it would have unquoted."""
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            mark, upper = catalog.getIdentifierQuoteString(), catalog.storesUpperCaseIdentifiers()
+        spell = str.upper if upper and not exact else str
+        return lambda name: mark + spell(name).replace(mark, 2 * mark) + mark
+
+    def _connection(self, spark: SparkSession) -> closing:
         java = spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.properties)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().execute(statement)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _require_columns(self, table: str, rows: DataFrame) -> None:
-        present = {name.lower() for name in self._scan(rows.sparkSession, dbtable=table).columns}
+    def _stored_columns(self, table: str, rows: DataFrame) -> list[str]:
+        """The table's own spelling of each column of ``rows``."""
+        stored = self._scan(rows.sparkSession, dbtable=table)
+        present = {name.lower(): name for name in stored.columns}
         unknown = [name for name in rows.columns if name.lower() not in present]
         if unknown:
             raise ValueError(f"{table} has no column for: {', '.join(unknown)}")
+        return [present[name.lower()] for name in rows.columns]
 
-    def _empty(self, spark: SparkSession, table: str) -> None:
-        self.execute(spark, self.empty_statement.format(table=table))
+    def _fill(self, working: str, table: str, rows: DataFrame) -> TableCount:
+        """Load an empty working table and prove the count.
 
-    def _fill(self, table: str, rows: DataFrame) -> None:
-        """Load an empty table and prove the count.
-
-        A task that is lost just after its commit is run again and doubles its rows. No target
-        table is sure to have a key that would refuse them, so the table is then loaded afresh.
+        A task that is lost just after its commit is run again and doubles its rows. There is no key
+        that would refuse them, so the table is then loaded afresh.
         """
         spark, expected = rows.sparkSession, rows.count()
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
         for _ in range(LOAD_ATTEMPTS):
-            writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
-            (loaded,) = self._scan(spark, query=f"SELECT count(*) AS loaded FROM {table}").first()
+            self._write(working, rows, "append")
+            (loaded,) = self._scan(spark, query=f"SELECT count(*) AS loaded FROM {working}").first()
             if loaded == expected:
-                return
-            self._empty(spark, table)
+                return TableCount(table, expected, loaded)
+            self.execute(spark, self.empty_statement.format(table=working))
         raise ReconciliationError(table, expected, loaded)
 
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
+        writer.jdbc(self.url, table, mode=mode, properties=dict(self.properties))
+
     def _scan(self, spark: SparkSession, **options: str | int) -> DataFrame:
         return spark.read.format("jdbc").options(url=self.url, **self.properties, **options).load()

@@ -1,30 +1,31 @@
-"""Restore CSV deliveries from an archive of their lines, to inspect or load them again."""
+"""Restore CSV deliveries from an archive of their lines, to inspect or load them again.
 
+A file is written, read and counted through by one task, as its sender wrote it by one process. The
+work spreads over the files.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemart.model.sources import SOURCES
 from sitemart.model.spec import ORDER, Source
-from sitemart.operators.aggregate import summarize
-from sitemart.operators.joins import join_on
 from sitemart.sources.csv_files import FILE_PATH, no_records, read_csv_sources
 from sitemart.sources.parquet import read_line_archive
 from sitemart.storage.files import FileSystem
 from sitemart.storage.scratch import scratch_dir
 
-LINES_PER_PART = 100_000
-
 _FILE = ["delivery_no", "source_name", "file_no"]
-_PART = [*_FILE, "part"]
+_FILE_OF_A_SOURCE = ["delivery_no", "file_no"]
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """CSV files below ``root``, in folders ``delivery_no=<n>/source_name=<name>``."""
+    """Archived ``lines`` as files in ``<root>/delivery_no=<n>/source_name=<name>/file_no=<n>``."""
 
-    spark: SparkSession
+    lines: DataFrame
     root: str
 
     def folder(self, delivery_no: int) -> str:
@@ -32,7 +33,7 @@ class Deliveries:
 
     def contents(self) -> dict[int, list[Source]]:
         """The sources that each delivery has files for, by ascending delivery number."""
-        files = FileSystem(self.spark, self.root)
+        files = FileSystem(self.lines.sparkSession, self.root)
 
         def partitions(folder: str) -> list[str]:
             return [name.partition("=")[2] for name in files.list_names(folder) if "=" in name]
@@ -43,63 +44,69 @@ class Deliveries:
 
         return {number: sources(number) for number in sorted(map(int, partitions(self.root)))}
 
+    def only(self, delivery_no: int) -> "Deliveries":
+        """The same files, with the archived lines of a single delivery."""
+        return Deliveries(self.lines.where(F.col("delivery_no") == delivery_no), self.root)
+
     def records(self, *sources: Source) -> dict[Source, DataFrame]:
         """Each source's typed records over all deliveries, with their ``delivery_no``."""
+        spark = self.lines.sparkSession
         delivered = {source for present in self.contents().values() for source in present}
         locations = {s: f"{self.root}/*/source_name={s.name}" for s in sources if s in delivered}
-        read = read_csv_sources(self.spark, locations)
-        number = F.expr(f"CAST(regexp_extract({FILE_PATH}, '.*/delivery_no=(.+?)/') AS int)")
+        read = read_csv_sources(spark, locations)
+        return {s: _with_file(read[s] if s in read else no_records(spark, s)) for s in sources}
 
-        def numbered(source: Source) -> DataFrame:
-            records = read[source] if source in read else no_records(self.spark, source)
-            return records.withColumn("delivery_no", number).drop(FILE_PATH)
+    def in_archived_order(self, source: Source, records: DataFrame) -> DataFrame:
+        """Give records of these files the ``src_order`` that their lines have in the archive.
 
-        return {source: numbered(source) for source in sources}
+        The two orders agree within a file, but the lines of several files may have taken turns.
+        """
+        lines = self.lines.where(F.col("source_name") == source.name).where("line_text <> ''")
+        archived = lines.select(*_FILE_OF_A_SOURCE, ORDER, _place_in_file().alias("line_no"))
+        after_header = _with_file(records).withColumn("line_no", _place_in_file() + 1).drop(ORDER)
+        return after_header.join(archived, [*_FILE_OF_A_SOURCE, "line_no"], "left").drop("line_no")
 
 
-def restore_archive(spark: SparkSession, folder: str) -> Deliveries:
-    """The deliveries that are archived in ``folder``, as CSV files in scratch space."""
-    return restore_deliveries(read_line_archive(spark, folder), scratch_dir(spark, "deliveries"))
+def restore_archive(
+    spark: SparkSession, folder: str, only: Sequence[Source] | None = None
+) -> Deliveries:
+    """The deliveries archived in ``folder``, or ``only`` some sources, as scratch files."""
+    lines = read_line_archive(spark, folder)
+    wanted = lines if only is None else lines.where(_is_one_of(only))
+    return restore_deliveries(wanted, scratch_dir(spark, "deliveries"))
 
 
-def restore_deliveries(
-    lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART
-) -> Deliveries:
-    """Write the archived lines of the ten sources back out as CSV files below the new ``root``.
+def restore_deliveries(lines: DataFrame, root: str) -> Deliveries:
+    """Write the archived lines of the ten sources, unchanged and in order, below the new ``root``.
 
-    Null and empty lines are skipped, and a file's first remaining line is its header. A file too
-    long for one task is spread over parts that each repeat the header. Every record gets its
-    archived position as a leading field, so the order of records never depends on that split.
+    A null line becomes an empty one. A delivery of nothing but other names still gets its folder.
     """
-    is_known = F.col("source_name").isin([source.name for source in SOURCES])
-    texts = lines.withColumns(
-        {
-            "source_name": F.when(is_known, F.col("source_name")).otherwise("ignored"),
-            "text": F.when(is_known, F.expr("nullif(line_text, '')")),
-        }
-    )
-    files = summarize(
-        texts,
-        _FILE,
-        header=f"coalesce(min({ORDER}) FILTER (WHERE text IS NOT NULL), min({ORDER}))",
-        parts=f"greatest(ceil(count(text) / {lines_per_part}), 1)",
-    )
-    record_part = f"pmod(xxhash64({ORDER}), parts)"
-    own_parts = f"if({ORDER} = header, sequence(0, parts - 1), array({record_part}))"
-    position_field = f"if({ORDER} = header, '{ORDER}', string({ORDER}))"
+    strays = lines.where(~_is_one_of(SOURCES)).groupBy("delivery_no").agg(F.min(ORDER).alias(ORDER))
+    markers = strays.withColumns({"source_name": F.lit("ignored"), "file_no": F.lit(0)})
     (
-        join_on(texts, files, _FILE)
-        .where(f"text IS NOT NULL OR {ORDER} = header")
-        .selectExpr(
-            *_FILE,
-            f"explode({own_parts}) AS part",
-            ORDER,
-            f"coalesce({position_field} || ',' || text, '') AS value",
-        )
-        .repartition(*_PART)
-        .sortWithinPartitions(*_PART, ORDER)
-        .drop(ORDER)
-        .write.partitionBy(*_PART)
+        lines.where(_is_one_of(SOURCES))
+        .unionByName(markers, allowMissingColumns=True)
+        .repartition(*_FILE)
+        .sortWithinPartitions(*_FILE, ORDER)
+        .select(*_FILE, "line_text")
+        .write.partitionBy(*_FILE)
+        .option("maxRecordsPerFile", 0)
         .text(root)
     )
-    return Deliveries(lines.sparkSession, root)
+    return Deliveries(lines, root)
+
+
+def _is_one_of(sources: Sequence[Source]) -> Column:
+    return F.col("source_name").isin([source.name for source in sources])
+
+
+def _with_file(records: DataFrame) -> DataFrame:
+    numbers = {
+        name: F.regexp_extract(FILE_PATH, f".*/{name}=(.+?)/", 1).cast("int")
+        for name in _FILE_OF_A_SOURCE
+    }
+    return records.withColumns(numbers)
+
+
+def _place_in_file() -> Column:
+    return F.row_number().over(Window.partitionBy(*_FILE_OF_A_SOURCE).orderBy(ORDER))

@@ -1,26 +1,24 @@
 """Typed records from CSV files, each file bound by its own header.
 
 Spark binds a declared CSV schema by position, but senders reorder and add columns. So files are
-grouped by header, and each group is read with a schema that follows its header.
+read as numbered text fields, and joined to a table that says for each file where its header puts
+each column and which place the file has in the order. That table is never collected.
 """
 
 import csv
-import re
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
-from urllib.parse import unquote
+from collections.abc import Iterator, Mapping
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType
 
-from sitemart.frames import empty_frame, literal_frame
+from sitemart.frames import empty_frame
 from sitemart.functions.text import parse_boolean, parse_integer, parse_number, parse_text
 from sitemart.model.spec import ORDER, RECEIVED_AT, Source
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import union_all
-from sitemart.operators.numbering import ROW_BITS, ROW_IN_PARTITION
+from sitemart.operators.numbering import ROW_BITS, ROW_IN_PARTITION, number_rows
 
 FILE_PATH = "file_path"
 
@@ -31,30 +29,44 @@ _PARSERS = {
     BooleanType(): parse_boolean,
 }
 
-# Positions give their upper 30 bits to the split. Half of that range is spread over the bytes of
-# a source, and the other half leaves room for each file to start on a fresh number.
-_SPLIT_NUMBERS = 2**29
+# Positions give their upper bits to the file and its split, and the lower ones to the row.
+_SPLIT_NUMBERS = 2 ** (63 - ROW_BITS)
 
-
-class _File(NamedTuple):
-    uri: str
-    size: int
-    header: tuple[str, ...]
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def read_csv_sources(
-    spark: SparkSession, locations: Mapping[Source, str], *, multiline: bool = False
+    spark: SparkSession, locations: Mapping[Source, str], *, split_files: bool = False
 ) -> dict[Source, DataFrame]:
     """Read each source from its file, folder or glob into its declared columns.
 
-    Extra fields are ignored. Absent columns, missing-value tokens and malformed numbers become
-    null, and text is never trimmed. Every record also has its ``file_path`` and a ``src_order``.
-    That is the field of this name if all of a source's files have one, and otherwise sorts by
-    file path and then by line. ``multiline`` allows line breaks inside quotes, at the price of
-    one task per file.
+    Extra fields are ignored, whatever their names. Absent columns, missing-value tokens and
+    malformed numbers become null, and text is never trimmed. Every record also has its
+    ``file_path`` and a ``src_order``, which sorts by file path and then by place in the file.
+
+    A quoted field may hold line breaks, so each file is read by one task. ``split_files`` spreads
+    large files over many tasks instead, and fails on any line that ends inside quotes.
     """
-    files = _find_files(spark, locations) if locations else {}
-    return {s: _read_source(spark, s, files.get(s.name, []), multiline) for s in locations}
+    if not locations:
+        return {}
+    files = number_rows(_headers(spark, locations), ["source_name", FILE_PATH], "file_no")
+    summary = summarize(files, ["source_name"], width="max(width)", last_file="max(file_no)")
+    shapes = {name: shape for name, *shape in summary.collect()}
+
+    def read(source: Source) -> DataFrame:
+        if source.name not in shapes:
+            return no_records(spark, source)
+        width, last_file = shapes[source.name]
+        scan = _split_records if split_files else _whole_records
+        own_files = files.where(F.col("source_name") == source.name)
+        records = scan(spark, locations[source], width).join(own_files, FILE_PATH)
+        cells = (f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(source.columns))
+        position = _position(_SPLIT_NUMBERS // (last_file + 1))
+        typed = (f"{_PARSERS[f.raw_type](f.name)} AS {f.name}" for f in source.fields)
+        return records.selectExpr(position, *cells, FILE_PATH).selectExpr(ORDER, *typed, FILE_PATH)
+
+    return {source: read(source) for source in locations}
 
 
 def no_records(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,112 +74,86 @@ def no_records(spark: SparkSession, source: Source) -> DataFrame:
     return empty_frame(spark, f"{source.raw_schema}, {FILE_PATH} string").drop(RECEIVED_AT)
 
 
-def _find_files(spark: SparkSession, locations: Mapping[Source, str]) -> dict[str, list[_File]]:
-    """Each source's files in path order, with their first non-blank line as the header.
+def _headers(spark: SparkSession, locations: Mapping[Source, str]) -> DataFrame:
+    """For each file, the ``width`` of its header and the ``places`` of the declared columns in it.
 
-    One row per file is collected, which is no more than the listing that Spark itself keeps.
+    No DataFrame operation stops reading a file early. So each file's first split is made a
+    partition of its own, and an iterator takes one record from it.
     """
-    file = ["source_name", FILE_PATH, "file_size"]
-    lines = union_all(_opening_lines(spark, source, path) for source, path in locations.items())
-    candidates = summarize(lines, [*file, "text"], line="min(line)")
-    headers = summarize(candidates, file, header="min_by(text, line)")
-    files = defaultdict(list)
-    for source_name, uri, size, header in sorted(headers.collect()):
-        files[source_name].append(_File(uri, size, tuple(next(csv.reader([header])))))
-    return files
-
+    declared = {source.name: source.columns for source in locations}
+
+    def first_record(lines: Iterator[Row]) -> list[tuple]:
+        for source_name, path, text in lines:
+            names = next(csv.reader(chain([f"{text}\n"], (f"{line.value}\n" for line in lines))))
+            places = [names.index(name) if name in names else -1 for name in declared[source_name]]
+            return [(source_name, path, len(names), places)]
+        return []
+
+    reader = _one_split_per_task(spark).read
+    lines = union_all(
+        reader.text(path, recursiveFileLookup=True)
+        .where("_metadata.file_block_start = 0 AND value <> ''")
+        .selectExpr(f"'{source.name}' AS source_name", "_metadata.file_path", "value")
+        for source, path in locations.items()
+    )
+    schema = f"source_name string, {FILE_PATH} string, width int, places array<int>"
+    # The shuffle keeps the numbering, which samples its input first, from opening files twice.
+    return spark.createDataFrame(lines.rdd.mapPartitions(first_record), schema).distinct()
+
+
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A sibling session, with the same storage settings, that never packs files together."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if not key.startswith("spark."):
+            sibling.conf.set(key, value)
+    split_size = sibling.conf.get("spark.sql.files.maxPartitionBytes")
+    sibling.conf.set("spark.sql.files.openCostInBytes", split_size)
+    sibling.conf.unset("spark.sql.files.maxPartitionNum")
+    return sibling
+
+
+def _whole_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    records = spark.read.csv(
+        path, _text_schema(width), header=True, escape='"', multiLine=True, recursiveFileLookup=True
+    )
+    return _placed(records, "array(*)")
 
-def _opening_lines(spark: SparkSession, source: Source, path: str) -> DataFrame:
-    """The non-blank lines of each file's first split.
 
-    A line that names no declared column would bind nothing as a header. All such lines get the
-    same text, so that the records fold into one row per file before any shuffle.
-    """
-    names_a_column = " OR ".join(f"contains(value, '{name}')" for name in (ORDER, *source.columns))
-    return (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-        .selectExpr(
-            f"'{source.name}' AS source_name",
-            f"_metadata.file_path AS {FILE_PATH}",
-            "_metadata.file_size",
-            f"if({names_a_column}, value, 'unnamed') AS text",
-            "monotonically_increasing_id() AS line",
-        )
+def _split_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Each line is read whole, behind a separator that is no character, and checked first."""
+    lines = spark.read.csv(
+        path, "line string", "￿", header=True, quote="", recursiveFileLookup=True
     )
+    refusal = "raise_error('A quoted field spans lines in ' || _metadata.file_path)"
+    checked = F.expr(f"if(line RLIKE r'{_ENDS_INSIDE_QUOTES}', {refusal}, line)")
+    parsed = lines.withColumn("record", F.from_csv(checked, _text_schema(width), {"escape": '"'}))
+    return _placed(parsed, "array(record.*)")
+
+
+def _text_schema(width: int) -> str:
+    return ", ".join(f"field_{number} string" for number in range(width))
 
 
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark will not take for a glob."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
-
-
-def _read_source(
-    spark: SparkSession, source: Source, files: Sequence[_File], multiline: bool
-) -> DataFrame:
-    if not files:
-        return no_records(spark, source)
-    layouts = defaultdict(list)
-    for file in files:
-        layouts[file.header].append(_literal_path(file.uri))
-    records = union_all(
-        spark.read.csv(
-            paths,
-            schema=", ".join(f"`{name}` string" for name in _column_names(header)),
-            header=True,
-            escape='"',
-            multiLine=multiline,
-            recursiveFileLookup=True,
-        ).selectExpr(
-            *_typed_columns(source, header),
-            f"_metadata.file_path AS {FILE_PATH}",
-            "_metadata.file_block_start AS _split_start",
-            f"{ROW_IN_PARTITION} AS _row",
-        )
-        for header, paths in layouts.items()
+def _placed(scan: DataFrame, fields: str) -> DataFrame:
+    return scan.selectExpr(
+        f"{fields} AS fields",
+        f"_metadata.file_path AS {FILE_PATH}",
+        "_metadata.file_block_start / _metadata.file_size AS split_start",
+        "(_metadata.file_block_start + _metadata.file_block_length) / _metadata.file_size"
+        " AS split_end",
+        f"{ROW_IN_PARTITION} AS row",
     )
-    if not all(ORDER in header for header in layouts):
-        records = _with_physical_order(records, files)
-    return records.selectExpr(ORDER, *source.columns, FILE_PATH)
 
 
-def _with_physical_order(records: DataFrame, files: Sequence[_File]) -> DataFrame:
+def _position(steps: int) -> str:
     """Pack file, split and row into one integer that sorts as they do, without a shuffle.
 
-    The row id alone is not enough, because Spark hands splits to tasks by size. A split is
-    numbered by where it starts in its file, counted in steps. Spark sizes the splits of each
-    header's scan separately, so each gets its own step, with far more steps than it has splits.
+    The row id alone is not enough, because Spark hands splits to tasks by size. Every file has
+    ``steps`` numbers, and a split takes the one at which it starts.
     """
-    scan_bytes = Counter()
-    for file in files:
-        scan_bytes[file.header] += file.size
-    numbering, start = [], 0
-    for file in files:
-        step = scan_bytes[file.header] * len(scan_bytes) // _SPLIT_NUMBERS + 1
-        numbering.append((file.uri, start, step))
-        start += file.size // step + 1
-    schema = f"{FILE_PATH} string, _file_start bigint, _step bigint"
-    file_starts = literal_frame(records.sparkSession, numbering, schema)
-    position = f"shiftleft(_file_start + _split_start div _step, {ROW_BITS}) + _row"
-    return records.join(file_starts, FILE_PATH).withColumn(ORDER, F.expr(position))
-
-
-def _column_names(header: Sequence[str]) -> list[str]:
-    """The header's names, with positional ones for any that Spark could not tell apart."""
-    uses = Counter(name.lower() for name in header)
-    return [
-        name if re.fullmatch(r"[A-Za-z][\w ]*", name) and uses[name.lower()] == 1 else f"_c{index}"
-        for index, name in enumerate(header)
-    ]
-
-
-def _typed_columns(source: Source, header: Sequence[str]) -> list[str]:
-    columns = _column_names(header)
-
-    def cell(name: str) -> str:
-        return columns[header.index(name)] if name in header else "CAST(NULL AS string)"
-
-    return [
-        f"CAST({cell(ORDER)} AS bigint) AS {ORDER}",
-        *(f"{_PARSERS[f.raw_type](cell(f.name))} AS {f.name}" for f in source.fields),
-    ]
+    step = f"floor(split_start * {steps})"
+    is_its_own = f"split_end = 1 OR {step} < floor(split_end * {steps})"
+    refusal = "raise_error('Too many splits to order; raise spark.sql.files.maxPartitionBytes')"
+    split = f"file_no * {steps} + if({is_its_own}, {step}, {refusal})"
+    return f"shiftleft({split}, {ROW_BITS}) + row AS {ORDER}"

@@ -51,7 +51,8 @@ def csv_source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_cost_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last line of each cost in each delivery, typed, with how often the cost was sent."""
-    records = clean(restore_archive(spark, source_dir).records(COSTS)[COSTS], COSTS)
+    deliveries = restore_archive(spark, source_dir, only=[COSTS])
+    records = clean(deliveries.in_archived_order(COSTS, deliveries.records(COSTS)[COSTS]), COSTS)
     attributes = [name for name in COSTS.columns if name not in COSTS.record_key]
     costs = summarize(
         records,

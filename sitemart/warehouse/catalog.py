@@ -1,7 +1,7 @@
 """A schema in a Spark catalog, through which SQL clients see a warehouse."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
@@ -11,7 +11,6 @@ from sitemart.frames import literal_frame
 from sitemart.functions.text import literal
 from sitemart.model.spec import Table
 from sitemart.model.star import TABLES
-from sitemart.reports.views import VIEWS
 
 _STATISTICS_SCHEMA = (
     "table_name string, column_name string, row_count bigint, null_count bigint, "
@@ -19,16 +18,19 @@ _STATISTICS_SCHEMA = (
 )
 
 
+def plain_identifier(name: str) -> str:
+    """A name that is safe to put into SQL text; any other is refused."""
+    if not (name.isascii() and name.isidentifier()):
+        raise ValueError(f"{name!r} is not a plain SQL identifier")
+    return name
+
+
 class CatalogSchema:
     """The schema with the given name parts, such as ``("site_dw",)`` or ``("lake", "site_dw")``."""
 
     def __init__(self, spark: SparkSession, *name_parts: str) -> None:
-        for part in name_parts:
-            # The name goes into SQL text, so nothing but a plain identifier is accepted.
-            if not (part.isascii() and part.isidentifier()):
-                raise ValueError(f"{part!r} is not a plain SQL identifier")
         self.spark = spark
-        self.name = ".".join(name_parts)
+        self.name = ".".join(map(plain_identifier, name_parts))
 
     def qualify(self, relation: str) -> str:
         return f"{self.name}.{relation}"
@@ -40,47 +42,46 @@ class CatalogSchema:
     def create(self, location: str | None = None) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} {_location_clause(location)}")
 
-    def create_table(self, name: str, columns: str, location: str | None = None) -> None:
+    def create_table(
+        self, name: str, columns: str, location: str | None = None, partition_by: str | None = None
+    ) -> None:
         """Create a table if it is absent: over Parquet files at ``location``, or else managed."""
+        table = self.qualify(name)
         storage = f"USING parquet {_location_clause(location)}" if location else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualify(name)} ({columns}) {storage}")
-
-    def create_star_tables(self, location: str | None = None) -> None:
-        """Create those of the eleven tables that are absent."""
-        for_each(self.spark, TABLES, lambda t: self.create_table(t.name, t.schema, location))
-
-    def move_table(self, name: str, location: str) -> None:
-        """Point a table at other files."""
-        self.spark.sql(f"ALTER TABLE {self.qualify(name)} SET {_location_clause(location)}")
+        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) {storage} {layout}")
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
     def replace_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {query}")
 
-    def replace_reporting_views(self, relations: Mapping[str, str]) -> None:
-        """Define the six views; ``relations`` says how their text refers to each table."""
-        for_each(self.spark, VIEWS, lambda view: self.replace_view(view.name, view.sql(relations)))
+    def alter_view(self, name: str, query: str) -> None:
+        """Redefine a view in one step. Replacing it would drop it first."""
+        self.spark.sql(f"ALTER VIEW {self.qualify(name)} AS {query}")
 
-    def comment(self) -> str | None:
-        return self.spark.catalog.getDatabase(self.name).description
+    def view_names(self) -> set[str]:
+        views = self.spark.sql(f"SHOW VIEWS IN {self.name}").collect()
+        return {view.viewName for view in views if not view.isTemporary}
 
-    def set_comment(self, text: str) -> None:
-        self.spark.sql(f"COMMENT ON SCHEMA {self.name} IS {literal(text)}")
+    def view_text(self, name: str) -> str:
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualify(name)} AS JSON").first()
+        return json.loads(description)["view_text"]
 
-    def analyze(self) -> None:
-        """Have the catalog collect and keep row counts and column statistics for the star."""
+    def analyze(self, stored_as: Callable[[Table], str]) -> None:
+        """Have the catalog keep row counts and column statistics for the star's stored tables."""
         statement = "ANALYZE TABLE {} COMPUTE STATISTICS FOR ALL COLUMNS"
-        for_each(
-            self.spark, TABLES, lambda t: self.spark.sql(statement.format(self.qualify(t.name)))
-        )
+        names = [self.qualify(stored_as(table)) for table in TABLES]
+        for_each(self.spark, names, lambda name: self.spark.sql(statement.format(name)))
 
-    def statistics(self) -> DataFrame:
+    def statistics(self, stored_as: Callable[[Table], str]) -> DataFrame:
         """What ``analyze`` found, with one row per column. No data is read."""
-        described = for_each(self.spark, TABLES, self._column_statistics)
+        described = for_each(self.spark, TABLES, lambda t: self._column_statistics(t, stored_as(t)))
         rows = [row for columns in described.values() for row in columns]
         return literal_frame(self.spark, rows, _STATISTICS_SCHEMA)
 
-    def _column_statistics(self, table: Table) -> list[tuple]:
-        describe = f"DESCRIBE EXTENDED {self.qualify(table.name)}"
+    def _column_statistics(self, table: Table, name: str) -> list[tuple]:
+        describe = f"DESCRIBE EXTENDED {self.qualify(name)}"
         (description,) = self.spark.sql(f"{describe} AS JSON").collect()[0]
         row_count = int(json.loads(description)["statistics"]["num_rows"])
         rows = []

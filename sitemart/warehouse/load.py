@@ -1,6 +1,7 @@
 """The load: read a delivery, build and check its star, export it, publish it, record the run."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -8,12 +9,14 @@ from pyspark.sql import SparkSession
 
 from sitemart.plans.batch import Batch
 from sitemart.plans.star import Star, build_star
-from sitemart.quality.constraints import enforce_load_rules
-from sitemart.quality.gate import QualitySettings, Verdict, judge_star
-from sitemart.quality.references import require_resolved_keys
+from sitemart.quality.gate import QualitySettings, Verdict
+from sitemart.quality.inspection import Inspection, inspect_star
 from sitemart.sinks.exports import Exports
+from sitemart.sinks.jdbc import Database
 from sitemart.sources.layout import locate_sources
+from sitemart.storage.scratch import temporary_stages
 from sitemart.warehouse.catalog import CatalogSchema
+from sitemart.warehouse.database import DatabaseWarehouse
 from sitemart.warehouse.targets import (
     DEFAULT_CHUNK_ROWS,
     ChunkedWarehouse,
@@ -24,12 +27,12 @@ from sitemart.warehouse.targets import (
 logger = logging.getLogger(__name__)
 
 SOURCE_FORMATS = ("csv", "parquet")
-TARGETS = ("local", "cloud")
+TARGETS = ("local", "cloud", "database")
 
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """Everything that a load needs to know. Credentials belong in the Spark configuration.
+    """Everything that a load needs to know. None of its credentials is ever stored.
 
     Attributes:
         raw_data_dir: The folder that holds the ten sources.
@@ -37,10 +40,11 @@ class LoadSettings:
         warehouse_dir: The folder of the ``local`` target. For the ``cloud`` target it is an
             optional location for the schema.
         source_format: ``csv`` or ``parquet``.
-        multiline: Whether quoted CSV fields may hold line breaks.
-        warehouse_target: ``local`` for a ``SnapshotWarehouse`` named ``warehouse_schema``, or
+        split_files: Spread large CSV files over tasks, and refuse line breaks inside quotes.
+        warehouse_target: ``local`` for a ``SnapshotWarehouse`` named ``warehouse_schema``,
             ``cloud`` for a ``ChunkedWarehouse`` named ``cloud_schema`` in the Spark catalog
-            ``cloud_database``, loaded in chunks of ``batch_size`` rows.
+            ``cloud_database``, loaded in chunks of ``batch_size`` rows, or ``database`` for the
+            schema ``warehouse_schema`` of the relational ``database``.
         skip_load: Check and export only, touching neither the warehouse nor its run history.
     """
 
@@ -48,7 +52,7 @@ class LoadSettings:
     processed_data_dir: str
     warehouse_dir: str | None = None
     source_format: str = "csv"
-    multiline: bool = False
+    split_files: bool = False
     warehouse_target: str = "local"
     warehouse_schema: str = "site_dw"
     cloud_database: str = "spark_catalog"
@@ -56,6 +60,7 @@ class LoadSettings:
     batch_size: int = DEFAULT_CHUNK_ROWS
     quality: QualitySettings = field(default_factory=QualitySettings)
     skip_load: bool = False
+    database: Database | None = None
 
     def __post_init__(self) -> None:
         if self.source_format not in SOURCE_FORMATS:
@@ -66,14 +71,22 @@ class LoadSettings:
             raise ValueError(f"warehouse_target is one of {TARGETS}, not {self.warehouse_target!r}")
         if self.target == "local" and not (self.warehouse_dir or self.skip_load):
             raise ValueError("The local target needs a warehouse_dir")
+        if self.target == "database" and not (self.database or self.skip_load):
+            raise ValueError("This warehouse_target needs a database")
 
     @property
     def target(self) -> str:
         return self.warehouse_target.lower()
 
+    def as_recorded(self) -> dict:
+        """What is offered to the run history, which keeps only a few of these."""
+        return asdict(self) | asdict(self.quality) | {"database": None}
+
 
 def open_warehouse(spark: SparkSession, settings: LoadSettings) -> Warehouse:
     """The warehouse that the settings name. Nothing is created yet."""
+    if settings.target == "database":
+        return DatabaseWarehouse(spark, settings.database, settings.warehouse_schema)
     if settings.target == "cloud":
         schema = CatalogSchema(spark, settings.cloud_database, settings.cloud_schema)
         return ChunkedWarehouse(schema, settings.batch_size, settings.warehouse_dir)
@@ -83,21 +96,36 @@ def open_warehouse(spark: SparkSession, settings: LoadSettings) -> Warehouse:
 def run_load(spark: SparkSession, settings: LoadSettings) -> Verdict:
     """Load one delivery. A refused batch raises a ``LoadError`` and changes no published table."""
     run = LoadRun(spark, settings)
-    if settings.skip_load:
-        return run.check_and_export()
-    return run.load_into(open_warehouse(spark, settings))
+    with temporary_stages():
+        if settings.skip_load:
+            return run.check_and_export()
+        return run.load_into(open_warehouse(spark, settings))
+
+
+def roll_back(warehouse: SnapshotWarehouse, batch_no: int | None = None) -> None:
+    """Take the live batch back in favour of an earlier one, as a recorded run."""
+    warehouse.create()
+    target = {"warehouse_target": "local", "warehouse_schema": warehouse.schema.name}
+    with warehouse.runs.recording(target):
+        warehouse.restore(batch_no)
 
 
 class LoadRun:
-    """One attempt at a delivery. After a failure it still holds whatever it had built."""
+    """One attempt at a delivery. After a failure it still holds whatever it had found.
+
+    ``read`` supplies the batch, where that is not simply the files that the settings name.
+    """
 
-    def __init__(self, spark: SparkSession, settings: LoadSettings) -> None:
+    def __init__(
+        self, spark: SparkSession, settings: LoadSettings, read: Callable[[], Batch] | None = None
+    ) -> None:
         self.run_id = str(uuid4())
         self.exports = Exports(spark, settings.processed_data_dir)
         self.star: Star | None = None
-        self.verdict: Verdict | None = None
+        self.inspection: Inspection | None = None
         self._spark = spark
         self._settings = settings
+        self._read = read or self._read_batch
         self._log = logging.LoggerAdapter(logger, {"run_id": self.run_id})
 
     def check_and_export(self) -> Verdict:
@@ -106,49 +134,44 @@ class LoadRun:
         The exports come before the gate's verdict is enforced, because a failed batch is the one
         that people need to look at.
         """
-        self.star = build_star(self._read_batch())
+        self.star = build_star(self._read())
         self._log.info("Built the star from %s", self._settings.raw_data_dir)
-        require_resolved_keys(self.star)
-        self.verdict = judge_star(self.star, self._settings.quality)
-        self.exports.replace(self.star, self.verdict, self.run_id, self._settings.target)
+        self.inspection = inspect_star(self.star, self._settings.quality)
+        self.inspection.require_resolved_keys()
+        verdict = self.inspection.verdict
+        self.exports.replace(self.star, verdict, self.run_id, self._settings.target)
         self._log.info(
-            "Exported %d input rows, %d of them rejected",
-            self.verdict.input_rows,
-            self.verdict.rejected_rows,
+            "Exported %d input rows, %d of them rejected", verdict.input_rows, verdict.rejected_rows
         )
-        self.verdict.enforce()
-        return self.verdict
+        verdict.enforce()
+        return verdict
 
-    def load_into(self, warehouse: Warehouse) -> Verdict:
-        """Check and export the batch, publish it if it is sound, and record the outcome."""
+    def prepare(self, warehouse: Warehouse) -> Verdict:
+        """Open the run and take the batch through all its checks, recording a refusal."""
         warehouse.create()
-        warehouse.runs.open_run(
-            self.run_id, asdict(self._settings) | asdict(self._settings.quality)
-        )
-        try:
+        warehouse.runs.open_run(self.run_id, self._settings.as_recorded())
+        with warehouse.runs.failing_on_error(self.run_id):
             verdict = self.check_and_export()
-            enforce_load_rules(self.star)
+            self.inspection.enforce_load_rules()
+        return verdict
+
+    def load_into(self, warehouse: Warehouse) -> Verdict:
+        """Check and export the batch, publish it if it is sound, and record the outcome."""
+        verdict = self.prepare(warehouse)
+        with warehouse.runs.failing_on_error(self.run_id):
             warehouse.load(self.star.tables)
-        except Exception as error:
-            self._record_failure(warehouse, error)
-            raise
+        # The batch is live by now, so nothing that follows may mark the run as failed.
         warehouse.runs.close_succeeded(self.run_id, verdict.input_rows, verdict.rejected_rows)
-        self._log.info("Published the batch to %s", warehouse.schema.name)
-        # The batch is live by now, so a failure to collect statistics must not mark it as failed.
-        warehouse.schema.analyze()
+        self._log.info("Published the batch to the %s target", self._settings.target)
+        try:
+            warehouse.analyze()
+        except Exception as error:
+            self._log.warning("The batch is live, but without statistics. %s", error)
         return verdict
 
     def _read_batch(self) -> Batch:
         folder = self._settings.raw_data_dir
         if self._settings.source_format == "csv":
-            return Batch.from_csv(self._spark, folder, multiline=self._settings.multiline)
+            return Batch.from_csv(self._spark, folder, split_files=self._settings.split_files)
         locate_sources(self._spark, folder, "parquet")
         return Batch.from_parquet(self._spark, folder)
-
-    def _record_failure(self, warehouse: Warehouse, error: Exception) -> None:
-        """A ledger that cannot be written must not hide the error that stopped the run."""
-        self._log.error("The run failed. %s", error)
-        try:
-            warehouse.runs.close_failed(self.run_id, str(error))
-        except Exception as ledger_error:
-            error.add_note(f"The run history could not record this failure: {ledger_error}")

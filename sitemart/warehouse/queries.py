@@ -6,13 +6,15 @@ Each runs the real jobs against a throwaway warehouse. To load a lasting one, us
 
 from collections.abc import Mapping
 from contextlib import suppress
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitemart.concurrency import for_each
 from sitemart.errors import ForeignKeyError, QualityGateError
 from sitemart.frames import literal_frame
+from sitemart.functions.numbers import total
 from sitemart.model.star import TABLES
 from sitemart.operators.aggregate import compare_versions, count_rows, summarize
 from sitemart.operators.joins import union_all
@@ -25,8 +27,11 @@ from sitemart.sinks.csv_files import read_csv
 from sitemart.sinks.exports import EXPORT_SCHEMAS
 from sitemart.sources.archive import restore_archive
 from sitemart.sources.parquet import read_run_events
+from sitemart.storage.scratch import scratch_dir, temporary_stages
 from sitemart.warehouse import runs
-from sitemart.warehouse.load import LoadRun
+from sitemart.warehouse.changes import change_feed
+from sitemart.warehouse.drill import drill_through
+from sitemart.warehouse.load import LoadRun, roll_back
 from sitemart.warehouse.rehearsal import Attempt, Rehearsal
 from sitemart.warehouse.targets import DEFAULT_CHUNK_ROWS, ChunkedWarehouse, SnapshotWarehouse
 
@@ -37,28 +42,25 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole load, and show for each table what was built and what was published."""
     rehearsal = Rehearsal(spark)
     attempt = rehearsal.load(source_dir)
-    built = count_rows(attempt.run.star.tables) if attempt.run.star else {}
+    built = attempt.run.inspection.sizes if attempt.run.inspection else {}
     outcome = literal_frame(
         spark,
-        [
-            (name, built.get(name, 0), rows, attempt.failed_at, attempt.run.run_id)
-            for name, rows in attempt.live_rows.items()
-        ],
-        "table_name string, built_rows bigint, published_rows bigint, "
-        "failed_at string, run_id string",
+        [(t.name, built.get(t.name, 0), attempt.failed_at, attempt.run.run_id) for t in TABLES],
+        "table_name string, built_rows bigint, failed_at string, run_id string",
     )
     published = rehearsal.warehouse.tables()
     keys = union_all(
         published[t.name].selectExpr(f"'{t.name}' AS table_name", f"CAST({t.key} AS bigint) AS key")
         for t in TABLES
     )
+    read_back = summarize(keys, ["table_name"], published_rows="count(*)", max_key="max(key)")
     return (
-        outcome.join(summarize(keys, ["table_name"], max_key="max(key)"), "table_name", "left")
+        outcome.join(read_back, "table_name", "left")
         .join(rehearsal.warehouse.runs.history(), "run_id")
         .selectExpr(
             "table_name",
             "built_rows",
-            "published_rows",
+            "coalesce(published_rows, 0) AS published_rows",
             "max_key",
             "status AS run_status",
             "failed_at",
@@ -69,16 +71,16 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check and export a batch without loading it, and measure each export as read back."""
     run = LoadRun(spark, Rehearsal(spark).settings(source_dir, skip_load=True))
-    with suppress(ForeignKeyError, QualityGateError):
+    with temporary_stages(), suppress(ForeignKeyError, QualityGateError):
         run.check_and_export()
-    if run.verdict is None:
+    if run.exports.run_id() is None:
         rows = [(name, None, None, None) for name in EXPORT_SCHEMAS]
     else:
         files = for_each(
             spark, EXPORT_SCHEMAS, lambda name: read_csv(spark, run.exports.folder(name))
         )
         rows = [
-            (name, records, len(files[name].columns), run.verdict.passed)
+            (name, records, len(files[name].columns), run.inspection.verdict.passed)
             for name, records in count_rows(files).items()
         ]
     schema = "export_name string, row_count bigint, column_count int, gate_passed boolean"
@@ -109,9 +111,15 @@ def csv_delivery_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the archived CSV deliveries in turn: a bad one leaves the last good one live."""
     deliveries = restore_archive(spark, source_dir)
     rehearsal = Rehearsal(spark)
+
+    def read(delivery_no: int) -> Batch:
+        folder = deliveries.folder(delivery_no)
+        files, own = Batch.from_csv(spark, folder), deliveries.only(delivery_no)
+        return Batch(spark, lambda source: own.in_archived_order(source, files.raw(source)))
+
     attempts = {
-        delivery_no: rehearsal.load(deliveries.folder(delivery_no), source_format="csv")
-        for delivery_no in deliveries.contents()
+        number: rehearsal.load(deliveries.folder(number), partial(read, number))
+        for number in deliveries.contents()
     }
     return _outcomes(rehearsal, attempts).selectExpr(
         "attempt_no AS delivery_no",
@@ -129,15 +137,13 @@ def csv_delivery_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kill a load halfway and start afresh: readers see nothing, and then everything once."""
     rehearsal = Rehearsal(spark)
-    stopped, restarted = rehearsal.load_and_crash(source_dir), rehearsal.load(source_dir)
+    stopped, restarted = rehearsal.load_halfway(source_dir), rehearsal.load(source_dir)
+    between, at_end = (rehearsal.sizes(attempt.live_batch) for attempt in (stopped, restarted))
     status = dict(rehearsal.warehouse.runs.history().select("run_id", "status").collect())
     statuses = status[stopped.run.run_id], status[restarted.run.run_id]
     return literal_frame(
         spark,
-        [
-            (t.name, stopped.live_rows[t.name], restarted.live_rows[t.name], *statuses)
-            for t in TABLES
-        ],
+        [(t.name, between[t.name], at_end[t.name], *statuses) for t in TABLES],
         "table_name string, rows_after_stop bigint, rows_after_restart bigint, "
         "first_status string, second_status string",
     )
@@ -151,15 +157,16 @@ def chunked_load_reconciliation(
     target = ChunkedWarehouse(
         rehearsal.warehouse.schema, chunk_rows, rehearsal.warehouse.store.root
     )
-    tables = build_star(Batch.from_parquet(spark, source_dir)).tables
     target.create()
-    target.load(tables)
-    counts = target.load(tables)
-    total = sum(count.loaded_rows for count in counts)
+    with temporary_stages():
+        tables = build_star(Batch.from_parquet(spark, source_dir)).tables
+        target.load(tables)
+        counts = target.load(tables)
+    all_rows = sum(count.loaded_rows for count in counts)
     return literal_frame(
         spark,
         [
-            (name, position, expected, loaded, expected == loaded, total)
+            (name, position, expected, loaded, expected == loaded, all_rows)
             for position, (name, expected, loaded) in enumerate(counts, start=1)
         ],
         "table_name string, load_position int, expected_rows bigint, loaded_rows bigint, "
@@ -179,6 +186,65 @@ def warehouse_reload(
     return literal_frame(spark, rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
+def warehouse_switch_rollback(
+    spark: SparkSession, source_dir: str, cutoff: datetime = MID_YEAR_CLOSE
+) -> DataFrame:
+    """Publish, fail to publish, publish and roll back, and show what SQL clients see each time.
+
+    The first batch is what had landed before ``cutoff``. The second fails once it is written,
+    because another writer has committed in the meantime.
+    """
+    whole, warehouse = Batch.from_parquet(spark, source_dir), Rehearsal(spark).warehouse
+    recorded = partial(warehouse.runs.recording, {"raw_data_dir": source_dir})
+    warehouse.create()
+    with temporary_stages() as keep:
+        first, second = for_each(spark, [whole.landed_before(cutoff), whole], build_star).values()
+        with recorded():
+            warehouse.load(first.tables)
+        seen = [keep(_costs_as_served(warehouse, 1))]
+        with suppress(FileExistsError), recorded():
+            overtaken = warehouse.store.draft()
+            warehouse.write_tables(overtaken, TABLES, second.tables)
+            warehouse.store.draft().commit()
+            warehouse.publish(overtaken)
+        seen.append(keep(_costs_as_served(warehouse, 2)))
+        with recorded():
+            warehouse.load(second.tables)
+        seen.append(keep(_costs_as_served(warehouse, 3)))
+    roll_back(warehouse)
+    return union_all([*seen, _costs_as_served(warehouse, 4)])
+
+
+def warehouse_change_feed(
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: datetime = MID_YEAR_CLOSE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store and return the records that differ between the star as of ``cutoff`` and as of now."""
+    whole = Batch.from_parquet(spark, source_dir)
+    folder = output_dir or scratch_dir(spark, "changes")
+    batches = [whole.landed_before(cutoff), whole]
+    with temporary_stages():
+        stars = for_each(spark, batches, partial(build_star, keep_ids=True))
+        changes = change_feed(*stars.values())
+        changes.write.parquet(folder)
+    return spark.read.schema(changes.schema).parquet(folder)
+
+
+def warehouse_drill_through(
+    spark: SparkSession,
+    source_dir: str,
+    period: tuple[date, date] = (date(2025, 3, 15), date(2025, 4, 14)),
+    project_id: str = "PJ1",
+    material_id: str = "MT01",
+) -> DataFrame:
+    """Publish the star and fetch the facts of a period, project, material or reportable flag."""
+    warehouse = Rehearsal(spark).publish_unchecked(Batch.from_parquet(spark, source_dir))
+    warehouse.analyze()
+    return drill_through(warehouse.schema, period, project_id, material_id)
+
+
 def catalog_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set a new schema up over a published folder, and count what each table and view serves."""
     lost = Rehearsal(spark).publish_unchecked(Batch.from_parquet(spark, source_dir))
@@ -206,9 +272,9 @@ def view_refresh(
 
 def table_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the star, have the catalog keep statistics on it, and list them by column."""
-    schema = Rehearsal(spark).publish_unchecked(Batch.from_parquet(spark, source_dir)).schema
-    schema.analyze()
-    return schema.statistics()
+    warehouse = Rehearsal(spark).publish_unchecked(Batch.from_parquet(spark, source_dir))
+    warehouse.analyze()
+    return warehouse.statistics()
 
 
 def constraint_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,6 +316,25 @@ def run_failure_causes(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.failure_causes(runs.run_history(read_run_events(spark, source_dir)))
 
 
+def _costs_as_served(warehouse: SnapshotWarehouse, stage_no: int) -> DataFrame:
+    """Each project's costs by the tables and by the budget view, and the newest run's status."""
+    schema = warehouse.schema.name
+    return warehouse.spark.sql(f"""
+        WITH booked AS (
+          SELECT project_key, count(*) AS entries, {total("actual_cost_myr")} AS table_cost_myr
+          FROM {schema}.fact_project_costs
+          GROUP BY project_key
+        )
+        SELECT {stage_no} AS stage_no, project_key, project.project_id,
+               coalesce(entries, 0) AS cost_rows, table_cost_myr,
+               report.actual_cost_myr AS view_cost_myr,
+               (SELECT max_by(status, started_at) FROM {schema}.etl_run) AS run_status
+        FROM {schema}.dim_project project
+        LEFT JOIN booked USING (project_key)
+        LEFT JOIN {schema}.vw_budget_vs_actual report ON report.project_id <=> project.project_id
+    """)
+
+
 def _ledger_of_opened_runs(events: DataFrame) -> runs.RunLedger:
     warehouse = Rehearsal(events.sparkSession).warehouse
     warehouse.create()
@@ -259,7 +344,7 @@ def _ledger_of_opened_runs(events: DataFrame) -> runs.RunLedger:
 
 def _outcomes(rehearsal: Rehearsal, attempts: Mapping[int, Attempt]) -> DataFrame:
     """Numbered attempts beside their run history, with the attempt that was live after each."""
-    publisher_of = {0: None}
+    publisher_of, sizes = {0: None}, cache(rehearsal.sizes)
     rows = [
         (
             attempt_no,
@@ -267,8 +352,8 @@ def _outcomes(rehearsal: Rehearsal, attempts: Mapping[int, Attempt]) -> DataFram
             attempt.failed_at,
             ", ".join(attempt.error.rules) if isinstance(attempt.error, QualityGateError) else None,
             attempt.exported,
-            publisher_of.setdefault(attempt.live_version, attempt_no),
-            sum(attempt.live_rows.values()),
+            publisher_of.setdefault(attempt.live_batch, attempt_no),
+            sum(sizes(attempt.live_batch).values()),
         )
         for attempt_no, attempt in attempts.items()
     ]

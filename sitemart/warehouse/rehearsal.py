@@ -1,32 +1,29 @@
-"""Rehearse loads, refusals and crashes against a throwaway warehouse in scratch space."""
+"""Rehearse loads against a throwaway warehouse in scratch space."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from sitemart.errors import LoadError
-from sitemart.model.spec import Table
-from sitemart.model.star import FACTS
+from sitemart.model.star import DIMENSIONS
 from sitemart.operators.aggregate import count_rows
 from sitemart.plans.batch import Batch
 from sitemart.plans.star import build_star
-from sitemart.storage.scratch import scratch_dir
-from sitemart.storage.snapshots import Draft
+from sitemart.storage.scratch import scratch_dir, temporary_stages
 from sitemart.warehouse.load import LoadRun, LoadSettings
 from sitemart.warehouse.targets import SnapshotWarehouse
 
 
 @dataclass(frozen=True)
 class Attempt:
-    """How a run ended, and what readers saw afterwards."""
+    """How a run ended, and which batch readers saw afterwards."""
 
     run: LoadRun
     error: LoadError | None
     exported: bool
-    live_version: int
-    live_rows: dict[str, int]
+    live_batch: int
 
     @property
     def failed_at(self) -> str | None:
@@ -54,48 +51,41 @@ class Rehearsal:
         )
         return replace(defaults, **changes)
 
-    def load(self, raw_data_dir: str, **changes) -> Attempt:
+    def load(
+        self, raw_data_dir: str, read: Callable[[], Batch] | None = None, **changes
+    ) -> Attempt:
         """Run a whole load, reporting a refusal instead of raising it."""
-        return self._attempt(self.settings(raw_data_dir, **changes), self.warehouse)
+        run = LoadRun(self._spark, self.settings(raw_data_dir, **changes), read)
+        return self._attempt(run, lambda: run.load_into(self.warehouse))
 
-    def load_and_crash(self, raw_data_dir: str) -> Attempt:
-        """Run a load that dies between its dimensions and its facts, if it gets that far."""
-        doomed = _CrashingWarehouse(
-            self._spark, self.warehouse.store.root, self.warehouse.schema.name
-        )
-        return self._attempt(self.settings(raw_data_dir), doomed)
+    def load_halfway(self, raw_data_dir: str) -> Attempt:
+        """Run a load up to its dimensions and abandon it, as a killed process would."""
+        run = LoadRun(self._spark, self.settings(raw_data_dir))
+
+        def first_half() -> None:
+            run.prepare(self.warehouse)
+            self.warehouse.write_tables(self.warehouse.store.draft(), DIMENSIONS, run.star.tables)
+
+        return self._attempt(run, first_half)
 
     def publish_unchecked(self, batch: Batch) -> SnapshotWarehouse:
         """Publish a batch as it is, past the gate and the load rules, to examine it as stored."""
         self.warehouse.create()
-        self.warehouse.load(build_star(batch).tables)
+        with temporary_stages():
+            self.warehouse.load(build_star(batch).tables)
         return self.warehouse
 
-    def _attempt(self, settings: LoadSettings, target: SnapshotWarehouse) -> Attempt:
-        run, error = LoadRun(self._spark, settings), None
+    def sizes(self, batch_no: int) -> dict[str, int]:
+        """The rows of each table of a batch, as read back."""
+        store = self.warehouse.store
+        batch = store.at(batch_no)
+        return count_rows({name: batch.read(name) for name in store.schemas})
+
+    def _attempt(self, run: LoadRun, steps: Callable[[], object]) -> Attempt:
+        error = None
         try:
-            run.load_into(target)
+            with temporary_stages():
+                steps()
         except LoadError as refusal:
             error = refusal
-        except _Crash:
-            pass
-        return Attempt(
-            run,
-            error,
-            exported=run.exports.run_id() == run.run_id,
-            live_version=self.warehouse.store.latest().version,
-            live_rows=count_rows(self.warehouse.tables()),
-        )
-
-
-class _Crash(BaseException):
-    """Stands for a killed process: no handler of the load sees it, so nothing is tidied up."""
-
-
-class _CrashingWarehouse(SnapshotWarehouse):
-    def write_tables(
-        self, draft: Draft, group: Sequence[Table], tables: Mapping[str, DataFrame]
-    ) -> None:
-        if group is FACTS:
-            raise _Crash
-        super().write_tables(draft, group, tables)
+        return Attempt(run, error, run.exports.run_id() == run.run_id, self.warehouse.live_batch())

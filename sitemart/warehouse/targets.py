@@ -1,30 +1,32 @@
-"""The two kinds of warehouse that a star can be loaded into."""
+"""The warehouses in a Spark catalog that a star can be loaded into."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitemart.concurrency import for_each
 from sitemart.errors import ReconciliationError
-from sitemart.model.spec import Table
+from sitemart.model.spec import Fact, Table
 from sitemart.model.star import DIMENSIONS, FACTS, TABLES, require_all_tables
 from sitemart.operators.aggregate import count_rows
+from sitemart.reports.views import VIEWS
+from sitemart.sinks.clustered import MONTH_KEY, write_clustered
+from sitemart.sinks.jdbc import TableCount
 from sitemart.storage.snapshots import Draft, Snapshot, SnapshotStore
 from sitemart.warehouse.catalog import CatalogSchema
-from sitemart.warehouse.runs import RunLedger
+from sitemart.warehouse.pointer import POINTER, batch_of, pointer_query, public_views
+from sitemart.warehouse.runs import CatalogLedger, RunLedger
 
 DEFAULT_CHUNK_ROWS = 5_000
 
 
 class Warehouse(ABC):
-    """A catalog schema with the eleven tables of the star, six views and a run ledger."""
+    """A schema with the eleven tables of the star and a run ledger."""
 
-    def __init__(self, schema: CatalogSchema) -> None:
-        self.spark = schema.spark
-        self.schema = schema
-        self.runs = RunLedger(schema)
+    runs: RunLedger
 
     @abstractmethod
     def create(self) -> None:
@@ -32,79 +34,142 @@ class Warehouse(ABC):
 
     @abstractmethod
     def load(self, tables: Mapping[str, DataFrame]) -> object:
-        """Replace the whole star with ``tables`` and refresh the views."""
+        """Replace the whole star with ``tables``."""
 
+    @abstractmethod
     def tables(self) -> dict[str, DataFrame]:
         """The star as readers see it now."""
-        return {table.name: self.schema.read(table.name) for table in TABLES}
+
+    @abstractmethod
+    def analyze(self) -> None:
+        """Refresh the statistics that queries on the live tables are planned with."""
 
 
 class SnapshotWarehouse(Warehouse):
-    """Parquet files in a folder, in which all eleven tables switch to a new batch at once.
+    """Parquet files in a folder, whose tables and views all switch to a new batch at once.
 
-    ``tables()`` and every view always read a single batch. The catalog's entries for the tables
-    follow one by one just after the commit, so SQL that joins tables by name during that moment
-    can still see two batches.
+    A batch is written, registered under names of its own and committed to the folder, from which a
+    lost catalog can be rebuilt. Then one statement moves the pointer (see ``pointer``). Facts are
+    clustered by month and project. A batch goes by the store's version that first published it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema_name: str) -> None:
-        super().__init__(CatalogSchema(spark, schema_name))
-        self.store = SnapshotStore(spark, folder, {table.name: table.schema for table in TABLES})
+        self.spark = spark
+        self.schema = CatalogSchema(spark, schema_name)
+        self.runs = CatalogLedger(self.schema)
+        schemas = {table.name: table.schema for table in DIMENSIONS}
+        schemas |= {fact.name: f"{fact.schema}, {MONTH_KEY} int" for fact in FACTS}
+        self.store = SnapshotStore(spark, folder, schemas)
 
     def create(self) -> None:
         """Set the catalog up, and bring it to the latest batch if it is new or fell behind."""
-        nothing_yet, ledger = f"{self.store.root}/empty", f"{self.store.root}/runs"
-        for folder in (nothing_yet, ledger):
-            self.store.files.make_folder(folder)
+        ledger = f"{self.store.root}/runs"
+        self.store.files.make_folder(ledger)
         self.schema.create(f"{self.store.root}/catalog")
-        self.schema.create_star_tables(nothing_yet)
         self.runs.create(ledger)
+        present, views = self.schema.view_names(), public_views(self.schema.qualify(POINTER))
+        if POINTER not in present:
+            self.schema.replace_view(POINTER, pointer_query(0, {}))
+        absent = views.keys() - present
+        for_each(self.spark, absent, lambda name: self.schema.replace_view(name, views[name]))
         latest = self.store.latest()
-        if latest.version and self.schema.comment() != _serving(latest):
-            self._serve(latest)
+        if self.live_batch() != _batch_no(latest):
+            self._register(latest)
+            self._point_at(latest)
 
-    def load(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+    def load(self, tables: Mapping[str, DataFrame]) -> None:
         require_all_tables(tables)
         draft = self.store.draft()
-        self.write_tables(draft, DIMENSIONS, tables)
-        self.write_tables(draft, FACTS, tables)
-        published = draft.commit()
-        self._serve(published)
-        return published
-
-    def tables(self) -> dict[str, DataFrame]:
-        batch = self.store.latest()
-        return {table.name: batch.read(table.name) for table in TABLES}
+        self.write_tables(draft, TABLES, tables)
+        self.publish(draft)
 
     def write_tables(
         self, draft: Draft, group: Sequence[Table], tables: Mapping[str, DataFrame]
     ) -> None:
-        """Write one group of tables into the unpublished batch."""
-        for_each(self.spark, group, lambda table: draft.replace(table.name, tables[table.name]))
-
-    def _serve(self, batch: Snapshot) -> None:
-        folders = {table.name: batch.paths(table.name)[0] for table in TABLES}
-        for_each(self.spark, folders, lambda name: self.schema.move_table(name, folders[name]))
-        self.schema.replace_reporting_views(
-            {name: f"parquet.`{folder.replace('`', '``')}`" for name, folder in folders.items()}
-        )
-        self.schema.set_comment(_serving(batch))
-
+        """Write some tables into the unpublished batch."""
+
+        def write(table: Table) -> None:
+            if isinstance(table, Fact):
+                write_clustered(table, tables[table.name], draft.new_folder(table.name))
+            else:
+                draft.replace(table.name, tables[table.name])
+
+        for_each(self.spark, reversed(group), write)
+
+    def publish(self, draft: Draft) -> None:
+        """Make a fully written batch the live one. After an error, the earlier one still is."""
+        published = [*draft.properties.get("published", []), draft.version]
+        self._switch(draft, batch_no=draft.version, published=published)
+
+    def restore(self, batch_no: int | None = None) -> None:
+        """Make a batch that was once published live again; by default the one before the live one.
+
+        Nothing is read or written but metadata, so its files must not have been cleaned up.
+        """
+        published, live = self.store.latest().properties.get("published", []), self.live_batch()
+        if batch_no is None:
+            batch_no = max((number for number in published if number < live), default=None)
+        if batch_no not in published:
+            raise ValueError(f"There is no such batch to restore; published were {published}")
+        self._switch(self.store.draft(like=self.store.at(batch_no)), published=published)
+
+    def live_batch(self) -> int:
+        """The batch that SQL clients see, or would once the catalog is set up; 0 for none."""
+        if self.spark.catalog.tableExists(self.schema.qualify(POINTER)):
+            return batch_of(self.schema.view_text(POINTER))
+        return _batch_no(self.store.latest())
 
-class TableCount(NamedTuple):
-    """How many rows were built for a table, and how many the target holds."""
-
-    table_name: str
-    expected_rows: int
-    loaded_rows: int
+    def tables(self) -> dict[str, DataFrame]:
+        """The live batch. These frames stay with it, whatever is published later."""
+        batch = self._live()
+        frames = for_each(self.spark, TABLES, lambda table: batch.read(table.name).drop(MONTH_KEY))
+        return {table.name: rows for table, rows in frames.items()}
+
+    def analyze(self) -> None:
+        self.schema.analyze(partial(_stored_name, self._live()))
+
+    def statistics(self) -> DataFrame:
+        """What ``analyze`` found, with one row per column."""
+        return self.schema.statistics(partial(_stored_name, self._live()))
+
+    def _live(self) -> Snapshot:
+        return self.store.at(self.live_batch())
+
+    def _switch(self, draft: Draft, **properties: object) -> None:
+        """If the pointer did not move, the commit is taken back, so that it never will."""
+        self._register(draft)
+        committed = draft.commit(**properties)
+        try:
+            self._point_at(committed)
+        except Exception:
+            moved = False
+            try:
+                moved = self.live_batch() == _batch_no(committed)
+            finally:
+                if not moved:
+                    self.store.draft(like=self.store.at(committed.version - 1)).commit()
+            if not moved:
+                raise
+
+    def _register(self, batch: Snapshot) -> None:
+        def register(table: Table) -> None:
+            (folder,), columns = batch.paths(table.name), self.store.schemas[table.name]
+            partition_by = MONTH_KEY if isinstance(table, Fact) else None
+            self.schema.create_table(_stored_name(batch, table), columns, folder, partition_by)
+
+        for_each(self.spark, TABLES if batch.folders else (), register)
+
+    def _point_at(self, batch: Snapshot) -> None:
+        names = {t: self.schema.qualify(_stored_name(batch, t)) for t in TABLES if batch.folders}
+        self.schema.alter_view(POINTER, pointer_query(_batch_no(batch), names))
 
 
 class ChunkedWarehouse(Warehouse):
     """Tables that a catalog manages, such as a cloud warehouse's, reloaded in place.
 
     Such a target offers no commit across tables, so readers can see a reload in progress. To make
-    up for that, every load is proved by counting both sides. In a catalog of file tables each
-    chunk is one file, so raise ``chunk_rows`` to millions for large facts.
+    up for that, every load is proved by counting both sides. A chunk is a batch of inserts or, in
+    a catalog of Parquet tables, a row group; there, large facts are best served by a million rows.
     """
 
     def __init__(
@@ -115,13 +180,14 @@ class ChunkedWarehouse(Warehouse):
     ) -> None:
         if chunk_rows < 1:
             raise ValueError(f"A chunk must hold at least one row, not {chunk_rows}")
-        super().__init__(schema)
+        self.spark, self.schema = schema.spark, schema
+        self.runs = CatalogLedger(schema)
         self._chunk_rows = chunk_rows
         self._location = location
 
     def create(self) -> None:
         self.schema.create(self._location)
-        self.schema.create_star_tables()
+        for_each(self.spark, TABLES, lambda t: self.schema.create_table(t.name, t.schema))
         self.runs.create()
 
     def load(self, tables: Mapping[str, DataFrame]) -> list[TableCount]:
@@ -132,9 +198,16 @@ class ChunkedWarehouse(Warehouse):
         for group in (DIMENSIONS, FACTS):
             for_each(self.spark, group, lambda table: self._insert(table, tables[table.name]))
         counts = self.reconcile(tables)
-        self.schema.replace_reporting_views({name: self.schema.qualify(name) for name in tables})
+        names = {name: self.schema.qualify(name) for name in tables}
+        for_each(self.spark, VIEWS, lambda v: self.schema.replace_view(v.name, v.sql(names)))
         return counts
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {table.name: self.schema.read(table.name) for table in TABLES}
+
+    def analyze(self) -> None:
+        self.schema.analyze(attrgetter("name"))
+
     def reconcile(self, tables: Mapping[str, DataFrame]) -> list[TableCount]:
         """Both counts of every table in load order, or an error at the first that differ."""
         expected, loaded = count_rows(tables), count_rows(self.tables())
@@ -145,10 +218,17 @@ class ChunkedWarehouse(Warehouse):
         return counts
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
-        chunks = f"maxRecordsPerFile = {self._chunk_rows}, batchsize = {self._chunk_rows}"
+        options = "`parquet.block.row.count.limit`", "batchsize"
+        chunks = ", ".join(f"{option} = {self._chunk_rows}" for option in options)
         target = f"{self.schema.qualify(table.name)} WITH ({chunks})"
         self.spark.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
-def _serving(batch: Snapshot) -> str:
-    return f"Serves batch {batch.version} of {batch.store.root}"
+def _batch_no(snapshot: Snapshot) -> int:
+    return snapshot.properties.get("batch_no", 0)
+
+
+def _stored_name(batch: Snapshot, table: Table) -> str:
+    """A catalog name after the table's folder, which no other attempt at a load shares."""
+    (folder,) = batch.folders[table.name]
+    return "batch_" + folder.lstrip("0").replace("-", "_").replace("/", "_")

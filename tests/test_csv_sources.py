@@ -16,7 +16,6 @@ from sitemart.errors import MissingSourceError
 from sitemart.functions.text import MISSING_VALUE_TOKENS
 from sitemart.model.sources import COSTS, INCIDENTS, SITES, SOURCES
 from sitemart.plans.batch import Batch
-from sitemart.sources import csv_files
 from sitemart.sources.archive import restore_deliveries
 from sitemart.sources.csv_files import read_csv_sources
 from sitemart.sources.parquet import read_line_archive
@@ -137,13 +136,16 @@ def test_the_last_line_of_a_cost_wins_across_files(spark, archive):
     assert_same_rows(csv_cost_records(spark, archive).collect(), wanted)
 
 
-def test_spreading_a_long_file_over_parts_changes_no_record(spark, odd_archive, tmp_path):
-    lines = read_line_archive(spark, odd_archive)
-    deliveries = restore_deliveries(lines, str(tmp_path / "restored"), lines_per_part=2)
-    assert len(list(Path(deliveries.folder(1)).glob("source_name=project_costs/**/*.txt"))) == 3 + 1
+def test_restored_files_hold_the_archived_lines_unchanged(spark, odd_archive, tmp_path):
+    deliveries = restore_deliveries(read_line_archive(spark, odd_archive), str(tmp_path / "files"))
     assert deliveries.contents() == {-2: [SITES, COSTS], 1: [COSTS, INCIDENTS], 7: []}
-    wanted = [(*record.values(), 1) for record in read_archive(odd_archive)[1, COSTS]]
-    assert_same_rows(deliveries.records(COSTS)[COSTS].collect(), wanted)
+    for file_no in (1, 2):
+        (file,) = Path(deliveries.folder(1)).glob(f"*=project_costs/file_no={file_no}/*.txt")
+        archived = [line[3] or "" for line in ODD_LINES if line[:3] == (1, COSTS.name, file_no)]
+        assert file.read_text().splitlines() == archived
+    records = deliveries.in_archived_order(COSTS, deliveries.records(COSTS)[COSTS])
+    wanted = [record.values() for record in read_archive(odd_archive)[1, COSTS]]
+    assert_same_rows(records.select("src_order", *COSTS.columns).collect(), wanted)
 
 
 def test_a_bad_delivery_leaves_the_last_good_one_live(spark, tiny_dir, tmp_path):
@@ -168,11 +170,8 @@ def test_a_bad_delivery_leaves_the_last_good_one_live(spark, tiny_dir, tmp_path)
     assert len({row[2] for row in wanted}) == 5, "the sample should show every outcome"
 
 
-@pytest.mark.parametrize("split_numbers", [2**29, 64], ids=["small source", "huge source"])
-def test_file_order_holds_across_files_and_splits(
-    spark, tmp_path, set_conf, monkeypatch, split_numbers
-):
-    monkeypatch.setattr(csv_files, "_SPLIT_NUMBERS", split_numbers)
+@pytest.mark.parametrize("split_files", [False, True])
+def test_file_order_holds_across_files_and_splits(spark, tmp_path, set_conf, split_files):
     set_conf("spark.sql.files.maxPartitionBytes", 2_000)
     set_conf("spark.sql.files.openCostInBytes", 0)
     (tmp_path / "a 100% [draft].csv").write_text(
@@ -182,8 +181,8 @@ def test_file_order_holds_across_files_and_splits(
         "x,cost_id\r\n" + "".join(f",{n}\r\n" for n in range(50, 3_000))
     )
     (tmp_path / "c é+.csv.gz").write_bytes(gzip.compress(b"cost_id,src_order\n3000,first\n"))
-    records = read_csv_sources(spark, {COSTS: str(tmp_path)})[COSTS]
-    assert records.rdd.getNumPartitions() > 8
+    records = read_csv_sources(spark, {COSTS: str(tmp_path)}, split_files=split_files)[COSTS]
+    assert (records.rdd.getNumPartitions() > 8) == split_files
     in_order = records.orderBy("src_order").collect()
     assert [int(row.cost_id) for row in in_order] == list(range(3_001))
 
@@ -192,8 +191,19 @@ def test_quoted_line_breaks_and_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "sites.csv").write_text(
         'site_id,site_name\nS1,"Gate\n""B"""\n', encoding="utf-8-sig"
     )
-    records = read_csv_sources(spark, {SITES: str(tmp_path / "sites.csv")}, multiline=True)[SITES]
+    location = {SITES: str(tmp_path / "sites.csv")}
+    records = read_csv_sources(spark, location)[SITES]
     assert tuples(records.select("site_id", "site_name")) == [("S1", 'Gate\n"B"')]
+    with pytest.raises(Exception, match="quoted field spans lines"):
+        read_csv_sources(spark, location, split_files=True)[SITES].collect()
+
+
+@pytest.mark.parametrize("split_files", [False, True])
+def test_a_column_named_like_the_position_is_ignored(spark, tmp_path, split_files):
+    (tmp_path / "costs.csv").write_text('src_order,cost_id\n9,5" pipe\nPO-7,"a,""b"""\n1,last\n')
+    records = read_csv_sources(spark, {COSTS: str(tmp_path)}, split_files=split_files)[COSTS]
+    in_order = [row.cost_id for row in records.orderBy("src_order").collect()]
+    assert in_order == ['5" pipe', 'a,"b"', "last"]
 
 
 def test_files_without_any_declared_column_are_still_read(spark, tmp_path):

@@ -88,6 +88,16 @@ def test_a_later_actual_cost_does_not_move_its_prediction(spark, tmp_path):
     assert predicted("untrained", Delivery().change(COSTS, **later)) == 1000
 
 
+def test_a_contractor_who_always_triples_the_plan_is_predicted_to(spark, tmp_path):
+    delivery = Delivery().change(COSTS, cost_date=LATER)
+    for number in range(1_000):
+        actual = 1e9 if number < 20 else 3000.0
+        delivery.add(COSTS, cost_id=f"dear {number}", actual_cost_myr=actual)
+        delivery.add(COSTS, cost_id=f"fair {number}", contractor_id="C2", actual_cost_myr=1000.0)
+    (later,) = cost_overrun_model(spark, delivery.write(tmp_path)).collect()
+    assert later.predicted_cost_myr == pytest.approx(3000, rel=0.02)
+
+
 def test_the_incident_model_ranks_later_reportable_incidents_first(spark, small_dir):
     scored = reportable_incident_model(spark, small_dir).collect()
     positive, negative = (

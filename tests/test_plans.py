@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -9,31 +10,70 @@ from sitemart.model.sources import COSTS
 from sitemart.operators.dedup import last_per_key
 from sitemart.operators.joins import lookup
 from sitemart.plans.batch import Batch
+from sitemart.quality import gate
+from sitemart.quality.queries import gate_decisions
 from sitemart.reports.queries import top_cost_overruns, vw_budget_vs_actual
+from sitemart.sources.queries import csv_cost_records
 from sitemart.warehouse.queries import MID_YEAR_CLOSE
 from tests.comparison import plan
 
-REPORTS = entry_points("reports")
+JOBS = entry_points("reports", "plans")
+AUDITS = {name: job for name, job in entry_points("quality").items() if name.startswith("audit_")}
 
 UNSCALABLE = ("Python", "InPandas", "CartesianProduct", "NestedLoopJoin", "SinglePartition")
 
 
+def scans(plans, table):
+    return len(re.findall(rf"Location: .*/{table}\.parquet", "".join(plans)))
+
+
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_needs_one_task_all_pairs_python_or_a_broadcast(spark, tiny_dir, name):
-    text = plan(REPORTS[name](spark, tiny_dir))
+@pytest.mark.parametrize("name", JOBS | AUDITS)
+def test_no_step_needs_one_task_all_pairs_python_or_a_broadcast(
+    spark, tiny_dir, staged_plans, name
+):
+    text = plan((JOBS | AUDITS)[name](spark, tiny_dir)) + "".join(staged_plans)
     assert [operator for operator in (*UNSCALABLE, "Broadcast") if operator in text] == []
 
 
-def test_a_hot_record_or_project_is_cut_down_before_the_shuffle(spark, tiny_dir):
-    limits = re.findall(r"row_number\(\), (\d+), Partial", plan(top_cost_overruns(spark, tiny_dir)))
-    assert set(limits) == {"1", "10"}
+def test_a_hot_record_or_project_is_cut_down_before_the_shuffle(spark, awkward_dir, staged_plans):
+    text = plan(top_cost_overruns(spark, awkward_dir)) + "".join(staged_plans)
+    assert set(re.findall(r"row_number\(\), (\d+), Partial", text)) == {"1", "10"}
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "count"),
+    [
+        ("top_cost_overruns", "project_costs", 1),
+        ("equipment_double_booking", "equipment_usage", 1),
+        ("delay_exposure_hops", "equipment_usage", 1),
+        ("audit_value_ranges", "project_costs", 2),
+    ],
+)
+def test_a_source_is_scanned_no_more_often_than_needed(
+    spark, awkward_dir, staged_plans, name, table, count
+):
+    result = (JOBS | AUDITS)[name](spark, awkward_dir)
+    assert scans([*staged_plans, plan(result)], table) == count
+
+
+def test_the_gate_counts_all_sets_of_limits_in_one_pass(spark, awkward_dir, monkeypatch):
+    tallied, tally = [], gate.tally
+    monkeypatch.setattr(gate, "tally", lambda *given: tallied.append(given) or tally(*given))
+    assert gate_decisions(spark, awkward_dir).count() == 2 and len(tallied) == 4
+
+
+def test_only_cost_lines_are_restored_for_cost_records(spark, tiny_dir):
+    files = csv_cost_records(spark, tiny_dir).inputFiles()
+    restored = next(Path(file.removeprefix("file:")) for file in files if "file_no=" in file)
+    names = {folder.name for folder in restored.parents[3].glob("*/source_name=*")}
+    assert names == {"source_name=project_costs"}
 
 
 def test_a_view_reads_only_the_columns_that_it_needs(spark, tiny_dir):
-    scans = " ".join(re.findall(r"ReadSchema: .*", plan(vw_budget_vs_actual(spark, tiny_dir))))
-    assert "actual_cost_myr" in scans
-    assert not re.search("material_id|cost_category|received_at|client_name", scans)
+    schemas = " ".join(re.findall(r"ReadSchema: .*", plan(vw_budget_vs_actual(spark, tiny_dir))))
+    assert "actual_cost_myr" in schemas
+    assert not re.search("material_id|cost_category|received_at|client_name", schemas)
 
 
 def test_a_cutoff_reaches_the_scan(spark, tiny_dir):

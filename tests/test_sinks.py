@@ -2,6 +2,7 @@
 
 import math
 import re
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,14 +12,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from sitemart.errors import MissingSourceError
 from sitemart.frames import empty_frame, literal_frame
+from sitemart.model.sources import SITES
 from sitemart.model.star import FACT_USAGE
 from sitemart.plans.queries import fact_equipment_usage
+from sitemart.reports.views import BUDGET_VS_ACTUAL
 from sitemart.sinks.clustered import ClusteredFacts
 from sitemart.sinks.csv_files import read_csv, write_csv
 from sitemart.sinks.jdbc import Database
+from sitemart.warehouse.load import LoadSettings, open_warehouse, run_load
 from tests.awkward_data import ODD_TEXT
-from tests.comparison import assert_same_rows, plan, tuples
+from tests.comparison import assert_same_rows, assert_same_table, expected, plan, tuples
+from tests.one_row_batch import Delivery
 
 
 def test_csv_round_trips_awkward_values(spark, tmp_path):
@@ -91,7 +97,7 @@ def test_a_bulk_load_binds_by_name_and_keeps_nulls_and_the_definition(spark, dat
         for n, text in enumerate(ODD_TEXT)
     ]
     entries = literal_frame(spark, rows, "id int, note string, amount decimal(18,2)")
-    database.replace_tables({"entries": entries})
+    database.replace_tables(spark, {"entries": entries})
     loaded = database.read(spark, "entries", "id")
     assert loaded.columns == ["amount", "note", "ID"]
     assert_same_rows(tuples(loaded.select("id", "note", "amount")), rows)
@@ -99,19 +105,53 @@ def test_a_bulk_load_binds_by_name_and_keeps_nulls_and_the_definition(spark, dat
 
 def test_a_column_that_the_table_lacks_is_refused_before_it_is_emptied(spark, database):
     with pytest.raises(ValueError, match="no column for: surplus"):
-        database.replace_tables({"entries": literal_frame(spark, [(1, 2)], "id int, surplus int")})
+        database.replace_tables(spark, {"entries": spark.sql("SELECT 1 AS id, 2 AS surplus")})
     assert database.read(spark, "entries", "id").count() == 1
 
 
+@pytest.mark.parametrize("value", ["int(raise_error('lost'))", "9999999999"], ids=["plan", "fill"])
+def test_a_load_that_fails_keeps_the_earlier_rows(spark, database, value):
+    with pytest.raises(Exception, match="lost|outside the range"):
+        database.replace_tables(spark, {"entries": spark.sql(f"SELECT {value} AS id")})
+    assert database.read(spark, "entries", "id").count() == 1
+    assert database.table_names(spark, "app") == {"entries"}
+
+
+def test_a_whole_load_goes_into_a_database_that_enforces_the_rules(spark, database, tmp_path):
+    raw = Delivery().change(SITES, site_name="Gate\n区 ").write(tmp_path / "raw")
+    settings = LoadSettings(
+        raw,
+        str(tmp_path / "exports"),
+        source_format="parquet",
+        warehouse_target="database",
+        database=database,
+    )
+    run_load(spark, settings)
+    with pytest.raises(MissingSourceError):
+        run_load(spark, replace(settings, raw_data_dir=str(tmp_path / "nothing")))
+
+    warehouse = open_warehouse(spark, settings)
+    tables = warehouse.tables()
+    for name in ("dim_site", "dim_date", "fact_safety_incidents"):
+        assert_same_table(tables[name], expected(raw, name))
+    assert BUDGET_VS_ACTUAL.over_tables(tables).first().actual_cost_myr == 1100
+    history = warehouse.runs.history()
+    assert tuples(history.select("status", "source_rows")) == [("FAILED", None), ("SUCCESS", 10)]
+    assert "derby" not in str(history.collect())
+    for change in ("project_key = 2", "quantity = -1", "cost_category = NULL"):
+        with pytest.raises(Exception, match="IntegrityConstraintViolation"):
+            database.execute(spark, f"UPDATE site_dw.fact_project_costs SET {change}")
+
+
 def test_rows_that_a_repeated_task_doubled_are_loaded_afresh(spark, database, monkeypatch):
-    write, repeats = DataFrameWriter.jdbc, iter([2, 1])
+    write, repeats = DataFrameWriter.jdbc, iter([1, 2, 1])
 
     def write_again_the_first_time(*arguments, **options):
         for _ in range(next(repeats)):
             write(*arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_again_the_first_time)
-    database.replace_tables({"entries": literal_frame(spark, [(1,), (2,)], "id int")})
+    database.replace_tables(spark, {"entries": literal_frame(spark, [(1,), (2,)], "id int")})
     assert tuples(database.read(spark, "entries", "id").select("id")) == [(1,), (2,)]
 
 

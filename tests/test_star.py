@@ -7,6 +7,7 @@ import pytest
 
 from sitemart.errors import ConstraintError, ForeignKeyError, QualityGateError
 from sitemart.model.sources import COSTS, INCIDENTS, MATERIALS, PROGRESS, PROJECTS, SITES, USAGE
+from sitemart.model.spec import Table
 from sitemart.model.star import DIM_PROJECT, FACT_COSTS
 from sitemart.plans.star import (
     Star,
@@ -16,9 +17,9 @@ from sitemart.plans.star import (
     build_star,
     take_census,
 )
-from sitemart.quality.constraints import enforce_load_rules, find_violations
-from sitemart.quality.gate import QualitySettings, judge_batch, judge_star
-from sitemart.quality.references import audit_stored_keys, require_resolved_keys
+from sitemart.quality.gate import QualitySettings, judge_batch
+from sitemart.quality.inspection import inspect_star
+from sitemart.quality.references import audit_stored_keys
 from sitemart.reports import views
 from tests.comparison import tuples
 from tests.one_row_batch import Delivery
@@ -72,11 +73,12 @@ def test_views_of_the_sound_batch(spark, view, row):
 
 
 def test_the_sound_batch_passes_every_check(star):
-    require_resolved_keys(star)
-    verdict = judge_star(star, QualitySettings())
+    inspection = inspect_star(star, QualitySettings())
+    inspection.require_resolved_keys()
+    verdict = inspection.verdict
     assert (verdict.input_rows, verdict.rejected_rows, len(verdict.checks)) == (10, 0, 6)
     verdict.enforce()
-    enforce_load_rules(star)
+    inspection.enforce_load_rules()
 
 
 @pytest.mark.parametrize(
@@ -120,6 +122,13 @@ def test_keys_follow_the_code_points_of_the_ids(spark):
     assert [row.project_id for row in members] == ["P1", "P10", "P2", "Ａ", "\U0001f3d7", None]
 
 
+def test_more_members_than_keys_are_refused_even_without_ansi_mode(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.ansi.enabled", False)
+    monkeypatch.setattr(Table, "max_key", 1)
+    with pytest.raises(OverflowError, match="project_key"):
+        build_dimension(Delivery().add(PROJECTS, project_id="P2").batch(spark), DIM_PROJECT)
+
+
 def test_an_unknown_material_counts_for_the_budget_only(spark):
     batch = Delivery().change(COSTS, material_id="M9").batch(spark)
     assert build_facts(batch, [FACT_COSTS])[FACT_COSTS].first().material_key is None
@@ -155,12 +164,12 @@ def test_a_ratio_exactly_at_the_threshold_fails(spark):
     delivery = Delivery().change(PROGRESS, actual_progress_pct=120.0)
     for _ in range(10):
         delivery.add(SITES)
-    verdict = judge_batch(delivery.batch(spark), QualitySettings(reject_threshold=0.05))
+    (verdict,) = judge_batch(delivery.batch(spark), QualitySettings(reject_threshold=0.05))
     assert (verdict.input_rows, failures(verdict)) == (20, {"reject_ratio_below_threshold": 1})
 
 
 def test_gate_bounds_judge_rows_without_rejecting_them(star):
-    verdict = judge_star(star, QualitySettings(0, progress_max=5, equipment_hours_min=9))
+    verdict = inspect_star(star, QualitySettings(0, progress_max=5, equipment_hours_min=9)).verdict
     assert verdict.rejected_rows == 0
     assert failures(verdict) == {
         "progress_in_range": 2,
@@ -175,9 +184,9 @@ def test_the_checks_catch_a_star_that_was_damaged_after_it_was_built(star):
     doubled = star.staged[PROGRESS].unionAll(star.staged[PROGRESS])
     negative = star.staged[COSTS].replace(1100.0, -1.0)
     damaged = Star({**star.staged, PROGRESS: doubled, COSTS: negative}, star.census)
-    verdict = judge_star(damaged, QualitySettings())
-    assert failures(verdict) == {"unique_project_date": 1, "costs_non_negative": 1}
-    assert dict(find_violations(damaged).collect()) == {
+    inspection = inspect_star(damaged, QualitySettings())
+    assert failures(inspection.verdict) == {"unique_project_date": 1, "costs_non_negative": 1}
+    assert inspection.violations == {
         "fact_project_progress repeats or lacks (progress_key)": 1,
         "project_costs.actual_cost_myr is out of range": 1,
     }
@@ -195,8 +204,9 @@ def test_stored_keys_that_dangle_are_counted(star):
 )
 def test_the_first_fact_with_an_unknown_id_is_named(spark, usage, fact):
     delivery = Delivery().change(COSTS, material_id="M9").change(INCIDENTS, worker_id=None)
+    star = build_star(delivery.change(USAGE, **usage).batch(spark))
     with pytest.raises(ForeignKeyError, match=fact):
-        require_resolved_keys(build_star(delivery.change(USAGE, **usage).batch(spark)))
+        inspect_star(star, QualitySettings()).require_resolved_keys()
 
 
 def test_load_rules_stop_what_the_quarantine_and_gate_let_through(spark):
@@ -210,9 +220,10 @@ def test_load_rules_stop_what_the_quarantine_and_gate_let_through(spark):
     )
     star = build_star(delivery.batch(spark))
     assert star.tables["fact_project_costs"].first().material_key == 1
-    assert judge_star(star, QualitySettings()).passed
+    inspection = inspect_star(star, QualitySettings())
+    assert inspection.verdict.passed
     with pytest.raises(ConstraintError) as refusal:
-        enforce_load_rules(star)
+        inspection.enforce_load_rules()
     assert [violation.removesuffix(" in 1 rows") for violation in refusal.value.violations] == [
         "daily_progress.delay_hours is out of range",
         "daily_progress.work_completed_qty does not fit its type",

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from uuid import uuid4
 
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sitemart.errors import MissingSourceError, QualityGateError, ReconciliationError
-from sitemart.model.sources import COSTS, PROJECTS, SOURCES
+from sitemart.model.sources import COSTS, MATERIALS, PROGRESS, PROJECTS, SITES, SOURCES, USAGE
 from sitemart.model.star import TABLES
 from sitemart.plans.batch import Batch
 from sitemart.reports.views import VIEWS
@@ -22,7 +23,9 @@ from sitemart.warehouse.queries import (
     MID_YEAR_CLOSE,
     table_statistics,
     view_refresh,
+    warehouse_change_feed,
     warehouse_reload,
+    warehouse_switch_rollback,
 )
 from sitemart.warehouse.rehearsal import Rehearsal
 from tests.comparison import assert_same_rows, assert_same_table, expected, tuples
@@ -97,8 +100,9 @@ def test_the_cloud_target_loads_in_chunks_and_notices_lost_rows(spark, settings,
     run, warehouse = LoadRun(spark, settings), open_warehouse(spark, settings)
     run.load_into(warehouse)
 
-    chunks = (Path(settings.warehouse_dir) / "fact_project_costs").glob("*.parquet")
-    assert sorted(pq.read_metadata(chunk).num_rows for chunk in chunks) == [1, 2, 2]
+    (file,) = (Path(settings.warehouse_dir) / "fact_project_costs").glob("*.parquet")
+    chunks = pq.read_metadata(file).to_dict()["row_groups"]
+    assert [chunk["num_rows"] for chunk in chunks] == [2, 2, 1]
     assert warehouse.schema.read("vw_budget_vs_actual").first().actual_cost_myr == 5500
     assert warehouse.runs.history().first().status == "SUCCESS"
 
@@ -182,6 +186,49 @@ def test_a_reload_replaces_every_table(spark, awkward_dir, earlier_dir):
     assert_same_rows(warehouse_reload(spark, awkward_dir).collect(), wanted)
 
 
+def test_a_failed_switch_and_a_rollback_both_show_the_first_batch(spark, awkward_dir, earlier_dir):
+    wanted = []
+    for stage_no, folder in enumerate((earlier_dir, earlier_dir, awkward_dir, earlier_dir), 1):
+        keys = expected(folder, "fact_project_costs")["project_key"].to_pylist()
+        spent = expected(folder, "vw_budget_vs_actual").select(["project_id", "actual_cost_myr"])
+        status = "FAILED" if stage_no == 2 else "SUCCESS"
+        for key, project_id, *_ in tuples(expected(folder, "dim_project")):
+            amount = dict(tuples(spent)).get(project_id)
+            wanted.append((stage_no, key, project_id, keys.count(key), amount, amount, status))
+    assert_same_rows(warehouse_switch_rollback(spark, awkward_dir).collect(), wanted)
+
+
+def test_the_change_feed_ignores_resends_and_renumbering(spark, tmp_path):
+    later = {"received_at": MID_YEAR_CLOSE}
+    delivery = (
+        Delivery()
+        .change(COSTS, material_id=None)
+        .add(PROJECTS, **later, project_id="P0")
+        .add(MATERIALS, **later, material_id=None)
+        .add(SITES, **later, site_name="yard", latitude=None, site_area_hectares=4.501)
+        .add(PROGRESS, **later, report_date="2025-01-05")
+        .add(PROGRESS, **later)
+        .add(USAGE, **later, operating_hours=25.0)
+    )
+    warehouse_change_feed(spark, delivery.write(tmp_path), output_dir=str(tmp_path / "feed"))
+    assert tuples(pq.read_table(tmp_path / "feed")) == [
+        ("dim_date", None, date(2025, 1, 5), "insert", None, None, 20250105),
+        ("dim_material", None, None, "insert", None, None, 2),
+        ("dim_project", "P0", None, "insert", None, None, 1),
+        ("dim_site", "S1", None, "update", "site_name,latitude", 1, 1),
+        ("fact_equipment_usage", "U1", None, "delete", None, 1, None),
+        ("fact_project_costs", "K1", None, "update", "material_key", 1, 1),
+        ("fact_project_progress", "P1", date(2025, 1, 5), "insert", None, None, 1),
+    ]
+
+
+def test_a_load_releases_what_it_staged(spark, settings, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage-*"))
+    run_load(spark, replace(settings, raw_data_dir=Delivery().write(tmp_path), skip_load=True))
+    assert set(shared.glob("stage-*")) <= before
+
+
 def test_statistics_are_exact_but_for_the_distinct_counts(spark, small_dir):
     found = {row[:2]: row[2:] for row in table_statistics(spark, small_dir).collect()}
     assert len(found) == 99
