@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from sitemart.session import setting
 from sitemart.storage.scratch import materialize
 
 CHUNK_BYTES = 1 << 20
@@ -58,13 +59,13 @@ def add_columns(
     """
     fields = list(to_arrow_type(StructType.fromDDL(schema)))
 
-    def apply(*inputs: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.struct(fields))]
-        for covered, texts in chunks(inputs[0]):
-            values = compute(texts, *(extra[covered] for extra in inputs[1:]))
-            arrays = [pa.array(values[field.name], field.type) for field in fields]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts)
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            whole, *beside = batch if extras else (batch,)
+            for covered, texts in chunks(whole):
+                values = compute(texts, *(extra[covered] for extra in beside))
+                arrays = [pa.array(values[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     result = F.arrow_udf(apply, schema)(utf8(text), *extras)
     # Unpacking with a generator keeps a later filter from evaluating the function a second time.
@@ -77,10 +78,5 @@ def stage(rows: DataFrame) -> DataFrame:
     Spark otherwise keeps shuffle files until a garbage collection happens to find them, so a job
     of several steps would need disk for all its shuffles at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, True)
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows, compression="zstd")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
