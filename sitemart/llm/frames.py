@@ -61,7 +61,7 @@ def add_columns(
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            whole, *beside = batch if extras else (batch,)
+            whole, *beside = batch if isinstance(batch, tuple) else (batch,)
             for covered, texts in chunks(whole):
                 values = compute(texts, *(extra[covered] for extra in beside))
                 arrays = [pa.array(values[field.name], field.type) for field in fields]
