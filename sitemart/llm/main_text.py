@@ -28,11 +28,14 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer disqus footer gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus foot footer "
+    "gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
+# The words that make a "header" the article's own rather than the site's.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _MARKING = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as "has-sidebar" or "tag-social" describe an element rather than name it.
@@ -103,7 +106,8 @@ class _Page:
         """The container of the node whose children's densities have the greatest sum.
 
         The search keeps to what the page marks as its article: the innermost such element around
-        the first headline, or else all of them, unless they are mere teasers.
+        the first headline, or else all of them, unless they are mere teasers. A headline among
+        several paragraphs marks its parent in the same way.
         """
         sums = np.bincount(self.tree.parents[1:], self.density[1:], len(self.ends))
         marked = self.within(self.landmarks & ~self.furniture)
@@ -112,6 +116,8 @@ class _Page:
         if len(headlines):
             around = [node for node in self.tree.path(headlines[0]) if self.landmarks[node]]
             sums = sums * self.within(around[:1])
+        elif titled := self._titled_containers(self.headlines & unlinked):
+            sums = sums * self.within(titled)
         elif 4 * (sums * marked).max() >= sums.max():
             sums = sums * marked
         path = self.tree.path(int(sums.argmax()))
@@ -152,6 +158,12 @@ class _Page:
         tidy = (" ".join("".join(parts).split()) for parts in lines.values())
         return "\n".join(filter(None, tidy))
 
+    def _titled_containers(self, headlines: np.ndarray) -> list[int]:
+        parents = np.array(self.tree.parents)
+        filled = self.has_tag({"p"}) & (self.characters > self.link_characters)
+        paragraphs = np.bincount(parents[filled], minlength=len(parents))
+        return [parent for parent in parents[headlines].tolist() if paragraphs[parent] > 2]
+
     def _composite_density(self, tags: np.ndarray, link_share: float) -> np.ndarray:
         characters, linked, tags = self.characters, self.link_characters, np.maximum(tags, 1)
         link_weight = characters / np.maximum(characters - linked, 1) * linked
@@ -162,8 +174,8 @@ class _Page:
     def _marked(self, prose: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The elements that the page calls its article, and all nodes in its furniture.
 
-        An element that holds the headline and most of the prose wraps the article, whatever its
-        name, as a form around the whole page does.
+        An article inside the article is a comment on it. An element that holds the headline and
+        most of the prose is no furniture, whatever its name, like a form around the whole page.
         """
         landmarks, headers = self.has_tag({"article", "main"}), self.has_tag({"header"})
         furniture = self.has_tag(_FURNITURE_TAGS)
@@ -173,10 +185,12 @@ class _Page:
                 names = _DESCRIPTION.sub("", f"{attributes.get('class')} {attributes.get('id')}")
                 words = {word.lower() for word in _NAME_WORD.findall(names)}
                 landmarks[node] |= attributes.get("role") in ("main", "article")
-                headers[node] |= "header" in words
+                headers[node] |= "header" in words and words.isdisjoint(_ARTICLE_WORDS)
                 furniture[node] |= _is_furniture(attributes, words)
         has_headline = self.total(self.headlines) > 0
         furniture |= headers & ~(self.within(landmarks) & (self.total(self.has_tag(HEADINGS)) > 0))
+        articles = self.has_tag({"article"})
+        furniture |= articles & self.within(articles & has_headline)[self.tree.parents]
         wraps_article = has_headline & (self.total(landmarks) > 0)
         holds_prose = self.total(prose * ~self.within(self.headlines)) > prose.sum() / 2
         return landmarks, self.within(furniture & ~wraps_article & ~(has_headline & holds_prose))

@@ -91,12 +91,12 @@ def _crowds(pieces: DataFrame) -> DataFrame:
 def _census(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The buckets of each document's distinct pieces, and the spans that it repeats by itself."""
 
-    def survey(texts: list[bytes]) -> dict[str, list]:
+    def cut(texts: list[bytes]) -> dict[str, list]:
         cuts = [distinct_pieces(text, min_bytes) for text in texts]
         buckets = [[piece[0] for piece in pieces] for pieces, _ in cuts]
         return {"buckets": buckets, "twice": [twice for _, twice in cuts]}
 
-    return add_columns(texts, survey, f"buckets array<long>, twice {SPANS}", "text").drop("text")
+    return add_columns(texts, cut, f"buckets array<long>, twice {SPANS}", "text").drop("text")
 
 
 def _shared_pieces(texts: DataFrame, shared: DataFrame, min_bytes: int) -> DataFrame:

@@ -27,6 +27,12 @@ LAYOUTS = {
         f"<div>{LINKS}</div><div>We use cookies.</div><div><div>{BODY}</div>"
         f"<div><h3>More</h3>{LINKS}</div></div><div>© Site <a href=/>Home</a></div>"
     ),
+    "nameless comments": f"<div>{LINKS}</div><div class=a>{BODY}</div><div class=b>{CHATTER}</div>",
+    "nested comments": f"<article>{BODY}<section><article>{CHATTER}</article></section></article>",
+    "own header": (
+        f"<div class=header>Site</div><div><div class=post-header><h1>{TITLE}</h1></div>"
+        f"<div class=text><p>{FIRST}<p>Short.<p>{SECOND}</div></div>"
+    ),
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now!<tr><td colspan=3>© Site</table>",
     "page in a form": f"<form action=/><div>{LINKS}</div><div>{BODY}</div><input name=q></form>",
     "furniture inside": (
