@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from sitemart.plain_sql import statement
 
+_STANDARD_OUTPUT = Lock()
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each Parquet table in ``folder``."""
@@ -37,7 +40,7 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
 
 def plan(rows: DataFrame) -> str:
     """The physical plan; once ``rows`` were collected, as adaptive execution left it."""
-    with redirect_stdout(StringIO()) as text:
+    with _STANDARD_OUTPUT, redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 
