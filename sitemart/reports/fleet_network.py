@@ -15,12 +15,14 @@ def shared_equipment_groups(usage: DataFrame) -> DataFrame:
     """
     assignments = _assignments(usage)
     groups = connected_components(assignments)
-    machines = summarize(assignments, ["link"], node="min(node)")
+    # Each machine counts for one of its projects, and a project's machines are looked up as one.
+    homes = summarize(assignments, ["link"], node="min(node)")
+    machines = summarize(homes, ["node"], machines="count(*)")
     sizes = summarize(
         union_all([groups, lookup(machines, groups, "node", "component")]),
         ["component"],
-        group_projects="count_if(link IS NULL)",
-        group_machines="count(link)",
+        group_projects="count_if(machines IS NULL)",
+        group_machines="sum(machines)",
     )
     return lookup(groups, sizes, "component", "group_projects", "group_machines").selectExpr(
         "node AS project_id", "component AS group_id", "group_projects", "group_machines"
