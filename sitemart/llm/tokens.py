@@ -1,11 +1,12 @@
 """Turn texts into token ids, and cut them into pieces that fit a training sequence."""
 
-from itertools import chain, pairwise
+from collections.abc import Callable
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,7 +41,8 @@ class Encoder:
         if not self._by_word:
             return [self._ids(text).tobytes() for text in texts]
         if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
+            # Common words are met early, so the older half is the one worth keeping.
+            self._cache = dict(islice(self._cache.items(), MAX_CACHED_WORDS // 2))
         split = [text.split() for text in texts]
         unknown = list(set(chain.from_iterable(split)).difference(self._cache))
         for first in range(0, len(unknown), _WORDS_PER_CALL):
@@ -78,16 +80,12 @@ def cut_into_pieces(
     a null or repeated id are cut like any other, and further columns are ignored. The file is read
     where the job is submitted and broadcast from there.
     """
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    worker_encoder = _per_worker(docs.sparkSession, tokenizer_file)
     end, size = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     step = max_tokens * size
-    task_encoder: list[Encoder] = []
 
     def encode(texts: list[bytes], prompts: pa.Array) -> dict[str, list]:
-        if not task_encoder:
-            task_encoder.append(Encoder(definition.value))
-        heads, bodies = map(task_encoder[0].encode, (prompts.to_pylist(), texts))
+        heads, bodies = map(worker_encoder().encode, (prompts.to_pylist(), texts))
         encoded = [head + body + end for head, body in zip(heads, bodies)]
         return {
             "prompt_tokens": [len(head) // size for head in heads],
@@ -109,3 +107,21 @@ def cut_into_pieces(
             "ids",
         )
     )
+
+
+def _per_worker(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker.
+
+    A worker keeps its copy of a broadcast from one task to the next, so an encoder stored in that
+    copy learns the common words once and not in every task. No result depends on what it knows.
+    """
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        copy = shared.value
+        if "encoder" not in copy:
+            copy["encoder"] = Encoder(copy["definition"])
+        return copy["encoder"]
+
+    return encoder
