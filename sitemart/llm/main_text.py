@@ -41,6 +41,12 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as "has-sidebar" or "tag-social" describe an element rather than name it.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings that open the readers' part of a page.
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|repl(?:y|ies)|responses?)|comments \(\d+\)|reader comments"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _PARAGRAPHS = HEADINGS | frozenset("blockquote dl ol p pre table ul".split())
@@ -193,7 +199,35 @@ class _Page:
         furniture |= articles & self.within(articles & has_headline)[self.tree.parents]
         wraps_article = has_headline & (self.total(landmarks) > 0)
         holds_prose = self.total(prose * ~self.within(self.headlines)) > prose.sum() / 2
-        return landmarks, self.within(furniture & ~wraps_article & ~(has_headline & holds_prose))
+        furniture[self._comment_sections()] = True
+        furniture &= ~wraps_article & ~(has_headline & holds_prose)
+        set_aside = self.within(furniture)
+        if set_aside[landmarks].all() and set_aside[self.has_tag({"p"})].all():
+            furniture[self._wrappers(landmarks, prose)] = False
+            set_aside = self.within(furniture)
+        return landmarks, set_aside
+
+    def _comment_sections(self) -> list[int]:
+        """The sections that begin with a heading such as "3 comments"."""
+        tree, found = self.tree, []
+        for heading in np.flatnonzero(self.has_tag(HEADINGS - {"h1"})).tolist():
+            parent, title = tree.parents[heading], heading + 1
+            if tree.tags[parent] not in ("div", "section") or heading - parent > 2:
+                continue
+            opening = "".join(tree.values[n] for n in range(parent, title) if self.is_text[n])
+            if not opening.strip() and tree.ends[heading] == title + 1:
+                found += [parent] if _COMMENTS_HEADING.fullmatch(tree.values[title].strip()) else []
+        return found
+
+    def _wrappers(self, landmarks: np.ndarray, prose: np.ndarray) -> list[int]:
+        """What only looks like furniture, on a page that would otherwise keep no paragraph.
+
+        These are the containers around its longest article, as in ``class="sidebar-right"``, or
+        around a form of several paragraphs.
+        """
+        page_forms = self.has_tag({"form"}) & (self.total(self.has_tag({"p"})) > 2)
+        longest = int((self.total(prose) * (landmarks | page_forms)).argmax())
+        return [node for node in self.tree.path(longest) if self.tree.tags[node] in _CONTAINERS]
 
 
 def _is_furniture(attributes: dict[str, str], words: set[str]) -> bool:

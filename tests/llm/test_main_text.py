@@ -29,6 +29,7 @@ LAYOUTS = {
     ),
     "nameless comments": f"<div>{LINKS}</div><div class=a>{BODY}</div><div class=b>{CHATTER}</div>",
     "nested comments": f"<article>{BODY}<section><article>{CHATTER}</article></section></article>",
+    "headed comments": f"<article>{BODY}<section> <h3>5 Comments</h3>{CHATTER}</section></article>",
     "own header": (
         f"<div class=header>Site</div><div><div class=post-header><h1>{TITLE}</h1></div>"
         f"<div class=text><p>{FIRST}<p>Short.<p>{SECOND}</div></div>"
@@ -55,6 +56,34 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout sidebar-right"><main>{body}</main><aside>{chatter}</aside></div>',
+        "<div id=sidebar-wrap><article>{body}</article><div id=sidebar>{chatter}</div></div>",
+        '<article class="post comments-open">{body}</article><div class=comments>{chatter}</div>',
+        "<form><div>{links}</div><div>{body}</div></form>",
+        "<div>{body}</div><div class=comments><article>{chatter}</article></div>",
+    ],
+)
+def test_an_article_without_a_headline_survives_a_misleading_wrapper(page):
+    html = page.format(body=BODY.replace("h1", "h2"), chatter=CHATTER, links=LINKS)
+    assert main_text(html) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article></article><div class=comments><article>{CHATTER}</article></div>",
+        f"<aside><article>{CHATTER}</article></aside>",
+        "<form><p>Sign in<p><input name=user></form><div class=ad>Buy!</div>",
+    ],
+    ids=["comments", "teaser", "form"],
+)
+def test_a_page_of_nothing_but_furniture_has_no_text(html):
+    assert main_text(html) == ""
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
