@@ -24,9 +24,10 @@ from sitemart.model.star import DIM_WORKER
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.joins import union_all
 from sitemart.operators.numbering import number_rows
+from sitemart.operators.positions import number_by_position
 from sitemart.plans.batch import Batch
 from sitemart.plans.cleaning import REJECTED, as_loaded, clean, valid_rows
-from sitemart.storage.scratch import materialize, temporary_stages
+from sitemart.storage.scratch import COMPACT, materialize, temporary_stages
 from sitemart.storage.snapshots import Draft, Snapshot
 
 Arrivals = Mapping[Source, DataFrame]
@@ -98,7 +99,7 @@ class IncrementalJob(StoredJob, ABC):
     ) -> Snapshot:
         def stage(source: Source) -> DataFrame:
             rows = clean(_landed(batch, source, start, watermarks[increment_no - 1]), source)
-            return materialize(rows.withColumn("increment_no", F.lit(increment_no)))
+            return materialize(rows.withColumn("increment_no", F.lit(increment_no)), COMPACT)
 
         draft = self.store.draft()
         with temporary_stages():
@@ -110,14 +111,20 @@ def with_stable_keys(draft: Draft, table: Dimension | Fact, changes: DataFrame)
     """Fill in the own key and ``first_increment`` of ``changes``.
 
     A record keeps both for ever, also while it is rejected. Valid ones that have none get the next
-    unused keys: members in the order of their ids, facts in that of their rows.
+    unused keys: members in the order of their ids, facts in that of their rows. A fact's
+    ``changes`` are read more than once.
     """
-    is_new = F.expr(f"before.{table.key} IS NULL AND NOT after.{REJECTED}")
-    rank = table.natural_key if isinstance(table, Dimension) else ORDER
-    numbered = number_rows(changes, [~is_new, F.asc_nulls_last(f"after.{rank}")], "position")
+    lacks_key = f"before.{table.key} IS NULL AND NOT after.{REJECTED}"
+    is_new = F.expr(lacks_key)
+    if isinstance(table, Dimension):
+        order = [~is_new, F.asc_nulls_last(f"after.{table.natural_key}")]
+        numbered = number_rows(changes, order, "position")
+        added = numbered.where(is_new).count()
+    else:
+        numbered, added = number_by_position(changes, f"after.{ORDER}", lacks_key, "position")
     last_keys = draft.properties.setdefault("last_keys", {})
     last_key = last_keys.get(table.name, 0)
-    last_keys[table.name] = last_key + numbered.where(is_new).count()
+    last_keys[table.name] = last_key + added
     if last_keys[table.name] > table.max_key:
         raise OverflowError(f"{table.key} would exceed {table.max_key}")
     key = F.when(is_new, last_key + F.col("position")).otherwise(F.col(f"before.{table.key}"))

@@ -13,11 +13,11 @@ from sitemart.model.spec import ORDER, Dimension, Fact, Table
 from sitemart.model.star import DIM_DATE, DIMENSIONS, FACTS, MASTER_DIMENSIONS, TABLES
 from sitemart.operators.aggregate import summarize
 from sitemart.operators.changelog import REVISIT
-from sitemart.operators.joins import join_on, lookup, union_all
+from sitemart.operators.joins import broadcast_if_small, join_on, lookup, union_all
 from sitemart.plans.cleaning import REJECTED, conform, valid_rows, with_derived
 from sitemart.plans.star import build_calendar
 from sitemart.reports.views import VIEWS
-from sitemart.storage.scratch import materialize
+from sitemart.storage.scratch import COMPACT, materialize
 from sitemart.storage.snapshots import Draft, Snapshot
 
 
@@ -48,8 +48,9 @@ class IncrementalStar(IncrementalJob):
         merge_members = partial(self._merge_members, draft, arrivals)
         found = for_each(self.spark, MASTER_DIMENSIONS, merge_members)
         newcomers = {dimension: ids for dimension, ids in found.items() if ids is not None}
+        keys = for_each(self.spark, MASTER_DIMENSIONS, partial(self._member_keys, draft))
         steps = [
-            *(partial(self._merge_facts, draft, arrivals, newcomers, fact) for fact in FACTS),
+            *(partial(self._merge_facts, draft, arrivals, newcomers, keys, fact) for fact in FACTS),
             *(partial(self.quarantines[fact].add, draft, arrivals[fact.source]) for fact in FACTS),
             partial(self._extend_calendar, draft, arrivals),
         ]
@@ -98,10 +99,19 @@ class IncrementalStar(IncrementalJob):
         keyed = with_stable_keys(draft, dimension, changes)
         members.apply(draft, keyed)
         new_ids = keyed.where("before IS NULL").select(f"after.{dimension.natural_key}")
-        return None if new_ids.isEmpty() else new_ids
+        return None if new_ids.isEmpty() else broadcast_if_small(new_ids)
+
+    def _member_keys(self, draft: Draft, dimension: Dimension) -> DataFrame:
+        columns = dimension.natural_key, dimension.key, "first_increment"
+        return broadcast_if_small(materialize(self.records[dimension].rows(draft).select(*columns)))
 
     def _merge_facts(
-        self, draft: Draft, arrivals: Arrivals, newcomers: dict[Dimension, DataFrame], fact: Fact
+        self,
+        draft: Draft,
+        arrivals: Arrivals,
+        newcomers: dict[Dimension, DataFrame],
+        keys: dict[Dimension, DataFrame],
+        fact: Fact,
     ) -> None:
         """Upsert a fact's arrivals, and with them the stored rows that waited for a newcomer.
 
@@ -115,15 +125,15 @@ class IncrementalStar(IncrementalJob):
             if d in fact.dimensions and draft.paths(records.name)
         ]
         if waiting:
-            revisits = materialize(union_all(waiting).withColumn(REVISIT, F.lit(True)))
+            revisits = materialize(union_all(waiting).withColumn(REVISIT, F.lit(True)), COMPACT)
             rows = union_all([rows, revisits])
-        changes = with_stable_keys(draft, fact, records.changes(draft, rows))
+        changes = with_stable_keys(draft, fact, records.changes(draft, rows, reread=True))
         after, late = F.col("after"), F.lit(0)
         for d in fact.dimensions:
             since = f"{d.key}_since"
             changes = lookup(
                 changes.withColumn(d.natural_key, F.col(f"after.{d.natural_key}")),
-                self.records[d].rows(draft),
+                keys[d],
                 *(d.natural_key, d.key, f"first_increment AS {since}"),
             )
             after = after.withField(d.key, F.col(d.key))

@@ -15,12 +15,25 @@ from sitemart.concurrency import for_each
 from sitemart.functions.numbers import total
 from sitemart.model.spec import ORDER, Source
 from sitemart.operators.aggregate import summarize
-from sitemart.operators.changelog import REVISION, SIGN, find_changes, latest_entries, signed_rows
+from sitemart.operators.changelog import (
+    REVISION,
+    SIGN,
+    find_bulk_changes,
+    find_changes,
+    latest_entries,
+    signed_rows,
+    undisplaced_entries,
+)
 from sitemart.operators.dedup import last_per_key
 from sitemart.operators.joins import join_on
 from sitemart.plans.cleaning import REJECT_REASON, REJECTED, quarantined_rows
+from sitemart.storage.scratch import COMPACT, materialize
 from sitemart.storage.snapshots import Draft, Snapshot, SnapshotStore
 
+BULK_ROWS = 10_000
+BULK_SHARE = 0.01
+"""Arrivals are merged in bulk from ``BULK_ROWS`` rows and this share of the log that they touch."""
+
 
 class StoredTable:
     """Rows sorted by ``key``, in the partitions of ``partition_by`` or else of the whole key."""
@@ -112,9 +125,19 @@ class LastRows(StoredTable):
         schema = ", ".join([*columns, f"{SIGN} int", f"{REVISION} bigint"])
         super().__init__(source.name, schema, source.record_key, source.record_key[:1])
 
-    def changes(self, snapshot: Snapshot, arrivals: DataFrame) -> DataFrame:
-        """What ``arrivals`` would change, as ``before`` and ``after`` structs."""
-        return find_changes(self._near(snapshot, arrivals), arrivals, self.key, ORDER)
+    def rows(self, snapshot: Snapshot) -> DataFrame:
+        return undisplaced_entries(snapshot.read(self.name), self.key)
+
+    def changes(self, snapshot: Snapshot, arrivals: DataFrame, reread: bool = False) -> DataFrame:
+        """What ``arrivals`` would change, as ``before`` and ``after`` structs.
+
+        Set ``reread`` if the result will be read more than once.
+        """
+        log, arrived = self._near(snapshot, arrivals), arrivals.count()
+        if arrived >= BULK_ROWS and arrived >= BULK_SHARE * log.count():
+            return find_bulk_changes(log, arrivals, self.key, ORDER)
+        changes = find_changes(log, arrivals, self.key, ORDER)
+        return materialize(changes, COMPACT) if reread else changes
 
     def apply(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Store ``changes`` and return them as signed rows."""

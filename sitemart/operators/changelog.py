@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitemart.operators.aggregate import summarize
 from sitemart.operators.dedup import last_per_key, top_per_key
-from sitemart.operators.joins import join_on, union_all
+from sitemart.operators.joins import broadcast_if_small, join_on, union_all
+from sitemart.operators.positions import PositionSets, has_distinct_positions
+from sitemart.storage.scratch import COMPACT, materialize
 
 SIGN = "sign"
 REVISION = "revision"
@@ -44,6 +47,37 @@ def find_changes(log: DataFrame, arrivals: DataFrame, key: Sequence[str], order:
     return compared.where("wins").drop("wins")
 
 
+def find_bulk_changes(
+    log: DataFrame, arrivals: DataFrame, key: Sequence[str], order: str
+) -> DataFrame:
+    """What ``find_changes`` gives, for many arrivals with an integer ``order``; cheap to reread.
+
+    Keys and orders alone are shuffled to tell new keys, contested keys and stale arrivals apart.
+    Whole rows are then compared for the contested keys only. Pass stored tables.
+    """
+    is_revisit = f"{REVISIT} IS TRUE" if REVISIT in arrivals.columns else "false"
+    revisits, landed = arrivals.where(is_revisit), arrivals.where(f"NOT ({is_revisit})")
+    if not has_distinct_positions(landed, order) or not log.where(F.isnull(order)).isEmpty():
+        return materialize(find_changes(log, arrivals, key, order), COMPACT)
+    sides = {"stored": _entered(log), "arrived": landed, "revisited": revisits}
+    orders = union_all(rows.selectExpr(*key, f"{order} AS {side}") for side, rows in sides.items())
+    newest = summarize(orders, key, **{side: f"max({side})" for side in sides})
+    changed = newest.where("stored IS NULL OR arrived > stored OR revisited IS NOT NULL")
+    places = changed.selectExpr(
+        "posexplode(array(stored, arrived)) AS (side, place)",
+        "coalesce(stored, revisited) IS NULL AS is_new",
+    )
+    sets = PositionSets(
+        places, "place", _new="is_new", _rival="side = 1 AND NOT is_new", _held="side = 0"
+    )
+    marked, held = sets.mark(landed, order), sets.mark(log, order).where("_held")
+    rivals = union_all([marked.where("_rival").select(*landed.columns), revisits])
+    contested = materialize(find_changes(held.select(*log.columns), rivals, key, order), COMPACT)
+    template = _entered(log).drop(REVISION).limit(0)
+    new = union_all([template, marked.where("_new")])
+    return union_all([contested, new.select(F.struct(*template.columns).alias("after"))])
+
+
 def signed_rows(changes: DataFrame, revision: int) -> DataFrame:
     """The log entries that record ``changes``."""
     entries = changes.selectExpr(f"explode(map(-1, before, 1, after)) AS ({SIGN}, entry)")
@@ -55,5 +89,12 @@ def latest_entries(log: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per_key(log.where(f"{SIGN} = 1"), key, REVISION)
 
 
+def undisplaced_entries(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``latest_entries`` of a stored log, without a shuffle while few rows were displaced."""
+    displaced = log.where(f"{SIGN} = -1").selectExpr(*(f"{c} AS _{c}" for c in (*key, REVISION)))
+    is_later = " AND ".join([*(f"{c} <=> _{c}" for c in key), f"{REVISION} < _{REVISION}"])
+    return log.where(f"{SIGN} = 1").join(broadcast_if_small(displaced), F.expr(is_later), "anti")
+
+
 def _entered(log: DataFrame) -> DataFrame:
     return log.where(f"{SIGN} = 1").drop(SIGN)

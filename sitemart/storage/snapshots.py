@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from sitemart.frames import empty_frame
 from sitemart.storage.files import FileSystem
+from sitemart.storage.scratch import COMPACT
 
 _PARTITION = "part"
 
@@ -175,7 +176,7 @@ class Draft(Snapshot):
             .hint("rebalance", _PARTITION)
             .sortWithinPartitions(_PARTITION, *order)
             .write.partitionBy(_PARTITION)
-            .parquet(self.store.data_path(folder))
+            .parquet(self.store.data_path(folder), compression=COMPACT)
         )
         names = sorted(self.store.files.list_names(self.store.data_path(folder)))
         added = [f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]

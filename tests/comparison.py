@@ -1,6 +1,7 @@
 """Compare Spark results with plain SQL run by DuckDB over the same files."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
@@ -45,6 +46,12 @@ def plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(column: str, plans: Iterable[str]) -> int:
+    """How many shuffles in these plans carry the column."""
+    inputs = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
 def assert_same_table(actual: pa.Table | DataFrame, wanted: pa.Table) -> None:
     """The same columns, types and rows, in any row order."""
     found = _arrow(actual)
