@@ -19,10 +19,16 @@ from sitemart.sources.parquet import read_source
 
 
 class Batch:
-    """Lazy plans over a set of sources. A source is opened only if a plan needs it."""
+    """Lazy plans over a set of sources. A source is opened only if a plan needs it.
 
-    def __init__(self, spark: SparkSession, open_source: Callable[[Source], DataFrame]) -> None:
-        self.spark = spark
+    ``stored`` says that the sources are tables which hold their positions, so that every scan
+    gives the same rows. Other sources are staged before anything relies on that.
+    """
+
+    def __init__(
+        self, spark: SparkSession, open_source: Callable[[Source], DataFrame], stored: bool = False
+    ) -> None:
+        self.spark, self.stored = spark, stored
         self._raw = cache(open_source)
         self._cleaned = cache(lambda source: clean(self._raw(source), source))
 
@@ -34,7 +40,7 @@ class Batch:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Batch:
         """The batch in the ``<source>.parquet`` files or folders of ``folder``."""
-        return cls(spark, partial(read_source, spark, folder))
+        return cls(spark, partial(read_source, spark, folder), stored=True)
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, *, split_files: bool = False) -> Batch:
@@ -44,7 +50,8 @@ class Batch:
 
     def landed_before(self, cutoff: datetime) -> Batch:
         """The batch as it stood at an earlier time, with last rows and keys of its own."""
-        return Batch(self.spark, lambda source: self.raw(source).where(F.col(RECEIVED_AT) < cutoff))
+        had_landed = F.col(RECEIVED_AT) < cutoff
+        return Batch(self.spark, lambda source: self.raw(source).where(had_landed), self.stored)
 
     def last_landing_day(self, source: Source) -> date | None:
         """The UTC day on which the source's latest row landed; None if it has no rows."""

@@ -12,11 +12,12 @@ from sitemart.functions.dates import calendar_attributes, date_key, parse_date
 from sitemart.model.sources import SOURCES
 from sitemart.model.spec import ORDER, Dimension, Fact, Source
 from sitemart.model.star import DIM_DATE, FACTS, MASTER_DIMENSIONS, TABLES
-from sitemart.operators.joins import lookup, union_all
+from sitemart.operators.joins import broadcast_if_small, lookup, union_all
 from sitemart.operators.numbering import number_rows
+from sitemart.operators.positions import number_last_rows
 from sitemart.plans.batch import Batch
 from sitemart.plans.cleaning import REJECTED, conform, quarantined_rows, valid_rows, with_derived
-from sitemart.storage.scratch import materialize
+from sitemart.storage.scratch import COMPACT, materialize
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,13 @@ def build_star(batch: Batch, keep_ids: bool = False) -> Star:
     """Stage a whole batch: first the masters, then the transactions that look their keys up.
 
     Unless ``keep_ids`` is set, a kept row drops each id as soon as it has the key, so that the id
-    travels through no further shuffle.
+    is neither stored nor shuffled any further.
     """
     members = for_each(batch.spark, MASTER_DIMENSIONS, partial(_stage_master, batch))
-    records = for_each(batch.spark, FACTS, partial(_stage_transactions, batch, members, keep_ids))
+    keys = for_each(
+        batch.spark, members, lambda d: broadcast_if_small(members[d].select(d.natural_key, d.key))
+    )
+    records = for_each(batch.spark, FACTS, partial(_stage_transactions, batch, keys, keep_ids))
     staged = {table.source: rows for table, rows in {**members, **records}.items()}
     return Star(staged, materialize(take_census(batch, SOURCES)))
 
@@ -136,11 +140,11 @@ def _stage_master(batch: Batch, dimension: Dimension) -> DataFrame:
 def _stage_transactions(
     batch: Batch, members: Mapping[Dimension, DataFrame], keep_ids: bool, fact: Fact
 ) -> DataFrame:
-    rows = batch.last_rows(fact.source).selectExpr(ORDER, *fact.source.columns, REJECTED)
+    cleaned = batch.cleaned(fact.source).selectExpr(ORDER, *fact.source.columns, REJECTED)
+    stored = cleaned if batch.stored else materialize(cleaned, COMPACT)
+    rows = number_last_rows(stored, fact.source.record_key, ORDER, f"NOT {REJECTED}", fact.key)
     for dimension in fact.dimensions:
         rows = link(rows, {dimension: members[dimension]})
         needed = F.expr(f"{keep_ids} OR {REJECTED} OR {dimension.key} IS NULL")
         rows = rows.withColumn(dimension.natural_key, F.when(needed, F.col(dimension.natural_key)))
-    # Rejected rows sort after all others, so they are staged without leaving gaps in the keys.
-    kept_first = F.expr(f"CASE WHEN NOT {REJECTED} THEN {ORDER} END").asc_nulls_last()
-    return number_rows(rows, [kept_first, ORDER], fact.key)
+    return materialize(rows, COMPACT)
