@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 # Spark reads both an empty field and "" as null unless it is given another null marker, so it gets
 # one that is no text: a Unicode noncharacter.
 _UNUSED_NULL_MARKER = "￿"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, *, gzip: bool = False) -> None:
     """Write a new folder of CSV files with headers, ISO dates and doubled quotes.
 
-    Null is an empty field and empty text is ``""``. Without rows there is still a header.
+    Null is an empty field and empty text is ``""``. Without rows there is still a header. With
+    ``gzip`` the files end in ``.csv.gz``, which readers unpack by themselves.
     """
-    rows.write.csv(
-        folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
-    )
+    writer = rows.write.options(**_GZIP) if gzip else rows.write
+    writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:

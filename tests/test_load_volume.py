@@ -1,7 +1,12 @@
 """How much a load shuffles and writes."""
 
+from pathlib import Path
+
+from sitemart.model.sources import COSTS
+from sitemart.model.star import FACTS
 from sitemart.plans.batch import Batch
 from sitemart.plans.star import build_star
+from sitemart.warehouse.rehearsal import Rehearsal
 from tests.comparison import shuffles_of
 from tests.one_row_batch import Delivery
 
@@ -10,3 +15,13 @@ def test_a_star_is_built_without_shuffling_a_measure(spark, tmp_path, staged_pla
     build_star(Batch.from_parquet(spark, Delivery().write(tmp_path)))
     assert shuffles_of("cost_id", staged_plans) == 1
     assert shuffles_of("quantity", staged_plans) == 0
+
+
+def test_a_blocked_run_leaves_gzipped_facts_that_read_back(spark, tmp_path):
+    delivery = Delivery().add(COSTS, cost_id="K2", actual_cost_myr=-1.0)
+    attempt = Rehearsal(spark).load(delivery.write(tmp_path))
+    assert attempt.failed_at == "quality_gate"
+    for fact in FACTS:
+        folder = Path(attempt.run.exports.folder(fact.name).removeprefix("file:"))
+        assert {file.suffix for file in folder.glob("part-*")} == {".gz"}
+        assert [row[fact.key] for row in attempt.run.exports.read(fact.name).collect()] == [1]
