@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from sitemart.model.sources import COSTS
-from sitemart.model.star import FACTS
+from sitemart.model.star import FACT_COSTS, FACTS
 from sitemart.plans.batch import Batch
-from sitemart.plans.star import build_star
+from sitemart.plans.star import build_facts, build_star
+from sitemart.sinks.clustered import write_clustered
 from sitemart.warehouse.rehearsal import Rehearsal
 from tests.comparison import shuffles_of
 from tests.one_row_batch import Delivery
@@ -25,3 +28,10 @@ def test_a_blocked_run_leaves_gzipped_facts_that_read_back(spark, tmp_path):
         folder = Path(attempt.run.exports.folder(fact.name).removeprefix("file:"))
         assert {file.suffix for file in folder.glob("part-*")} == {".gz"}
         assert [row[fact.key] for row in attempt.run.exports.read(fact.name).collect()] == [1]
+
+
+def test_a_clustered_fact_is_stored_compactly(spark, tmp_path):
+    costs = build_facts(Delivery().batch(spark), [FACT_COSTS])[FACT_COSTS]
+    write_clustered(FACT_COSTS, costs, str(tmp_path / "costs"))
+    (file,) = tmp_path.rglob("part-*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
