@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from sitemart.model.spec import Fact, Table
+from sitemart.concurrency import for_each
+from sitemart.model.spec import ORDER, Fact, Table
 from sitemart.model.star import DIM_DATE, TABLES
-from sitemart.operators.joins import union_all
+from sitemart.operators.aggregate import summarize
+from sitemart.operators.joins import broadcast_if_small, union_all
+from sitemart.operators.positions import PositionSets, block_of
 from sitemart.plans.cleaning import as_loaded, valid_rows
 from sitemart.plans.star import Star
+from sitemart.storage.scratch import materialize
 
 
 def change_feed(before: Star, after: Star) -> DataFrame:
@@ -15,7 +19,12 @@ def change_feed(before: Star, after: Star) -> DataFrame:
     Both stars have to be built with ``keep_ids``. Records are matched by their record key, and a
     reference is compared by the member that it names, so resends and renumbering are no changes.
     """
-    return union_all(_changes(t, _records(before, t), _records(after, t)) for t in TABLES)
+
+    def compare(table: Table) -> DataFrame:
+        sides = [_records(before, table), _records(after, table)]
+        return _changes(table, *(_unsettled(table, sides) if isinstance(table, Fact) else sides))
+
+    return union_all(for_each(after.census.sparkSession, TABLES, compare).values())
 
 
 def _records(star: Star, table: Table) -> DataFrame:
@@ -34,9 +43,31 @@ def _records(star: Star, table: Table) -> DataFrame:
         f"struct(string({record_id}) AS record_id, date({record_date}) AS record_date) AS record",
         f"bigint({table.key}) AS key",
         *(members.get(column, column) for column in table.columns[1:]),
+        *([ORDER] if isinstance(table, Fact) else []),
     )
 
 
+def _unsettled(fact: Fact, sides: list[DataFrame]) -> list[DataFrame]:
+    """Both sides without the records that are shown to be equal where they lie.
+
+    The rows at positions that both sides hold are compared block by block, through 120 bits of the
+    SHA-256 of their values. Only differing blocks and the other rows are left to be joined.
+    """
+    places = union_all(rows.selectExpr(ORDER, f"{n} AS side") for n, rows in enumerate(sides))
+    held = PositionSets(places, ORDER, in_old="side = 0", in_new="side = 1")
+    marked = [held.mark(rows, ORDER).selectExpr("*", block_of(ORDER)) for rows in sides]
+    digest = f"sha2(to_json(struct(record, {', '.join(fact.columns[1:])})), 256) AS digest"
+    shared = union_all(marked).where("in_old AND in_new").selectExpr("_block", digest)
+    # A record is on each side once at most, so digests cancel out only in equal pairs.
+    halves = {f"at_{n}": f"bit_xor(bigint(conv(substr(digest, {n}, 15), 16, 10)))" for n in (1, 16)}
+    uneven = summarize(shared, ["_block"], **halves).where("at_1 <> 0 OR at_16 <> 0")
+    differing = broadcast_if_small(materialize(uneven.selectExpr("_block", "true AS differs")))
+    return [
+        rows.join(differing, "_block", "left").where("differs OR NOT (in_old AND in_new)")
+        for rows in marked
+    ]
+
+
 def _changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     differing = ", ".join(f"if(old.{c} <=> new.{c}, NULL, '{c}')" for c in table.columns[1:])
     return (

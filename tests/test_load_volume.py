@@ -9,8 +9,9 @@ from sitemart.model.star import FACT_COSTS, FACTS
 from sitemart.plans.batch import Batch
 from sitemart.plans.star import build_facts, build_star
 from sitemart.sinks.clustered import write_clustered
+from sitemart.warehouse import changes
 from sitemart.warehouse.rehearsal import Rehearsal
-from tests.comparison import shuffles_of
+from tests.comparison import shuffles_of, tuples
 from tests.one_row_batch import Delivery
 
 
@@ -35,3 +36,24 @@ def test_a_clustered_fact_is_stored_compactly(spark, tmp_path):
     write_clustered(FACT_COSTS, costs, str(tmp_path / "costs"))
     (file,) = tmp_path.rglob("part-*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_only_blocks_that_differ_are_joined_for_the_change_feed(spark, monkeypatch):
+    delivery, joined, compare = Delivery(), {}, changes._changes
+    for number in range(2, 201):
+        delivery.add(COSTS, cost_id=f"K{number}")
+    before = build_star(delivery.batch(spark), keep_ids=True)
+    delivery.change(COSTS, quantity=None).add(COSTS, cost_id="K150")
+    delivery.add(COSTS, cost_id="K199", actual_cost_myr=-1.0)
+    after = build_star(delivery.batch(spark), keep_ids=True)
+
+    def recording(table, *sides):
+        joined[table] = sides
+        return compare(table, *sides)
+
+    monkeypatch.setattr(changes, "_changes", recording)
+    assert tuples(changes.change_feed(before, after)) == [
+        (FACT_COSTS.name, "K1", None, "update", "quantity", 1, 1),
+        (FACT_COSTS.name, "K199", None, "delete", None, 199, None),
+    ]
+    assert [side.count() for side in joined[FACT_COSTS]] == [65, 65]
