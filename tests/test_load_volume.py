@@ -10,6 +10,7 @@ from sitemart.plans.batch import Batch
 from sitemart.plans.star import build_facts, build_star
 from sitemart.sinks.clustered import write_clustered
 from sitemart.warehouse import changes
+from sitemart.warehouse.queries import view_refresh
 from sitemart.warehouse.rehearsal import Rehearsal
 from tests.comparison import shuffles_of, tuples
 from tests.one_row_batch import Delivery
@@ -57,3 +58,8 @@ def test_only_blocks_that_differ_are_joined_for_the_change_feed(spark, monkeypat
         (FACT_COSTS.name, "K199", None, "delete", None, 199, None),
     ]
     assert [side.count() for side in joined[FACT_COSTS]] == [65, 65]
+
+
+def test_refreshing_the_views_shuffles_a_fact_once_for_each_batch(spark, tmp_path, staged_plans):
+    view_refresh(spark, Delivery().write(tmp_path))
+    assert shuffles_of("quantity", staged_plans) == 2
