@@ -10,7 +10,7 @@ from sitemart.plans.batch import Batch
 from sitemart.plans.star import build_facts, build_star
 from sitemart.sinks.clustered import write_clustered
 from sitemart.warehouse import changes
-from sitemart.warehouse.queries import view_refresh
+from sitemart.warehouse.queries import view_refresh, warehouse_reload
 from sitemart.warehouse.rehearsal import Rehearsal
 from tests.comparison import shuffles_of, tuples
 from tests.one_row_batch import Delivery
@@ -63,3 +63,11 @@ def test_only_blocks_that_differ_are_joined_for_the_change_feed(spark, monkeypat
 def test_refreshing_the_views_shuffles_a_fact_once_for_each_batch(spark, tmp_path, staged_plans):
     view_refresh(spark, Delivery().write(tmp_path))
     assert shuffles_of("quantity", staged_plans) == 2
+
+
+def test_a_reload_looks_keys_up_in_place_when_masters_outgrow_the_session_threshold(
+    spark, tmp_path, staged_plans, set_conf
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", 1)
+    warehouse_reload(spark, Delivery().write(tmp_path))
+    assert shuffles_of("quantity", staged_plans) == 2
