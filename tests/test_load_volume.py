@@ -71,3 +71,9 @@ def test_a_reload_looks_keys_up_in_place_when_masters_outgrow_the_session_thresh
     set_conf("spark.sql.autoBroadcastJoinThreshold", 1)
     warehouse_reload(spark, Delivery().write(tmp_path))
     assert shuffles_of("quantity", staged_plans) == 2
+
+
+def test_csv_records_are_staged_once_and_then_not_shuffled(spark, tmp_path, staged_plans):
+    build_star(Batch.from_csv(spark, Delivery().write_csv(tmp_path)))
+    assert shuffles_of("quantity", staged_plans) == 0
+    assert sum("Scan csv" in text and "quantity#" in text for text in staged_plans) == 1
