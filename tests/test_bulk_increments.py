@@ -4,7 +4,7 @@ import pytest
 
 from sitemart.frames import literal_frame
 from sitemart.incremental import tables
-from sitemart.incremental.queries import incremental_star_load
+from sitemart.incremental.queries import incremental_cost_merge, incremental_star_load
 from sitemart.operators.changelog import find_bulk_changes, find_changes
 from tests.comparison import assert_same_table, expected, plan, shuffles_of
 
@@ -30,3 +30,10 @@ def test_a_star_merged_in_bulk_is_whole_and_read_without_a_shuffle(spark, awkwar
     lineage = incremental_star_load(spark, awkward_dir)
     assert shuffles_of("src_order", [plan(lineage)]) == 0
     assert_same_table(lineage, expected(awkward_dir, "incremental_star_load"))
+
+
+def test_costs_merged_in_bulk_are_whole_and_read_without_a_shuffle(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tables, "BULK_ROWS", 1)
+    costs = incremental_cost_merge(spark, awkward_dir)
+    assert shuffles_of("quantity", [plan(costs)]) == 0
+    assert_same_table(costs, expected(awkward_dir, "incremental_cost_merge"))
