@@ -57,7 +57,8 @@ def test_only_blocks_that_differ_are_joined_for_the_change_feed(spark, monkeypat
         (FACT_COSTS.name, "K1", None, "update", "quantity", 1, 1),
         (FACT_COSTS.name, "K199", None, "delete", None, 199, None),
     ]
-    assert [side.count() for side in joined[FACT_COSTS]] == [65, 65]
+    # The block of K1, the resent K150 and, before its withdrawal, K199.
+    assert [side.count() for side in joined[FACT_COSTS]] == [64 + 2, 64 + 1]
 
 
 def test_refreshing_the_views_shuffles_a_fact_once_for_each_batch(spark, tmp_path, staged_plans):
