@@ -78,3 +78,9 @@ def test_csv_records_are_staged_once_and_then_not_shuffled(spark, tmp_path, stag
     build_star(Batch.from_csv(spark, Delivery().write_csv(tmp_path)))
     assert shuffles_of("quantity", staged_plans) == 0
     assert sum("Scan csv" in text and "quantity#" in text for text in staged_plans) == 1
+
+
+def test_a_full_load_shuffles_whole_facts_only_to_cluster_them(spark, tmp_path, staged_plans):
+    assert Rehearsal(spark).load(Delivery().write(tmp_path)).error is None
+    for measure in ("delay_hours", "quantity", "fuel_consumed_litres", "severity"):
+        assert shuffles_of(measure, staged_plans) == 1
