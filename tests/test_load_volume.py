@@ -84,3 +84,8 @@ def test_a_full_load_shuffles_whole_facts_only_to_cluster_them(spark, tmp_path,
     assert Rehearsal(spark).load(Delivery().write(tmp_path)).error is None
     for measure in ("delay_hours", "quantity", "fuel_consumed_litres", "severity"):
         assert shuffles_of(measure, staged_plans) == 1
+
+
+def test_refreshing_the_views_writes_a_fact_once_for_each_batch(spark, tmp_path, staged_plans):
+    view_refresh(spark, Delivery().write(tmp_path))
+    assert sum("quantity#" in text for text in staged_plans) == 2
