@@ -89,3 +89,14 @@ def test_a_full_load_shuffles_whole_facts_only_to_cluster_them(spark, tmp_path,
 def test_refreshing_the_views_writes_a_fact_once_for_each_batch(spark, tmp_path, staged_plans):
     view_refresh(spark, Delivery().write(tmp_path))
     assert sum("quantity#" in text for text in staged_plans) == 2
+
+
+def test_a_reload_publishes_corrected_facts_without_a_staged_copy(spark, tmp_path, staged_plans):
+    delivery, rehearsal = Delivery().add(COSTS, cost_id="K2"), Rehearsal(spark)
+    rehearsal.publish_unchecked(Batch.from_parquet(spark, delivery.write(tmp_path / "first")))
+    delivery.add(COSTS, actual_cost_myr=-1.0).add(COSTS, cost_id="K3", material_id="M9")
+    delivery.add(COSTS, cost_id="K2", quantity=7.0)
+    rehearsal.publish_unchecked(Batch.from_parquet(spark, delivery.write(tmp_path / "second")))
+    assert sum("quantity#" in text for text in staged_plans) == 2
+    costs = rehearsal.warehouse.tables()[FACT_COSTS.name]
+    assert tuples(costs.select("cost_key", "material_key", "quantity")) == [(1, None, 3), (2, 1, 7)]
