@@ -100,3 +100,8 @@ def test_a_reload_publishes_corrected_facts_without_a_staged_copy(spark, tmp_pat
     assert sum("quantity#" in text for text in staged_plans) == 2
     costs = rehearsal.warehouse.tables()[FACT_COSTS.name]
     assert tuples(costs.select("cost_key", "material_key", "quantity")) == [(1, None, 3), (2, 1, 7)]
+
+
+def test_csv_records_are_written_only_as_parsed_and_as_published(spark, tmp_path, staged_plans):
+    Rehearsal(spark).publish_unchecked(Batch.from_csv(spark, Delivery().write_csv(tmp_path)))
+    assert sum("quantity#" in text for text in staged_plans) == 2
