@@ -55,11 +55,12 @@ class ClusteredFacts:
 def write_clustered(fact: Fact, rows: DataFrame, folder: str) -> None:
     """Write a fact into the new ``folder`` in this layout."""
     # The fact's own key comes last so that even a single project's day can span several tasks.
-    order = [F.expr(sql) for sql in (MONTH_KEY, *_SORT_ORDER[fact], fact.key)]
+    order = [F.expr(sql) for sql in (*_SORT_ORDER[fact], fact.key)]
+    month = F.expr("CAST(date_key div 100 AS int)")
     (
-        rows.withColumn(MONTH_KEY, F.expr("CAST(date_key div 100 AS int)"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(month, *order)
+        .withColumn(MONTH_KEY, month)
+        .sortWithinPartitions(MONTH_KEY, *order)
         .write.partitionBy(MONTH_KEY)
         .parquet(folder, compression=COMPACT)
     )

@@ -105,3 +105,10 @@ def test_a_reload_publishes_corrected_facts_without_a_staged_copy(spark, tmp_pat
 def test_csv_records_are_written_only_as_parsed_and_as_published(spark, tmp_path, staged_plans):
     Rehearsal(spark).publish_unchecked(Batch.from_csv(spark, Delivery().write_csv(tmp_path)))
     assert sum("quantity#" in text for text in staged_plans) == 2
+
+
+def test_clustering_derives_the_month_after_its_shuffle(spark, tmp_path, staged_plans):
+    costs = build_facts(Delivery().batch(spark), [FACT_COSTS])[FACT_COSTS]
+    write_clustered(FACT_COSTS, costs, str(tmp_path / "costs"))
+    assert shuffles_of("month_key", staged_plans) == 0
+    assert (tmp_path / "costs" / "month_key=202501").is_dir()
