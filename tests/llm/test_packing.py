@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from sitemart.frames import literal_frame
 from sitemart.llm import tokens
@@ -14,6 +14,9 @@ from sitemart.llm.tokens import ID_TYPE, Encoder, cut_into_pieces
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, with_clashes
 
 PIECES = "doc_id long, start long, length long, loss_tokens long"
+WHOLE_WORDS = pre_tokenizers.Sequence(
+    [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(False, use_regex=False)]
+)
 
 
 @pytest.fixture
@@ -44,6 +47,43 @@ def test_the_encoder_equals_the_tokenizer(tokenizer_dir, name, monkeypatch):
         assert np.frombuffer(ids, ID_TYPE).tolist() == wanted
 
 
+def test_a_word_is_tokenized_once_whatever_its_capital_or_stop(vocabulary, monkeypatch):
+    encoder, learnt, learn = Encoder(Tokenizer.from_file(vocabulary).to_str()), [], Encoder._learn
+
+    def recording(self, words):
+        learnt.extend(words)
+        return learn(self, words)
+
+    monkeypatch.setattr(Encoder, "_learn", recording)
+    encoder.encode([b"Gravel, gravel. Sand", b"sand, Gravel."])
+    encoder.encode([b"Sand. gravel,"])
+    assert sorted(learnt) == [b",", b".", b"gravel", b"sand"]
+
+
+@pytest.mark.parametrize(
+    "alter",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", WHOLE_WORDS),
+        lambda tokenizer: tokenizer.add_special_tokens(["Ja"]),
+        lambda tokenizer: tokenizer.add_special_tokens(["1a."]),
+    ],
+    ids=["as_given", "cased", "stops_stay_on", "added_capital", "added_stop"],
+)
+def test_capitals_and_stops_keep_their_ids_in_a_batch(vocabulary, alter):
+    # Made up for the test: capitals and stops beside marks, contractions and special tokens.
+    symbols = [*"aJISs'.,!1éΣ   \n\x01\u030c\u0307\xa0", "<|endoftext|>", "<|Endoftext|>"]
+    chance, tokenizer = random.Random(2), Tokenizer.from_file(vocabulary)
+    texts = ["".join(chance.choices(symbols, k=chance.randrange(30))) for _ in range(3_000)]
+    alter(tokenizer)
+    encoder = Encoder(tokenizer.to_str())
+    for batch in ([], ["", " "], texts):
+        encoded = encoder.encode([text.encode() for text in batch])
+        wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+        assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == wanted
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark, vocabulary):
     texts = [*ODD_TEXTS, LONG_TEXT, *(prose(3 * n, n) for n in range(150))]
     docs, limits = with_clashes(documents(spark, texts), "ids", "prompt", "at"), Limits(500, 9, 500)
